@@ -1,0 +1,81 @@
+"""The stored generation history, and merging delivered exports into it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattmart.functions.clock import day_of
+from wattmart.operators.versions import newest
+from wattmart.plans.exports import lines
+from wattmart.plans.exports.cleaning import DELIVERY_ORDER, clean_generation
+from wattmart.sources.schemas import GENERATION_MEASURES, ZONE_HOUR, doubles
+from wattmart.sources.tables import read_table
+from wattmart.storage.files import join_path
+from wattmart.storage.parquet import Table
+from wattmart.storage.workspace import cached, output_folder
+
+GENERATION_HISTORY_SCHEMA = f"""
+    zone_id bigint, interval_start_utc timestamp_ntz, {doubles(*GENERATION_MEASURES)},
+    received_at timestamp_ntz, file_id bigint, line_no int, change_kind string, day date
+"""
+
+
+def generation_history_table(spark: SparkSession, warehouse_dir: str) -> Table:
+    """The stored generation history, divided by day."""
+    path = join_path(warehouse_dir, "generation_history")
+    return Table(spark, path, GENERATION_HISTORY_SCHEMA, partition_by=("day",), sort_by=ZONE_HOUR)
+
+
+def _as_history(rows: DataFrame, change_kind: str) -> DataFrame:
+    return rows.withColumns({"change_kind": F.lit(change_kind), "day": day_of("interval_start_utc")})
+
+
+def seed_history(generation: DataFrame, warehouse_dir: str) -> None:
+    """Start the stored history from generation rows, unless it exists already."""
+    history = generation_history_table(generation.sparkSession, warehouse_dir)
+    if not history.exists():
+        rows = history.no_rows().unionByName(_as_history(generation, "kept"), allowMissingColumns=True)
+        history.overwrite(rows)
+
+
+def merge_exports(files: DataFrame, warehouse_dir: str) -> None:
+    """Let the last delivered row of each zone-hour replace all stored rows of that hour.
+
+    Only the days delivered are rewritten. Merged rows remember their delivery, so files can be
+    merged again and in any order. ``change_kind`` tells whether an hour of the seeded history
+    was 'kept' or 'replaced', or the hour was 'added'.
+    """
+    history = generation_history_table(files.sparkSession, warehouse_dir)
+    history.recover()
+    exports = lines.split_exports(files)
+    lines.quarantine(exports, warehouse_dir, "generation_lines")
+
+    cleaned = _as_history(clean_generation(exports), "added").select(*history.columns)
+    with cached(cleaned) as delivered:
+        stored, key = history.read_partitions(history.partitions_of(delivered)), list(ZONE_HOUR)
+        was_seeded = F.bool_or(F.col("change_kind") != "added")
+        winners = newest(
+            delivered.unionByName(stored.join(delivered, key, "left_semi")),
+            key,
+            DELIVERY_ORDER,
+            carry=[*GENERATION_MEASURES, "day"],
+            change_kind=F.when(was_seeded, "replaced").otherwise("added"),
+        )
+        history.rewrite_partitions(stored.join(delivered, key, "left_anti").unionByName(winners))
+
+
+def generation_history_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge delivered generation exports into the stored history, replacing revised hours."""
+    warehouse_dir = output_folder(spark, output_dir)
+    seed_history(read_table(spark, input_dir, "generation_hours"), warehouse_dir)
+    merge_exports(lines.read_exports(spark, input_dir, lines.GENERATION_FEED), warehouse_dir)
+    stored = generation_history_table(spark, warehouse_dir).read()
+    return stored.select(
+        *ZONE_HOUR, *GENERATION_MEASURES, F.col("file_id").alias("source_file_id"), "change_kind"
+    )
+
+
+JOBS = (generation_history_upsert,)

@@ -1,0 +1,103 @@
+"""Feeding a stored table to a stream in order of arrival, to backfill it or to catch up."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import zip_longest
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from wattmart.functions.clock import instant
+from wattmart.session import setting
+from wattmart.sources.tables import read_feed, read_table
+from wattmart.storage import files
+from wattmart.storage.files import join_path
+from wattmart.storage.parquet import Table
+
+BATCHES = 3
+
+# The column that tells when a row of each feed arrived.
+ARRIVAL_COLUMNS = {
+    "flow_readings": "received_at",
+    "flow_responses": "fetched_at",
+    "generation_hours": "loaded_at",
+    "price_files": "received_at",
+    "price_hours": "loaded_at",
+}
+
+
+class Replay:
+    """An input table that lands slice by slice in a folder which a stream watches.
+
+    Progress is whatever has landed completely. A later replay into the same ``job_dir`` goes on
+    from there, with the rows that arrived since.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str, name: str, job_dir: str) -> None:
+        self._spark, self._name = spark, name
+        self._landing = join_path(job_dir, "landing", name)
+        self.rows = read_table(spark, input_dir, name)
+
+    def feed(self) -> DataFrame:
+        """The stream of the rows that land."""
+        files.make_folder(self._spark, self._landing)
+        return read_feed(self._spark, self._landing, self._name)
+
+    def land(self, batches: int) -> Iterator[int]:
+        """Land the outstanding rows in equal spans of arrival time, one for each step."""
+        arrival = F.unix_micros(instant(ARRIVAL_COLUMNS[self._name]))
+        landed = 0
+        while self._slice(landed).exists():
+            landed += 1
+        outstanding = self.rows
+        for earlier in reversed(range(landed)):
+            reached = self._slice(earlier).read().agg(F.max(arrival)).first()[0]
+            if reached is not None:
+                outstanding = self.rows.where(arrival > reached)
+                break
+
+        first, last = outstanding.agg(F.min(arrival), F.max(arrival)).first()
+        if first is None:
+            return
+        span = (last - first) // batches + 1
+        for number, start in enumerate(range(first, last + 1, span), landed):
+            self._slice(number).overwrite(self.rows.where(arrival.between(start, start + span - 1)))
+            yield number
+
+    def _slice(self, number: int) -> Table:
+        return Table(self._spark, join_path(self._landing, f"{number:06}"), self.rows.schema)
+
+
+def drain(writers: Sequence[DataStreamWriter]) -> None:
+    """Run the writers until they have processed all that has landed, and stop them."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def play(replays: Sequence[Replay], writers: Sequence[DataStreamWriter], batches: int) -> None:
+    """Alternate between landing a slice of each table and draining the writers.
+
+    The streams never see half a slice, so a watermark can't overtake rows that are still being
+    written. Each state partition costs files in every batch, however empty it is, so a small
+    replay gets no more of them than it has cores.
+    """
+    spark = replays[0].rows.sparkSession
+    splits = sum(replay.rows.rdd.getNumPartitions() for replay in replays)
+    key = "spark.sql.shuffle.partitions"
+    partitions = min(int(spark.conf.get(key)), max(splits, spark.sparkContext.defaultParallelism))
+    with setting(spark, key, partitions):
+        steps = 0
+        for _ in zip_longest(*(replay.land(batches) for replay in replays)):
+            drain(writers)
+            steps += 1
+        if not steps:
+            drain(writers)
