@@ -1,13 +1,23 @@
-"""Column expressions shared by the jobs."""
+"""Column expressions shared by the jobs.
+
+Their arguments are column names or SQL expressions, and each goes to Spark as one piece of SQL.
+Composing them from ``Column`` operators costs a dozen calls into the JVM per operator, which
+adds up to more time than a day's data takes to process. Helpers whose names end in ``_sql``
+return the text itself, for use inside other expressions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns of the given names."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+def strings_sql(*texts: str) -> str:
+    """The texts as string literals, separated by commas."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)

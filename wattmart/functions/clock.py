@@ -13,57 +13,42 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmart.functions import ColumnOrName, as_column
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def hours(count: int) -> Column:
-    """A span of whole hours."""
-    return F.expr(f"INTERVAL {count} HOURS")
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
-def day_of(time: ColumnOrName) -> Column:
+def day_of(time: str) -> Column:
     """The date of a wall time."""
-    return as_column(time).cast("date")
-
-
-def midnight(day: ColumnOrName) -> Column:
-    """The wall time at which a date begins."""
-    return as_column(day).cast("timestamp_ntz")
+    return F.expr(f"date({time})")
 
 
-def hour_number(time: ColumnOrName) -> Column:
+def hour_number(time: str) -> Column:
     """Whole hours since 1970, so that successive hours are successive integers."""
-    return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
+    return F.expr(f"unix_date(date({time})) * 24L + hour({time})")
 
 
-def hour_start(number: ColumnOrName) -> Column:
+def hour_start(number: str) -> Column:
     """The wall time at which a numbered hour begins; the inverse of ``hour_number``."""
-    return _epoch() + as_column(number) * hours(1)
+    return F.expr(f"{_EPOCH} + ({number}) * INTERVAL 1 HOUR")
 
 
-def floor_to_hour(time: ColumnOrName) -> Column:
+def floor_to_hour(time: str) -> Column:
     """The start of the hour that a wall time lies in."""
-    return hour_start(hour_number(time))
+    return F.expr(f"CAST(date({time}) AS timestamp_ntz) + hour({time}) * INTERVAL 1 HOUR")
 
 
-def whole_minutes(span: Column) -> Column:
-    """The full minutes in the difference of two wall times."""
-    return span.cast("interval minute").cast("long")
+def minutes_between(earlier: str, later: str) -> Column:
+    """The full minutes from one wall time to another."""
+    return F.expr(f"bigint(CAST({later} - {earlier} AS INTERVAL MINUTE))")
 
 
-def wall_time(instant: ColumnOrName) -> Column:
+def wall_time(instant: str) -> Column:
     """The UTC wall time of an instant (``timestamp``)."""
-    return _epoch() + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND")
 
 
-def instant(time: ColumnOrName) -> Column:
+def instant(time: str) -> Column:
     """The instant (``timestamp``) that a UTC wall time stands for."""
-    seconds = (as_column(time) - _epoch()).cast("decimal(19, 6)")
-    return F.timestamp_seconds(seconds)
+    return F.expr(f"timestamp_seconds(CAST({time} - {_EPOCH} AS decimal(19, 6)))")
 
 
 @cache
@@ -71,34 +56,33 @@ def _iana_names() -> str:
     return ",".join(sorted(zoneinfo.available_timezones()))
 
 
-def known_clock(name: ColumnOrName) -> Column:
+def known_clock(name: str) -> Column:
     """The name if it is exactly that of an IANA time zone which Spark knows, else null.
 
     Spark alone would also take offsets and abbreviations such as '+01:00' or 'PST'.
     """
-    name = as_column(name)
-    listed = F.array_contains(F.split(F.lit(_iana_names()), ","), name)
-    any_day = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    return F.when(listed & F.try_make_timestamp(*any_day, name).isNotNull(), name)
+    is_listed = f"array_contains(split('{_iana_names()}', ','), {name})"
+    is_usable = f"try_make_timestamp_ltz(2000, 1, 1, 0, 0, 0, {name}) IS NOT NULL"
+    return F.expr(f"if({is_listed} AND {is_usable}, {name}, NULL)")
 
 
-def to_local(time: ColumnOrName, clock: Column) -> Column:
+def to_local_sql(time: str, clock: str) -> str:
     """What the named clock shows at a UTC wall time."""
-    return F.convert_timezone(F.lit("UTC"), clock, as_column(time))
+    return f"convert_timezone('UTC', {clock}, {time})"
 
 
-def earliest_utc(local_time: Column, clock: Column) -> Column:
+def earliest_utc_sql(local_time: str, clock: str) -> str:
     """The first UTC time at which the clock shows ``local_time``; null if it skips it."""
-    candidate = F.convert_timezone(clock, F.lit("UTC"), local_time)
-    return F.when(to_local(candidate, clock) == local_time, candidate)
+    candidate = f"convert_timezone({clock}, 'UTC', {local_time})"
+    return f"if({to_local_sql(candidate, clock)} = {local_time}, {candidate}, NULL)"
 
 
-def latest_utc(local_time: Column, clock: Column, earliest: Column) -> Column:
+def latest_utc_sql(local_time: str, clock: str, earliest: str) -> str:
     """The last UTC time at which the clock shows ``local_time``, given the first one.
 
     The two differ when the clock is set back. The second showing then has the offset that is
     in force a day later.
     """
-    next_day = earliest + hours(24)
-    candidate = local_time - (to_local(next_day, clock) - next_day)
-    return F.when(to_local(candidate, clock) == local_time, candidate).otherwise(earliest)
+    next_day = f"({earliest} + INTERVAL 24 HOURS)"
+    candidate = f"{local_time} - ({to_local_sql(next_day, clock)} - {next_day})"
+    return f"if({to_local_sql(candidate, clock)} = {local_time}, {candidate}, {earliest})"

@@ -12,93 +12,80 @@ ordinary floating point: nothing is cut off and nothing overflows.
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmart.functions import ColumnOrName, as_column
-
-SCALE = 1000.0
-
 # Multiplying by the double after 1 moves an exact half just past the tie, away from zero.
 _PAST_THE_TIE = math.nextafter(1.0, 2.0)
 
 
-def thousandths(value: ColumnOrName) -> Column:
+def thousandths_sql(value: str) -> str:
     """The value times 1000: a whole number whenever it has at most three decimals."""
-    value = as_column(value)
-    scaled = value * SCALE
-    whole = F.rint(scaled)
-    return F.when(whole / SCALE == value, whole).otherwise(scaled)
+    scaled = f"({value}) * 1000D"
+    return f"if(rint({scaled}) / 1000D = ({value}), rint({scaled}), {scaled})"
 
 
-def row_sum_in_thousandths(values: Sequence[ColumnOrName]) -> Column:
+def row_sum_in_thousandths(values: Sequence[str]) -> Column:
     """Sum across columns, skipping nulls; null only if every value is, or there is none."""
     if not values:
         return F.lit(None).cast("double")
-    zero = F.lit(0.0)
-    total = reduce(operator.add, (F.coalesce(thousandths(value), zero) for value in values))
-    return F.when(F.coalesce(*values).isNotNull(), total)
+    total = " + ".join(f"coalesce({thousandths_sql(value)}, 0D)" for value in values)
+    return F.expr(f"if(coalesce({', '.join(values)}) IS NULL, NULL, {total})")
 
 
-def exact_sum(value: ColumnOrName) -> Column:
+def exact_sum(value: str) -> Column:
     """Aggregate: the sum, independent of row order; null without values."""
-    return F.sum(thousandths(value)) / SCALE
+    return F.expr(f"sum({thousandths_sql(value)}) / 1000D")
 
 
-def exact_mean(value: ColumnOrName) -> Column:
+def exact_mean(value: str) -> Column:
     """Aggregate: the unrounded mean, independent of row order; null without values."""
-    return F.try_divide(F.sum(thousandths(value)), F.count(value) * SCALE)
+    return F.expr(f"try_divide(sum({thousandths_sql(value)}), count({value}) * 1000D)")
 
 
-def rounded_ratio(
-    dividend: Column, divisor: Column, decimals: int, half_even: bool = False
-) -> Column:
+def rounded_ratio(dividend: str, divisor: str, decimals: int, half_even: bool = False) -> Column:
     """The quotient of two whole numbers, rounded; null if the divisor is 0.
 
     Halves go away from zero, or to the even digit with ``half_even``.
     """
-    shift = 10.0**decimals
-    quotient = F.try_divide(dividend * shift, divisor)
-    digits = F.rint(quotient if half_even else quotient * _PAST_THE_TIE)
+    shift = f"{10**decimals}D"
+    quotient = f"try_divide(({dividend}) * {shift}, {divisor})"
+    digits = f"rint({quotient})" if half_even else f"rint({quotient} * {_PAST_THE_TIE}D)"
     # Adding zero turns -0.0 into 0.0.
-    return digits / shift + 0.0
+    return F.expr(f"{digits} / {shift} + 0D")
 
 
-def rounded(value: ColumnOrName, decimals: int = 2) -> Column:
+def rounded(value: str, decimals: int = 2) -> Column:
     """The value rounded with halves away from zero."""
-    return rounded_ratio(thousandths(value), F.lit(SCALE), decimals)
+    return rounded_ratio(thousandths_sql(value), "1000D", decimals)
 
 
-def percentage(
-    part: ColumnOrName, whole: ColumnOrName, decimals: int = 2, half_even: bool = False
-) -> Column:
-    """100 times ``part`` over ``whole``, rounded; null if ``whole`` is 0."""
-    return rounded_ratio(thousandths(part) * 100, thousandths(whole), decimals, half_even)
+def percentage(part: str, whole: str, decimals: int = 2, half_even: bool = False) -> Column:
+    """100 times one whole number over another, rounded; null if ``whole`` is 0."""
+    return rounded_ratio(f"100D * ({part})", whole, decimals, half_even)
 
 
-def rounded_sum(value: ColumnOrName, decimals: int = 2) -> Column:
+def rounded_sum(value: str, decimals: int = 2) -> Column:
     """Aggregate: the sum, rounded with halves away from zero."""
-    return rounded_ratio(F.sum(thousandths(value)), F.lit(SCALE), decimals)
+    return rounded_ratio(f"sum({thousandths_sql(value)})", "1000D", decimals)
 
 
-def rounded_mean(value: ColumnOrName, decimals: int = 2) -> Column:
+def rounded_mean(value: str, decimals: int = 2) -> Column:
     """Aggregate: the mean, rounded with halves away from zero."""
-    return rounded_ratio(F.sum(thousandths(value)), F.count(value) * SCALE, decimals)
+    return rounded_ratio(f"sum({thousandths_sql(value)})", f"count({value}) * 1000D", decimals)
 
 
-def rounded_stddev(value: ColumnOrName, decimals: int = 2) -> Column:
+def rounded_stddev(value: str, decimals: int = 2) -> Column:
     """Aggregate: the sample standard deviation, rounded; null for a single value.
 
     A deviation can be an exact tie too, as for 0, 0, 0 and 0.01. Dropping the floating-point
     noise beyond the eleventh decimal first lets such a tie round as one.
     """
-    return rounded_ratio(F.rint(F.stddev_samp(value) * 1e11), F.lit(1e11), decimals)
+    return rounded_ratio(f"rint(stddev_samp({value}) * 1e11D)", "1e11D", decimals)
 
 
-def nan_as_null(value: ColumnOrName) -> Column:
+def nan_as_null(value: str) -> Column:
     """Null in place of NaN, which Spark would otherwise sort above every number."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.expr(f"nanvl({value}, NULL)")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmart.functions import ColumnOrName, as_column
+from wattmart.functions import strings_sql
 
 
 @dataclass(frozen=True)
@@ -24,13 +24,13 @@ class Bands:
         if len(self.labels) != len(self.limits) + 1 or list(self.limits) != sorted(self.limits):
             raise ValueError("Bands need ascending limits and one label more than limits")
 
-    def label(self, value: ColumnOrName) -> Column:
+    def label(self, value: str) -> Column:
         """The label of the band that a value falls in."""
-        value = as_column(value)
-        cases = F.when(value < self.limits[0], self.labels[0])
-        for limit, label in zip(self.limits[1:], self.labels[1:]):
-            cases = cases.when(value < limit, label)
-        return cases.otherwise(self.labels[-1])
+        cases = " ".join(
+            f"WHEN {value} < {limit} THEN {strings_sql(label)}"
+            for limit, label in zip(self.limits, self.labels)
+        )
+        return F.expr(f"CASE {cases} ELSE {strings_sql(self.labels[-1])} END")
 
 
 # Limits and labels as dashboards expect them: EUR/MWh for prices, percent for shares.
@@ -69,51 +69,47 @@ EXPORT_PREFIX = "HOME_to_"
 IMPORT_SUFFIX = "_to_HOME"
 
 
-def _seasons() -> Column:
-    return F.array(*map(F.lit, SEASONS))
-
-
-def season(month: ColumnOrName) -> Column:
+def season(month: str) -> Column:
     """The season of a month from 1 to 12."""
-    return F.get(_seasons(), (as_column(month) % 12 / 3).cast("int"))
+    return F.expr(f"get(array({strings_sql(*SEASONS)}), int({month} % 12 DIV 3))")
 
 
-def season_order(name: ColumnOrName) -> Column:
+def season_order(name: str) -> Column:
     """A season's place in the display order, from 1 for winter."""
-    return F.array_position(_seasons(), as_column(name)).cast("int")
+    return F.expr(f"int(array_position(array({strings_sql(*SEASONS)}), {name}))")
 
 
-def is_weekend(day: ColumnOrName) -> Column:
-    """Whether a date is a Saturday or Sunday."""
-    return F.weekday(day) >= 5
+def is_weekend(time: str) -> Column:
+    """Whether a date or wall time lies on a Saturday or Sunday."""
+    return F.expr(f"weekday({time}) >= 5")
 
 
-def is_peak_hour(weekend: ColumnOrName, hour: ColumnOrName) -> Column:
-    """Whether an hour lies in the weekday peak; false if that isn't known."""
-    return (~as_column(weekend) & as_column(hour).between(*PEAK_HOURS)).eqNullSafe(True)
+def is_peak_hour(time: str) -> Column:
+    """Whether a wall time lies in the weekday peak; false if it is null."""
+    first, last = PEAK_HOURS
+    return F.expr(f"(weekday({time}) < 5 AND hour({time}) BETWEEN {first} AND {last}) IS TRUE")
 
 
-def is_valid_price(price: ColumnOrName = "price_eur_mwh") -> Column:
+def is_valid_price(price: str = "price_eur_mwh") -> Column:
     """Whether a price is real. Negative prices are; placeholders and nulls fail."""
-    return as_column(price) > PLACEHOLDER_PRICE
+    return F.expr(f"{price} > {PLACEHOLDER_PRICE}D")
 
 
 def negative_price_hours() -> Column:
     """Aggregate: the number of rows priced below zero."""
-    return F.count_if(F.col("price_eur_mwh") < 0)
+    return F.expr("count_if(price_eur_mwh < 0)")
 
 
-def is_export(direction: ColumnOrName = "direction") -> Column:
+def is_export(direction: str = "direction") -> Column:
     """Whether a flow leaves the home zone. Every other direction counts as an import."""
-    return as_column(direction).startswith(EXPORT_PREFIX)
+    return F.expr(f"startswith({direction}, '{EXPORT_PREFIX}')")
 
 
-def trade_position(net_flow: ColumnOrName) -> Column:
+def trade_position(net_flow: str) -> Column:
     """The trade position for a net flow, exports minus imports."""
-    net_flow = as_column(net_flow)
-    return (
-        F.when(net_flow > 0, EXPORTER)
-        .when(net_flow < 0, IMPORTER)
-        .when(net_flow == 0, BALANCED)
-        .otherwise(UNKNOWN)
-    )
+    return F.expr(f"""CASE
+        WHEN {net_flow} > 0 THEN '{EXPORTER}'
+        WHEN {net_flow} < 0 THEN '{IMPORTER}'
+        WHEN {net_flow} = 0 THEN '{BALANCED}'
+        ELSE '{UNKNOWN}'
+    END""")

@@ -2,95 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.functions import ColumnOrName, as_column
-from wattmart.functions.exact import exact_mean
-from wattmart.functions.student import slope_p_value
+from wattmart.functions.exact import thousandths_sql
 
 # An unexplained part of the variation below this is rounding noise, and the fit is perfect.
 _NOISE = 1e-12
 
 
-def _moments(n: Column, mean_x: Column, mean_y: Column, xx: Column, xy: Column, yy: Column) -> Column:
-    fields = {"n": n, "mean_x": mean_x, "mean_y": mean_y, "xx": xx, "xy": xy, "yy": yy}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def moments(x: ColumnOrName, y: ColumnOrName) -> Column:
+def moments(x: str, y: str) -> Column:
     """Aggregate: count, means and the sums of products of deviations of non-null points.
 
     The sums are exactly 0 for a constant column, which merged partial results alone wouldn't
     guarantee.
     """
-    n = F.count("*")
-    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
-    return _moments(
-        n,
-        exact_mean(x),
-        exact_mean(y),
-        F.when(x_varies, F.var_pop(x) * n).otherwise(0.0),
-        F.when(x_varies & y_varies, F.covar_pop(x, y) * n).otherwise(0.0),
-        F.when(y_varies, F.var_pop(y) * n).otherwise(0.0),
-    )
-
-
-def pooled_moments(parts: ColumnOrName) -> Column:
+    x_varies, y_varies = f"min({x}) < max({x})", f"min({y}) < max({y})"
+    return F.expr(f"""struct(
+        count(*) AS n,
+        avg({thousandths_sql(x)}) / 1000 AS mean_x,
+        avg({thousandths_sql(y)}) / 1000 AS mean_y,
+        if({x_varies}, var_pop({x}) * count(*), 0D) AS xx,
+        if({x_varies} AND {y_varies}, covar_pop({x}, {y}) * count(*), 0D) AS xy,
+        if({y_varies}, var_pop({y}) * count(*), 0D) AS yy
+    )""")
+
+
+def pooled_moments(parts: str) -> Column:
     """The moments of the union of several sets of points, from a non-empty array of theirs."""
+    shift_x, shift_y = "(b.mean_x - a.mean_x)", "(b.mean_y - a.mean_y)"
+    weight = "(b.n / (a.n + b.n))"
+    return F.expr(f"""aggregate(slice({parts}, 2, size({parts})), {parts}[0], (a, b) -> struct(
+        a.n + b.n AS n,
+        a.mean_x + {shift_x} * {weight} AS mean_x,
+        a.mean_y + {shift_y} * {weight} AS mean_y,
+        a.xx + b.xx + {shift_x} * {shift_x} * a.n * {weight} AS xx,
+        a.xy + b.xy + {shift_x} * {shift_y} * a.n * {weight} AS xy,
+        a.yy + b.yy + {shift_y} * {shift_y} * a.n * {weight} AS yy
+    ))""")
 
-    def pool(a: Column, b: Column) -> Column:
-        n = a.n + b.n
-        shift_x, shift_y, weight = b.mean_x - a.mean_x, b.mean_y - a.mean_y, b.n / n
-        return _moments(
-            n,
-            a.mean_x + shift_x * weight,
-            a.mean_y + shift_y * weight,
-            a.xx + b.xx + shift_x * shift_x * a.n * weight,
-            a.xy + b.xy + shift_x * shift_y * a.n * weight,
-            a.yy + b.yy + shift_y * shift_y * a.n * weight,
-        )
-
-    return F.aggregate(F.slice(parts, 2, F.size(parts)), F.get(parts, 0), pool)
 
-
-class LineFit:
-    """The least-squares line of y on x, as expressions over a ``moments`` column.
+def with_line(groups: DataFrame) -> DataFrame:
+    """Replace ``moments`` by its fields and the figures of the least-squares line of y on x.
 
     A figure is null where it is undefined: all of them if x is constant, the correlation also
     if y is, and the standard error with fewer than three points.
     """
-
-    def __init__(self, column: ColumnOrName = "moments") -> None:
-        self._m = as_column(column)
-
-    @property
-    def count(self) -> Column:
-        return self._m.n
-
-    @property
-    def slope(self) -> Column:
-        return F.try_divide(self._m.xy, self._m.xx)
-
-    @property
-    def intercept(self) -> Column:
-        return self._m.mean_y - self.slope * self._m.mean_x
-
-    @property
-    def correlation(self) -> Column:
-        r = F.try_divide(self._m.xy, F.sqrt(self._m.xx * self._m.yy))
-        return F.when(1 - r * r < _NOISE, F.signum(r)).otherwise(r)
-
-    @property
-    def r_squared(self) -> Column:
-        return F.pow(self.correlation, 2)
-
-    @property
-    def slope_std_error(self) -> Column:
-        residual = self._m.yy * (1 - F.coalesce(self.r_squared, F.lit(0.0)))
-        variance = F.try_divide(residual, (self.count - 2) * self._m.xx)
-        return F.when(self.count > 2, F.sqrt(variance))
-
-    @property
-    def p_value(self) -> Column:
-        return slope_p_value(self.r_squared, self.count - 2)
+    r = "try_divide(xy, sqrt(xx * yy))"
+    residual = "yy * (1 - coalesce(r_squared, 0))"
+    return (
+        groups.selectExpr("* EXCEPT (moments)", "moments.*")
+        .selectExpr(
+            "*",
+            "try_divide(xy, xx) AS slope",
+            f"if(1 - {r} * {r} < {_NOISE}, signum(xy), {r}) AS correlation",
+        )
+        .selectExpr("*", "mean_y - slope * mean_x AS intercept", "pow(correlation, 2) AS r_squared")
+        .selectExpr("*", f"sqrt(try_divide({residual}, (n - 2) * xx)) AS slope_std_error")
+    )

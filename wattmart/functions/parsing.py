@@ -6,19 +6,16 @@ because Spark's casts also take forms such as '1d', 'NaN' or 'Infinity'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from wattmart.functions import ColumnOrName, as_column
+from wattmart.functions import strings_sql
 
 # What an export writes in place of a missing number.
 MISSING_CELL = "-"
 
-# Rewrites that turn an export's header into words, as (pattern, replacement), in order.
+# Rewrites that turn an export's header line into words, as (pattern, replacement), in order.
 HEADER_REWRITES = (
     ("∅", "avg"),
     ("€", "eur"),
-    (r"(?s)\[(.*?)\]", " $1"),
+    (r"\[([^;\]]*)\]", " $1"),
     ("(?iu)Calculated resolutions", ""),
 )
 
@@ -26,52 +23,57 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 # Forms of a number ('-1.5e3'), an export's time ('Mar 5, 2021 1:00 PM') and a flow document's
 # time ('2021-03-05T13:00Z').
-DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-EXPORT_TIME = r"(?i)\A[a-z]{3} \d\d?, (?!0000)\d{4} (0?[1-9]|1[0-2]):\d\d [ap]m\z"
-DOCUMENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\dZ\z"
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+EXPORT_TIME = r"(?i)[a-z]{3} \d\d?, (?!0000)\d{4} (?:0?[1-9]|1[0-2]):\d\d [ap]m"
+DOCUMENT_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\dZ"
+
 
+def matches_sql(text: str, pattern: str) -> str:
+    """Whether the whole text has the form of the pattern."""
+    whole = rf"\A{pattern}\z"
+    return f"{text} RLIKE {strings_sql(whole)}"
 
-def column_name(header: ColumnOrName) -> Column:
-    """A header in snake case: 'Lignite [MWh] Calculated resolutions' gives 'lignite_mwh'."""
-    words = as_column(header)
-    for pattern, replacement in HEADER_REWRITES:
-        words = F.regexp_replace(words, pattern, replacement)
-    return F.array_join(F.regexp_extract_all(F.lower(words), F.lit("[a-z0-9]+"), 0), "_")
 
+def column_names_sql(header_line: str) -> str:
+    """The headers in snake case: 'Lignite [MWh] Calculated resolutions' gives 'lignite_mwh'."""
+    words = header_line
+    for rewrite in HEADER_REWRITES:
+        words = f"regexp_replace({words}, {strings_sql(*rewrite)})"
+    joined = f"regexp_replace(lower({words}), '[^a-z0-9;]+', '_')"
+    return f"split(btrim({joined}, '_'), '_?;_?')"
 
-def finite_decimal(text: ColumnOrName) -> Column:
-    """The value of an ASCII decimal with optional sign and exponent, if it fits a double."""
-    text = as_column(text)
-    number = F.when(text.rlike(DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
 
+def _finite_decimal_sql(text: str, padding: str) -> str:
+    # The remainder leaves a finite number as it is and turns an infinite one into NaN.
+    number = f"nanvl(try_cast({text} AS double) % double('Infinity'), NULL)"
+    return f"if({matches_sql(text, f'{padding}*{DECIMAL}{padding}*')}, {number}, NULL)"
 
-def export_number(cell: ColumnOrName) -> Column:
-    """The number in an export's cell, which may have thousands commas and outer spaces."""
-    return finite_decimal(F.trim(F.replace(cell, F.lit(","))))
 
+def export_number_sql(cell: str) -> str:
+    """The finite number in an export's cell, which may have thousands commas and outer spaces."""
+    return _finite_decimal_sql(f"replace({cell}, ',')", " ")
 
-def export_time(cell: ColumnOrName) -> Column:
+
+def export_time_sql(cell: str) -> str:
     """The wall time in an export's cell, if it is a real date and time."""
-    cell = as_column(cell)
-    day_onwards = F.substring(cell, 5, 3)
-    year_onwards = F.substring_index(cell, ", ", -1)
-    hour_onwards = F.substring(year_onwards, 6, 3)
+    year_onwards = f"substring_index({cell}, ', ', -1)"
+    year = f"int(substring({year_onwards}, 1, 4))"
     # An unknown month is at position 0, which makes no date.
-    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.lower(F.substring(cell, 1, 3)))
-    half_day = F.when(F.substring(cell, -2, 1).isin("P", "p"), 12).otherwise(0)
-    time = F.try_make_timestamp_ntz(
-        F.substring(year_onwards, 1, 4).try_cast("int"),
-        month.cast("int"),
-        F.substring_index(day_onwards, ",", 1).try_cast("int"),
-        F.substring_index(hour_onwards, ":", 1).try_cast("int") % 12 + half_day,
-        F.substring(cell, -5, 2).try_cast("int"),
-        F.lit(0),
-    )
-    return F.when(cell.rlike(EXPORT_TIME), time)
-
-
-def document_time(text: ColumnOrName) -> Column:
+    month = f"int(array_position(array({strings_sql(*MONTHS)}), lower(substring({cell}, 1, 3))))"
+    day = f"int(substring_index(substring({cell}, 5, 3), ',', 1))"
+    dial = f"int(substring_index(substring({year_onwards}, 6, 3), ':', 1))"
+    hour = f"{dial} % 12 + if(substring({cell}, -2, 1) IN ('P', 'p'), 12, 0)"
+    minute = f"int(substring({cell}, -5, 2))"
+    time = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0)"
+    return f"if({matches_sql(cell, EXPORT_TIME)}, {time}, NULL)"
+
+
+def document_number_sql(text: str) -> str:
+    """The finite number in a flow document's element, which may have outer white space."""
+    return _finite_decimal_sql(text, r"\s")
+
+
+def document_time_sql(text: str) -> str:
     """The UTC wall time in a flow document's element, if it is a real date and time."""
-    text = as_column(text)
-    return F.when(text.rlike(DOCUMENT_TIME), F.substring(text, 1, 16).try_cast("timestamp_ntz"))
+    is_time = matches_sql(text, rf"\s*{DOCUMENT_TIME}\s*")
+    return f"if({is_time}, try_cast(substring_index({text}, 'Z', 1) AS timestamp_ntz), NULL)"

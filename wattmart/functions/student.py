@@ -48,6 +48,6 @@ def _two_sided_p(r_squared: pd.Series, freedom: pd.Series) -> pd.Series:
     return pd.Series(np.where(mirrored, 1 - area, area))
 
 
-def slope_p_value(r_squared: Column, degrees_of_freedom: Column) -> Column:
+def slope_p_value(r_squared: str, degrees_of_freedom: str) -> Column:
     """The two-sided probability of so good a fit if the true slope were 0."""
-    return F.pandas_udf(_two_sided_p, DoubleType())(r_squared, degrees_of_freedom)
+    return F.pandas_udf(_two_sided_p, DoubleType())(F.expr(r_squared), F.expr(degrees_of_freedom))

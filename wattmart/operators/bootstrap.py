@@ -40,6 +40,6 @@ def bootstrap_slopes(daily: DataFrame, key: str, resamples: int, seed: int) -> D
         low, high = np.percentile(slopes, [2.5, 97.5])
         return pd.DataFrame([(group, count, slope[0], slopes.std(ddof=1), low, high)])
 
-    figures = "day_count bigint, slope double, std_error double, slope_low double, slope_high double"
+    figures = "slope double, std_error double, slope_low double, slope_high double"
     groups = daily.select(key, "date", "moments.*").groupBy(key)
-    return groups.applyInPandas(resample, f"{key} bigint, {figures}")
+    return groups.applyInPandas(resample, f"{key} bigint, day_count bigint, {figures}")

@@ -43,9 +43,9 @@ def _relink_to_smallest(links: DataFrame, moved: str) -> DataFrame:
 
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every zone that points at a smaller one has no other link."""
-    ends = links.select("hour_no", F.posexplode(F.array("zone_id", "neighbor_id")).alias("end", "id"))
-    per_zone = ends.groupBy("hour_no", "id").agg(F.min("end").alias("end"), F.count("*").alias("n"))
-    return per_zone.where("end = 0 AND n > 1").isEmpty()
+    ends = links.selectExpr("hour_no", "posexplode(array(zone_id, neighbor_id)) AS (side, zone_id)")
+    per_zone = ends.groupBy(*NODE).agg(F.expr("min(side) = 0 AND count(*) > 1 AS breaks_star"))
+    return per_zone.where("breaks_star").isEmpty()
 
 
 def _label_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:

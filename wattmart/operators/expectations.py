@@ -9,14 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
+
 
 def null_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``null_count`` and ``row_count`` per key and ``column_name``, from a single scan."""
     counted = [name for name in rows.columns if name not in keys]
-    nulls = (F.count_if(F.isnull(name)).alias(name) for name in counted)
+    nulls = {name: f"count_if({name} IS NULL)" for name in counted}
     return (
         rows.groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), *nulls)
+        .agg(*named(row_count="count(*)", **nulls))
         .unpivot([*keys, "row_count"], counted, "column_name", "null_count")
         .select(*keys, "column_name", "null_count", "row_count")
     )
@@ -24,7 +26,7 @@ def null_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def null_report(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ``null_counts`` of the columns that have nulls."""
-    return null_counts(rows, keys).where(F.col("null_count") > 0)
+    return null_counts(rows, keys).where("null_count > 0")
 
 
 @dataclass(frozen=True)
@@ -45,25 +47,20 @@ class Expectations:
         """One row per test with its ``column_name``, ``test``, ``failures`` and ``passed``."""
         outcomes = []
         if self.not_null:
+            nulls = null_counts(rows.select(*self.not_null))
             outcomes.append(
-                null_counts(rows.select(*self.not_null)).select(
-                    "column_name",
-                    F.lit("not_null").alias("test"),
-                    F.col("null_count").alias("failures"),
-                )
+                nulls.selectExpr("column_name", "'not_null' AS test", "null_count AS failures")
             )
         for name in self.unique:
             counts = rows.where(F.isnotnull(name)).groupBy(*self.unique_within, name).count()
-            outcomes.append(_outcome(name, "unique", counts.where(F.col("count") > 1)))
+            outcomes.append(_outcome(name, "unique", counts.where("count > 1")))
         for name, accepted in self.accepted_values.items():
             strays = rows.where(~F.col(name).isin(*accepted)).select(name).distinct()
             outcomes.append(_outcome(name, "accepted_values", strays))
-        return reduce(DataFrame.unionByName, outcomes).withColumn("passed", F.col("failures") == 0)
+        return reduce(DataFrame.unionByName, outcomes).selectExpr("*", "failures = 0 AS passed")
 
 
 def _outcome(column_name: str, test: str, failing: DataFrame) -> DataFrame:
-    return failing.agg(
-        F.lit(column_name).alias("column_name"),
-        F.lit(test).alias("test"),
-        F.count("*").alias("failures"),
+    return failing.selectExpr(
+        f"'{column_name}' AS column_name", f"'{test}' AS test", "count(*) AS failures"
     )

@@ -28,7 +28,8 @@ NEIGHBOR = ["hour_no", "neighbor_id"]
 def with_node_positions(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     """The links whose ends are both nodes, with the ends' row numbers as ``near`` and ``far``."""
     index = pd.MultiIndex.from_frame(nodes[NODE])
-    near, far = (index.get_indexer(pd.MultiIndex.from_frame(links[end])) for end in (NODE, NEIGHBOR))
+    near = index.get_indexer(pd.MultiIndex.from_frame(links[NODE]))
+    far = index.get_indexer(pd.MultiIndex.from_frame(links[NEIGHBOR]))
     return links.assign(near=near, far=far)[np.minimum(near, far) >= 0]
 
 
@@ -48,11 +49,12 @@ def solve_by_hour(
     sizes = nodes.select("hour_no").union(links.select("hour_no")).groupBy("hour_no").count()
     largest = sizes.agg(F.max("count")).first()[0] or 1
     hours_per_task = max(1, min(max_rows // largest, MAX_HOURS_PER_TASK))
+    schema = f"{nodes.schema.toDDL()}, {added_columns}"
 
     def in_tasks(*sides: DataFrame) -> DataFrame:
         batch = F.floor(F.col("hour_no") / hours_per_task)
         left, right = (side.toDF(*side.columns).groupBy(batch) for side in sides)
-        return left.cogroup(right).applyInPandas(in_task, f"{nodes.schema.toDDL()}, {added_columns}")
+        return left.cogroup(right).applyInPandas(in_task, schema)
 
     if largest <= max_rows:
         return in_tasks(nodes, links)

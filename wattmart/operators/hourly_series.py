@@ -6,18 +6,19 @@ cut time into blocks, work on the blocks in parallel and mend the seams.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.functions.clock import hour_number, hour_start
 
 BLOCK_HOURS = 2048
 
 
-def _block_of(hour_no: Column) -> Column:
-    return F.floor(hour_no / BLOCK_HOURS)
+def _block_sql(hour_no: str) -> str:
+    return f"floor(({hour_no}) / {BLOCK_HOURS})"
 
 
 def within_block(keys: Sequence[str]) -> WindowSpec:
@@ -31,12 +32,11 @@ def in_blocks(rows: DataFrame, time: str, hours_back: int, hours_ahead: int = 0)
     A frame of ``within_block`` may then reach that far back and ahead. The lent rows have
     ``is_lent`` set and are to be dropped once the window has been applied.
     """
-    hour_no = F.col("hour_no")
-    blocks = F.sequence(_block_of(hour_no - hours_ahead), _block_of(hour_no + hours_back))
+    first, last = _block_sql(f"hour_no - {hours_ahead}"), _block_sql(f"hour_no + {hours_back}")
     return (
         rows.withColumn("hour_no", hour_number(time))
-        .withColumn("block", F.explode(blocks))
-        .withColumn("is_lent", F.col("block") != _block_of(hour_no))
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        .selectExpr("*", f"block != {_block_sql('hour_no')} AS is_lent")
     )
 
 
@@ -46,55 +46,50 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], time: str, max_hours: in
     ``rows`` has one row per key and hour. ``age_hours`` tells how far a row was carried. An
     equi-join with the result is an as-of join with a tolerance.
     """
-    hour_no, block_start = F.col("hour_no"), F.col("block") * BLOCK_HOURS
-    next_hour = F.lead(hour_no).over(within_block(keys))
-    reach = in_blocks(rows, time, max_hours).withColumns(
-        {
-            "first_no": F.greatest(hour_no, block_start),
-            "last_no": F.least(hour_no + max_hours, next_hour - 1, block_start + BLOCK_HOURS - 1),
-        }
-    )
+    block_start, block_end = f"block * {BLOCK_HOURS}", f"(block + 1) * {BLOCK_HOURS}"
     return (
-        reach.where(F.col("first_no") <= F.col("last_no"))
-        .withColumn("filled_no", F.explode(F.sequence("first_no", "last_no")))
+        in_blocks(rows, time, max_hours)
+        .withColumn("next_no", F.lead("hour_no").over(within_block(keys)))
+        .selectExpr(
+            "*",
+            f"greatest(hour_no, {block_start}) AS first_no",
+            f"least(hour_no + {max_hours}, next_no - 1, {block_end} - 1) AS last_no",
+        )
+        .where("first_no <= last_no")
+        .selectExpr("*", "explode(sequence(first_no, last_no)) AS filled_no")
         .withColumn(time, hour_start("filled_no"))
-        .select(*rows.columns, (F.col("filled_no") - hour_no).alias("age_hours"))
+        .selectExpr(*rows.columns, "filled_no - hour_no AS age_hours")
     )
 
 
 def unbroken_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Callable[[str], Column]]
+    rows: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, str]
 ) -> DataFrame:
     """One row per longest run of successive hours, with its start, end and ``hour_count``.
 
     ``rows`` has one row per key and hour. ``measures`` maps columns to aggregates that can be
-    applied to their own results, such as ``sum``, ``min`` and ``max``.
+    applied to their own results: 'sum', 'min' or 'max'.
     """
-    merged = [combine(name).alias(name) for name, combine in measures.items()]
+    merged = {name: f"{combine}({name})" for name, combine in measures.items()}
     pieces = (
         rows.withColumn("hour_no", hour_number(time))
-        .withColumn("block", _block_of(F.col("hour_no")))
+        .withColumn("block", F.expr(_block_sql("hour_no")))
         .withColumn("piece", F.col("hour_no") - F.row_number().over(within_block(keys)))
         .groupBy(*keys, "block", "piece")
-        .agg(F.min("hour_no").alias("first_no"), F.count("*").alias("hour_count"), *merged)
+        .agg(*named(first_no="min(hour_no)", hour_count="count(*)", **merged))
     )
 
     # Only pieces at a block's edge can go on, so only they meet in one window: two per block.
-    end_no = F.col("first_no") + F.col("hour_count")
-    is_inside = (F.col("first_no") % BLOCK_HOURS != 0) & (end_no % BLOCK_HOURS != 0)
+    end_no = "(first_no + hour_count)"
+    is_inside = f"first_no % {BLOCK_HOURS} != 0 AND {end_no} % {BLOCK_HOURS} != 0"
     so_far = Window.partitionBy(*keys, "inside_block").orderBy("first_no")
     return (
-        pieces.withColumn("inside_block", F.when(is_inside, F.col("block")))
-        .withColumn("run", end_no - F.sum("hour_count").over(so_far))
+        pieces.selectExpr("*", f"if({is_inside}, block, NULL) AS inside_block")
+        .withColumn("run", F.expr(end_no) - F.sum("hour_count").over(so_far))
         .groupBy(*keys, "inside_block", "run")
-        .agg(F.min("first_no").alias("first_no"), F.sum("hour_count").alias("hour_count"), *merged)
-        .select(
-            *keys,
-            hour_start("first_no").alias("start_utc"),
-            hour_start(end_no).alias("end_utc"),
-            "hour_count",
-            *measures,
-        )
+        .agg(*named(first_no="min(first_no)", hour_count="sum(hour_count)", **merged))
+        .withColumns({"start_utc": hour_start("first_no"), "end_utc": hour_start(end_no)})
+        .select(*keys, "start_utc", "end_utc", "hour_count", *measures)
     )
 
 
@@ -104,28 +99,21 @@ def gaps(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     Rows may repeat. They are folded into one 64-bit word per key and 64 hours before the
     shuffle, which leaves a series 137 rows a year.
     """
-    words = (
-        rows.where(F.col(time).isNotNull())
-        .withColumn("hour_no", hour_number(time))
-        .groupBy(*keys, (F.shiftright("hour_no", 6) * 64).alias("word_start"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(hour_no & 63)))").alias("bits"))
-    )
-    word_hours = F.sequence("word_start", F.col("word_start") + 63)
-    covered = F.filter(word_hours, lambda _, bit: F.getbit("bits", bit) == 1)
-    next_word = Window.partitionBy(*keys).orderBy("word_start")
-    steps = F.zip_with(
-        "covered",
-        F.array_append(F.slice("covered", 2, 64), F.col("next_covered")),
-        lambda hour, following: F.struct((hour + 1).alias("start_no"), following.alias("end_no")),
-    )
+    covered = "filter(sequence(word * 64, word * 64 + 63), (hour, bit) -> getbit(bits, bit) = 1)"
+    steps = """zip_with(
+        covered,
+        array_append(slice(covered, 2, 64), next_covered),
+        (hour, next_hour) -> struct(hour + 1 AS start_no, next_hour AS end_no)
+    )"""
+    by_word = Window.partitionBy(*keys).orderBy("word")
     return (
-        words.withColumn("covered", covered)
-        .withColumn("next_covered", F.lead(F.get("covered", 0)).over(next_word))
-        .select(*keys, F.inline(F.filter(steps, lambda step: step.start_no < step.end_no)))
-        .select(
-            *keys,
-            hour_start("start_no").alias("gap_start_utc"),
-            hour_start("end_no").alias("gap_end_utc"),
-            (F.col("end_no") - F.col("start_no")).alias("missing_hours"),
-        )
+        rows.where(F.isnotnull(time))
+        .withColumn("hour_no", hour_number(time))
+        .groupBy(*keys, F.expr("shiftright(hour_no, 6) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(hour_no & 63))) AS bits"))
+        .withColumn("covered", F.expr(covered))
+        .withColumn("next_covered", F.expr("lead(covered[0])").over(by_word))
+        .selectExpr(*keys, f"inline(filter({steps}, step -> step.start_no < step.end_no))")
+        .withColumns({"gap_start_utc": hour_start("start_no"), "gap_end_utc": hour_start("end_no")})
+        .selectExpr(*keys, "gap_start_utc", "gap_end_utc", "end_no - start_no AS missing_hours")
     )

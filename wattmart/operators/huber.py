@@ -9,70 +9,71 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wattmart.functions import named
 from wattmart.operators.placement import broadcast_if_small
 from wattmart.operators.versions import newest
 from wattmart.storage.workspace import checkpointed
 
 MAX_PASSES = 500
 
-_POWERS = (0, 1, 2)
-_SUMS = ("pull_0", "pull_1", *(f"{kind}_{power}" for kind in ("inner", "outer") for power in _POWERS))
 _CANDIDATE = ("centre", "level", "slope", "damping", "earlier_loss")
 
+# The dampings to try next: two bolder ones, a more careful one and the safe one.
+_DAMPINGS = ("damping / 1000", "damping / 5", "least(damping * 5, 1D)", "1D")
+
+# The gradient (pull), the curvature (inner) and its safe bound for outliers (outer), each as
+# means weighted by the powers of x.
+_MEANS = {
+    f"{weight}_{power}": f"avg({weight}_weight{' * dx' * power})"
+    for weight, powers in (("pull", 2), ("inner", 3), ("outer", 3))
+    for power in range(powers)
+}
+
 
 def _evaluate(points: DataFrame, candidates: DataFrame, key: str, threshold: float) -> DataFrame:
-    """Each group's candidate line with the lowest loss, with its gradient and curvature sums."""
-    x = F.col("x") - F.col("centre")
-    residual = F.col("y") - F.col("level") - F.col("slope") * x
-    pull = F.greatest(F.lit(-threshold), F.least(residual, F.lit(threshold)))
-    is_inner = F.abs(residual) <= threshold
-    weights = {
-        "pull": pull,
-        "inner": is_inner.cast("double"),
-        "outer": F.when(is_inner, 0.0).otherwise(pull / residual),
-    }
-    powers = (F.lit(1.0), x, x * x)
-    terms = {f"{kind}_{n}": weight * powers[n] for kind, weight in weights.items() for n in _POWERS}
+    """Each group's candidate line with the lowest loss, with its gradient and curvature."""
     scored = (
         points.join(candidates, key)
-        .groupBy(key, *_CANDIDATE)
-        .agg(
-            F.avg(pull * (residual - pull / 2)).alias("loss"),
-            *(F.avg(terms[name]).alias(name) for name in _SUMS),
+        .selectExpr("*", "x - centre AS dx", "y - level - slope * (x - centre) AS residual")
+        .selectExpr("*", f"greatest(-{threshold}D, least(residual, {threshold}D)) AS pull_weight")
+        .selectExpr(
+            "*",
+            "if(pull_weight = residual, 1D, 0D) AS inner_weight",
+            "if(pull_weight = residual, 0D, pull_weight / residual) AS outer_weight",
         )
+        .groupBy(key, *_CANDIDATE)
+        .agg(*named(loss="avg(pull_weight * (residual - pull_weight / 2))", **_MEANS))
+        .selectExpr("*", "-loss AS merit")
     )
-    ranked = scored.withColumn("merit", -F.col("loss"))
-    return newest(ranked, [key], ["merit"], ["loss", *_CANDIDATE, *_SUMS])
+    return newest(scored, [key], ["merit"], ["loss", *_CANDIDATE, *_MEANS])
 
 
-def _step(damping: Column) -> tuple[Column, Column]:
+def _step_sql(damping: str) -> tuple[str, str]:
     """The change of level and slope.
 
     With damping 0 it is Newton's step. With damping 1 it is that of reweighted least squares,
     which is slow but always lowers the loss.
     """
-    a, b, c = (F.col(f"inner_{n}") + damping * F.col(f"outer_{n}") for n in _POWERS)
-    pull_0, pull_1, determinant = F.col("pull_0"), F.col("pull_1"), a * c - b * b
+    a, b, c = (f"(inner_{power} + {damping} * outer_{power})" for power in range(3))
+    determinant = f"{a} * {c} - {b} * {b}"
     return (
-        F.coalesce(F.try_divide(c * pull_0 - b * pull_1, determinant), F.lit(0.0)),
-        F.coalesce(F.try_divide(a * pull_1 - b * pull_0, determinant), F.lit(0.0)),
+        f"coalesce(try_divide({c} * pull_0 - {b} * pull_1, {determinant}), 0D)",
+        f"coalesce(try_divide({a} * pull_1 - {b} * pull_0, {determinant}), 0D)",
     )
 
 
-def _next_candidates(best: DataFrame) -> DataFrame:
-    """Try a bolder step, a more careful one and the safe one, which guarantees progress."""
-    last = F.col("damping")
-    tries = F.array(last / 1000, last / 5, F.least(last * 5, F.lit(1.0)), F.lit(1.0))
-    level_change, slope_change = _step(F.col("damping"))
-    return best.withColumn("damping", F.explode(F.array_distinct(tries))).withColumns(
-        {
-            "level": F.col("level") + level_change,
-            "slope": F.col("slope") + slope_change,
-            "earlier_loss": F.col("loss"),
-        }
+def _next_candidates(best: DataFrame, key: str) -> DataFrame:
+    level_change, slope_change = _step_sql("tried")
+    dampings = f"explode(array_distinct(array({', '.join(_DAMPINGS)}))) AS tried"
+    return best.selectExpr("*", dampings).selectExpr(
+        key,
+        "centre",
+        f"level + {level_change} AS level",
+        f"slope + {slope_change} AS slope",
+        "tried AS damping",
+        "loss AS earlier_loss",
     )
 
 
@@ -83,23 +84,22 @@ def fit_huber_lines(points: DataFrame, starts: DataFrame, key: str, threshold: f
     ``starts`` gives a first line per key by its ``slope`` and its ``level`` at ``centre``.
     Residuals count quadratically up to ``threshold`` and linearly beyond it.
     """
-    level_change, slope_change = _step(F.lit(1.0))
-    expected_gain = level_change * F.col("pull_0") + slope_change * F.col("pull_1")
-    is_done = (expected_gain <= 1e-18 * (F.col("loss") + 1)) | (F.col("loss") >= F.col("earlier_loss"))
+    level_change, slope_change = _step_sql("1D")
+    expected_gain = f"{level_change} * pull_0 + {slope_change} * pull_1"
+    is_done = f"{expected_gain} <= 1e-18 * (loss + 1) OR loss >= earlier_loss AS is_done"
 
-    candidates = starts.withColumns({"damping": F.lit(1e-3), "earlier_loss": F.lit(float("inf"))})
+    candidates = starts.selectExpr(
+        key, "centre", "level", "slope", "1e-3 AS damping", "double('Infinity') AS earlier_loss"
+    )
     unfinished, finished = starts.count(), []
     for _ in range(MAX_PASSES):
-        lookup = broadcast_if_small(candidates.select(key, *_CANDIDATE), 4 * unfinished)
-        best = checkpointed(_evaluate(points, lookup, key, threshold).withColumn("is_done", is_done))
+        lookup = broadcast_if_small(candidates, len(_DAMPINGS) * unfinished)
+        best = checkpointed(_evaluate(points, lookup, key, threshold).selectExpr("*", is_done))
         finished.append(best.where("is_done"))
         unfinished = best.where("NOT is_done").count()
         if not unfinished:
-            return reduce(DataFrame.union, finished).select(
-                key,
-                (F.col("level") - F.col("slope") * F.col("centre")).alias("intercept"),
-                "slope",
-                F.col("loss").alias("mean_loss"),
+            return reduce(DataFrame.union, finished).selectExpr(
+                key, "level - slope * centre AS intercept", "slope", "loss AS mean_loss"
             )
-        candidates = _next_candidates(best.where("NOT is_done"))
+        candidates = _next_candidates(best.where("NOT is_done"), key)
     raise ArithmeticError(f"{unfinished} robust fits haven't converged after {MAX_PASSES} passes")

@@ -5,15 +5,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
+
 # A feature adds nothing once the earlier ones leave less than this part of its variance.
 _DEPENDENT = 1e-11
 
 
-def _cov(i: int, j: int) -> Column:
-    return F.col(f"cov_{i}_{j}")
+def _covariances(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Per group, each column's mean and variance, and ``cov_<i>_<j>`` for their positions."""
+
+    def covariance(a: str, b: str) -> str:
+        return f"if(min({a}) < max({a}) AND min({b}) < max({b}), covar_pop({a}, {b}), 0D)"
+
+    pairs = combinations_with_replacement(enumerate(names), 2)
+    return rows.groupBy(*keys).agg(
+        *named(
+            row_count="count(*)",
+            **{f"{name}_mean": f"avg({name})" for name in names},
+            **{f"{name}_variance": covariance(name, name) for name in names},
+            **{f"cov_{i}_{j}": covariance(a, b) for (i, a), (j, b) in pairs},
+        )
+    )
+
+
+def _eliminate(fit: DataFrame, names: Sequence[str], step: int) -> DataFrame:
+    """Take one feature out of the later columns' covariances, leaving its effect on them."""
+    name, last = names[step], len(names) - 1
+    pivot, later = f"cov_{step}_{step}", range(step + 1, last + 1)
+    adds_something = f"{pivot} > {_DEPENDENT} * {name}_variance"
+    effect = {j: f"if({adds_something}, try_divide(cov_{step}_{j}, {pivot}), 0D)" for j in later}
+    rest = {
+        f"cov_{i}_{j}": f"cov_{i}_{j} - cov_{step}_{i} * {effect[j]}"
+        for i, j in combinations_with_replacement(later, 2)
+    }
+    unexplained = f"greatest({rest[f'cov_{last}_{last}']}, 0D)"
+    changes = {
+        **rest,
+        **{f"cov_{step}_{j}": effect[j] for j in later},
+        f"{name}_r_squared": f"1 - try_divide({unexplained}, {names[last]}_variance)",
+        "is_determined": f"is_determined AND {adds_something}",
+    }
+    return fit.withColumns({column: F.expr(value) for column, value in changes.items()})
 
 
 def fit_per_group(
@@ -30,46 +65,18 @@ def fit_per_group(
     equations are then solved by Gaussian elimination, written out as column expressions.
     """
     names, last = [*features, target], len(features)
-    varies = [F.min(name) < F.max(name) for name in names]
-    covariances = {
-        f"cov_{i}_{j}": F.when(varies[i] & varies[j], F.covar_pop(names[i], names[j])).otherwise(0.0)
-        for i, j in combinations_with_replacement(range(last + 1), 2)
-    }
-    fit = rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        F.lit(True).alias("is_determined"),
-        *(F.avg(name).alias(f"{name}_mean") for name in names),
-        *(covariances[f"cov_{i}_{i}"].alias(f"{name}_variance") for i, name in enumerate(names)),
-        *(value.alias(name) for name, value in covariances.items()),
-    )
-
-    for step, name in enumerate(features):
-        later = range(step + 1, last + 1)
-        adds_something = _cov(step, step) > _DEPENDENT * F.col(f"{name}_variance")
-        inverse = F.when(adds_something, F.try_divide(F.lit(1.0), _cov(step, step))).otherwise(0.0)
-        eliminated = {
-            f"cov_{i}_{j}": _cov(i, j) - _cov(step, i) * _cov(step, j) * inverse
-            for i, j in combinations_with_replacement(later, 2)
-        }
-        unexplained = F.try_divide(eliminated[f"cov_{last}_{last}"], F.col(f"{target}_variance"))
-        fit = fit.withColumns(
-            {
-                **eliminated,
-                **{f"cov_{step}_{j}": _cov(step, j) * inverse for j in later},
-                f"{name}_r_squared": 1 - F.when(unexplained < 0, 0.0).otherwise(unexplained),
-                "is_determined": F.col("is_determined") & adds_something,
-            }
-        )
-
+    fit = _covariances(rows, keys, names).withColumn("is_determined", F.lit(True))
+    for step in range(last):
+        fit = _eliminate(fit, names, step)
     for step in reversed(range(last)):
-        known = sum(_cov(step, j) * F.col(f"{names[j]}_coef") for j in range(step + 1, last))
-        fit = fit.withColumn(f"{names[step]}_coef", _cov(step, last) - known)
+        known = "".join(f" - cov_{step}_{j} * {names[j]}_coef" for j in range(step + 1, last))
+        fit = fit.selectExpr("*", f"cov_{step}_{last}{known} AS {names[step]}_coef")
 
-    at_means = sum(F.col(f"{name}_coef") * F.col(f"{name}_mean") for name in features)
-    return fit.select(
+    at_means = " + ".join(f"{name}_coef * {name}_mean" for name in features)
+    return fit.selectExpr(
         *keys,
         "row_count",
         "is_determined",
-        (F.col(f"{target}_mean") - at_means).alias("intercept"),
+        f"{target}_mean - ({at_means}) AS intercept",
         *(f"{name}_{figure}" for name in features for figure in ("mean", "coef", "r_squared")),
     )

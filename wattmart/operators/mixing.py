@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.operators.hourly_graphs import (
     MAX_ROWS_PER_TASK,
     NEIGHBOR,
@@ -48,7 +49,8 @@ def _eliminate(inflows: dict[int, dict[int, float]], known: np.ndarray, value: n
             known[taker] += part * known[node]
             value[taker] += part * value[node]
             for source in inflows[node].keys() - {taker}:
-                inflows[taker][source] = inflows[taker].get(source, 0) + part * inflows[node][source]
+                passed_on = part * inflows[node][source]
+                inflows[taker][source] = inflows[taker].get(source, 0) + passed_on
                 takers[source].add(taker)
     solved = {}
     for node in reversed(order):
@@ -98,7 +100,7 @@ def _mix_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
         taken = (
             links.join(sources, NEIGHBOR)
             .groupBy(*NODE)
-            .agg(*(F.sum(F.col("inflow") * F.col(name)).alias(name) for name in ("mixed", "untraced")))
+            .agg(*named(mixed="sum(inflow * mixed)", untraced="sum(inflow * untraced)"))
         )
         blended = {
             "mixed": own + (F.col("mixed") - own * F.col("total_inflow")) / available,

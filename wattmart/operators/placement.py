@@ -1,8 +1,8 @@
-"""Choices about where rows are processed that depend on how many there are."""
+"""Control over where and how often rows are processed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.storage.workspace import checkpointed
@@ -12,13 +12,23 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly to parse but has only a few splits.
+    """Give every core an even share of a small scan that is costly to parse.
 
-    Compressed text expands twentyfold, so one split can hold minutes of parsing. Scans with
-    enough splits are left alone, which means that large inputs are never shuffled.
+    Compressed text expands twentyfold, so a single row group can hold minutes of parsing. A scan
+    with two splits per core or more is left alone, so large inputs are never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in such a way that they are evaluated exactly once per row.
+
+    The optimizer copies an ordinary column's expression into the filters and lambdas that use
+    it, and a lambda evaluates it again for every element. It copies nothing out of a generator.
+    """
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(fields)))
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:

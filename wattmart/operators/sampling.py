@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _exponential(*entropy: Column) -> Column:
-    """A standard exponential variate that depends on nothing but the given values."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*entropy), 11) + 1) / 2.0**53
-    return -F.ln(uniform)
-
-
 def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows from each stratum, or all if fewer, with equal chances.
 
@@ -26,17 +20,16 @@ def sample_per_stratum(rows: DataFrame, strata: Sequence[str], size: int, seed:
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     sizes = distinct.groupBy(*strata).agg(F.sum("copies").alias("stratum_rows"))
 
-    waiting_time = F.aggregate(
-        F.sequence(F.lit(0), "copy_no"),
-        F.lit(0.0),
-        lambda time, gone: time + _exponential(F.col("row_hash"), gone) / (F.col("copies") - gone),
-    )
+    uniform = f"(shiftrightunsigned(xxhash64(row_hash, gone), 11) + 1) / {2**53}D"
+    waiting_time = f"""aggregate(
+        sequence(0, copy_no), 0D, (waited, gone) -> waited - ln({uniform}) / (copies - gone)
+    )"""
     first_up = Window.partitionBy(*strata).orderBy("waiting_time", "row_hash")
     drawn = (
         distinct.withColumn("row_hash", F.xxhash64(F.lit(seed), *rows.columns))
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
-        .withColumn("waiting_time", waiting_time)
+        .selectExpr("*", f"explode(sequence(0, least(copies, {size}) - 1)) AS copy_no")
+        .withColumn("waiting_time", F.expr(waiting_time))
         .withColumn("sample_no", F.row_number().over(first_up))
-        .where(F.col("sample_no") <= size)
+        .where(f"sample_no <= {size}")
     )
     return drawn.join(sizes, list(strata)).select(*rows.columns, "sample_no", "stratum_rows")

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
+def grouped_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows for an aggregate that Spark computes by sorting, such as a maximum of structs.
+
+    A hash leads the keys, because the sort is twice as fast if its first column has few ties.
+    """
+    return rows.groupBy(F.hash(*keys).alias("key_hash"), *keys)
+
+
 def newest(
     rows: DataFrame,
     keys: Sequence[str],
@@ -21,9 +29,10 @@ def newest(
     aggregates over all rows of the key. It is an aggregation rather than a window, so each
     task sends one candidate per key to the shuffle, however many copies it has read.
     """
-    winner = F.max(F.struct(*order, *carry)).alias("winner")
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return rows.groupBy(*keys).agg(winner, *named).select(*keys, "winner.*", *aggregates)
+    winner = F.expr(f"max(struct({', '.join([*order, *carry])})) AS winner")
+    others = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    groups = grouped_for_sorting(rows, keys).agg(winner, *others)
+    return groups.selectExpr(*keys, "winner.*", *aggregates)
 
 
 def newest_groups(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattmart.functions.exact import SCALE, thousandths
+from wattmart.functions import named
+from wattmart.functions.exact import thousandths_sql
 from wattmart.sources.schemas import BORDER
 from wattmart.sources.tables import read_tables
 from wattmart.storage.files import join_path
@@ -26,22 +27,22 @@ MWH_PER_WIDTH = 500.0
 HOME_MARKER_SIZE = 14
 NEIGHBOR_MARKER_SIZE = 8
 
+_MAP_TABLES = ("flow_hours", "zone_borders", "market_zones")
+
 
 def average_net_flows(flows: DataFrame) -> DataFrame:
     """Each border's mean of exports minus imports over its ``row_count`` rows that have both."""
-    net = thousandths("total_exports_mwh") - thousandths("total_imports_mwh")
-    return flows.groupBy(*BORDER).agg(
-        F.count(net).alias("row_count"),
-        F.try_divide(F.sum(net), F.count(net) * SCALE).alias("avg_net_flow_mwh"),
-    )
+    net = f"{thousandths_sql('total_exports_mwh')} - {thousandths_sql('total_imports_mwh')}"
+    mean = f"try_divide(sum({net}), count({net}) * 1000D)"
+    return flows.groupBy(*BORDER).agg(*named(row_count=f"count({net})", avg_net_flow_mwh=mean))
 
 
 def _as_neighbors(zones: DataFrame) -> DataFrame:
-    return zones.select(
-        F.col("zone_id").alias("neighbor_id"),
-        F.col("zone_name").alias("neighbor_name"),
-        F.col("latitude").alias("to_latitude"),
-        F.col("longitude").alias("to_longitude"),
+    return zones.selectExpr(
+        "zone_id AS neighbor_id",
+        "zone_name AS neighbor_name",
+        "latitude AS to_latitude",
+        "longitude AS to_longitude",
     )
 
 
@@ -50,13 +51,12 @@ def arcs(flows: DataFrame, zones: DataFrame) -> DataFrame:
 
     A registered neighbour without coordinates gets no arc but still counts for the scale.
     """
-    homes = zones.select(
-        "zone_id", F.col("latitude").alias("from_latitude"), F.col("longitude").alias("from_longitude")
-    )
+    homes = zones.selectExpr("zone_id", "latitude AS from_latitude", "longitude AS from_longitude")
     ends = ["from_latitude", "from_longitude", "to_latitude", "to_longitude"]
     mean = F.col("avg_net_flow_mwh")
     largest = F.max(F.abs(mean)).over(Window.partitionBy("zone_id"))
     width = F.greatest(F.lit(MIN_WIDTH), F.try_divide(MAX_WIDTH * F.abs(mean), largest))
+    label = F.format_string("%s: %d MWh", "neighbor_name", F.rint(mean).cast("long"))
     return (
         average_net_flows(flows)
         .where(mean.isNotNull())
@@ -69,7 +69,7 @@ def arcs(flows: DataFrame, zones: DataFrame) -> DataFrame:
             mean,
             F.when(mean > 0, EXPORT_COLOR).otherwise(IMPORT_COLOR).alias("color"),
             width.alias("line_width"),
-            F.format_string("%s: %d MWh", "neighbor_name", F.rint(mean).cast("long")).alias("label"),
+            label.alias("label"),
         )
         .dropna(subset=ends)
     )
@@ -132,12 +132,12 @@ def flow_map_arcs(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def flow_map_border_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every configured border as export, import or no data, on a fixed width scale."""
-    return border_status(*read_tables(spark, input_dir, "flow_hours", "zone_borders", "market_zones"))
+    return border_status(*read_tables(spark, input_dir, *_MAP_TABLES))
 
 
 def flow_map_markers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the flow map's markers: each reporting zone and its neighbours, placed and labelled."""
-    return markers(*read_tables(spark, input_dir, "flow_hours", "zone_borders", "market_zones"))
+    return markers(*read_tables(spark, input_dir, *_MAP_TABLES))
 
 
 JOBS = (flow_map_arcs, flow_map_border_status, flow_map_markers)

@@ -22,9 +22,8 @@ def coupled_regions(
     prices: DataFrame, borders: DataFrame, max_rows: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
     """Each current price with its region: the zones that chains of equal prices connect it to."""
-    nodes = checkpointed(
-        prices.select(hour_number("interval_start_utc").alias("hour_no"), "zone_id", "price_eur_mwh")
-    )
+    hour_no = hour_number("interval_start_utc").alias("hour_no")
+    nodes = checkpointed(prices.select(hour_no, "zone_id", "price_eur_mwh"))
     # One listing per border is enough. A hub is listed by its neighbours, so keeping the listed
     # direction keeps each price from fanning out to more than a handful of links.
     listed_once = (
@@ -65,7 +64,9 @@ def trace_renewables(
         )
     )
     links = flows.where("total_imports_mwh > 0 AND zone_id != neighbor_id").select(
-        hour_number("hour_utc").alias("hour_no"), *BORDER, F.col("total_imports_mwh").alias("inflow")
+        hour_number("hour_utc").alias("hour_no"),
+        *BORDER,
+        F.col("total_imports_mwh").alias("inflow"),
     )
     return with_mixed_values(checkpointed(nodes), checkpointed(links), max_rows).select(
         "zone_id",
@@ -84,7 +85,8 @@ def price_coupled_regions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def renewable_flow_tracing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace imports through the grid to get the renewable share of the power available."""
-    return trace_renewables(generation_totals(spark, input_dir), read_current_flows(spark, input_dir))
+    totals = generation_totals(spark, input_dir)
+    return trace_renewables(totals, read_current_flows(spark, input_dir))
 
 
 JOBS = (price_coupled_regions, renewable_flow_tracing)

@@ -14,7 +14,7 @@ from wattmart.operators.ranks import places_from_highest
 from wattmart.plans.flows.rollups import net_flow
 from wattmart.plans.history.flows import read_current_flows
 from wattmart.plans.history.prices import read_current_prices
-from wattmart.sources.schemas import BORDER, FLOW_AMOUNTS
+from wattmart.sources.schemas import BORDER, FLOW_AMOUNTS, ZONE_HOUR
 
 
 def _year_and_month() -> list[Column]:
@@ -22,7 +22,7 @@ def _year_and_month() -> list[Column]:
 
 
 def _prices_at(prices: DataFrame, end: str, name: str) -> DataFrame:
-    return prices.select("zone_id", "interval_start_utc", "price_eur_mwh").toDF(end, "hour_utc", name)
+    return prices.select(*ZONE_HOUR, "price_eur_mwh").toDF(end, "hour_utc", name)
 
 
 def price_spreads(flows: DataFrame, prices: DataFrame) -> DataFrame:
@@ -47,7 +47,9 @@ def price_spreads(flows: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def value_at_partner_price(flows: DataFrame, prices: DataFrame, max_age_hours: int = 24) -> DataFrame:
+def value_at_partner_price(
+    flows: DataFrame, prices: DataFrame, max_age_hours: int = 24
+) -> DataFrame:
     """Per neighbour and month, all trade with it valued at its most recent price.
 
     Flows are summed per neighbour and hour before they meet a price, so a hub weighs no more in
@@ -100,7 +102,8 @@ def duration_curves(flows: DataFrame) -> DataFrame:
 
 def border_price_spreads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Relate each border's flows to its price spread: convergence, counter-flows, congestion."""
-    return price_spreads(read_current_flows(spark, input_dir), read_current_prices(spark, input_dir))
+    flows, prices = read_current_flows(spark, input_dir), read_current_prices(spark, input_dir)
+    return price_spreads(flows, prices)
 
 
 def trade_value_at_partner_price(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.functions.exact import exact_sum
 from wattmart.functions.labels import EXPORTER, IMPORTER, UNKNOWN
 from wattmart.plans.history.flows import flow_history_table, flow_ingest_daily_upsert
@@ -73,8 +74,9 @@ def run_stages(
             run_no, finished = run_no + 1, set()
 
     def record(stage: str, outcome: str, **details) -> None:
-        entry = {"run_no": run_no, "stage": stage, "outcome": outcome, "ended_at": datetime.now(UTC)}
-        journal.append(literal_rows(spark, [entry | details], journal.schema))
+        now = datetime.now(UTC)
+        entry = {"run_no": run_no, "stage": stage, "outcome": outcome, "ended_at": now, **details}
+        journal.append(literal_rows(spark, [entry], journal.schema))
         log.info("Run %d: %s %s %s", run_no, stage, outcome, details)
 
     for name, stage in stages.items():
@@ -92,10 +94,9 @@ def daily_overview(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Per zone and date, the daily mart's share and price with the hourly mart's trade."""
     keys = ["zone_id", "date"]
     positions = {"exporter_hours": EXPORTER, "importer_hours": IMPORTER, "unknown_hours": UNKNOWN}
-    trade = hourly.groupBy(keys).agg(
-        *(F.count_if(hourly.trade_position == label).alias(name) for name, label in positions.items()),
-        exact_sum("net_flow_mwh").alias("net_flow_mwh"),
-    )
+    counts = {name: f"count_if(trade_position = '{label}')" for name, label in positions.items()}
+    net_flow = exact_sum("net_flow_mwh").alias("net_flow_mwh")
+    trade = hourly.groupBy(keys).agg(*named(**counts), net_flow)
     levels = daily.select(*keys, "hour_count", "avg_renewable_share_pct", "avg_price_eur_mwh")
     return levels.join(trade, keys)
 
@@ -106,8 +107,8 @@ def daily_run_end_to_end(
     """Run flow ingestion, fact build and warehouse build in order, resuming after a stop."""
     warehouse_dir = output_folder(spark, output_dir)
     run_stages(spark, input_dir, warehouse_dir)
-    hourly, daily = (mart_table(spark, warehouse_dir, name) for name in ("hourly_mart", "daily_mart"))
-    return daily_overview(hourly.read(), daily.read())
+    hourly = mart_table(spark, warehouse_dir, "hourly_mart").read()
+    return daily_overview(hourly, mart_table(spark, warehouse_dir, "daily_mart").read())
 
 
 JOBS = (daily_run_end_to_end,)

@@ -2,65 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.parsing import MISSING_CELL, export_number
+from wattmart.functions import named, strings_sql
+from wattmart.functions.parsing import MISSING_CELL, export_number_sql
 from wattmart.plans.exports import lines
 from wattmart.sources.schemas import SOURCES
 from wattmart.storage.workspace import output_folder
 
+EXPECTED_COLUMNS = {
+    lines.GENERATION_FEED: (*lines.TIME_COLUMNS, *SOURCES),
+    lines.PRICE_FEED: (*lines.TIME_COLUMNS, lines.HOME_PRICE_COLUMN),
+}
+
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Rate each header cell as 'expected', 'extra' or 'repeated', and add what is 'missing'."""
-    expected = F.when(
-        F.col("feed") == lines.GENERATION_FEED, F.lit([*lines.TIME_COLUMNS, *SOURCES])
-    ).otherwise(F.lit([*lines.TIME_COLUMNS, lines.HOME_PRICE_COLUMN]))
-
-    def finding(column_no: Column, name: Column, raw_header: Column, status: Column) -> Column:
-        return F.struct(
-            column_no.alias("column_no"),
-            name.alias("column_name"),
-            raw_header.alias("raw_header"),
-            status.alias("status"),
-        )
-
-    def present(name: Column, index: Column) -> Column:
-        status = (
-            F.when(lines.index_of(name) < index, "repeated")
-            .when(F.array_contains(expected, name), "expected")
-            .otherwise("extra")
-        )
-        return finding(index + 1, name, F.get("raw_headers", index), status)
-
-    def absent(name: Column) -> Column:
-        return finding(F.lit(0), name, F.lit(None).cast("string"), F.lit("missing"))
-
-    names = F.coalesce("column_names", F.array())
-    findings = F.concat(
-        F.transform(names, present), F.transform(F.array_except(expected, names), absent)
+    by_feed = " ".join(
+        f"WHEN '{feed}' THEN array({strings_sql(*names)})"
+        for feed, names in EXPECTED_COLUMNS.items()
+    )
+    present = """transform(names, (name, i) -> struct(
+        i + 1 AS column_no,
+        name AS column_name,
+        raw_headers[i] AS raw_header,
+        CASE
+            WHEN array_position(names, name) <= i THEN 'repeated'
+            WHEN array_contains(expected, name) THEN 'expected'
+            ELSE 'extra'
+        END AS status
+    ))"""
+    absent = """transform(array_except(expected, names), name -> struct(
+        0 AS column_no, name AS column_name, string(NULL) AS raw_header, 'missing' AS status
+    ))"""
+    headers = lines.with_header(files).selectExpr(
+        "feed",
+        "file_id",
+        "split(header, ';') AS raw_headers",
+        "coalesce(column_names, array()) AS names",
+        f"CASE feed {by_feed} END AS expected",
     )
-    return lines.with_header(files).select("feed", "file_id", F.inline(findings))
+    return headers.selectExpr("feed", "file_id", f"inline(concat({present}, {absent}))")
 
 
 def audit_cells(exports: DataFrame) -> DataFrame:
     """Count the numbers, dashes, empty and unreadable cells per feed, zone and column."""
-    cell, is_first_line = F.col("cell"), F.col("is_first_line")
-    return (
-        lines.accepted_cells(exports)
-        .withColumn("number", export_number(cell))
-        .groupBy("feed", "zone_id", "column_name")
-        .agg(
-            F.count_if(is_first_line).alias("file_count"),
-            F.count_if(is_first_line & F.col("all_dashes")).alias("all_dash_files"),
-            F.count("number").alias("number_cells"),
-            F.count_if(cell == MISSING_CELL).alias("dash_cells"),
-            F.count_if(cell == "").alias("empty_cells"),
-            F.count_if(F.isnull("number") & ~cell.isin(MISSING_CELL, "")).alias("unreadable_cells"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-        )
+    figures = named(
+        file_count="count_if(is_first_line)",
+        all_dash_files="count_if(is_first_line AND all_dashes)",
+        number_cells="count(number)",
+        dash_cells=f"count_if(cell = '{MISSING_CELL}')",
+        empty_cells="count_if(cell = '')",
+        unreadable_cells=f"count_if(number IS NULL AND cell NOT IN ('{MISSING_CELL}', ''))",
+        min_value="min(number)",
+        max_value="max(number)",
     )
+    cells = lines.accepted_cells(exports).selectExpr("*", f"{export_number_sql('cell')} AS number")
+    return cells.groupBy("feed", "zone_id", "column_name").agg(*figures)
 
 
 def export_header_check(spark: SparkSession, input_dir: str) -> DataFrame:

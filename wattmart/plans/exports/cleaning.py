@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.parsing import export_number
+from wattmart.functions import named, strings_sql
+from wattmart.functions.parsing import export_number_sql
 from wattmart.operators.expectations import null_report
+from wattmart.operators.placement import computed_once
 from wattmart.plans.exports import lines
 from wattmart.plans.warehouse.generation import TOTALS, with_totals
+from wattmart.session import side_by_side
 from wattmart.sources.schemas import GENERATION_MEASURES, doubles
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table, store, store_sparse
-from wattmart.storage.workspace import output_folder
+from wattmart.storage.workspace import cached, output_folder
 
 # Where deliveries overlap, the row with the greatest of these columns is the valid one.
 DELIVERY_ORDER = ("received_at", "file_id", "line_no")
@@ -35,28 +38,23 @@ def clean_generation(exports: DataFrame) -> DataFrame:
     the map ``further_columns``, so the table's schema doesn't depend on what was delivered.
     Times are taken as written.
     """
-    located = exports.withColumns(
-        {
-            "indexes": F.array(*map(lines.index_of, GENERATION_MEASURES)),
-            "further": F.filter(
-                "value_columns", lambda column: ~column.column_name.isin(*GENERATION_MEASURES)
-            ),
-        }
+    is_further = f"c -> c.column_name NOT IN ({strings_sql(*GENERATION_MEASURES)})"
+    located = computed_once(
+        exports,
+        indexes=F.expr(f"array({', '.join(map(lines.index_sql, GENERATION_MEASURES))})"),
+        further=F.expr(f"filter(value_columns, {is_further})"),
     )
-    numbers = F.transform("indexes", lambda index: export_number(F.get("cells", index)))
-    further_numbers = F.transform(
-        "further", lambda column: export_number(F.get("cells", column.column_index))
-    )
-    typed = (
-        lines.accepted_lines(located)
-        .withColumn("numbers", numbers)
-        .select(
-            *DELIVERY_ORDER,
-            "zone_id",
-            F.col("start_time").alias("interval_start_utc"),
-            *(F.get("numbers", i).alias(name) for i, name in enumerate(GENERATION_MEASURES)),
-            F.map_from_arrays("further.column_name", further_numbers).alias("further_columns"),
-        )
+
+    def number_at(index: str) -> str:
+        return export_number_sql(f"get(cells, {index})")
+
+    further_numbers = f"transform(further, c -> {number_at('c.column_index')})"
+    typed = lines.accepted_lines(located).selectExpr(
+        *DELIVERY_ORDER,
+        "zone_id",
+        "start_time AS interval_start_utc",
+        *(f"{number_at(f'indexes[{i}]')} AS {name}" for i, name in enumerate(GENERATION_MEASURES)),
+        f"map_from_arrays(further.column_name, {further_numbers}) AS further_columns",
     )
     return with_totals(typed)
 
@@ -67,16 +65,13 @@ def clean_prices(exports: DataFrame) -> DataFrame:
     A column is dropped from a file in which it holds nothing but dashes. Other cells without a
     number stay as nulls, and placeholders as they are. Times are taken as written.
     """
-    return (
-        lines.accepted_cells(exports)
-        .where(~F.col("all_dashes"))
-        .select(
-            *DELIVERY_ORDER,
-            "column_name",
-            "zone_id",
-            F.col("start_time").alias("interval_start_utc"),
-            export_number("cell").alias("price_eur_mwh"),
-        )
+    kept = lines.accepted_cells(exports).where("NOT all_dashes")
+    return kept.selectExpr(
+        *DELIVERY_ORDER,
+        "column_name",
+        "zone_id",
+        "start_time AS interval_start_utc",
+        f"{export_number_sql('cell')} AS price_eur_mwh",
     )
 
 
@@ -85,41 +80,67 @@ def home_prices(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("column_name") == lines.HOME_PRICE_COLUMN).drop("column_name")
 
 
-def dropped_columns(exports: DataFrame) -> DataFrame:
-    """The columns that ``clean_prices`` drops from each file."""
-    cells = lines.accepted_cells(exports).where("all_dashes AND is_first_line")
-    return cells.select("file_id", "zone_id", "file_name", "column_name")
+def _store_checked(rows: DataFrame, path: str, schema: str) -> DataFrame:
+    table = Table(rows.sparkSession, path, schema)
+    table.overwrite(rows)
+    table.check_schema()
+    return table.read()
 
 
-def store_clean_generation(files: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``clean/generation`` with its quarantine and null report; return the stored rows."""
-    exports = lines.split_exports(files)
+def _store_generation(exports: DataFrame, output_dir: str) -> DataFrame:
     path = join_path(output_dir, "clean", "generation")
-    table = Table(files.sparkSession, path, CLEAN_GENERATION_SCHEMA)
-    table.overwrite(clean_generation(exports))
-    table.check_schema()
-    lines.quarantine(exports, output_dir, "generation_lines")
-
-    stored = table.read()
+    stored = _store_checked(clean_generation(exports), path, CLEAN_GENERATION_SCHEMA)
     nulls = null_report(stored.select(*GENERATION_MEASURES, *TOTALS))
     store(nulls, join_path(output_dir, "reports", "generation_nulls"))
     return stored
 
 
+def _store_prices(exports: DataFrame, output_dir: str) -> DataFrame:
+    path = join_path(output_dir, "clean", "prices")
+    stored = _store_checked(clean_prices(exports), path, CLEAN_PRICES_SCHEMA)
+    counts = named(null_count="count_if(price_eur_mwh IS NULL)", row_count="count(*)")
+    nulls = stored.groupBy("column_name").agg(*counts).where("null_count > 0")
+    store(nulls, join_path(output_dir, "reports", "price_nulls"))
+    return stored
+
+
+def _store_price_leftovers(exports: DataFrame, output_dir: str) -> None:
+    """Store the lines and the columns that cleaning leaves out, from one pass over the files."""
+    only_rejected = F.expr("filter(lines, line -> line.start_time IS NULL)")
+    with cached(lines.with_dash_flags(exports).withColumn("lines", only_rejected)) as leftovers:
+        lines.quarantine(leftovers, output_dir, "price_lines")
+        dropped = (
+            leftovers.where("first_line_no IS NOT NULL")
+            .selectExpr("file_id", "zone_id", "file_name", "inline(flagged_columns)")
+            .where("all_dashes")
+            .drop("column_index", "all_dashes")
+        )
+        store_sparse(dropped, join_path(output_dir, "reports", "dropped_columns"))
+
+
+def store_clean_generation(files: DataFrame, output_dir: str) -> DataFrame:
+    """Write ``clean/generation`` with its quarantine and null report; return the stored rows.
+
+    The quarantine splits the files a second time. That reads no numbers, and it spares the
+    executors from holding all the uncompressed text.
+    """
+    exports = lines.split_exports(files)
+    stored, _ = side_by_side(
+        files.sparkSession,
+        lambda: _store_generation(exports, output_dir),
+        lambda: lines.quarantine(exports, output_dir, "generation_lines"),
+    )
+    return stored
+
+
 def store_clean_prices(files: DataFrame, output_dir: str) -> DataFrame:
     """Write ``clean/prices`` with its quarantine and reports; return the stored rows."""
     exports = lines.split_exports(files)
-    table = Table(files.sparkSession, join_path(output_dir, "clean", "prices"), CLEAN_PRICES_SCHEMA)
-    table.overwrite(clean_prices(exports))
-    table.check_schema()
-    lines.quarantine(exports, output_dir, "price_lines")
-    store_sparse(dropped_columns(exports), join_path(output_dir, "reports", "dropped_columns"))
-
-    stored = table.read()
-    nulls = stored.groupBy("column_name").agg(
-        F.count_if(F.isnull("price_eur_mwh")).alias("null_count"), F.count("*").alias("row_count")
+    stored, _ = side_by_side(
+        files.sparkSession,
+        lambda: _store_prices(exports, output_dir),
+        lambda: _store_price_leftovers(exports, output_dir),
     )
-    store(nulls.where("null_count > 0"), join_path(output_dir, "reports", "price_nulls"))
     return stored
 
 

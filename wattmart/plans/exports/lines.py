@@ -7,11 +7,12 @@ nothing here shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.parsing import MISSING_CELL, column_name, export_time
-from wattmart.operators.placement import spread
+from wattmart.functions import strings_sql
+from wattmart.functions.parsing import MISSING_CELL, column_names_sql, export_time_sql
+from wattmart.operators.placement import computed_once, spread
 from wattmart.sources.folders import read_export_folder
 from wattmart.sources.tables import read_table
 from wattmart.storage.files import join_path
@@ -26,7 +27,7 @@ HOME_PRICE_COLUMN = "home_zone_eur_mwh"
 
 
 def read_exports(spark: SparkSession, input_dir: str, feed: str, folder: bool = False) -> DataFrame:
-    """One feed's files from its table, or from ``input_dir`` itself if that is a CSV ``folder``."""
+    """One feed's files from its table, or from ``input_dir`` if that is a ``folder`` of CSVs."""
     if folder:
         files = read_export_folder(spark, input_dir)
     else:
@@ -41,77 +42,90 @@ def read_all_exports(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add each file's ``raw_headers`` and their ``column_names``; null if it has no text."""
-    first_line = F.split("csv_text", r"\r?\n", 2)[0]
-    headers = F.split(F.ltrim(first_line, F.lit("\N{BYTE ORDER MARK}")), ";")
-    return files.withColumn("raw_headers", F.when(F.col("csv_text") != "", headers)).withColumn(
-        "column_names", F.transform("raw_headers", lambda header: column_name(header))
-    )
+    """Add each file's ``header`` line and its ``column_names``; null if it has no text."""
+    first_line = F.regexp_extract("csv_text", r"(?s)\A\ufeff*(.*?)(\r?\n|\z)", 1)
+    headed = files.withColumn("header", F.when(F.col("csv_text") != "", first_line))
+    return computed_once(headed, column_names=F.expr(column_names_sql("header")))
 
 
-def index_of(name: Column | str) -> Column:
+def index_sql(name: str) -> str:
     """Where a file's first column of that name is, from 0; -1 if it has none."""
-    return (F.array_position("column_names", name) - 1).cast("int")
+    return f"int(array_position(column_names, {strings_sql(name)}) - 1)"
 
 
 def split_exports(files: DataFrame) -> DataFrame:
-    """Replace each file's text by the arrays ``value_columns``, ``accepted`` and ``rejected``.
+    """Replace each file's text by its ``value_columns`` and the ``lines`` after the header.
 
-    A line is accepted if it has as many cells as the header and both its times are readable.
-    Empty lines are neither accepted nor rejected. Of equally named columns the first counts.
+    A line has a ``line_no`` and ``cells``. It is accepted, and has a ``start_time``, if it has as
+    many cells as the header and both its times are readable. Empty lines are left out. Of
+    equally named columns the first counts.
     """
-
-    def split_line(text: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("line_no"), text.alias("line_text"), F.split(text, ";").alias("cells")
+    all_lines = r"""transform(
+        split(replace(csv_text, '\r\n', '\n'), '\n'),
+        (text, i) -> struct(i + 1 AS line_no, split(text, ';') AS cells)
+    )"""
+    start, end = (export_time_sql(f"get(line.cells, {name}_index)") for name in TIME_COLUMNS)
+    lines = f"""transform(
+        filter({all_lines}, line -> line.line_no > 1 AND line.cells != array('')),
+        line -> struct(
+            line.line_no AS line_no,
+            line.cells AS cells,
+            if(size(line.cells) = width AND {end} IS NOT NULL, {start}, NULL) AS start_time
         )
+    )"""
+    value_columns = f"""filter(
+        transform(column_names, (name, i) -> struct(name AS column_name, i AS column_index)),
+        c -> array_position(column_names, c.column_name) = c.column_index + 1
+            AND c.column_name NOT IN ({strings_sql(*TIME_COLUMNS)})
+    )"""
+    layout = computed_once(
+        with_header(files),
+        width=F.size("column_names"),
+        value_columns=F.expr(value_columns),
+        **{f"{name}_index": F.expr(index_sql(name)) for name in TIME_COLUMNS},
+    )
+    return computed_once(layout, lines=F.expr(lines)).drop("csv_text", "header")
 
-    def check_line(line: Column) -> Column:
-        start, end = (export_time(F.get(line.cells, index_of(name))) for name in TIME_COLUMNS)
-        is_whole = F.size(line.cells) == F.size("column_names")
-        return line.withField("start_time", F.when(is_whole & end.isNotNull(), start))
 
-    def is_value_column(column: Column) -> Column:
-        is_first = index_of(column.column_name) == column.column_index
-        return is_first & ~column.column_name.isin(*TIME_COLUMNS)
+def _each_line(exports: DataFrame) -> DataFrame:
+    return exports.selectExpr("* EXCEPT (lines)", "inline(lines)")
 
-    lines = F.transform(F.split("csv_text", r"\r?\n"), split_line)
-    body = F.filter(lines, lambda line: (line.line_no > 1) & (line.line_text != ""))
-    columns = F.transform(
-        "column_names",
-        lambda name, index: F.struct(name.alias("column_name"), index.alias("column_index")),
-    )
-    return (
-        with_header(files)
-        .withColumn("lines", F.transform(body, check_line))
-        .withColumns(
-            {
-                "value_columns": F.filter(columns, is_value_column),
-                "accepted": F.filter("lines", lambda line: line.start_time.isNotNull()),
-                "rejected": F.filter("lines", lambda line: line.start_time.isNull()),
-            }
-        )
-        .drop("csv_text", "lines")
-    )
+
+def accepted_lines(exports: DataFrame) -> DataFrame:
+    """One row per accepted line of split exports."""
+    return _each_line(exports).where("start_time IS NOT NULL")
 
 
 def rejected_lines(exports: DataFrame) -> DataFrame:
     """The rejected lines of split exports, with the reason 'cell_count' or 'bad_time'."""
-    is_whole = F.size("cells") == F.col("width")
-    return (
-        exports.select("feed", "file_id", "zone_id", F.size("column_names").alias("width"), "rejected")
-        .select("*", F.inline_outer("rejected"))
-        .where(F.col("line_no").isNotNull())
-        .withColumn("reason", F.when(is_whole, "bad_time").otherwise("cell_count"))
-        .select("feed", "file_id", "line_no", "zone_id", "reason", "line_text")
+    rejected = _each_line(exports).where("start_time IS NULL")
+    return rejected.selectExpr(
+        "feed",
+        "file_id",
+        "line_no",
+        "zone_id",
+        "if(size(cells) = width, 'bad_time', 'cell_count') AS reason",
+        "array_join(cells, ';') AS line_text",
     )
 
 
-def accepted_lines(exports: DataFrame) -> DataFrame:
-    """One row per accepted line of split exports, with ``line_no``, ``start_time`` and ``cells``."""
-    # For an inner explode Spark adds a filter on the array's size, and parses each file twice.
-    lines = exports.select("*", F.inline_outer("accepted"))
-    return lines.where(F.col("line_no").isNotNull()).drop("accepted", "rejected")
+def with_dash_flags(exports: DataFrame) -> DataFrame:
+    """Add ``first_line_no``, of the first accepted line, and ``flagged_columns``.
+
+    These are the value columns with ``all_dashes``: whether no accepted line holds anything else.
+    """
+    first_line_no = "array_min(transform(lines, line -> nvl2(line.start_time, line.line_no, NULL)))"
+    flagged = f"""transform(value_columns, c -> struct(
+        c.column_name AS column_name,
+        c.column_index AS column_index,
+        forall(
+            lines,
+            line -> line.start_time IS NULL OR get(line.cells, c.column_index) = '{MISSING_CELL}'
+        ) AS all_dashes
+    ))"""
+    return computed_once(
+        exports, first_line_no=F.expr(first_line_no), flagged_columns=F.expr(flagged)
+    )
 
 
 def accepted_cells(exports: DataFrame) -> DataFrame:
@@ -120,27 +134,9 @@ def accepted_cells(exports: DataFrame) -> DataFrame:
     ``all_dashes`` tells whether the column holds nothing but dashes in this file, and
     ``is_first_line`` marks one row per file and column.
     """
-
-    def with_dash_flag(column: Column) -> Column:
-        dashes = F.forall("accepted", lambda line: line.cells[column.column_index] == MISSING_CELL)
-        return column.withField("all_dashes", dashes)
-
-    flagged = exports.withColumns(
-        {
-            "value_columns": F.transform("value_columns", with_dash_flag),
-            "first_line_no": F.get("accepted", 0).line_no,
-        }
-    )
-    return (
-        accepted_lines(flagged)
-        .select("*", F.inline_outer("value_columns"))
-        .where(F.col("column_index").isNotNull())
-        .withColumns(
-            {
-                "cell": F.get("cells", "column_index"),
-                "is_first_line": F.col("line_no") == F.col("first_line_no"),
-            }
-        )
+    cells = accepted_lines(with_dash_flags(exports)).selectExpr("*", "inline(flagged_columns)")
+    return cells.selectExpr(
+        "*", "get(cells, column_index) AS cell", "line_no = first_line_no AS is_first_line"
     )
 
 

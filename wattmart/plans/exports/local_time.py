@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.clock import earliest_utc, known_clock, latest_utc
+from wattmart.functions.clock import earliest_utc_sql, known_clock, latest_utc_sql
+from wattmart.operators.placement import computed_once
 from wattmart.plans.exports import lines
 
 
@@ -16,46 +17,39 @@ def convert_to_utc(exports: DataFrame) -> DataFrame:
     earlier instant and all further ones the later. A time that the clock skips is
     'nonexistent', and like the times of an 'unknown_clock' it has no UTC start.
     """
-    clock = F.col("clock")
-
-    def with_earliest(line: Column) -> Column:
-        return F.struct(
-            line.line_no.alias("line_no"),
-            line.start_time.alias("local_time"),
-            earliest_utc(line.start_time, clock).alias("earliest"),
+    with_earliest = f"""transform(lines, line -> struct(
+        line.line_no AS line_no,
+        line.start_time AS local_time,
+        {earliest_utc_sql("line.start_time", "clock")} AS earliest
+    ))"""
+    with_latest = f"""transform({with_earliest}, line -> struct(
+        line AS line, {latest_utc_sql("line.local_time", "clock", "line.earliest")} AS latest
+    ))"""
+    # The file is searched only for the few lines in a doubled hour.
+    resolved = f"""transform({with_latest}, (timed, i) -> struct(
+        timed.line AS line,
+        timed.latest AS latest,
+        timed.line.earliest != timed.latest
+            AND array_position(lines.start_time, timed.line.local_time) <= i AS is_repeat
+    ))"""
+    clocked = computed_once(exports, clock=known_clock("coalesce(time_zone, 'UTC')"))
+    return (
+        clocked.select("feed", "file_id", "zone_id", "clock", F.inline(F.expr(resolved)))
+        .where("line.local_time IS NOT NULL")
+        .selectExpr(
+            "feed",
+            "file_id",
+            "line.line_no",
+            "zone_id",
+            "line.local_time",
+            "if(is_repeat, latest, line.earliest) AS interval_start_utc",
+            """CASE
+                WHEN clock IS NULL THEN 'unknown_clock'
+                WHEN line.earliest IS NULL THEN 'nonexistent'
+                WHEN line.earliest != latest THEN 'ambiguous'
+                ELSE 'plain'
+            END AS status""",
         )
-
-    def with_latest(line: Column) -> Column:
-        return line.withField("latest", latest_utc(line.local_time, clock, line.earliest))
-
-    def with_repeat_flag(line: Column, index: Column) -> Column:
-        # The file is searched only for the few lines in a doubled hour.
-        seen_before = F.array_position("local_times", line.local_time) <= index
-        return line.withField("is_repeat", (line.earliest != line.latest) & seen_before)
-
-    timed = F.transform(F.transform("accepted", with_earliest), with_latest)
-    resolved = exports.withColumns(
-        {
-            "clock": known_clock(F.coalesce("time_zone", F.lit("UTC"))),
-            "local_times": F.col("accepted.start_time"),
-        }
-    ).select("feed", "file_id", "zone_id", clock, F.inline(F.transform(timed, with_repeat_flag)))
-
-    status = (
-        F.when(clock.isNull(), "unknown_clock")
-        .when(F.isnull("earliest"), "nonexistent")
-        .when(F.col("earliest") != F.col("latest"), "ambiguous")
-        .otherwise("plain")
-    )
-    start = F.when(F.col("is_repeat"), F.col("latest")).otherwise(F.col("earliest"))
-    return resolved.select(
-        "feed",
-        "file_id",
-        "line_no",
-        "zone_id",
-        "local_time",
-        start.alias("interval_start_utc"),
-        status.alias("status"),
     )
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.parsing import document_time, finite_decimal
+from wattmart.functions.parsing import document_number_sql, document_time_sql, matches_sql
 from wattmart.operators.placement import spread
 from wattmart.sources.flow_xml import parse_bodies
 from wattmart.sources.folders import read_document_folder
@@ -22,80 +22,88 @@ DATA = "data"
 NO_DATA = "no_data"
 
 # A point's position is an integer from 1 to 99999.
-POSITION = r"\A\+?0*[1-9]\d{0,4}\z"
+POSITION = r"\s*\+?0*[1-9]\d{0,4}\s*"
+
+
+def _typed_periods_sql(periods: str) -> str:
+    """The periods with a readable start, as times and numbers. Other unreadable values are null."""
+    blank = r"\s*"
+    step_minutes = f"""CASE
+        WHEN {matches_sql("raw.resolution", blank)} OR contains(raw.resolution, '60') THEN 60
+        WHEN {matches_sql("raw.resolution", f"{blank}PT30M{blank}")} THEN 30
+        ELSE 15
+    END"""
+    position = f"""CASE
+        WHEN {matches_sql("text", POSITION)} THEN int(text)
+        WHEN {matches_sql("text", blank)} THEN 1
+    END"""
+    typed = f"""transform({periods}, raw -> struct(
+        {document_time_sql("raw.start")} AS start,
+        {step_minutes} AS step_minutes,
+        transform(raw.positions, text -> {position}) AS positions,
+        transform(raw.quantities, text -> {document_number_sql("text")}) AS quantities
+    ))"""
+    return f"filter({typed}, period -> period.start IS NOT NULL)"
 
 
 def read_documents(responses: DataFrame, of_runs: DataFrame | None = None) -> DataFrame:
-    """Replace each response's body by its parsed ``document`` and its ``outcome``.
+    """Replace each response's body by its ``outcome``, ``reason`` and ``periods``.
 
-    The outcome is 'timeout', 'http_error', 'malformed', 'no_data' or 'data'. Given ``of_runs``,
-    only the responses of those runs are read.
+    The outcome is 'timeout', 'http_error', 'malformed', 'no_data' or 'data'. Only 'no_data' has
+    a reason and only 'data' has periods. They take twelve bytes a reading, so the result is
+    cheap to cache. Given ``of_runs``, only the responses of those runs are read.
     """
-    responses, status = spread(responses), F.col("http_status")
+    responses = spread(responses)
     if of_runs is not None:
         responses = responses.join(of_runs, "run_id", "left_semi")
-    parsed = parse_bodies(responses.withColumn("body", F.when(status == 200, F.col("body"))))
-    return parsed.withColumn(
-        "outcome",
-        F.when(status.isNull(), "timeout")
-        .when(status != 200, "http_error")
-        .when(F.isnull("document"), "malformed")
-        .when(F.col("document.root") == ACKNOWLEDGEMENT, NO_DATA)
-        .otherwise(DATA),
+    answered = responses.withColumn("body", F.expr("if(http_status = 200, body, NULL)"))
+    outcome = f"""CASE
+        WHEN http_status IS NULL THEN 'timeout'
+        WHEN http_status != 200 THEN 'http_error'
+        WHEN document IS NULL THEN 'malformed'
+        WHEN document.root = '{ACKNOWLEDGEMENT}' THEN '{NO_DATA}'
+        ELSE '{DATA}'
+    END"""
+    given_reason = "if(document.first_text = '', 'unknown', document.first_text)"
+    return (
+        parse_bodies(answered)
+        .withColumn("outcome", F.expr(outcome))
+        .selectExpr(
+            "* EXCEPT (document)",
+            f"if(outcome = '{NO_DATA}', {given_reason}, NULL) AS reason",
+            f"if(outcome = '{DATA}', {_typed_periods_sql('document.periods')}, array()) AS periods",
+        )
     )
 
 
-def _value(element: str) -> Column:
-    """An element's text without white space around it; empty if the element is missing."""
-    return F.coalesce(F.btrim(element, F.lit(" \t\r\n")), F.lit(""))
-
-
-def points(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+def points(documents: DataFrame) -> DataFrame:
     """One row per reading of the data documents, with the columns of its response.
 
     A reading's ``timestamp_utc`` follows from its period's start, its ``step_minutes`` and its
-    ``position``; it is skipped if start or position is unreadable. With ``keep_empty`` such
-    readings and responses without any stay, with a null time, and ``is_first_row`` marks one
-    row of each response.
+    ``position``. It is skipped if start or position is unreadable.
     """
-    resolution, position = _value("period.resolution"), _value("point.position")
-    step_minutes = (
-        F.when((resolution == "") | resolution.contains("60"), 60)
-        .when(resolution == "PT30M", 30)
-        .otherwise(15)
-    )
-    place = F.when(position == "", 1).when(position.rlike(POSITION), position.cast("int"))
-    offset = F.make_dt_interval(mins=F.col("step_minutes") * (F.col("position") - 1))
-    periods = F.when(F.col("outcome") == DATA, F.col("document.periods"))
-    rows = (
-        documents.select("*", F.posexplode_outer(periods).alias("period_no", "period"))
-        .withColumns({"start": document_time(_value("period.start")), "step_minutes": step_minutes})
-        .select("*", F.posexplode_outer("period.points").alias("point_no", "point"))
-        .withColumn("position", F.when(F.isnotnull("point_no"), place))
-        .select(
-            *documents.drop("document").columns,
-            (F.col("start") + offset).alias("timestamp_utc"),
-            "step_minutes",
-            "position",
-            finite_decimal(_value("point.quantity")).alias("flow_mwh"),
-            (F.greatest("period_no", "point_no", F.lit(0)) == 0).alias("is_first_row"),
+    # For an inner explode Spark adds a filter on the array's size, and reads each period twice.
+    return (
+        documents.selectExpr("* EXCEPT (periods)", "inline_outer(periods)")
+        .selectExpr("*", "posexplode(positions) AS (point_no, position)")
+        .where("position IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (start, positions, quantities, point_no)",
+            "start + step_minutes * (position - 1) * INTERVAL 1 MINUTE AS timestamp_utc",
+            "quantities[point_no] AS flow_mwh",
         )
     )
-    return rows if keep_empty else rows.where(F.isnotnull("timestamp_utc")).drop("is_first_row")
+
+
+def with_point_count(documents: DataFrame) -> DataFrame:
+    """Add the number of ``points`` that each response gives."""
+    return documents.selectExpr("*", "size(array_compact(flatten(periods.positions))) AS points")
 
 
 def skipped_responses(documents: DataFrame) -> DataFrame:
     """The responses that aren't data documents, with the reason that an acknowledgement gives."""
-    given = F.coalesce(F.nullif("document.first_text", F.lit("")), F.lit("unknown"))
-    return documents.where(F.col("outcome") != DATA).select(
-        "response_id",
-        "run_id",
-        *BORDER,
-        "direction",
-        "request_day",
-        "attempt",
-        "outcome",
-        F.when(F.col("outcome") == NO_DATA, given).alias("reason"),
+    return documents.where(f"outcome != '{DATA}'").select(
+        "response_id", "run_id", *BORDER, "direction", "request_day", "attempt", "outcome", "reason"
     )
 
 

@@ -82,9 +82,9 @@ def flow_ingest_days(
     """
     arguments = (start, end, day, datetime.now(UTC).date())
     first, after_last = day_range(*(F.lit(value).cast("date") for value in arguments))
-    responses = read_table(spark, input_dir, "flow_responses")
-    wanted = responses.where((responses.request_day >= first) & (responses.request_day < after_last))
-    return ingest_responses(wanted, output_folder(spark, output_dir))
+    is_wanted = (F.col("request_day") >= first) & (F.col("request_day") < after_last)
+    responses = read_table(spark, input_dir, "flow_responses").where(is_wanted)
+    return ingest_responses(responses, output_folder(spark, output_dir))
 
 
 def flow_csv_handover(

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.functions.clock import day_of
 from wattmart.functions.exact import exact_sum
 from wattmart.functions.labels import EXPORT_PREFIX, IMPORT_SUFFIX
-from wattmart.plans.flows.documents import DATA, NO_DATA, points, read_documents
+from wattmart.plans.flows.documents import DATA, NO_DATA, read_documents, with_point_count
 from wattmart.plans.flows.rollups import totals_by_direction
 from wattmart.sources.schemas import BORDER, FLOW_AMOUNTS
 from wattmart.sources.tables import read_table, read_tables
@@ -37,49 +38,32 @@ def run_ranges(runs: DataFrame) -> DataFrame:
 
 def _with_each_day(ranges: DataFrame) -> DataFrame:
     """One row per ``request_day`` of each range; a single null day for an empty or reversed one."""
-    length = F.datediff("to_day", "from_day")
-    offsets = F.explode_outer(F.when(length > 0, F.sequence(F.lit(0), length - 1)))
-    return ranges.withColumn("offset", offsets).withColumn(
-        "request_day", F.date_add("from_day", "offset")
-    )
+    offsets = "if(from_day < to_day, sequence(0, datediff(to_day, from_day) - 1), NULL)"
+    numbered = ranges.selectExpr("*", f"explode_outer({offsets}) AS day_no")
+    return numbered.selectExpr("*", "date_add(from_day, day_no) AS request_day")
 
 
 def request_manifest(runs: DataFrame, borders: DataFrame, zones: DataFrame) -> DataFrame:
     """The requests that each run must make: one per day, registered neighbour and direction."""
-
-    def request(is_export: bool, direction: Column, in_domain: str, out_domain: str) -> Column:
-        return F.struct(
-            F.lit(is_export).alias("is_export"),
-            direction.alias("direction"),
-            F.col(in_domain).alias("in_domain"),
-            F.col(out_domain).alias("out_domain"),
-        )
-
-    def midnight_stamp(day: Column) -> Column:
-        return F.concat(F.replace(day.cast("string"), F.lit("-")), F.lit("0000"))
-
-    homes = zones.select("zone_id", F.col("area_code").alias("home_area"))
-    neighbors = zones.select(F.col("zone_id").alias("neighbor_id"), "zone_code", "area_code")
-    both_ways = F.array(
-        request(True, F.concat(F.lit(EXPORT_PREFIX), "zone_code"), "home_area", "area_code"),
-        request(False, F.concat("zone_code", F.lit(IMPORT_SUFFIX)), "area_code", "home_area"),
-    )
+    homes = zones.selectExpr("zone_id", "area_code AS home_area")
+    neighbors = zones.selectExpr("zone_id AS neighbor_id", "zone_code", "area_code")
     registered = borders.distinct().join(neighbors, "neighbor_id").join(homes, "zone_id")
+    outwards, inwards = f"'{EXPORT_PREFIX}' || zone_code", f"zone_code || '{IMPORT_SUFFIX}'"
     return (
         _with_each_day(run_ranges(runs).join(registered, "zone_id"))
-        .where(F.isnotnull("request_day"))
-        .select("run_id", *BORDER, "request_day", F.inline(both_ways))
-        .select(
+        .where("request_day IS NOT NULL")
+        .selectExpr("*", "explode(array(true, false)) AS is_export")
+        .selectExpr(
             "run_id",
             "neighbor_id",
             "request_day",
             "is_export",
             "zone_id",
-            "direction",
-            "in_domain",
-            "out_domain",
-            midnight_stamp(F.col("request_day")).alias("period_start"),
-            midnight_stamp(F.date_add("request_day", 1)).alias("period_end"),
+            f"if(is_export, {outwards}, {inwards}) AS direction",
+            "if(is_export, home_area, area_code) AS in_domain",
+            "if(is_export, area_code, home_area) AS out_domain",
+            "replace(string(request_day), '-') || '0000' AS period_start",
+            "replace(string(date_add(request_day, 1)), '-') || '0000' AS period_end",
         )
     )
 
@@ -90,40 +74,37 @@ def audit_runs(runs: DataFrame, manifest: DataFrame, documents: DataFrame) -> Da
     A run is 'empty' without any reading, 'partial' if a request failed or was never sent, and
     'complete' otherwise. Responses that match no planned request are ignored.
     """
-    answers = (
-        points(documents, keep_empty=True)
-        .groupBy("run_id", *REQUEST)
-        .agg(
-            F.bool_or(F.col("outcome") == DATA).alias("has_data"),
-            F.bool_or(F.col("outcome") == NO_DATA).alias("is_acknowledged"),
-            F.count_if("is_first_row").alias("attempts"),
-            F.count("timestamp_utc").alias("points"),
-        )
+    per_request = named(
+        answer=f"""CASE
+            WHEN bool_or(outcome = '{DATA}') THEN 'delivered'
+            WHEN bool_or(outcome = '{NO_DATA}') THEN 'no_data'
+            ELSE 'failed'
+        END""",
+        attempts="count(*)",
+        points="sum(points)",
     )
-    state = (
-        F.when(F.col("has_data"), "delivered")
-        .when(F.col("is_acknowledged"), "no_data")
-        .when(F.isnotnull("attempts"), "failed")
-        .otherwise("unsent")
-    )
-    counts = {
-        "planned": F.count("*"),
-        **{name: F.count_if(state == name) for name in ("delivered", "no_data", "failed", "unsent")},
-        "attempts": F.sum("attempts"),
-        "points": F.sum("points"),
+    per_run = {
+        "planned": "count(*)",
+        "delivered": "count_if(answer = 'delivered')",
+        "no_data": "count_if(answer = 'no_data')",
+        "failed": "count_if(answer = 'failed')",
+        "unsent": "count_if(answer IS NULL)",
+        "attempts": "sum(attempts)",
+        "points": "sum(points)",
     }
-    per_run = (
-        manifest.join(answers, ["run_id", *REQUEST], "left")
-        .groupBy("run_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    status = (
-        F.when(F.col("points") == 0, "empty")
-        .when(F.col("failed") + F.col("unsent") > 0, "partial")
-        .otherwise("complete")
+    status = """CASE
+        WHEN points = 0 THEN 'empty'
+        WHEN failed + unsent > 0 THEN 'partial'
+        ELSE 'complete'
+    END"""
+    answers = with_point_count(documents).groupBy("run_id", *REQUEST).agg(*per_request)
+    requests = manifest.join(answers, ["run_id", *REQUEST], "left")
+    return (
+        runs.select("run_id", "zone_id")
+        .join(requests.groupBy("run_id").agg(*named(**per_run)), "run_id", "left")
+        .fillna(0, list(per_run))
+        .withColumn("status", F.expr(status))
     )
-    audited = runs.select("run_id", "zone_id").join(per_run, "run_id", "left")
-    return audited.fillna(0, list(counts)).withColumn("status", status)
 
 
 def unsettled_requests(manifest: DataFrame, documents: DataFrame) -> DataFrame:

@@ -9,28 +9,25 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.clock import floor_to_hour
 from wattmart.functions.exact import exact_mean, exact_sum, nan_as_null
-from wattmart.functions.labels import is_export, trade_position
+from wattmart.functions.labels import EXPORT_PREFIX, trade_position
 from wattmart.operators.versions import newest
 from wattmart.sources.schemas import BORDER, FLOW_AMOUNTS
 from wattmart.sources.tables import read_table
 
-
-def _exported_and_imported() -> tuple[Column, Column]:
-    amount = nan_as_null("flow_mwh")
-    return F.when(is_export(), amount), F.when(~is_export(), amount)
+# A reading's amount if it is an export, and if it is an import. NaN counts as no amount.
+_EXPORTED = f"if(startswith(direction, '{EXPORT_PREFIX}'), nanvl(flow_mwh, NULL), NULL)"
+_IMPORTED = f"if(startswith(direction, '{EXPORT_PREFIX}'), NULL, nanvl(flow_mwh, NULL))"
 
 
 def totals_by_direction() -> list[Column]:
     """Aggregates: ``flow_mwh`` summed into exports and imports. A sum of nothing is 0."""
-    return [
-        F.coalesce(exact_sum(side), F.lit(0.0)).alias(name)
-        for side, name in zip(_exported_and_imported(), FLOW_AMOUNTS)
-    ]
+    sides = zip((_EXPORTED, _IMPORTED), FLOW_AMOUNTS)
+    return [F.zeroifnull(exact_sum(side)).alias(name) for side, name in sides]
 
 
 def net_flow() -> Column:
     """Exports minus imports; null if either is."""
-    return F.col("total_exports_mwh") - F.col("total_imports_mwh")
+    return F.expr("total_exports_mwh - total_imports_mwh")
 
 
 def hourly_totals(readings: DataFrame, keys: Sequence[str] = BORDER) -> DataFrame:
@@ -44,21 +41,21 @@ def hourly_totals(readings: DataFrame, keys: Sequence[str] = BORDER) -> DataFram
 
 def current_readings(readings: DataFrame) -> DataFrame:
     """The last received version of each reading. A later null withdraws an amount."""
-    known = readings.where(F.isnotnull("neighbor_id")).withColumn("flow_mwh", nan_as_null("flow_mwh"))
-    return newest(known, ["timestamp_utc", *BORDER, "direction"], ["received_at", "flow_mwh"])
+    known = readings.where("neighbor_id IS NOT NULL")
+    amounts = known.withColumn("flow_mwh", nan_as_null("flow_mwh"))
+    return newest(amounts, [*BORDER, "direction", "timestamp_utc"], ["received_at", "flow_mwh"])
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
     """Average the current readings per border and hour, as suits quantities that are power."""
-    exported, imported = _exported_and_imported()
     return (
         current_readings(readings)
         .groupBy(*BORDER, floor_to_hour("timestamp_utc").alias("hour_utc"))
         .agg(
-            F.count(exported).alias("export_readings"),
-            F.count(imported).alias("import_readings"),
-            exact_mean(exported).alias("mean_export"),
-            exact_mean(imported).alias("mean_import"),
+            F.count(F.expr(_EXPORTED)).alias("export_readings"),
+            F.count(F.expr(_IMPORTED)).alias("import_readings"),
+            exact_mean(_EXPORTED).alias("mean_export"),
+            exact_mean(_IMPORTED).alias("mean_import"),
         )
     )
 

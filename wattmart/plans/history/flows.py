@@ -123,7 +123,8 @@ def flow_history_compaction(
     compact = read_current_flows(spark, input_dir).withColumns(months)
     stored = store(compact, path, partition_by=tuple(months), sort_by=BORDER_HOUR)
 
-    repeated = Expectations(unique=["hour_utc"], unique_within=BORDER).check(stored).first().failures
+    uniqueness = Expectations(unique=["hour_utc"], unique_within=BORDER)
+    repeated = uniqueness.check(stored).first().failures
     if repeated:
         raise RuntimeError(f"{repeated} border-hours occur more than once in {path}")
     return stored.select(*BORDER_HOUR, *FLOW_AMOUNTS, "loaded_at", "source_rows")

@@ -28,15 +28,16 @@ def generation_history_table(spark: SparkSession, warehouse_dir: str) -> Table:
 
 
 def _as_history(rows: DataFrame, change_kind: str) -> DataFrame:
-    return rows.withColumns({"change_kind": F.lit(change_kind), "day": day_of("interval_start_utc")})
+    day = day_of("interval_start_utc")
+    return rows.withColumns({"change_kind": F.lit(change_kind), "day": day})
 
 
 def seed_history(generation: DataFrame, warehouse_dir: str) -> None:
     """Start the stored history from generation rows, unless it exists already."""
     history = generation_history_table(generation.sparkSession, warehouse_dir)
     if not history.exists():
-        rows = history.no_rows().unionByName(_as_history(generation, "kept"), allowMissingColumns=True)
-        history.overwrite(rows)
+        kept = _as_history(generation, "kept")
+        history.overwrite(history.no_rows().unionByName(kept, allowMissingColumns=True))
 
 
 def merge_exports(files: DataFrame, warehouse_dir: str) -> None:

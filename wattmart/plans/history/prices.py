@@ -6,13 +6,14 @@ and a null only if there is nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattmart.functions.clock import day_of, midnight
+from wattmart.functions import named
+from wattmart.functions.clock import day_of
 from wattmart.functions.exact import exact_mean
 from wattmart.functions.labels import is_valid_price
-from wattmart.operators.versions import newest
+from wattmart.operators.versions import grouped_for_sorting, newest
 from wattmart.sources.schemas import ZONE_HOUR
 from wattmart.sources.tables import read_table
 from wattmart.storage.files import join_path
@@ -48,7 +49,9 @@ def price_versions(prices: DataFrame) -> DataFrame:
     price = F.col("price_eur_mwh")
     is_change = (F.row_number().over(by_load) == 1) | ~price.eqNullSafe(F.lag(price).over(by_load))
     return (
-        newest(_timed(prices), [*ZONE_HOUR, "loaded_at"], ["price_eur_mwh"])
+        _timed(prices)
+        .groupBy(*ZONE_HOUR, "loaded_at")
+        .agg(F.max(price).alias("price_eur_mwh"))
         .withColumn("is_change", is_change)
         .where("is_change")
         .select(
@@ -64,26 +67,25 @@ def price_versions(prices: DataFrame) -> DataFrame:
 
 def restated_days(prices: DataFrame) -> DataFrame:
     """The zone-days whose prices now differ from those known at the morning run."""
-
-    def price_as_of(is_known: Column) -> Column:
-        latest = F.max(F.when(is_known, F.struct("loaded_at", "price_eur_mwh"))).price_eur_mwh
-        return F.when(is_valid_price(latest), latest)
-
-    day = day_of("interval_start_utc")
-    deadline = midnight(day) + F.expr(REPORTING_DELAY)
+    load = "struct(loaded_at, price_eur_mwh)"
+    deadline = f"CAST(date(interval_start_utc) AS timestamp_ntz) + {REPORTING_DELAY}"
+    views = {
+        "reported": f"max(if(loaded_at <= {deadline}, {load}, NULL)).price_eur_mwh",
+        "final": f"max({load}).price_eur_mwh",
+    }
+    counts = named(
+        changed_hours="count_if(reported IS DISTINCT FROM final)",
+        first_hours="count(reported)",
+        final_hours="count(final)",
+    )
     return (
-        _timed(prices)
-        .groupBy(*ZONE_HOUR)
-        .agg(
-            price_as_of(F.col("loaded_at") <= deadline).alias("first"),
-            price_as_of(F.lit(True)).alias("final"),
-        )
-        .groupBy("zone_id", day.alias("date"))
+        grouped_for_sorting(_timed(prices), ZONE_HOUR)
+        .agg(*named(**views))
+        .withColumns({view: F.when(is_valid_price(view), F.col(view)) for view in views})
+        .groupBy("zone_id", day_of("interval_start_utc").alias("date"))
         .agg(
-            F.count_if(~F.col("first").eqNullSafe(F.col("final"))).alias("changed_hours"),
-            F.count("first").alias("first_hours"),
-            F.count("final").alias("final_hours"),
-            exact_mean("first").alias("first_avg_eur_mwh"),
+            *counts,
+            exact_mean("reported").alias("first_avg_eur_mwh"),
             exact_mean("final").alias("final_avg_eur_mwh"),
         )
         .where("changed_hours > 0")

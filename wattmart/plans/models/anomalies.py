@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions import strings_sql
 from wattmart.functions.labels import season
 from wattmart.plans.warehouse.generation import with_totals
 from wattmart.sources.schemas import SOURCES, ZONE_HOUR
@@ -22,9 +23,8 @@ OUTLIER_SCORE = 8.0
 
 
 def _with_profile_keys(generation: DataFrame) -> DataFrame:
-    time = F.col("interval_start_utc")
-    keys = {"season": season(F.month(time)), "hour": F.hour(time)}
-    return with_totals(generation.where(time.isNotNull())).withColumns(keys)
+    keys = {"season": season("month(interval_start_utc)"), "hour": F.hour("interval_start_utc")}
+    return with_totals(generation.where("interval_start_utc IS NOT NULL")).withColumns(keys)
 
 
 def learn_profiles(generation: DataFrame) -> DataFrame:
@@ -34,21 +34,22 @@ def learn_profiles(generation: DataFrame) -> DataFrame:
     from the two next to it. The spread is at least a tenth of the level, plus a little of the
     zone's total, or a steady source would make an outlier of every flicker.
     """
-
-    def norm(quartiles: Column) -> Column:
-        # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-        spread = F.greatest((quartiles[2] - quartiles[0]) / 1.349, F.abs(quartiles[1]) / 10)
-        floor = F.abs(F.element_at("quartiles", -1)[1]) / 1000 + 0.01
-        return F.struct(quartiles[1].alias("level"), (spread + floor).alias("spread"))
-
-    nearby_hours = F.array(*(F.pmod(F.col("hour") + step, 24) for step in (-1, 0, 1)))
-    quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in WATCHED)
+    quartiles = ", ".join(
+        f"percentile_approx({name}, array(0.25D, 0.5D, 0.75D), 1000)" for name in WATCHED
+    )
+    # The quartiles of a normal distribution lie 1.349 standard deviations apart.
+    norms = """transform(quartiles, q -> struct(
+        q[1] AS level,
+        greatest((q[2] - q[0]) / 1.349, abs(q[1]) / 10)
+            + abs(element_at(quartiles, -1)[1]) / 1000 + 0.01 AS spread
+    ))"""
+    nearby_hours = F.expr("explode(array((hour + 23) % 24, hour, (hour + 1) % 24))")
     return (
         _with_profile_keys(generation)
-        .withColumn("hour", F.explode(nearby_hours))
+        .withColumn("hour", nearby_hours)
         .groupBy(*PROFILE)
-        .agg(F.array(*quartiles).alias("quartiles"))
-        .select(*PROFILE, F.transform("quartiles", norm).alias("norms"))
+        .agg(F.expr(f"array({quartiles}) AS quartiles"))
+        .selectExpr(*PROFILE, f"{norms} AS norms")
     )
 
 
@@ -58,31 +59,25 @@ def score_generation(generation: DataFrame, profiles: DataFrame) -> DataFrame:
     ``fault`` names what seems to be wrong, if anything: the row is 'empty' or 'all_zero', has a
     'negative' amount, is a 'round_estimate' in whole hundreds, or is an 'outlier'.
     """
-
-    def deviation(norm: Column, index: Column) -> Column:
-        observed = F.get("values", index)
-        return F.struct(
-            (F.abs(observed - norm.level) / norm.spread).alias("anomaly_score"),
-            F.get(F.lit(list(WATCHED)), index).alias("column_name"),
-            observed.alias("observed_mwh"),
-            norm.level.alias("normal_mwh"),
-        )
-
-    worst = F.array_max(F.transform("norms", deviation))
-    lowest, highest = F.array_min("values"), F.array_max("values")
-    fault = (
-        F.when(lowest.isNull(), "empty")
-        .when(lowest < 0, "negative")
-        .when(highest == 0, "all_zero")
-        .when(F.forall("values", lambda value: value.isNull() | (value % 100 == 0)), "round_estimate")
-        .when(F.col("worst.anomaly_score") >= OUTLIER_SCORE, "outlier")
-    )
+    deviations = f"""transform(norms, (norm, i) -> struct(
+        abs(amounts[i] - norm.level) / norm.spread AS anomaly_score,
+        array({strings_sql(*WATCHED)})[i] AS column_name,
+        amounts[i] AS observed_mwh,
+        norm.level AS normal_mwh
+    ))"""
+    fault = f"""CASE
+        WHEN array_min(amounts) IS NULL THEN 'empty'
+        WHEN array_min(amounts) < 0 THEN 'negative'
+        WHEN array_max(amounts) = 0 THEN 'all_zero'
+        WHEN forall(amounts, amount -> amount IS NULL OR amount % 100 = 0) THEN 'round_estimate'
+        WHEN worst.anomaly_score >= {OUTLIER_SCORE} THEN 'outlier'
+    END"""
     return (
         _with_profile_keys(generation)
         .join(profiles, list(PROFILE), "left")
-        .withColumn("values", F.array(*WATCHED))
-        .withColumn("worst", F.when(lowest.isNotNull(), worst))
-        .select(*ZONE_HOUR, "loaded_at", "season", "hour", "worst.*", fault.alias("fault"))
+        .withColumn("amounts", F.array(*WATCHED))
+        .selectExpr("*", f"if(array_min(amounts) IS NULL, NULL, array_max({deviations})) AS worst")
+        .selectExpr(*ZONE_HOUR, "loaded_at", "season", "hour", "worst.*", f"{fault} AS fault")
     )
 
 

@@ -45,12 +45,11 @@ def _market_estimate(known: DataFrame) -> Column:
 
 
 def _with_expected_flow(hours: DataFrame) -> DataFrame:
-    """Add the flow ``expected`` from generation and price, and whether a zone's own model gave it."""
+    """Add the flow ``expected`` from generation and price, and whether the zone has a model."""
     known = hours.dropna(subset=["net", *FEATURES])
     models = fit_per_group(known, ["zone_id"], FEATURES, "net")
-    own = F.col("intercept") + sum(
-        F.col(f"{name}_coef") * F.coalesce(name, f"{name}_mean") for name in FEATURES
-    )
+    terms = (f"{name}_coef * coalesce({name}, {name}_mean)" for name in FEATURES)
+    own = F.expr(" + ".join(["intercept", *terms]))
     return hours.join(
         as_lookup(models.where(F.col("row_count") >= MIN_TRAINING_HOURS)), "zone_id", "left"
     ).select(
@@ -69,41 +68,37 @@ def impute_flows(fact: DataFrame) -> DataFrame:
     weights that are best if errors fade geometrically. ``method`` tells the strongest evidence
     used: 'nearby_flows', 'zone_model', 'market_model' or 'none'.
     """
-    series, hour_no = within_block(["zone_id"]), F.col("hour_no")
-    error = F.col("net") - F.col("expected")
-    anchor = F.when(error.isNotNull(), F.struct(hour_no, error.alias("error")))
-    backwards = Window.partitionBy("zone_id", "block").orderBy(hour_no.desc())
-
-    def distance(side: str) -> Column:
-        hours_away = F.abs(F.col(f"{side}.hour_no") - hour_no)
-        return F.when(hours_away <= REACH_HOURS, hours_away)
-
-    def fading(side: str) -> Column:
-        return F.coalesce(F.pow(PERSISTENCE, distance(side)), F.lit(0.0))
-
-    def pull(side: str, other: str) -> Column:
-        weight = fading(side) * (1 - fading(other) ** 2) / (1 - (fading(side) * fading(other)) ** 2)
-        return weight * F.coalesce(f"{side}.error", F.lit(0.0))
-
-    estimate = F.col("expected") + pull("before", "after") + pull("after", "before")
-    nearest = F.least(distance("before"), distance("after"))
-    method = (
-        F.when(nearest.isNotNull(), "nearby_flows")
-        .when(F.col("has_own_model"), "zone_model")
-        .when(F.isnotnull("expected"), "market_model")
-        .otherwise("none")
-    )
+    anchor = "if(net - expected IS NULL, NULL, struct(hour_no, net - expected AS error))"
+    last_anchor = F.last(F.expr(anchor), ignorenulls=True)
+    backwards = Window.partitionBy("zone_id", "block").orderBy(F.desc("hour_no"))
+
+    def distance(side: str) -> str:
+        hours_away = f"abs({side}.hour_no - hour_no)"
+        return f"if({hours_away} <= {REACH_HOURS}, {hours_away}, NULL)"
+
+    def pull(*sides: str) -> str:
+        this, other = (f"coalesce(pow({PERSISTENCE}D, {distance(side)}), 0D)" for side in sides)
+        weight = f"{this} * (1 - pow({other}, 2)) / (1 - pow({this} * {other}, 2))"
+        return f"{weight} * coalesce({sides[0]}.error, 0D)"
+
+    nearest = f"least({distance('earlier')}, {distance('later')})"
+    method = f"""CASE
+        WHEN {nearest} IS NOT NULL THEN 'nearby_flows'
+        WHEN has_own_model THEN 'zone_model'
+        WHEN expected IS NOT NULL THEN 'market_model'
+        ELSE 'none'
+    END"""
     expected = _with_expected_flow(checkpointed(_zone_hours(fact)))
     return (
         in_blocks(expected, "interval_start_utc", REACH_HOURS, REACH_HOURS)
-        .withColumn("before", F.last(anchor, ignorenulls=True).over(series))
-        .withColumn("after", F.last(anchor, ignorenulls=True).over(backwards))
-        .where(F.isnull("net") & ~F.col("is_lent"))
-        .select(
+        .withColumn("earlier", last_anchor.over(within_block(["zone_id"])))
+        .withColumn("later", last_anchor.over(backwards))
+        .where("net IS NULL AND NOT is_lent")
+        .selectExpr(
             *ZONE_HOUR,
-            estimate.alias("net_flow_mwh"),
-            method.alias("method"),
-            nearest.alias("hours_to_known_flow"),
+            f"expected + {pull('earlier', 'later')} + {pull('later', 'earlier')} AS net_flow_mwh",
+            f"{method} AS method",
+            f"{nearest} AS hours_to_known_flow",
         )
         .withColumn("trade_position", trade_position("net_flow_mwh"))
     )

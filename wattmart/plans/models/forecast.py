@@ -14,7 +14,7 @@ from wattmart.functions.exact import exact_mean
 from wattmart.functions.labels import is_weekend
 from wattmart.operators.placement import as_lookup
 from wattmart.plans.history.prices import read_current_prices
-from wattmart.plans.models.price_models import HOLDOUT_START, is_training_hour, root_mean_square
+from wattmart.plans.models.price_models import HOLDOUT_START, is_training_hour, price_error
 from wattmart.plans.statistics.regressions import PRICE
 from wattmart.sources.schemas import ZONE_HOUR
 from wattmart.storage.files import join_path
@@ -53,18 +53,18 @@ def with_earlier_days(prices: DataFrame) -> DataFrame:
 
 def _features() -> Column:
     """Reasons to expect a price other than yesterday's. All are 0 if prices never change."""
-    day, naive = day_of("interval_start_utc"), F.col("naive_eur_mwh")
-    # Yesterday's last price says most about the small hours.
-    closeness = F.exp(-F.hour("interval_start_utc") / 6)
-    return F.array(
-        F.col("week_price") - naive,
-        F.col("last_mean") - naive,
-        F.col("week_mean") - F.col("last_mean"),
-        F.col("last_close") - F.col("last_mean"),
-        (F.col("last_close") - naive) * closeness,
-        F.coalesce(F.col("usual_price") - naive, F.lit(0.0)),
-        is_weekend(day).cast("double") - is_weekend(F.date_sub(day, 1)).cast("double"),
+    time = "interval_start_utc"
+    differences = (
+        "week_price - naive_eur_mwh",
+        "last_mean - naive_eur_mwh",
+        "week_mean - last_mean",
+        "last_close - last_mean",
+        # Yesterday's last price says most about the small hours.
+        f"(last_close - naive_eur_mwh) * exp(-hour({time}) / 6)",
+        "coalesce(usual_price - naive_eur_mwh, 0D)",
     )
+    weekend, was_weekend = is_weekend(time), is_weekend(f"date({time}) - 1")
+    return F.array(*map(F.expr, differences), weekend.cast("double") - was_weekend.cast("double"))
 
 
 def forecast_prices(prices: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -89,16 +89,19 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Each zone's root mean squared error, for the model and for repeating yesterday."""
     return forecasts.groupBy("zone_id").agg(
         F.count("*").alias("hour_count"),
-        root_mean_square(F.col("forecast_eur_mwh") - F.col(PRICE)).alias("forecast_rmse"),
-        root_mean_square(F.col("naive_eur_mwh") - F.col(PRICE)).alias("naive_rmse"),
+        price_error("forecast_eur_mwh").alias("forecast_rmse"),
+        price_error("naive_eur_mwh").alias("naive_rmse"),
     )
 
 
 def next_day_price_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """Forecast each hour's price from earlier days, and backtest against repeating yesterday."""
-    forecasts = forecast_prices(read_current_prices(spark, input_dir))
+    forecasts = forecast_prices(read_current_prices(spark, input_dir), holdout_start)
     report = join_path(output_folder(spark, output_dir), "reports", "forecast_errors")
     store(forecast_errors(forecasts), report)
     return forecasts

@@ -4,12 +4,14 @@ Both models learn from the hours before a cut-off and are judged on the hours fr
 They are linear, so that training is a few aggregations over the examples and its outcome
 doesn't depend on how they are partitioned. Zones enter through a profile of their training
 hours rather than as categories, which works for any number of zones, and for new ones.
+
+A model's folder holds the ``model``, the ``zone_profiles`` and the held-out ``metrics``.
 """
 
 from __future__ import annotations
 
 import logging
-import math
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,9 +21,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.clock import midnight
+from wattmart.functions import named
 from wattmart.functions.exact import exact_mean
 from wattmart.functions.labels import is_peak_hour, is_weekend
+from wattmart.operators.placement import broadcast_if_small
 from wattmart.plans.statistics.regressions import PRICE, SHARE, read_points
 from wattmart.sources.schemas import ZONE_HOUR
 from wattmart.storage.files import join_path
@@ -35,12 +38,12 @@ HOLDOUT_START = date(2021, 7, 1)
 
 def is_training_hour(holdout_start: date) -> Column:
     """Whether an hour lies before the held-out period."""
-    return F.col("interval_start_utc") < midnight(F.lit(holdout_start))
+    return F.expr(f"interval_start_utc < TIMESTAMP_NTZ '{holdout_start}'")
 
 
-def root_mean_square(error: Column) -> Column:
-    """Aggregate: the root of the mean squared error."""
-    return F.sqrt(F.avg(error * error))
+def price_error(estimate: str) -> Column:
+    """Aggregate: the root mean squared error of an estimate of the price."""
+    return F.expr(f"sqrt(avg(pow({estimate} - {PRICE}, 2)))")
 
 
 def hourly_examples(points: DataFrame) -> DataFrame:
@@ -55,76 +58,87 @@ def hourly_examples(points: DataFrame) -> DataFrame:
     return (
         points.groupBy(*ZONE_HOUR)
         .agg(*(exact_mean(source).alias(name) for name, source in means.items()))
-        .withColumn("share", _within(F.col("share") / 100, 0, 1))
+        .withColumn("share", _within("share / 100", 0, 1))
     )
 
 
-def _within(value: Column, low: float, high: float) -> Column:
+def _within(value: str, low: float, high: float) -> Column:
     """The value, 0 if null, kept in a plausible range so that faulty hours have no leverage."""
-    return F.greatest(F.lit(low), F.least(F.coalesce(value, F.lit(0.0)), F.lit(high)))
+    return F.expr(f"greatest({low}D, least(coalesce({value}, 0D), {high}D))")
+
+
+def _features() -> Column:
+    time = "interval_start_utc"
+    turns = (f"hour({time}) / 24", f"hour({time}) / 12", f"dayofyear({time}) / 365.25D")
+    values = F.array(
+        "share",
+        F.expr("share * share"),
+        _within("try_divide(solar, generation)", 0, 1),
+        _within("try_divide(net_flow, generation)", -1, 1),
+        _within("try_divide(generation, usual_generation) - 1", -0.5, 0.5),
+        F.zeroifnull("price_offset"),
+        F.zeroifnull("share_offset"),
+        is_weekend(time).cast("double"),
+        is_peak_hour(time).cast("double"),
+        *(F.expr(f"{wave}(2 * pi() * {turn})") for turn in turns for wave in ("sin", "cos")),
+    )
+    return array_to_vector(values)
 
 
-def _zone_profiles(training: DataFrame, market_price: float, market_share: float) -> DataFrame:
-    """How each zone differs from the market as a whole, and how much it usually generates."""
-    return training.groupBy("zone_id").agg(
-        (exact_mean(PRICE) - market_price).alias("price_offset"),
-        (F.avg("share") - market_share).alias("share_offset"),
-        F.avg("generation").alias("usual_generation"),
-    )
+@dataclass(frozen=True)
+class _Split:
+    """Examples with their features, and what the training ones amount to."""
 
+    training: DataFrame
+    held_out: DataFrame
+    count: int
+    negatives: int
+    mean_price: float | None
 
-def _with_features(examples: DataFrame, profiles: DataFrame) -> DataFrame:
-    time, share = F.col("interval_start_utc"), F.col("share")
-    day_angle, year_angle = F.hour(time) * (math.tau / 24), F.dayofyear(time) * (math.tau / 365.25)
-    features = [
-        share,
-        share * share,
-        _within(F.try_divide("solar", "generation"), 0, 1),
-        _within(F.try_divide("net_flow", "generation"), -1, 1),
-        _within(F.try_divide("generation", "usual_generation") - 1, -0.5, 0.5),
-        F.coalesce("price_offset", F.lit(0.0)),
-        F.coalesce("share_offset", F.lit(0.0)),
-        is_weekend(time).cast("double"),
-        is_peak_hour(is_weekend(time), F.hour(time)).cast("double"),
-        *(wave(angle) for angle in (day_angle, 2 * day_angle, year_angle) for wave in (F.sin, F.cos)),
-    ]
-    joined = examples.join(profiles, "zone_id", "left")
-    return joined.select(*ZONE_HOUR, PRICE, array_to_vector(F.array(*features)).alias("features"))
 
+def _split(points: DataFrame, model_dir: str, holdout_start: date) -> _Split:
+    """Divide the examples, and save how each zone's training hours differ from the market's."""
+    examples, is_training = checkpointed(hourly_examples(points)), is_training_hour(holdout_start)
+    training = examples.where(is_training)
+    count, negatives, mean_price, mean_share = training.agg(
+        F.count("*"), F.count_if(F.col(PRICE) < 0), exact_mean(PRICE), F.avg("share")
+    ).first()
+    per_zone = training.groupBy("zone_id").agg(
+        (exact_mean(PRICE) - (mean_price or 0)).alias("price_offset"),
+        (F.avg("share") - (mean_share or 0)).alias("share_offset"),
+        F.avg("generation").alias("usual_generation"),
+    )
+    profiles = store(per_zone, join_path(model_dir, "zone_profiles"))
+    joined = examples.join(broadcast_if_small(profiles, profiles.count()), "zone_id", "left")
+    rows = joined.select(*ZONE_HOUR, PRICE, _features().alias("features"))
+    return _Split(rows.where(is_training), rows.where(~is_training), count, negatives, mean_price)
 
-class _Split:
-    """Training and held-out examples with their features. The zone profiles are saved on the way."""
 
-    def __init__(self, points: DataFrame, model_dir: str, holdout_start: date) -> None:
-        examples, is_training = checkpointed(hourly_examples(points)), is_training_hour(holdout_start)
-        self.count, self.negatives, self.mean_price, mean_share = (
-            examples.where(is_training)
-            .agg(F.count("*"), F.count_if(F.col(PRICE) < 0), exact_mean(PRICE), F.avg("share"))
-            .first()
-        )
-        profiles = _zone_profiles(examples.where(is_training), self.mean_price or 0, mean_share or 0)
-        featured = _with_features(examples, store(profiles, join_path(model_dir, "zone_profiles")))
-        self.training, self.held_out = featured.where(is_training), featured.where(~is_training)
+def _report(metrics: DataFrame, model_dir: str) -> None:
+    stored = store(metrics, join_path(model_dir, "metrics"))
+    log.info("Held-out results of %s: %s", model_dir, stored.first().asDict())
 
 
-def predict_prices(points: DataFrame, model_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
+def predict_prices(
+    points: DataFrame, model_dir: str, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
     """Train and save a price model, and predict the held-out hours with the saved one."""
-    split, path = _Split(points, model_dir, holdout_start), join_path(model_dir, "model")
+    split, path = _split(points, model_dir, holdout_start), join_path(model_dir, "model")
     if not split.count:
         log.warning("There are no hours before %s to learn prices from", holdout_start)
-        nothing = F.lit(None).cast("double")
-        return split.held_out.select(*ZONE_HOUR, PRICE, nothing.alias("predicted_eur_mwh"))
+        return split.held_out.selectExpr(*ZONE_HOUR, PRICE, "double(NULL) AS predicted_eur_mwh")
 
     learner = LinearRegression(
         labelCol=PRICE, predictionCol="predicted_eur_mwh", solver="normal", regParam=0.1
     )
     learner.fit(split.training).write().overwrite().save(path)
     predictions = LinearRegressionModel.load(path).transform(split.held_out).drop("features")
-    error, baseline = predictions.agg(
-        root_mean_square(F.col("predicted_eur_mwh") - F.col(PRICE)),
-        root_mean_square(split.mean_price - F.col(PRICE)),
-    ).first()
-    log.info("Held-out RMSE is %s EUR/MWh, against %s for the mean training price", error, baseline)
+    metrics = predictions.agg(
+        F.count("*").alias("hour_count"),
+        price_error("predicted_eur_mwh").alias("model_rmse"),
+        price_error(f"{split.mean_price}D").alias("baseline_rmse"),
+    )
+    _report(metrics, model_dir)
     return predictions
 
 
@@ -135,7 +149,7 @@ def score_negative_prices(
 
     If training lacks either class, every hour gets the training share of negative prices.
     """
-    split, path = _Split(points, model_dir, holdout_start), join_path(model_dir, "model")
+    split, path = _split(points, model_dir, holdout_start), join_path(model_dir, "model")
     is_negative = F.col(PRICE) < 0
     label = is_negative.cast("double").alias("label")
     if 0 < split.negatives < split.count:
@@ -149,27 +163,35 @@ def score_negative_prices(
         *ZONE_HOUR, PRICE, is_negative.alias("is_negative"), probability.alias("probability")
     )
 
-    negative, other = scores.agg(F.count_if(is_negative), F.count_if(~is_negative)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    area = evaluator.evaluate(scores.select("probability", label)) if negative and other else None
-    log.info("Held-out ROC AUC is %s over %d negative and %d other hours", area, negative, other)
+    area = evaluator.evaluate(scores.select("probability", label))
+    classes = named(negative_hours="count_if(is_negative)", other_hours="count_if(NOT is_negative)")
+    has_both = F.expr("negative_hours > 0 AND other_hours > 0")
+    _report(scores.agg(*classes).withColumn("roc_auc", F.when(has_both, area)), model_dir)
     return scores
 
 
 def price_model_holdout(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """Learn hourly price from generation mix, trade and calendar, and predict the later hours."""
     model_dir = join_path(output_folder(spark, output_dir), "models", "price")
-    return predict_prices(read_points(spark, input_dir, trade=True), model_dir)
+    return predict_prices(read_points(spark, input_dir, trade=True), model_dir, holdout_start)
 
 
 def negative_price_classifier(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """Learn which conditions bring negative prices, and score the later hours."""
     model_dir = join_path(output_folder(spark, output_dir), "models", "negative_price")
-    return score_negative_prices(read_points(spark, input_dir, trade=True), model_dir)
+    points = read_points(spark, input_dir, trade=True)
+    return score_negative_prices(points, model_dir, holdout_start)
 
 
 JOBS = (price_model_holdout, negative_price_classifier)

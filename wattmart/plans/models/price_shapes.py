@@ -7,42 +7,44 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.functions.clock import day_of
-from wattmart.functions.exact import SCALE, thousandths
+from wattmart.functions.exact import thousandths_sql
 from wattmart.plans.history.prices import read_current_prices
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import literal_rows, store
 from wattmart.storage.workspace import checkpointed, output_folder
 
 HOURS = 24
-DAYS_PER_TASK = 250_000
+DAYS_PER_TASK = 50_000
 MAX_RESTARTS = 5
 
 
 def daily_shapes(prices: DataFrame) -> DataFrame:
     """Each zone-day with all 24 current prices: their mean, and their ``shape`` around it."""
-    hourly = F.struct(F.hour("interval_start_utc"), thousandths("price_eur_mwh").alias("price"))
-    total, unit = F.col("total"), HOURS * SCALE
+    price, unit = thousandths_sql("price_eur_mwh"), HOURS * 1000
+    hours = f"sort_array(collect_list(struct(hour(interval_start_utc), {price} AS price)))"
     return (
         prices.groupBy("zone_id", day_of("interval_start_utc").alias("date"))
-        .agg(F.sort_array(F.collect_list(hourly)).alias("hours"), F.sum(hourly.price).alias("total"))
-        .where(F.size("hours") == HOURS)
-        .select(
+        .agg(*named(hours=hours, total=f"sum({price})"))
+        .where(f"size(hours) = {HOURS}")
+        .selectExpr(
             "zone_id",
             "date",
-            (total / unit).alias("avg_price_eur_mwh"),
+            f"total / {unit} AS avg_price_eur_mwh",
             # Whole numbers until the last step, so days of one shape are equal to the last bit.
-            F.transform("hours.price", lambda price: (HOURS * price - total) / unit).alias("shape"),
+            f"transform(hours.price, price -> ({HOURS} * price - total) / {unit}) AS shape",
         )
     )
 
 
-def _fit_k_means(shapes: DataFrame, clusters: int) -> KMeansModel:
+def _fit_k_means(shapes: DataFrame, day_count: int, clusters: int) -> KMeansModel:
     """Run k-means on a layout that depends on the data alone, as its seeding depends on that."""
-    tasks = 1 + shapes.count() // DAYS_PER_TASK
+    tasks = 1 + day_count // DAYS_PER_TASK
     laid_out = shapes.repartition(tasks, "zone_id", "date").sortWithinPartitions("zone_id", "date")
+    learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.01)
     for seed in range(MAX_RESTARTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=0.01).fit(laid_out)
+        model = learner.setSeed(seed).fit(laid_out)
         # A cluster may stay empty only if there are fewer distinct shapes than clusters.
         is_exact = model.summary.trainingCost < 1e-9
         if is_exact or sum(size > 0 for size in model.summary.clusterSizes) == clusters:
@@ -56,15 +58,14 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> tuple[DataFrame, Dat
     ``cluster_id`` counts from 0 for the largest cluster.
     """
     shapes = checkpointed(shapes).withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("prediction", F.lit(0))
+    day_count = shapes.count()
+    if day_count:
+        assigned = _fit_k_means(shapes, day_count, clusters).transform(shapes)
     else:
-        assigned = _fit_k_means(shapes, clusters).transform(shapes)
+        assigned = shapes.withColumn("prediction", F.lit(0))
 
-    mean_shape = F.array(*(F.avg(F.get("shape", hour)) for hour in range(HOURS)))
-    found = assigned.groupBy("prediction").agg(
-        F.count("*").alias("day_count"), mean_shape.alias("mean_shape")
-    )
+    mean_shape = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(HOURS))})"
+    found = assigned.groupBy("prediction").agg(*named(day_count="count(*)", mean_shape=mean_shape))
     by_size = sorted(found.collect(), key=lambda row: (-row.day_count, row.prediction))
     means = literal_rows(
         shapes.sparkSession,

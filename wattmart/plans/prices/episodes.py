@@ -17,13 +17,15 @@ _STRETCH = ("zone_id", "start_utc", "end_utc", "hour_count")
 
 def find_negative_episodes(prices: DataFrame) -> DataFrame:
     """Each longest run of negative current prices, with its mean and its earliest lowest hour."""
-    negative = prices.where(F.col(PRICE) < 0).withColumn("trough", F.struct(PRICE, "interval_start_utc"))
-    runs = unbroken_runs(negative, ["zone_id"], "interval_start_utc", {PRICE: F.sum, "trough": F.min})
-    return runs.select(
+    negative = prices.where(f"{PRICE} < 0").selectExpr(
+        "*", f"struct({PRICE}, interval_start_utc) AS trough"
+    )
+    measures = {PRICE: "sum", "trough": "min"}
+    return unbroken_runs(negative, ["zone_id"], "interval_start_utc", measures).selectExpr(
         *_STRETCH,
-        (F.col(PRICE) / F.col("hour_count")).alias("avg_price_eur_mwh"),
-        F.col("trough.price_eur_mwh").alias("min_price_eur_mwh"),
-        F.col("trough.interval_start_utc").alias("trough_utc"),
+        f"{PRICE} / hour_count AS avg_price_eur_mwh",
+        f"trough.{PRICE} AS min_price_eur_mwh",
+        "trough.interval_start_utc AS trough_utc",
     )
 
 
@@ -44,17 +46,14 @@ def find_low_spells(points: DataFrame, min_hours: int = 6) -> DataFrame:
         .where(F.col("highest_share") < SHARE_BUCKETS.limits[0])
         .withColumn("importer_hours", F.when(F.col("net_flow_mwh") < 0, 1).otherwise(0))
     )
-    totals = {"max_price_eur_mwh": F.max, "net_flow_mwh": F.sum, "importer_hours": F.sum}
-    measures = {"share": F.sum, "price": F.sum, **totals}
-    return (
-        unbroken_runs(low_hours, ["zone_id"], "interval_start_utc", measures)
-        .where(F.col("hour_count") >= min_hours)
-        .select(
-            *_STRETCH,
-            (F.col("share") / F.col("hour_count")).alias("avg_renewable_share_pct"),
-            (F.col("price") / F.col("hour_count")).alias("avg_price_eur_mwh"),
-            *totals,
-        )
+    totals = {"max_price_eur_mwh": "max", "net_flow_mwh": "sum", "importer_hours": "sum"}
+    measures = {"share": "sum", "price": "sum", **totals}
+    runs = unbroken_runs(low_hours, ["zone_id"], "interval_start_utc", measures)
+    return runs.where(f"hour_count >= {min_hours}").selectExpr(
+        *_STRETCH,
+        "share / hour_count AS avg_renewable_share_pct",
+        "price / hour_count AS avg_price_eur_mwh",
+        *totals,
     )
 
 

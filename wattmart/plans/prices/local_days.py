@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.clock import day_of, known_clock, to_local
+from wattmart.functions.clock import day_of, known_clock, to_local_sql
 from wattmart.functions.exact import exact_mean
-from wattmart.functions.labels import is_peak_hour, is_weekend
+from wattmart.functions.labels import is_peak_hour
 from wattmart.plans.history.prices import read_current_prices
 from wattmart.sources.tables import read_table
 
@@ -18,18 +18,18 @@ def base_and_peak(prices: DataFrame, zones: DataFrame) -> DataFrame:
     A zone without a known time zone keeps UTC. Days of a clock change have 23 or 25 hours.
     """
     clocks = zones.select("zone_id", known_clock("time_zone").alias("clock"))
-    price, is_peak = F.col("price_eur_mwh"), F.col("is_peak")
+    local_time = to_local_sql("interval_start_utc", "coalesce(clock, 'UTC')")
     return (
         prices.join(clocks, "zone_id", "left")
-        .withColumn("local_time", to_local("interval_start_utc", F.coalesce("clock", F.lit("UTC"))))
-        .withColumn("is_peak", is_peak_hour(is_weekend("local_time"), F.hour("local_time")))
+        .withColumn("local_time", F.expr(local_time))
+        .withColumn("is_peak", is_peak_hour("local_time"))
         .groupBy("zone_id", day_of("local_time").alias("local_date"))
         .agg(
             F.count("*").alias("hour_count"),
-            F.count_if(is_peak).alias("peak_hours"),
-            exact_mean(price).alias("base_eur_mwh"),
-            exact_mean(F.when(is_peak, price)).alias("peak_eur_mwh"),
-            exact_mean(F.when(~is_peak, price)).alias("off_peak_eur_mwh"),
+            F.count_if("is_peak").alias("peak_hours"),
+            exact_mean("price_eur_mwh").alias("base_eur_mwh"),
+            exact_mean("if(is_peak, price_eur_mwh, NULL)").alias("peak_eur_mwh"),
+            exact_mean("if(is_peak, NULL, price_eur_mwh)").alias("off_peak_eur_mwh"),
         )
     )
 

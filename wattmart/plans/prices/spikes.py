@@ -19,43 +19,39 @@ def find_spikes(
     costs the same for any baseline length, and in whole cents it loses nothing, so even a
     price right at the limit is judged exactly.
     """
-    so_far = within_block(["zone_id"])
+    until_now, until_start = (
+        within_block(["zone_id"]).rangeBetween(Window.unboundedPreceding, -back)
+        for back in (1, baseline_hours + 1)
+    )
 
-    def over_baseline(aggregate: Column) -> Column:
-        until_now, until_start = (
-            F.coalesce(aggregate.over(so_far.rangeBetween(Window.unboundedPreceding, -back)), F.lit(0))
-            for back in (1, baseline_hours + 1)
-        )
-        return until_now - until_start
+    def over_baseline(aggregate: str, digits: int) -> Column:
+        ends = [F.zeroifnull(F.expr(aggregate).over(frame)) for frame in (until_now, until_start)]
+        return (ends[0] - ends[1]).cast(f"decimal({digits})")
 
-    cents = F.col("cents")
-    sums = (
+    sums = {
+        "n": over_baseline("count(*)", 5),
+        "total": over_baseline("sum(bigint(cents))", 16),
+        "squares": over_baseline("sum(cents * cents)", 27),
+    }
+    # n times the price's distance from the mean, and n * (n - 1) times the variance.
+    distance, spread = "(n * cents - total)", "(n * squares - total * total)"
+    is_spike = f"{distance} * {distance} * (n - 1) > {deviations**2} * n * {spread}"
+    stddev = f"sqrt(double({spread}) / double(n * (n - 1)))"
+    return (
         in_blocks(prices, "interval_start_utc", baseline_hours)
-        .withColumn("cents", F.rint(F.col("price_eur_mwh") * 100).cast("long").cast("decimal(12)"))
-        .withColumns(
-            {
-                "n": over_baseline(F.count("*")).cast("decimal(5)"),
-                "total": over_baseline(F.sum(cents.cast("long"))).cast("decimal(16)"),
-                "squares": over_baseline(F.sum(cents * cents)).cast("decimal(27)"),
-            }
+        .selectExpr("*", "CAST(bigint(rint(price_eur_mwh * 100)) AS decimal(12)) AS cents")
+        .withColumns(sums)
+        .where(f"NOT is_lent AND n >= {min_hours} AND {is_spike} AND {spread} > 0")
+        .selectExpr(
+            *ZONE_HOUR,
+            "price_eur_mwh",
+            "bigint(n) AS baseline_hours",
+            "double(total) / double(n) / 100 AS baseline_avg_eur_mwh",
+            f"{stddev} / 100 AS baseline_stddev",
+            f"double({distance}) / double(n) / {stddev} AS z_score",
         )
     )
 
-    # n times the price's distance from the mean, and n * (n - 1) times the variance.
-    n, total = F.col("n"), F.col("total")
-    distance, spread = n * cents - total, n * F.col("squares") - total * total
-    is_spike = distance * distance * (n - 1) > deviations**2 * n * spread
-    count = n.cast("double")
-    stddev = F.sqrt(spread.cast("double") / (count * (count - 1)))
-    return sums.where(~F.col("is_lent") & (n >= min_hours) & (spread > 0) & is_spike).select(
-        *ZONE_HOUR,
-        "price_eur_mwh",
-        n.cast("bigint").alias("baseline_hours"),
-        (total / count / 100).alias("baseline_avg_eur_mwh"),
-        (stddev / 100).alias("baseline_stddev"),
-        (distance / count / stddev).alias("z_score"),
-    )
-
 
 def price_spikes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag the hours whose price breaks far out of the zone's preceding week."""

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.functions.clock import day_of
 from wattmart.functions.labels import is_valid_price
 from wattmart.operators.expectations import null_report
@@ -65,20 +66,20 @@ def irregular_days(generation: DataFrame, prices: DataFrame) -> DataFrame:
     An hour's fact rows are the product of its two row counts, so the join is never carried out.
     """
     feeds = _stack({"generation": generation, "price": prices.where(is_valid_price())}, "feed")
-    fact_rows = F.count_if(F.col("feed") == "generation") * F.count_if(F.col("feed") == "price")
-    hour = F.hour("interval_start_utc")
+    fact_rows = "count_if(feed = 'generation') * count_if(feed = 'price')"
+    per_day = named(
+        hour_count="sum(fact_rows)",
+        distinct_hours="count(*)",
+        missing_hours="array_except(sequence(0, 23), collect_list(hour))",
+        repeated_hours="sort_array(collect_list(hour) FILTER (WHERE fact_rows > 1))",
+    )
     return (
-        feeds.where(F.isnotnull("interval_start_utc"))
+        feeds.where("interval_start_utc IS NOT NULL")
         .groupBy(*ZONE_HOUR)
-        .agg(fact_rows.alias("fact_rows"))
+        .agg(*named(hour="hour(interval_start_utc)", fact_rows=fact_rows))
         .where("fact_rows > 0")
         .groupBy("zone_id", day_of("interval_start_utc").alias("date"))
-        .agg(
-            F.sum("fact_rows").alias("hour_count"),
-            F.count("*").alias("distinct_hours"),
-            F.array_except(F.sequence(F.lit(0), F.lit(23)), F.collect_list(hour)).alias("missing_hours"),
-            F.sort_array(F.collect_list(F.when(F.col("fact_rows") > 1, hour))).alias("repeated_hours"),
-        )
+        .agg(*per_day)
         .where("hour_count != 24 OR distinct_hours != 24")
     )
 

@@ -103,7 +103,9 @@ def _daily(spark: SparkSession, input_dir: str, warehouse: bool) -> DataFrame:
     return marts.summarise_days(marts.read_hourly(spark, input_dir))
 
 
-def merit_order_by_bucket(spark: SparkSession, input_dir: str, warehouse: bool = False) -> DataFrame:
+def merit_order_by_bucket(
+    spark: SparkSession, input_dir: str, warehouse: bool = False
+) -> DataFrame:
     """Show how price and negative-price hours move across the four renewable share buckets."""
     return compare_buckets(_hourly(spark, input_dir, warehouse))
 

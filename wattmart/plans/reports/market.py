@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.functions.exact import exact_mean, exact_sum
 from wattmart.functions.labels import negative_price_hours
 from wattmart.plans.warehouse.fact import read_market_fact
@@ -22,11 +23,10 @@ QUANTILE_ERROR = 0.0002
 
 def seasonal_premium(fact: DataFrame) -> DataFrame:
     """Each zone's mean winter and summer price, and the first's excess in percent."""
-    winter = F.when(F.col("season") == "Winter", F.col("price_eur_mwh"))
-    summer = F.when(F.col("season") == "Summer", F.col("price_eur_mwh"))
+    winter = "if(season = 'Winter', price_eur_mwh, NULL)"
+    summer = "if(season = 'Summer', price_eur_mwh, NULL)"
     means = fact.groupBy("zone_id").agg(
-        F.count(winter).alias("winter_hours"),
-        F.count(summer).alias("summer_hours"),
+        *named(winter_hours=f"count({winter})", summer_hours=f"count({summer})"),
         exact_mean(winter).alias("winter_avg_eur_mwh"),
         exact_mean(summer).alias("summer_avg_eur_mwh"),
     )

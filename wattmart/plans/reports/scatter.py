@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattmart.functions.labels import SHARE_BUCKETS
-from wattmart.functions.line_fit import LineFit
+from wattmart.functions.line_fit import with_line
 from wattmart.operators.placement import as_lookup
 from wattmart.operators.sampling import sample_per_stratum
 from wattmart.plans.statistics.regressions import PRICE, SHARE, price_share_moments, read_points
@@ -15,22 +14,24 @@ from wattmart.sources.schemas import ZONE_HOUR
 
 def with_trend(points: DataFrame) -> DataFrame:
     """Add the price that the zone's least-squares line gives for each point's share."""
-    fit = LineFit()
-    lines = price_share_moments(points, "zone_id").select(
-        "zone_id", fit.intercept.alias("intercept"), fit.slope.alias("slope")
-    )
-    trend = F.col("intercept") + F.col("slope") * F.col(SHARE)
-    joined = points.join(as_lookup(lines), "zone_id")
-    return joined.select(*points.columns, trend.alias("trend_eur_mwh"))
+    lines = with_line(price_share_moments(points, "zone_id"))
+    joined = points.join(as_lookup(lines.select("zone_id", "intercept", "slope")), "zone_id")
+    return joined.selectExpr(*points.columns, f"intercept + slope * {SHARE} AS trend_eur_mwh")
 
 
 def sample_by_bucket(points: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Up to ``size`` points per zone and share bucket, weighted by how many each stands for."""
-    strata = ["zone_id", "renewable_share_bucket"]
-    members = points.select(*ZONE_HOUR, SHARE, PRICE, SHARE_BUCKETS.label(SHARE).alias(strata[1]))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return sample_per_stratum(members, strata, size, seed).select(
-        *strata, "sample_no", "stratum_rows", weight.alias("weight"), "interval_start_utc", SHARE, PRICE
+    bucket = "renewable_share_bucket"
+    members = points.select(*ZONE_HOUR, SHARE, PRICE, SHARE_BUCKETS.label(SHARE).alias(bucket))
+    return sample_per_stratum(members, ["zone_id", bucket], size, seed).selectExpr(
+        "zone_id",
+        bucket,
+        "sample_no",
+        "stratum_rows",
+        f"stratum_rows / least(stratum_rows, {size}) AS weight",
+        "interval_start_utc",
+        SHARE,
+        PRICE,
     )
 
 

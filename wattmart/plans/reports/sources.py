@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattmart.functions.exact import exact_mean, exact_sum, thousandths
+from wattmart.functions.exact import exact_mean, thousandths_sql
 from wattmart.plans.warehouse.fact import read_market_fact
 from wattmart.sources.schemas import RENEWABLE_SOURCES, SOURCES, ZONE_HOUR
 from wattmart.sources.tables import read_table
@@ -18,40 +18,44 @@ ZONE_MONTH = ("zone_id", "year", "month")
 def _per_source_and_month(
     rows: DataFrame,
     sources: Sequence[str],
-    further: Callable[[Column], Mapping[str, Column]] = lambda amount: {},
+    further: Callable[[str], Mapping[str, str]] = lambda source: {},
 ) -> DataFrame:
     """Hours, energy and ``further`` aggregates for each zone, month and source with an amount.
 
     Sources turn into rows only after the aggregation, so the hourly rows aren't multiplied.
     """
 
-    def figures(source: str) -> Column:
-        return F.struct(
-            F.lit(source.removesuffix("_mwh")).alias("source"),
-            F.count(source).alias("hour_count"),
-            exact_sum(source).alias("energy_mwh"),
-            *(figure.alias(name) for name, figure in further(F.col(source)).items()),
-        )
+    def figures(source: str) -> str:
+        fields = {
+            "source": f"'{source.removesuffix('_mwh')}'",
+            "hour_count": f"count({source})",
+            "energy_mwh": f"sum({thousandths_sql(source)}) / 1000",
+            **further(source),
+        }
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
-    wide = rows.groupBy(*ZONE_MONTH).agg(F.array(*map(figures, sources)).alias("sources"))
-    return wide.select(*ZONE_MONTH, F.inline("sources")).where("hour_count > 0")
+    all_figures = F.expr(f"array({', '.join(map(figures, sources))}) AS sources")
+    wide = rows.groupBy(*ZONE_MONTH).agg(all_figures)
+    return wide.selectExpr(*ZONE_MONTH, "inline(sources)").where("hour_count > 0")
 
 
 def capture_prices(fact: DataFrame) -> DataFrame:
     """What each renewable source earns per MWh, against the plain mean price of its hours."""
-    price = F.col("price_eur_mwh")
 
-    def earnings(amount: Column) -> dict[str, Column]:
-        value = F.sum(amount * price)
+    def earnings(source: str) -> dict[str, str]:
+        price = thousandths_sql("price_eur_mwh")
         return {
-            "market_value_keur": value / 1000,
-            "capture_price_eur_mwh": F.try_divide(value, exact_sum(amount)),
-            "base_price_eur_mwh": exact_mean(F.when(amount.isNotNull(), price)),
+            "value_eur": f"sum({source} * price_eur_mwh)",
+            "base_price": f"avg({price}) FILTER (WHERE {source} IS NOT NULL) / 1000",
         }
 
-    value_factor = F.try_divide("capture_price_eur_mwh", "base_price_eur_mwh")
-    per_source = _per_source_and_month(fact, RENEWABLE_SOURCES, earnings)
-    return per_source.withColumn("value_factor", value_factor)
+    return _per_source_and_month(fact, RENEWABLE_SOURCES, earnings).selectExpr(
+        "* EXCEPT (value_eur, base_price)",
+        "value_eur / 1000 AS market_value_keur",
+        "try_divide(value_eur, energy_mwh) AS capture_price_eur_mwh",
+        "base_price AS base_price_eur_mwh",
+        "try_divide(try_divide(value_eur, energy_mwh), base_price) AS value_factor",
+    )
 
 
 def monthly_mix(generation: DataFrame) -> DataFrame:
@@ -68,13 +72,13 @@ def monthly_mix(generation: DataFrame) -> DataFrame:
             *(exact_mean(source).alias(source) for source in SOURCES),
         )
     )
-    energy = thousandths("energy_mwh")
+    energy = F.expr(thousandths_sql("energy_mwh"))
     all_sources = F.sum(energy).over(Window.partitionBy(*ZONE_MONTH))
-    year_before = Window.partitionBy("zone_id", "month", "source").orderBy("year").rangeBetween(-1, -1)
+    by_year = Window.partitionBy("zone_id", "month", "source").orderBy("year")
     return (
         _per_source_and_month(hours, SOURCES)
         .withColumn("mix_pct", F.try_divide(100 * energy, all_sources))
-        .withColumn("prior_year_mix_pct", F.max("mix_pct").over(year_before))
+        .withColumn("prior_year_mix_pct", F.max("mix_pct").over(by_year.rangeBetween(-1, -1)))
     )
 
 

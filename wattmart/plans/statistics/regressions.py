@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattmart.functions.line_fit import LineFit, moments, pooled_moments
+from wattmart.functions.line_fit import moments, pooled_moments, with_line
+from wattmart.functions.student import slope_p_value
 from wattmart.operators.least_squares import fit_per_group
 from wattmart.plans.warehouse.fact import read_market_fact
 
@@ -23,38 +24,34 @@ def read_points(spark: SparkSession, input_dir: str, trade: bool = False) -> Dat
 
 
 def price_share_moments(points: DataFrame, *keys: str) -> DataFrame:
-    """The ``moments`` of share and price per key, from which ``LineFit`` derives its figures."""
+    """The ``moments`` of share and price per key, from which ``with_line`` derives a line."""
     return points.groupBy(*keys).agg(moments(SHARE, PRICE).alias("moments"))
 
 
 def fit_zones(points: DataFrame) -> DataFrame:
     """Each zone's line, with its correlation, standard error and significance."""
-    fit = LineFit()
-    is_significant = (fit.p_value < SIGNIFICANCE_LEVEL).eqNullSafe(True)
-    return price_share_moments(points, "zone_id").select(
+    lines = with_line(price_share_moments(points, "zone_id"))
+    is_significant = f"(p_value < {SIGNIFICANCE_LEVEL}D) IS TRUE"
+    return lines.withColumn("p_value", slope_p_value("r_squared", "n - 2")).selectExpr(
         "zone_id",
-        fit.count.alias("hour_count"),
-        fit.slope.alias("slope"),
-        fit.intercept.alias("intercept"),
-        fit.correlation.alias("correlation"),
-        fit.r_squared.alias("r_squared"),
-        fit.slope_std_error.alias("slope_std_error"),
-        F.when(fit.slope_std_error.isNotNull(), is_significant).alias("significant"),
+        "n AS hour_count",
+        "slope",
+        "intercept",
+        "correlation",
+        "r_squared",
+        "slope_std_error",
+        f"if(slope_std_error IS NULL, NULL, {is_significant}) AS significant",
     )
 
 
 def fit_hours_of_day(points: DataFrame) -> DataFrame:
     """Slope and p-value for each zone, season and hour of day in which both are defined."""
-    fit, keys = LineFit(), ["zone_id", "season", "hour"]
+    keys = ["zone_id", "season", "hour"]
+    p_value = F.greatest(slope_p_value("r_squared", "n - 2"), F.lit(SMALLEST_REPORTED_P))
     return (
-        price_share_moments(points, *keys)
-        .where((fit.count >= 3) & fit.correlation.isNotNull())
-        .select(
-            *keys,
-            fit.count.alias("hour_count"),
-            fit.slope.alias("slope"),
-            F.greatest(fit.p_value, F.lit(SMALLEST_REPORTED_P)).alias("p_value"),
-        )
+        with_line(price_share_moments(points, *keys))
+        .where("n >= 3 AND xx > 0 AND yy > 0")
+        .select(*keys, F.col("n").alias("hour_count"), "slope", p_value.alias("p_value"))
         .withColumn("significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
     )
 
@@ -65,21 +62,20 @@ def fit_trailing_days(points: DataFrame, days: int = 30, min_hours: int = 24) ->
     The window slides over one row of moments per day, not over the hours.
     """
     trailing = Window.partitionBy("zone_id").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
-    fit = LineFit()
-    return (
+    windows = (
         price_share_moments(points, "zone_id", "date")
-        .withColumn("days", F.collect_list("moments").over(trailing))
-        .withColumn("moments", pooled_moments("days"))
-        .select(
-            "zone_id",
-            "date",
-            fit.count.alias("hour_count"),
-            F.size("days").cast("bigint").alias("day_count"),
-            F.col("moments.mean_x").alias(f"avg_{SHARE}"),
-            F.col("moments.mean_y").alias(f"avg_{PRICE}"),
-            F.when(fit.count >= min_hours, fit.slope).alias("slope"),
-            F.when(fit.count >= min_hours, fit.r_squared).alias("r_squared"),
-        )
+        .withColumn("daily", F.collect_list("moments").over(trailing))
+        .withColumn("moments", pooled_moments("daily"))
+    )
+    return with_line(windows).selectExpr(
+        "zone_id",
+        "date",
+        "n AS hour_count",
+        "bigint(size(daily)) AS day_count",
+        f"mean_x AS avg_{SHARE}",
+        f"mean_y AS avg_{PRICE}",
+        f"if(n >= {min_hours}, slope, NULL) AS slope",
+        f"if(n >= {min_hours}, r_squared, NULL) AS r_squared",
     )
 
 

@@ -1,11 +1,10 @@
-"""How far the merit-order line can be trusted, given price spikes and hours that aren't independent."""
+"""How far the merit-order line can be trusted, given price spikes and hours that are alike."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattmart.functions.line_fit import LineFit, moments
+from wattmart.functions.line_fit import moments, with_line
 from wattmart.operators.bootstrap import bootstrap_slopes
 from wattmart.operators.huber import fit_huber_lines
 from wattmart.plans.statistics.regressions import PRICE, SHARE, price_share_moments, read_points
@@ -14,18 +13,11 @@ from wattmart.storage.workspace import cached, checkpointed
 
 def fit_robustly(points: DataFrame, threshold: float = 20.0, min_hours: int = 30) -> DataFrame:
     """Each zone's line under a loss that grows only linearly beyond ``threshold`` EUR/MWh."""
-    fit = LineFit()
-    with cached(points.select("zone_id", F.col(SHARE).alias("x"), F.col(PRICE).alias("y"))) as plain:
+    with cached(points.selectExpr("zone_id", f"{SHARE} AS x", f"{PRICE} AS y")) as plain:
+        least_squares = with_line(plain.groupBy("zone_id").agg(moments("x", "y").alias("moments")))
         starts = checkpointed(
-            plain.groupBy("zone_id")
-            .agg(moments("x", "y").alias("moments"))
-            .where((fit.count >= min_hours) & fit.slope.isNotNull())
-            .select(
-                "zone_id",
-                fit.count.alias("hour_count"),
-                F.col("moments.mean_x").alias("centre"),
-                F.col("moments.mean_y").alias("level"),
-                fit.slope.alias("slope"),
+            least_squares.where(f"n >= {min_hours} AND xx > 0").selectExpr(
+                "zone_id", "n AS hour_count", "mean_x AS centre", "mean_y AS level", "slope"
             )
         )
         lines = fit_huber_lines(plain, starts, "zone_id", threshold)
@@ -35,9 +27,9 @@ def fit_robustly(points: DataFrame, threshold: float = 20.0, min_hours: int = 30
 def slope_intervals(
     points: DataFrame, resamples: int = 500, min_days: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Each zone's slope with a bootstrap interval. Whole days are drawn, as their hours are alike."""
+    """Each zone's slope with a bootstrap interval. Days are drawn, as their hours are alike."""
     daily = price_share_moments(points, "zone_id", "date")
-    return bootstrap_slopes(daily, "zone_id", resamples, seed).where(F.col("day_count") >= min_days)
+    return bootstrap_slopes(daily, "zone_id", resamples, seed).where(f"day_count >= {min_days}")
 
 
 def robust_merit_order_fit(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from wattmart.functions.labels import negative_price_hours
 from wattmart.plans.warehouse import marts
 from wattmart.plans.warehouse.fact import fact_table, market_fact_build
+from wattmart.session import side_by_side
 from wattmart.storage.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -82,17 +84,14 @@ def build_warehouse(
 ) -> dict[str, DataFrame]:
     """Build the models over the stored fact table and return them by name.
 
-    A failure stops only the models that depend on it; ``BuildFailed`` is raised at the end.
+    Models that read the same one are built at the same time. A failure stops only the models
+    that depend on it; ``BuildFailed`` is raised at the end.
     """
     built = _expose_source(spark, warehouse_dir)
     failed: dict[str, Exception] = {}
     skipped: list[str] = []
-    for model in models:
-        parent = built.get(model.reads)
-        if parent is None:
-            log.warning("Skipped %s, because %s wasn't built", model.name, model.reads)
-            skipped.append(model.name)
-            continue
+
+    def build(model: Model, parent: DataFrame) -> None:
         try:
             if model.stored_as == "table":
                 marts.mart_table(spark, warehouse_dir, model.name).overwrite(model.derive(parent))
@@ -101,6 +100,14 @@ def build_warehouse(
         except Exception as error:
             log.exception("Building %s failed", model.name)
             failed[model.name] = error
+
+    for parent, siblings in groupby(models, key=lambda model: model.reads):
+        if parent in built:
+            side_by_side(spark, *(partial(build, model, built[parent]) for model in siblings))
+        else:
+            names = [model.name for model in siblings]
+            log.warning("Skipped %s, because %s wasn't built", ", ".join(names), parent)
+            skipped.extend(names)
     if failed:
         raise BuildFailed(failed, skipped) from next(iter(failed.values()))
     return built
@@ -135,8 +142,15 @@ def build_from_history(
     return build_warehouse(spark, warehouse_dir)
 
 
-def warehouse_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the fact table and all five warehouse models, and report what can be read back."""
+def warehouse_build(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, warehouse: bool = False
+) -> DataFrame:
+    """Build the fact table and all five warehouse models, and report what can be read back.
+
+    With ``warehouse``, the input is a warehouse whose stored fact table is taken as it is.
+    """
+    if warehouse:
+        return describe_models(build_warehouse(spark, input_dir))
     return describe_models(build_from_history(spark, input_dir, output_dir))
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions import labels
+from wattmart.functions import labels, named
 from wattmart.functions.clock import day_of, hour_number
 from wattmart.functions.exact import percentage
 from wattmart.plans.flows.rollups import zone_trade
@@ -46,7 +46,7 @@ def _with_trade(prices: DataFrame, flows: DataFrame) -> DataFrame:
     trade = zone_trade(flows).withColumn("hour_no", hour_number("hour_utc")).drop("hour_utc")
     return (
         prices.withColumn("hour_no", hour_number("interval_start_utc"))
-        .join(trade, ["zone_id", "hour_no"], "left")
+        .join(trade, ["hour_no", "zone_id"], "left")
         .withColumn("trade_position", labels.trade_position("net_flow_mwh"))
         .drop("hour_no")
     )
@@ -64,16 +64,16 @@ def market_fact(
     if flows is not None:
         priced = _with_trade(priced, flows)
     mix = with_totals(generation).select(*ZONE_HOUR, *RENEWABLE_SOURCES, *TOTALS)
-    day = day_of("interval_start_utc")
-    return mix.join(priced, list(ZONE_HOUR)).withColumns(
+    time = "interval_start_utc"
+    return mix.join(priced, [time, "zone_id"]).withColumns(
         {
-            "date": day,
-            "hour": F.hour("interval_start_utc"),
-            "year": F.year(day),
-            "month": F.month(day),
-            "day_of_week": F.dayofweek(day),
-            "is_weekend": labels.is_weekend(day),
-            "season": labels.season(F.month(day)),
+            "date": day_of(time),
+            "hour": F.hour(time),
+            "year": F.year(time),
+            "month": F.month(time),
+            "day_of_week": F.dayofweek(time),
+            "is_weekend": labels.is_weekend(time),
+            "season": labels.season(f"month({time})"),
             "price_band": labels.COARSE_PRICE_BANDS.label("price_eur_mwh"),
         }
     )
@@ -87,12 +87,9 @@ def read_market_fact(spark: SparkSession, input_dir: str, trade: bool = False) -
 
 def unknown_trade_figures() -> list[Column]:
     """Aggregates: the number of fact rows, and how many of them lack flow data."""
-    total, unknown = F.count("*"), F.count_if(F.col("trade_position") == labels.UNKNOWN)
-    return [
-        total.alias("total_rows"),
-        unknown.alias("unknown_rows"),
-        percentage(unknown, total, decimals=1, half_even=True).alias("unknown_pct"),
-    ]
+    total, unknown = "count(*)", f"count_if(trade_position = '{labels.UNKNOWN}')"
+    unknown_pct = percentage(unknown, total, decimals=1, half_even=True)
+    return [*named(total_rows=total, unknown_rows=unknown), unknown_pct.alias("unknown_pct")]
 
 
 def store_fact(fact: DataFrame, warehouse_dir: str) -> Row:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions.exact import SCALE, rounded_ratio, row_sum_in_thousandths
+from wattmart.functions.exact import percentage, row_sum_in_thousandths
 from wattmart.sources.schemas import CONVENTIONAL_SOURCES, RENEWABLE_SOURCES, ZONE_HOUR
 from wattmart.sources.tables import read_table
 
@@ -24,12 +24,11 @@ def with_totals(generation: DataFrame) -> DataFrame:
         group: row_sum_in_thousandths([name for name in sources if name in present])
         for group, sources in groups.items()
     }
-    renewable, conventional = map(F.col, groups)
-    total = F.zeroifnull(renewable) + F.zeroifnull(conventional)
+    total = "coalesce(renewable_kwh + conventional_kwh, renewable_kwh, conventional_kwh)"
     totals = (
-        renewable / SCALE,
-        F.when(F.coalesce(renewable, conventional).isNotNull(), total / SCALE),
-        rounded_ratio(renewable * 100, total, 2, half_even=True),
+        F.expr("renewable_kwh / 1000"),
+        F.expr(f"{total} / 1000"),
+        percentage("renewable_kwh", total, half_even=True),
     )
     return generation.withColumns(sums).withColumns(dict(zip(TOTALS, totals))).drop(*groups)
 

@@ -8,14 +8,13 @@ from pyspark.sql.types import StructType
 
 from wattmart.functions import labels
 from wattmart.functions.exact import (
-    SCALE,
     percentage,
     rounded,
     rounded_mean,
     rounded_ratio,
     rounded_stddev,
     rounded_sum,
-    thousandths,
+    thousandths_sql,
 )
 from wattmart.plans.warehouse.fact import read_market_fact
 from wattmart.plans.warehouse.generation import TOTALS
@@ -81,24 +80,24 @@ _MART_LAYOUTS = {
 
 def mart_table(spark: SparkSession, warehouse_dir: str, name: str) -> Table:
     """The stored mart of that name."""
-    return Table(spark, join_path(warehouse_dir, "marts", name), **_MART_LAYOUTS[name], ordered=True)
+    path = join_path(warehouse_dir, "marts", name)
+    return Table(spark, path, **_MART_LAYOUTS[name], ordered=True)
 
 
 def mean_and_extremes(name: str) -> list[Column]:
     """Aggregates: ``avg_``, ``min_`` and ``max_`` of a column, to two decimals."""
     return [
         rounded_mean(name).alias(f"avg_{name}"),
-        rounded(F.min(name)).alias(f"min_{name}"),
-        rounded(F.max(name)).alias(f"max_{name}"),
+        rounded(f"min({name})").alias(f"min_{name}"),
+        rounded(f"max({name})").alias(f"max_{name}"),
     ]
 
 
 def negative_price_figures(decimals: int) -> list[Column]:
     """Aggregates: the number and the percentage of rows priced below zero."""
-    negative = labels.negative_price_hours()
     return [
-        negative.alias("negative_price_hours"),
-        percentage(negative, F.count("*"), decimals).alias("negative_price_pct"),
+        labels.negative_price_hours().alias("negative_price_hours"),
+        percentage("count_if(price_eur_mwh < 0)", "count(*)", decimals).alias("negative_price_pct"),
     ]
 
 
@@ -121,26 +120,25 @@ def stage(fact: DataFrame) -> DataFrame:
 
 def enrich(staged: DataFrame) -> DataFrame:
     """Add combined wind, source shares, peak flag, price band, share bucket and market value."""
-    wind = thousandths("wind_offshore_mwh") + thousandths("wind_onshore_mwh")
-    generation, price = thousandths("total_generation_mwh"), thousandths("price_eur_mwh")
+    wind = f"{thousandths_sql('wind_offshore_mwh')} + {thousandths_sql('wind_onshore_mwh')}"
+    generation = thousandths_sql("total_generation_mwh")
 
-    def share_of_generation(amount: Column) -> Column:
-        return rounded_ratio(amount * 100, generation, 2)
-
-    def value_in_keur(amount: Column) -> Column:
-        return rounded_ratio(amount * price, F.lit(1000 * SCALE * SCALE), 2)
+    def value_in_keur(energy: str) -> Column:
+        # Thousandths times thousandths are millionths of a euro, rounded here to tens of euros.
+        value = f"{thousandths_sql(energy)} * {thousandths_sql('price_eur_mwh')}"
+        return rounded_ratio(value, "1e7D", 0) / 100
 
     return staged.withColumns(
         {
-            "is_peak_hour": labels.is_peak_hour("is_weekend", "hour"),
+            "is_peak_hour": labels.is_peak_hour("interval_start_utc"),
             "renewable_share_bucket": labels.SHARE_BUCKETS.label("renewable_share_pct"),
             "price_band": labels.FINE_PRICE_BANDS.label("price_eur_mwh"),
-            "total_wind_mwh": rounded_ratio(wind, F.lit(SCALE), 2),
-            "wind_share_pct": share_of_generation(wind),
-            "solar_share_pct": share_of_generation(thousandths("photovoltaics_mwh")),
-            "biomass_share_pct": share_of_generation(thousandths("biomass_mwh")),
-            "market_value_keur": value_in_keur(generation),
-            "renewable_market_value_keur": value_in_keur(thousandths("total_renewable_mwh")),
+            "total_wind_mwh": rounded_ratio(wind, "1000D", 2),
+            "wind_share_pct": percentage(wind, generation),
+            "solar_share_pct": percentage(thousandths_sql("photovoltaics_mwh"), generation),
+            "biomass_share_pct": percentage(thousandths_sql("biomass_mwh"), generation),
+            "market_value_keur": value_in_keur("total_generation_mwh"),
+            "renewable_market_value_keur": value_in_keur("total_renewable_mwh"),
         }
     )
 
@@ -160,7 +158,7 @@ def summarise_days(hourly: DataFrame) -> DataFrame:
             {
                 "year": F.year("date").cast("bigint"),
                 "month": F.month("date").cast("bigint"),
-                "season": labels.season(F.month("date")),
+                "season": labels.season("month(date)"),
                 "is_weekend": labels.is_weekend("date"),
             }
         )
@@ -169,9 +167,10 @@ def summarise_days(hourly: DataFrame) -> DataFrame:
 
 def summarise_merit_order(hourly: DataFrame) -> DataFrame:
     """The merit-order mart: price statistics by share bucket, season, peak, weekend and year."""
+    keys = ["zone_id", "renewable_share_bucket", "season", "is_peak_hour", "is_weekend", "year"]
     return (
         hourly.where(F.isnotnull("price_eur_mwh"))
-        .groupBy("zone_id", "renewable_share_bucket", "season", "is_peak_hour", "is_weekend", "year")
+        .groupBy(keys)
         .agg(
             F.count("*").alias("hour_count"),
             *(rounded_mean(source).alias(name) for name, source in MERIT_ORDER_MEANS.items()),

@@ -42,7 +42,8 @@ def _from_micros(micros: int | None) -> datetime | None:
 
 
 def _progress_table(spark: SparkSession, warehouse_dir: str) -> Table:
-    return Table(spark, join_path(warehouse_dir, "journal", "fact_loads"), "loaded_before timestamp")
+    path = join_path(warehouse_dir, "journal", "fact_loads")
+    return Table(spark, path, "loaded_before timestamp")
 
 
 def loaded_before(spark: SparkSession, warehouse_dir: str) -> datetime | None:
@@ -63,7 +64,8 @@ def arrivals_by_month(
         .select(_month_of(hour).alias("month"), "loaded_at")
         for name, hour in _HOUR_COLUMNS.items()
     )
-    months = reduce(DataFrame.union, arrivals).groupBy("month").agg(F.unix_micros(F.max("loaded_at")))
+    last_arrival = F.unix_micros(F.max("loaded_at"))
+    months = reduce(DataFrame.union, arrivals).groupBy("month").agg(last_arrival)
     return {month: _from_micros(last) for month, last in months.collect()}
 
 
@@ -82,15 +84,15 @@ def refresh_fact(
     months = sorted(arrivals)
     before = before or max(arrivals.values(), default=_EPOCH) + timedelta(microseconds=1)
 
-    inputs = (
-        read_loaded_between(spark, input_dir, name, before=before).where(_month_of(hour).isin(months))
-        for name, hour in _HOUR_COLUMNS.items()
-    )
-    table = fact_table(spark, warehouse_dir)
+    def rows_of_months(name: str) -> DataFrame:
+        loaded = read_loaded_between(spark, input_dir, name, before=before)
+        return loaded.where(_month_of(_HOUR_COLUMNS[name]).isin(months))
+
+    table, fact = fact_table(spark, warehouse_dir), market_fact(*map(rows_of_months, _HOUR_COLUMNS))
     if since:
-        table.replace_partitions(market_fact(*inputs))
+        table.replace_partitions(fact)
     else:
-        table.overwrite(market_fact(*inputs))
+        table.overwrite(fact)
 
     progress = _progress_table(spark, warehouse_dir)
     progress.append(literal_rows(spark, [{"loaded_before": before}], progress.schema))

@@ -38,17 +38,23 @@ def build_session(
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a run-time setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give run-time settings other values for the length of a ``with`` block.
+
+    A setting that has its value already is left alone, so blocks may overlap in several threads.
+    """
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key, value in values.items() if before[key] != str(value)]
     try:
+        for key in changed:
+            spark.conf.set(key, str(values[key]))
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

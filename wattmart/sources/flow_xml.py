@@ -19,9 +19,7 @@ DOCUMENT_SCHEMA = """
     root string,
     first_text string,
     periods array<struct<
-        start: string,
-        resolution: string,
-        points: array<struct<position: string, quantity: string>>
+        start: string, resolution: string, positions: array<string>, quantities: array<string>
     >>
 """
 
@@ -29,6 +27,16 @@ DOCUMENT_SCHEMA = """
 _SLICE_ROWS = 256
 
 
+def _read_period(period: ElementTree.Element) -> tuple:
+    points = period.findall("Point")
+    return (
+        period.findtext("timeInterval/start", ""),
+        period.findtext("resolution", ""),
+        [point.findtext("position", "") for point in points],
+        [point.findtext("quantity", "") for point in points],
+    )
+
+
 def _read_document(body: str | None) -> tuple | None:
     try:
         root = ElementTree.fromstring(body or "")
@@ -37,21 +45,13 @@ def _read_document(body: str | None) -> tuple | None:
     for element in root.iter():
         element.tag = element.tag.rpartition("}")[2]
     texts = ("".join(element.itertext()) for element in root.iter("text"))
-    periods = [
-        (
-            period.findtext("timeInterval/start"),
-            period.findtext("resolution"),
-            [(p.findtext("position"), p.findtext("quantity")) for p in period.findall("Point")],
-        )
-        for period in root.iter("Period")
-    ]
-    return root.tag, next(texts, None), periods
+    return root.tag, next(texts, ""), [_read_period(period) for period in root.iter("Period")]
 
 
 def parse_bodies(rows: DataFrame) -> DataFrame:
     """Replace ``body`` by ``document``, which is null unless the body is well-formed XML.
 
-    Namespaces and their prefixes are ignored.
+    Namespaces and their prefixes are ignored, and a missing element reads as empty text.
     """
     document = StructField("document", StructType.fromDDL(DOCUMENT_SCHEMA))
     arrow_type = to_arrow_type(document.dataType)

@@ -10,11 +10,11 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattmart.session import settings
 from wattmart.storage import files
 from wattmart.storage.files import join_path
 from wattmart.storage.workspace import cached
@@ -24,6 +24,13 @@ Partition = tuple[str, ...]
 
 _APPLIED_MARKER = "_APPLIED"
 
+# Creating a file takes longer than filling a small one, so even a small write to many partitions
+# is worth spreading over the cores.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+
+# By default Spark lists the files of every partition in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class SchemaMismatch(ValueError):
     """A table's files don't have the declared columns."""
@@ -109,17 +116,16 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the given rows belong in."""
         values = rows.select(*self.partition_by).distinct()
-        as_text = values.select(*(F.col(name).cast("string") for name in self.partition_by))
+        as_text = values.selectExpr(*(f"string({name})" for name in self.partition_by))
         return {tuple(row) for row in as_text.collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = self._writer(self._arrange(rows)).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        self._write(self._arrange(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A retry adds them again, so use it where readers don't mind copies."""
-        self._writer(self._arrange(rows)).parquet(self.path, mode="append")
+        self._write(self._arrange(rows), "append")
 
     def replace_partitions(self, rows: DataFrame, covering: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others' files alone.
@@ -178,11 +184,12 @@ class Table:
         if not folders:
             return self.no_rows()
         reader = self.spark.read.schema(self._struct).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.columns)
+        with settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            return reader.parquet(*folders).selectExpr(*self.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Spread rows over writing tasks so that files are neither tiny nor a whole partition."""
-        rows = rows.select(*self.columns)
+        rows = rows.selectExpr(*self.columns)
         order = [*self.partition_by, *self.sort_by]
         if self.ordered:
             return rows.orderBy(*order)
@@ -190,12 +197,13 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*order) if order else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.options(**files.WRITE_SUCCESS_MARKER).partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = rows.write.options(**files.WRITE_SUCCESS_MARKER, **options)
+        with settings(rows.sparkSession, _PARTITIONED_WRITE if self.partition_by else {}):
+            writer.partitionBy(*self.partition_by).parquet(self.path, mode=mode)
 
     def _swap_in(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         # This mode leaves no marker of its own.
         files.touch(self.spark, join_path(self.path, files.SUCCESS_MARKER))
 

@@ -27,7 +27,7 @@ def states_table(spark: SparkSession, job_dir: str) -> Table:
 
 
 def border_states(readings: DataFrame) -> DataFrame:
-    """Each border's export and import of the latest interval, and their net if it is the same one."""
+    """Each border's latest export and import, and their net if they are of the same interval."""
     reading = F.struct("timestamp_utc", "received_at", "flow_mwh")
     out, back = F.col("exported"), F.col("imported")
     net = F.when(out.timestamp_utc == back.timestamp_utc, out.flow_mwh - back.flow_mwh)

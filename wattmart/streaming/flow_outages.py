@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmart.functions.clock import day_of, hour_number, hours, whole_minutes
+from wattmart.functions import named
+from wattmart.functions.clock import day_of, hour_number, minutes_between
 from wattmart.functions.exact import nan_as_null
 from wattmart.sources.schemas import BORDER
 from wattmart.storage.files import join_path
@@ -43,31 +44,35 @@ def revise_silences(silences: DataFrame, readings: DataFrame) -> DataFrame:
     spans in which the series was heard; readings become one span per hour, before the shuffle.
     """
     by_end = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_last("resumed_utc"))
-    between_silences = silences.select(
-        *SERIES, F.lag("resumed_utc").over(by_end).alias("start"), F.col("last_seen_utc").alias("end")
-    ).where(F.isnotnull("end"))
+    between_silences = (
+        silences.withColumn("since", F.lag("resumed_utc").over(by_end))
+        .where("last_seen_utc IS NOT NULL")
+        .selectExpr(*SERIES, "since", "last_seen_utc AS until")
+    )
     within_hours = (
-        readings.groupBy(*SERIES, hour_number("timestamp_utc").alias("hour_no"))
-        .agg(F.min("timestamp_utc").alias("start"), F.max("timestamp_utc").alias("end"))
-        .drop("hour_no")
+        readings.groupBy(*SERIES, hour_number("timestamp_utc"))
+        .agg(*named(since="min(timestamp_utc)", until="max(timestamp_utc)"))
+        .select(*SERIES, "since", "until")
     )
 
     # A span without a start reaches back beyond the readings, and comes first.
-    in_order = Window.partitionBy(*SERIES).orderBy("start")
+    in_order = Window.partitionBy(*SERIES).orderBy("since")
     spans = between_silences.unionByName(within_hours).withColumns(
         {
-            "heard_until": F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "is_last": F.isnull(F.lead("end").over(in_order)),
+            "heard": F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            "is_last": F.isnull(F.lead("until").over(in_order)),
         }
     )
-    start, heard_until = F.col("start"), F.col("heard_until")
-    follows_silence = F.coalesce(start > heard_until + hours(1), start.isNotNull())
-    before = F.struct(heard_until.alias("last_seen_utc"), start.alias("resumed_utc"))
-    after = F.struct(F.greatest(heard_until, "end").alias("last_seen_utc"), F.lit(None).alias("resumed_utc"))
-    around = F.array_compact(F.array(F.when(follows_silence, before), F.when(spans.is_last, after)))
-    return spans.select(*SERIES, F.inline(around)).withColumn(
-        "day", F.coalesce(day_of("resumed_utc"), F.lit(date.max))
-    )
+    before = """if(
+        coalesce(since > heard + INTERVAL 1 HOUR, since IS NOT NULL),
+        struct(heard AS last_seen_utc, since AS resumed_utc),
+        NULL
+    )"""
+    after = """if(
+        is_last, struct(greatest(heard, until) AS last_seen_utc, NULL AS resumed_utc), NULL
+    )"""
+    around = spans.selectExpr(*SERIES, f"inline(array_compact(array({before}, {after})))")
+    return around.withColumn("day", F.coalesce(day_of("resumed_utc"), F.lit(date.max)))
 
 
 def watch_feed(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
@@ -79,9 +84,11 @@ def watch_feed(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
         days = table.partitions_of(batch)
         if days:
             affected = {day for day in table.partitions() if day >= min(days)}
-            table.rewrite_partitions(revise_silences(table.read_partitions(affected), batch), affected)
+            revised = revise_silences(table.read_partitions(affected), batch)
+            table.rewrite_partitions(revised, covering=affected)
 
-    usable = feed.where(~is_late() & F.isnotnull("neighbor_id") & F.isnotnull(nan_as_null("flow_mwh")))
+    has_amount = F.isnotnull(nan_as_null("flow_mwh"))
+    usable = feed.where(~is_late() & F.isnotnull("neighbor_id") & has_amount)
     readings = usable.select(*SERIES, "timestamp_utc", day_of("timestamp_utc").alias("day"))
     return [each_batch(readings, job_dir, update_silences)]
 
@@ -89,7 +96,7 @@ def watch_feed(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
 def outages(silences: DataFrame) -> DataFrame:
     """The silences between two readings, with their length."""
     closed = silences.dropna(subset=["last_seen_utc", "resumed_utc"]).drop("day")
-    return closed.withColumn("silent_minutes", whole_minutes(closed.resumed_utc - closed.last_seen_utc))
+    return closed.withColumn("silent_minutes", minutes_between("last_seen_utc", "resumed_utc"))
 
 
 def stream_flow_feed_outages(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmart.functions.clock import day_of, hours
+from wattmart.functions.clock import day_of
 from wattmart.plans.flows.rollups import current_readings, hourly_totals
 from wattmart.sources.schemas import HOURLY_FLOW_COLUMNS, INPUT_SCHEMAS
 from wattmart.storage.files import join_path
@@ -20,7 +20,7 @@ MAX_DELAY_HOURS = 48
 
 def is_late() -> Column:
     """Whether a reading was received too long after its interval to be counted."""
-    return F.col("received_at") > F.col("timestamp_utc") + hours(MAX_DELAY_HOURS)
+    return F.expr(f"received_at > timestamp_utc + INTERVAL {MAX_DELAY_HOURS} HOURS")
 
 
 def hourly_table(spark: SparkSession, job_dir: str) -> Table:

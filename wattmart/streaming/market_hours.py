@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmart.functions.clock import hour_number, hours, instant
+from wattmart.functions.clock import hour_number, instant
 from wattmart.functions.labels import COARSE_PRICE_BANDS, is_valid_price
 from wattmart.plans.warehouse.generation import TOTALS, with_totals
 from wattmart.sources.schemas import ZONE_HOUR, doubles
@@ -27,12 +27,11 @@ PAIRS_SCHEMA = f"""
 
 
 def _reason_to_set_aside(max_lead_hours: int) -> Column:
-    hour, loaded_at = F.col("interval_start_utc"), F.col("loaded_at")
-    return (
-        F.when(hour.isNull(), "no_time")
-        .when(loaded_at > hour + hours(MAX_DELAY_HOURS), "late")
-        .when(loaded_at < hour - hours(max_lead_hours), "early")
-    )
+    return F.expr(f"""CASE
+        WHEN interval_start_utc IS NULL THEN 'no_time'
+        WHEN loaded_at > interval_start_utc + INTERVAL {MAX_DELAY_HOURS} HOURS THEN 'late'
+        WHEN loaded_at < interval_start_utc - INTERVAL {max_lead_hours} HOURS THEN 'early'
+    END""")
 
 
 def pair_feeds(

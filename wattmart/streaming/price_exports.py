@@ -40,7 +40,8 @@ def merge_exports(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
     prices = prices_table(spark, job_dir)
 
     def update_days(batch: DataFrame, batch_id: int) -> None:
-        valid = home_prices(clean_prices(lines.split_exports(spread(batch)))).where(is_valid_price())
+        cleaned = clean_prices(lines.split_exports(spread(batch)))
+        valid = home_prices(cleaned).where(is_valid_price())
         with cached(valid.withColumn("day", day_of("interval_start_utc"))) as offers:
             log.append(offers)
             days = log.partitions_of(offers)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmart.functions.clock import instant
-from wattmart.session import setting
+from wattmart.session import settings
 from wattmart.sources.tables import read_feed, read_table
 from wattmart.storage import files
 from wattmart.storage.files import join_path
@@ -36,7 +36,7 @@ class Replay:
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, name: str, job_dir: str) -> None:
-        self._spark, self._name = spark, name
+        self._spark, self._name, self._arrival = spark, name, ARRIVAL_COLUMNS[name]
         self._landing = join_path(job_dir, "landing", name)
         self.rows = read_table(spark, input_dir, name)
 
@@ -47,25 +47,28 @@ class Replay:
 
     def land(self, batches: int) -> Iterator[int]:
         """Land the outstanding rows in equal spans of arrival time, one for each step."""
-        arrival = F.unix_micros(instant(ARRIVAL_COLUMNS[self._name]))
         landed = 0
         while self._slice(landed).exists():
             landed += 1
-        outstanding = self.rows
-        for earlier in reversed(range(landed)):
-            reached = self._slice(earlier).read().agg(F.max(arrival)).first()[0]
-            if reached is not None:
-                outstanding = self.rows.where(arrival > reached)
-                break
-
-        first, last = outstanding.agg(F.min(arrival), F.max(arrival)).first()
+        reached = self._last_arrival(landed)
+        first, last = self._between(reached).agg(F.min(self._arrival), F.max(self._arrival)).first()
         if first is None:
             return
-        span = (last - first) // batches + 1
-        for number, start in enumerate(range(first, last + 1, span), landed):
-            self._slice(number).overwrite(self.rows.where(arrival.between(start, start + span - 1)))
+        limits = {first + (last - first) * step // batches for step in range(1, batches + 1)}
+        for number, limit in enumerate(sorted(limits), landed):
+            self._slice(number).overwrite(self._between(reached, limit))
+            reached = limit
             yield number
 
+    def _between(self, after: datetime | None, until: datetime = datetime.max) -> DataFrame:
+        rows = self.rows.where(f"{self._arrival} <= TIMESTAMP_NTZ '{until}'")
+        return rows.where(f"{self._arrival} > TIMESTAMP_NTZ '{after}'") if after else rows
+
+    def _last_arrival(self, landed: int) -> datetime | None:
+        newest_first = (self._slice(number).read() for number in reversed(range(landed)))
+        arrivals = (rows.agg(F.max(self._arrival)).first()[0] for rows in newest_first)
+        return next(filter(None, arrivals), None)
+
     def _slice(self, number: int) -> Table:
         return Table(self._spark, join_path(self._landing, f"{number:06}"), self.rows.schema)
 
@@ -88,13 +91,14 @@ def play(replays: Sequence[Replay], writers: Sequence[DataStreamWriter], batches
 
     The streams never see half a slice, so a watermark can't overtake rows that are still being
     written. Each state partition costs files in every batch, however empty it is, so a small
-    replay gets no more of them than it has cores.
+    replay gets no more of them than it has cores, and no batch is run just to expire state.
     """
     spark = replays[0].rows.sparkSession
     splits = sum(replay.rows.rdd.getNumPartitions() for replay in replays)
     key = "spark.sql.shuffle.partitions"
     partitions = min(int(spark.conf.get(key)), max(splits, spark.sparkContext.defaultParallelism))
-    with setting(spark, key, partitions):
+    empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
+    with settings(spark, {key: partitions, empty_batches: "false"}):
         steps = 0
         for _ in zip_longest(*(replay.land(batches) for replay in replays)):
             drain(writers)
