@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,6 +86,13 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of every step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted(rows: list[tuple]) -> list[tuple]:
     def rank(value: object) -> tuple:
         if isinstance(value, float):
@@ -98,10 +110,30 @@ def _close(left: object, right: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and up to floating-point noise."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
-    found, wanted = ([(field.name, field.type.id) for field in side.schema] for side in tables)
-    assert found == wanted, f"columns differ: {[pair for pair in zip(found, wanted) if pair[0] != pair[1]]}"
-    found, wanted = (_sorted(list(zip(*side.to_pydict().values()))) for side in tables)
+    sides = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    found, wanted = ([(field.name, field.type.id) for field in side.schema] for side in sides)
+    assert found == wanted, f"found the columns {found}, expected {wanted}"
+    found, wanted = (_sorted(list(zip(*side.to_pydict().values()))) for side in sides)
     for left, right in zip(found, wanted):
         assert all(map(_close, left, right)), f"found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped where it calls ``owner.name`` for the given time."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_go_on(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped by the test")
+        return original(*args, **kwargs)
+
+    # A stream wraps the error in one of its own, so it is recognised by its message.
+    with patch.object(owner, name, stop_or_go_on), pytest.raises(Exception) as raised:
+        yield
+    assert "stopped by the test" in f"{raised.value} {raised.value.__cause__}"

@@ -24,6 +24,19 @@ from wattmart.storage.workspace import checkpointed
 
 Job = Callable[..., DataFrame]
 
+OPTION_HELP = {
+    "output_dir": "where to store tables (default: a new folder under spark.checkpoint.dir)",
+    "warehouse": "the input is a warehouse built earlier",
+    "csv_folder": "the input is a folder of CSV exports",
+    "xml_folder": "the input is a folder of XML documents",
+    "start": "first day, as 2021-03-05",
+    "end": "the day after the last",
+    "day": "a single day",
+    "first_cutoff": "a new fact table starts from the rows loaded before this time",
+    "holdout_start": "first day that the model is judged on rather than trained on",
+    "batches": "how many slices the outstanding rows are streamed in",
+}
+
 
 def jobs() -> dict[str, Job]:
     """The functions that the modules of ``plans`` and ``streaming`` list in ``JOBS``, by name."""
@@ -37,17 +50,18 @@ def jobs() -> dict[str, Job]:
 
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind, *_ = typing.get_args(parameter.annotation) or (parameter.annotation,)
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        behaviour = {"action": "store_true"}
     else:
         convert = {date: date.fromisoformat, datetime: _utc_time}.get(kind, kind)
-        command.add_argument(flag, type=convert, default=parameter.default)
+        behaviour = {"type": convert, "default": parameter.default}
+    command.add_argument(flag, help=OPTION_HELP[parameter.name], **behaviour)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -56,7 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("input_dir", help="folder or URI of the input")
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
             _add_option(command, parameter)

@@ -13,7 +13,8 @@ from wattmart.operators.hourly_graphs import (
     solve_by_hour,
     with_node_positions,
 )
-from wattmart.storage.workspace import checkpointed
+from wattmart.storage.parquet import store
+from wattmart.storage.workspace import checkpointed, output_folder
 
 
 def _label_in_task(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
@@ -59,7 +60,9 @@ def _label_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
             links.selectExpr("hour_no", "neighbor_id AS zone_id", "zone_id AS neighbor_id")
         )
         links = _relink_to_smallest(both_ways, "if(neighbor_id > zone_id, neighbor_id, NULL)")
-        links = checkpointed(_relink_to_smallest(links, "explode(array(zone_id, neighbor_id))"))
+        links = _relink_to_smallest(links, "explode(array(zone_id, neighbor_id))")
+        # A checkpoint would pass on Spark's size estimate, which these self-joins square.
+        links = store(links, output_folder(links.sparkSession, None))
         if _forms_stars(links):
             break
     labelled = nodes.join(links, NODE, "left").select(

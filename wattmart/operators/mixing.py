@@ -110,7 +110,7 @@ def _mix_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
             fixed.join(taken, NODE, "left").fillna(0, list(blended)).withColumns(blended)
         )
         if state.where(F.col("untraced") > UNTRACED_LIMIT).isEmpty():
-            return state
+            return state.drop("untraced")
     raise ArithmeticError(f"Flows are still circling after {MAX_SWEEPS} sweeps")
 
 

@@ -42,9 +42,13 @@ def read_all_exports(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` line and its ``column_names``; null if it has no text."""
-    first_line = F.regexp_extract("csv_text", r"(?s)\A\ufeff*(.*?)(\r?\n|\z)", 1)
-    headed = files.withColumn("header", F.when(F.col("csv_text") != "", first_line))
+    """Add each file's ``header`` line and its ``column_names``; null if it has no text.
+
+    Line endings in the text become plain line feeds.
+    """
+    first_line = F.ltrim(F.substring_index("csv_text", "\n", 1), F.lit("\N{BYTE ORDER MARK}"))
+    plain = files.withColumn("csv_text", F.replace("csv_text", F.lit("\r\n"), F.lit("\n")))
+    headed = plain.withColumn("header", F.when(F.col("csv_text") != "", first_line))
     return computed_once(headed, column_names=F.expr(column_names_sql("header")))
 
 
@@ -61,7 +65,7 @@ def split_exports(files: DataFrame) -> DataFrame:
     equally named columns the first counts.
     """
     all_lines = r"""transform(
-        split(replace(csv_text, '\r\n', '\n'), '\n'),
+        split(csv_text, '\n'),
         (text, i) -> struct(i + 1 AS line_no, split(text, ';') AS cells)
     )"""
     start, end = (export_time_sql(f"get(line.cells, {name}_index)") for name in TIME_COLUMNS)

@@ -129,6 +129,27 @@ def unsettled_requests(manifest: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def summarise_retries(documents: DataFrame) -> DataFrame:
+    """Per zone and requested day, how many requests were settled at once, on a retry or never.
+
+    A request is settled by data or an acknowledgement. Each run's requests count separately.
+    """
+    failures = {"timeouts": "timeout", "http_errors": "http_error", "malformed": "malformed"}
+    per_request = named(
+        settled_at=f"min(attempt) FILTER (WHERE outcome IN ('{DATA}', '{NO_DATA}'))",
+        **{name: f"count_if(outcome = '{outcome}')" for name, outcome in failures.items()},
+    )
+    per_day = named(
+        requests="count(*)",
+        settled_at_once="count_if(settled_at <= 1)",
+        settled_on_retry="count_if(settled_at > 1)",
+        given_up="count_if(settled_at IS NULL)",
+        **{name: f"sum({name})" for name in failures},
+    )
+    requests = documents.groupBy("run_id", *REQUEST).agg(*per_request)
+    return requests.groupBy("zone_id", "request_day").agg(*per_day)
+
+
 def range_totals(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """Count and total the readings of each run's zone and days.
 
@@ -168,9 +189,20 @@ def flow_refetch_worklist(spark: SparkSession, input_dir: str) -> DataFrame:
     return unsettled_requests(flow_request_manifest(spark, input_dir), documents)
 
 
+def flow_retry_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per zone and day what the retries of flow requests rescued, and why attempts failed."""
+    return summarise_retries(read_documents(read_table(spark, input_dir, "flow_responses")))
+
+
 def load_range_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total the stored live readings that fall in each run's date range."""
     return range_totals(*read_tables(spark, input_dir, "load_runs", "flow_readings"))
 
 
-JOBS = (flow_request_manifest, flow_run_audit, flow_refetch_worklist, load_range_totals)
+JOBS = (
+    flow_request_manifest,
+    flow_run_audit,
+    flow_refetch_worklist,
+    flow_retry_summary,
+    load_range_totals,
+)

@@ -42,7 +42,7 @@ def read_current_flows(spark: SparkSession, input_dir: str) -> DataFrame:
 def flow_history_table(spark: SparkSession, warehouse_dir: str) -> Table:
     """The stored flow history, divided by day."""
     path = join_path(warehouse_dir, "flow_history")
-    return Table(spark, path, FLOW_HISTORY_SCHEMA, partition_by=("day",), sort_by=BORDER_HOUR)
+    return Table(spark, path, FLOW_HISTORY_SCHEMA, partition_by=("day",), sort_by=("zone_id",))
 
 
 def applied_runs_table(spark: SparkSession, warehouse_dir: str) -> Table:
@@ -121,7 +121,7 @@ def flow_history_compaction(
     months = {"year": F.year("hour_utc"), "month": F.month("hour_utc")}
     path = join_path(output_folder(spark, output_dir), "compact_flows")
     compact = read_current_flows(spark, input_dir).withColumns(months)
-    stored = store(compact, path, partition_by=tuple(months), sort_by=BORDER_HOUR)
+    stored = store(compact, path, partition_by=tuple(months), sort_by=("zone_id",))
 
     uniqueness = Expectations(unique=["hour_utc"], unique_within=BORDER)
     repeated = uniqueness.check(stored).first().failures

@@ -24,7 +24,8 @@ GENERATION_HISTORY_SCHEMA = f"""
 def generation_history_table(spark: SparkSession, warehouse_dir: str) -> Table:
     """The stored generation history, divided by day."""
     path = join_path(warehouse_dir, "generation_history")
-    return Table(spark, path, GENERATION_HISTORY_SCHEMA, partition_by=("day",), sort_by=ZONE_HOUR)
+    layout = {"partition_by": ("day",), "sort_by": ("zone_id",)}
+    return Table(spark, path, GENERATION_HISTORY_SCHEMA, **layout)
 
 
 def _as_history(rows: DataFrame, change_kind: str) -> DataFrame:

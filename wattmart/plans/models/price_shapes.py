@@ -42,7 +42,8 @@ def _fit_k_means(shapes: DataFrame, day_count: int, clusters: int) -> KMeansMode
     """Run k-means on a layout that depends on the data alone, as its seeding depends on that."""
     tasks = 1 + day_count // DAYS_PER_TASK
     laid_out = shapes.repartition(tasks, "zone_id", "date").sortWithinPartitions("zone_id", "date")
-    learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.01)
+    # The block solver fails if there are fewer distinct shapes than clusters.
+    learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.01, solver="row")
     for seed in range(MAX_RESTARTS):
         model = learner.setSeed(seed).fit(laid_out)
         # A cluster may stay empty only if there are fewer distinct shapes than clusters.

@@ -33,7 +33,7 @@ FACT_SCHEMA = f"""
 def fact_table(spark: SparkSession, warehouse_dir: str) -> Table:
     """The stored fact table, divided by year and month."""
     path = join_path(warehouse_dir, "market_fact")
-    return Table(spark, path, FACT_SCHEMA, partition_by=("year", "month"), sort_by=ZONE_HOUR)
+    return Table(spark, path, FACT_SCHEMA, partition_by=("year", "month"), sort_by=("zone_id",))
 
 
 def _with_trade(prices: DataFrame, flows: DataFrame) -> DataFrame:

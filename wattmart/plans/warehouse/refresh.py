@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from wattmart.functions.exact import exact_mean, exact_sum
 from wattmart.functions.labels import UNKNOWN
 from wattmart.plans.warehouse.fact import fact_table, market_fact
-from wattmart.sources.tables import read_loaded_between
+from wattmart.sources.tables import TICK, read_arrived_between
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table, literal_rows
 from wattmart.storage.workspace import checkpointed, output_folder
 
 log = logging.getLogger(__name__)
 
-FIRST_LOAD_CUTOFF = datetime(2021, 1, 2, tzinfo=UTC)
+FIRST_LOAD_CUTOFF = datetime(2021, 1, 2)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_EPOCH = datetime(1970, 1, 1)
 _HOUR_COLUMNS = {
     "generation_hours": "interval_start_utc",
     "price_hours": "interval_start_utc",
@@ -37,13 +37,9 @@ def _month_of(time: str) -> Column:
     return _month_key(F.year(time), F.month(time))
 
 
-def _from_micros(micros: int | None) -> datetime | None:
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
-
-
 def _progress_table(spark: SparkSession, warehouse_dir: str) -> Table:
     path = join_path(warehouse_dir, "journal", "fact_loads")
-    return Table(spark, path, "loaded_before timestamp")
+    return Table(spark, path, "loaded_before timestamp_ntz")
 
 
 def loaded_before(spark: SparkSession, warehouse_dir: str) -> datetime | None:
@@ -51,7 +47,7 @@ def loaded_before(spark: SparkSession, warehouse_dir: str) -> datetime | None:
     progress = _progress_table(spark, warehouse_dir)
     if not progress.exists():
         return None
-    return _from_micros(progress.read().agg(F.unix_micros(F.max("loaded_before"))).first()[0])
+    return progress.read().agg(F.max("loaded_before")).first()[0]
 
 
 def arrivals_by_month(
@@ -59,14 +55,13 @@ def arrivals_by_month(
 ) -> dict[int, datetime]:
     """The months, as in 202103, that rows loaded in a span belong to, with their last arrival."""
     arrivals = (
-        read_loaded_between(spark, input_dir, name, since, before)
+        read_arrived_between(spark, input_dir, name, since, before)
         .where(F.isnotnull(hour))
         .select(_month_of(hour).alias("month"), "loaded_at")
         for name, hour in _HOUR_COLUMNS.items()
     )
-    last_arrival = F.unix_micros(F.max("loaded_at"))
-    months = reduce(DataFrame.union, arrivals).groupBy("month").agg(last_arrival)
-    return {month: _from_micros(last) for month, last in months.collect()}
+    months = reduce(DataFrame.union, arrivals).groupBy("month").agg(F.max("loaded_at"))
+    return dict(months.collect())
 
 
 def refresh_fact(
@@ -82,10 +77,10 @@ def refresh_fact(
     if since and not arrivals:
         return []
     months = sorted(arrivals)
-    before = before or max(arrivals.values(), default=_EPOCH) + timedelta(microseconds=1)
+    before = before or max(arrivals.values(), default=_EPOCH) + TICK
 
     def rows_of_months(name: str) -> DataFrame:
-        loaded = read_loaded_between(spark, input_dir, name, before=before)
+        loaded = read_arrived_between(spark, input_dir, name, before=before)
         return loaded.where(_month_of(_HOUR_COLUMNS[name]).isin(months))
 
     table, fact = fact_table(spark, warehouse_dir), market_fact(*map(rows_of_months, _HOUR_COLUMNS))

@@ -73,3 +73,14 @@ INPUT_SCHEMAS = {
         flow_mwh double, received_at timestamp_ntz
     """,
 }
+
+# The column that tells when a row of each feed arrived.
+ARRIVAL_COLUMNS = {
+    "generation_hours": "loaded_at",
+    "price_hours": "loaded_at",
+    "flow_hours": "loaded_at",
+    "generation_files": "received_at",
+    "price_files": "received_at",
+    "flow_responses": "fetched_at",
+    "flow_readings": "received_at",
+}

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattmart.sources.schemas import INPUT_SCHEMAS
+from wattmart.functions.clock import wall_time
+from wattmart.sources.schemas import ARRIVAL_COLUMNS, INPUT_SCHEMAS
 from wattmart.storage.files import join_path
 
+# The smallest step between two times.
+TICK = timedelta(microseconds=1)
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
@@ -21,25 +24,25 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return [read_table(spark, input_dir, name) for name in names]
 
 
-def read_loaded_between(
+def read_arrived_between(
     spark: SparkSession,
     input_dir: str,
     name: str,
     since: datetime | None = None,
     before: datetime | None = None,
 ) -> DataFrame:
-    """The rows of a history table that were loaded from ``since`` up to but excluding ``before``.
+    """The rows of a feed that arrived from ``since`` up to but excluding ``before``.
 
-    The limits carry a time zone. ``loaded_at`` stays an instant here, since only a filter on
-    that type lets Parquet skip the row groups of other loads.
+    The arrival is filtered as an instant, since only that type lets Parquet skip row groups.
     """
-    schema = INPUT_SCHEMAS[name].replace("loaded_at timestamp_ntz", "loaded_at timestamp_ltz")
+    arrival = ARRIVAL_COLUMNS[name]
+    schema = INPUT_SCHEMAS[name].replace(f"{arrival} timestamp_ntz", f"{arrival} timestamp_ltz")
     rows = spark.read.schema(schema).parquet(join_path(input_dir, f"{name}.parquet"))
     if since is not None:
-        rows = rows.where(F.col("loaded_at") >= since)
+        rows = rows.where(f"{arrival} >= TIMESTAMP_LTZ '{since}Z'")
     if before is not None:
-        rows = rows.where(F.col("loaded_at") < before)
-    return rows
+        rows = rows.where(f"{arrival} < TIMESTAMP_LTZ '{before}Z'")
+    return rows.withColumn(arrival, wall_time(arrival))
 
 
 def read_feed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,10 @@ _APPLIED_MARKER = "_APPLIED"
 # is worth spreading over the cores.
 _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
+# Partitions are hashed to buckets, which Spark then merges or splits into tasks of even size.
+# With only a few buckets, several partitions would collide in one.
+_MIN_WRITE_BUCKETS = 512
+
 # By default Spark lists the files of every partition in a task of its own.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -192,9 +197,11 @@ class Table:
         rows = rows.selectExpr(*self.columns)
         order = [*self.partition_by, *self.sort_by]
         if self.ordered:
-            return rows.orderBy(*order)
+            # The last key lets the copies of a hot row span several files.
+            return rows.orderBy(*order, F.spark_partition_id())
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.hint("rebalance", max(usual, _MIN_WRITE_BUCKETS), *self.partition_by)
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:

@@ -4,29 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from itertools import zip_longest
+from functools import partial
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmart.session import settings
-from wattmart.sources.tables import read_feed, read_table
+from wattmart.sources.schemas import ARRIVAL_COLUMNS
+from wattmart.sources.tables import TICK, read_arrived_between, read_feed, read_table
 from wattmart.storage import files
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 
 BATCHES = 3
 
-# The column that tells when a row of each feed arrived.
-ARRIVAL_COLUMNS = {
-    "flow_readings": "received_at",
-    "flow_responses": "fetched_at",
-    "generation_hours": "loaded_at",
-    "price_files": "received_at",
-    "price_hours": "loaded_at",
-}
-
 
 class Replay:
     """An input table that lands slice by slice in a folder which a stream watches.
@@ -38,6 +31,7 @@ class Replay:
     def __init__(self, spark: SparkSession, input_dir: str, name: str, job_dir: str) -> None:
         self._spark, self._name, self._arrival = spark, name, ARRIVAL_COLUMNS[name]
         self._landing = join_path(job_dir, "landing", name)
+        self._between = partial(read_arrived_between, spark, input_dir, name)
         self.rows = read_table(spark, input_dir, name)
 
     def feed(self) -> DataFrame:
@@ -51,19 +45,15 @@ class Replay:
         while self._slice(landed).exists():
             landed += 1
         reached = self._last_arrival(landed)
-        first, last = self._between(reached).agg(F.min(self._arrival), F.max(self._arrival)).first()
+        outstanding = self._between(reached + TICK) if reached else self.rows
+        first, last = outstanding.agg(F.min(self._arrival), F.max(self._arrival)).first()
         if first is None:
             return
-        limits = {first + (last - first) * step // batches for step in range(1, batches + 1)}
-        for number, limit in enumerate(sorted(limits), landed):
-            self._slice(number).overwrite(self._between(reached, limit))
-            reached = limit
+        limits = {first + (last + TICK - first) * step // batches for step in range(batches + 1)}
+        for number, span in enumerate(pairwise(sorted(limits)), landed):
+            self._slice(number).overwrite(self._between(*span))
             yield number
 
-    def _between(self, after: datetime | None, until: datetime = datetime.max) -> DataFrame:
-        rows = self.rows.where(f"{self._arrival} <= TIMESTAMP_NTZ '{until}'")
-        return rows.where(f"{self._arrival} > TIMESTAMP_NTZ '{after}'") if after else rows
-
     def _last_arrival(self, landed: int) -> datetime | None:
         newest_first = (self._slice(number).read() for number in reversed(range(landed)))
         arrivals = (rows.agg(F.max(self._arrival)).first()[0] for rows in newest_first)
