@@ -71,6 +71,7 @@ def test_saved_documents_take_their_request_from_the_folders(spark, tmp_path):
     folder = tmp_path / "zone_id=1" / "neighbor_id=2" / "direction=B_to_HOME"
     folder.mkdir(parents=True)
     (folder / "2021-03-05.xml").write_text(document(period(START, [5, 6], "PT15M")))
+    (folder / "2021-03-06.xml").write_bytes(b"<not-utf-8>\xff</not-utf-8>")
     points = documents.flow_xml_points(spark, str(tmp_path), xml_folder=True)
     assert tuples(points.drop("response_id")) == [
         (1, 2, "B_to_HOME", START, 15, 1, 5.0),

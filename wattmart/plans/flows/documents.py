@@ -56,7 +56,7 @@ def read_documents(responses: DataFrame, of_runs: DataFrame | None = None) -> Da
     responses = spread(responses)
     if of_runs is not None:
         responses = responses.join(of_runs, "run_id", "left_semi")
-    answered = responses.withColumn("body", F.expr("if(http_status = 200, body, NULL)"))
+    readable = F.expr("if(http_status = 200, try_validate_utf8(body), NULL)")
     outcome = f"""CASE
         WHEN http_status IS NULL THEN 'timeout'
         WHEN http_status != 200 THEN 'http_error'
@@ -66,7 +66,7 @@ def read_documents(responses: DataFrame, of_runs: DataFrame | None = None) -> Da
     END"""
     given_reason = "if(document.first_text = '', 'unknown', document.first_text)"
     return (
-        parse_bodies(answered)
+        parse_bodies(responses.withColumn("body", readable))
         .withColumn("outcome", F.expr(outcome))
         .selectExpr(
             "* EXCEPT (document)",

@@ -68,7 +68,8 @@ def apply_runs(runs: DataFrame, responses: DataFrame, warehouse_dir: str) -> Non
 
     A run replaces each border-day in which it has a row, unless a run that started later has
     done so. Only those days are rewritten. Stored rows remember their run, so all runs merge in
-    one pass, and neither their order nor a repeat after a stop changes the outcome.
+    one pass, and neither their order nor a repeat after a stop changes the outcome. The
+    quarantine is left holding the unusable responses of this load.
     """
     spark = runs.sparkSession
     history = flow_history_table(spark, warehouse_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions import strings_sql
+from wattmart.functions import named
 from wattmart.functions.labels import season
 from wattmart.plans.warehouse.generation import with_totals
 from wattmart.sources.schemas import SOURCES, ZONE_HOUR
@@ -30,27 +30,22 @@ def _with_profile_keys(generation: DataFrame) -> DataFrame:
 def learn_profiles(generation: DataFrame) -> DataFrame:
     """The normal level and spread of each watched column per zone, season and hour of day.
 
-    Quartiles are used so that the faults themselves don't shift the norm. Each hour also learns
-    from the two next to it. The spread is at least a tenth of the level, plus a little of the
-    zone's total, or a steady source would make an outlier of every flicker.
+    Quartiles are used so that the faults themselves don't shift the norm. An hour takes the
+    widest spread among itself and the two next to it, as sunrise moves within a season. The
+    spread is at least a tenth of the level, plus a little of the zone's total, or a steady source
+    would make an outlier of every flicker.
     """
-    quartiles = ", ".join(
-        f"percentile_approx({name}, array(0.25D, 0.5D, 0.75D), 1000)" for name in WATCHED
-    )
-    # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    norms = """transform(quartiles, q -> struct(
-        q[1] AS level,
-        greatest((q[2] - q[0]) / 1.349, abs(q[1]) / 10)
-            + abs(element_at(quartiles, -1)[1]) / 1000 + 0.01 AS spread
-    ))"""
-    nearby_hours = F.expr("explode(array((hour + 23) % 24, hour, (hour + 1) % 24))")
-    return (
-        _with_profile_keys(generation)
-        .withColumn("hour", nearby_hours)
-        .groupBy(*PROFILE)
-        .agg(F.expr(f"array({quartiles}) AS quartiles"))
-        .selectExpr(*PROFILE, f"{norms} AS norms")
-    )
+    nearby = "PARTITION BY zone_id, season ORDER BY hour RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+
+    def norm(name: str) -> str:
+        # The quartiles of a normal distribution lie 1.349 standard deviations apart.
+        own = f"greatest(({name}[2] - {name}[0]) / 1.349, abs({name}[1]) / 10)"
+        spread = f"max({own}) OVER ({nearby}) + abs(total_generation_mwh[1]) / 1000 + 0.01"
+        return f"struct({name}[1] AS level, {spread} AS spread) AS {name}_norm"
+
+    quartiles = {name: f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in WATCHED}
+    profiles = _with_profile_keys(generation).groupBy(*PROFILE).agg(*named(**quartiles))
+    return profiles.selectExpr(*PROFILE, *map(norm, WATCHED))
 
 
 def score_generation(generation: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -59,24 +54,28 @@ def score_generation(generation: DataFrame, profiles: DataFrame) -> DataFrame:
     ``fault`` names what seems to be wrong, if anything: the row is 'empty' or 'all_zero', has a
     'negative' amount, is a 'round_estimate' in whole hundreds, or is an 'outlier'.
     """
-    deviations = f"""transform(norms, (norm, i) -> struct(
-        abs(amounts[i] - norm.level) / norm.spread AS anomaly_score,
-        array({strings_sql(*WATCHED)})[i] AS column_name,
-        amounts[i] AS observed_mwh,
-        norm.level AS normal_mwh
-    ))"""
+
+    def deviation(name: str) -> str:
+        return f"""struct(
+            abs({name} - {name}_norm.level) / {name}_norm.spread AS anomaly_score,
+            '{name}' AS column_name,
+            {name} AS observed_mwh,
+            {name}_norm.level AS normal_mwh
+        )"""
+
+    amounts, deviations = ", ".join(SOURCES), ", ".join(map(deviation, WATCHED))
+    are_hundreds = " AND ".join(f"coalesce({name} % 100, 0) = 0" for name in SOURCES)
     fault = f"""CASE
-        WHEN array_min(amounts) IS NULL THEN 'empty'
-        WHEN array_min(amounts) < 0 THEN 'negative'
-        WHEN array_max(amounts) = 0 THEN 'all_zero'
-        WHEN forall(amounts, amount -> amount IS NULL OR amount % 100 = 0) THEN 'round_estimate'
+        WHEN total_generation_mwh IS NULL THEN 'empty'
+        WHEN least({amounts}) < 0 THEN 'negative'
+        WHEN greatest({amounts}) = 0 THEN 'all_zero'
+        WHEN {are_hundreds} THEN 'round_estimate'
         WHEN worst.anomaly_score >= {OUTLIER_SCORE} THEN 'outlier'
     END"""
     return (
         _with_profile_keys(generation)
         .join(profiles, list(PROFILE), "left")
-        .withColumn("amounts", F.array(*WATCHED))
-        .selectExpr("*", f"if(array_min(amounts) IS NULL, NULL, array_max({deviations})) AS worst")
+        .selectExpr("*", f"if(total_generation_mwh IS NULL, NULL, greatest({deviations})) AS worst")
         .selectExpr(*ZONE_HOUR, "loaded_at", "season", "hour", "worst.*", f"{fault} AS fault")
     )
 

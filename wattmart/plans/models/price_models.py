@@ -72,7 +72,7 @@ def _features() -> Column:
     turns = (f"hour({time}) / 24", f"hour({time}) / 12", f"dayofyear({time}) / 365.25D")
     values = F.array(
         "share",
-        F.expr("share * share"),
+        F.expr("pow(share - 0.5, 2)"),
         _within("try_divide(solar, generation)", 0, 1),
         _within("try_divide(net_flow, generation)", -1, 1),
         _within("try_divide(generation, usual_generation) - 1", -0.5, 0.5),

@@ -17,7 +17,7 @@ def join_path(base: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,12 +32,16 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join_path(folder, SUCCESS_MARKER))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def matching(spark: SparkSession, pattern: str) -> set[str]:
+    """The full paths of the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    entries = file_system.globStatus(location)
+    if entries is None:
+        return set()
+    # Joined in the JVM, since fetching the paths one by one takes several calls each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths)
+    return set(listed.mkString("\n").splitlines())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -5,6 +5,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -18,7 +19,6 @@ from pyspark.sql.types import StructType
 from wattmart.session import settings
 from wattmart.storage import files
 from wattmart.storage.files import join_path
-from wattmart.storage.workspace import cached
 
 # One partition's values as text, in the order of the partition columns: ("2021", "3").
 Partition = tuple[str, ...]
@@ -34,7 +34,7 @@ _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 _MIN_WRITE_BUCKETS = 512
 
 # By default Spark lists the files of every partition in a task of its own.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 16}
 
 
 class SchemaMismatch(ValueError):
@@ -108,15 +108,11 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that are stored."""
-        found: set[Partition] = {()}
-        for column in self.partition_by:
-            found = {
-                (*parent, name.removeprefix(f"{column}="))
-                for parent in found
-                for name in files.list_names(self.spark, self._folder(parent))
-                if name.startswith(f"{column}=")
-            }
-        return found
+        depth = len(self.partition_by)
+        return {
+            tuple(level.partition("=")[2] for level in folder.split("/")[-depth:])
+            for folder in files.matching(self.spark, self._folder(("*",) * depth))
+        }
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the given rows belong in."""
@@ -138,14 +134,7 @@ class Table:
         Partitions listed in ``covering`` are emptied if no row falls in them. The rows have to
         come from other tables, so that a stopped call can simply be made again.
         """
-        stored = self.partitions().intersection(covering) if covering else set()
-        if not stored:
-            self._swap_in(self._arrange(rows))
-            return
-        with cached(rows):
-            emptied = stored - self.partitions_of(rows)
-            self._swap_in(self._arrange(rows))
-        self._empty_partitions(emptied)
+        self._swap_in(self._arrange(rows), covering)
 
     def rewrite_partitions(self, rows: DataFrame, covering: Collection[Partition] = ()) -> None:
         """Like ``replace_partitions``, for rows that are derived from this very table.
@@ -164,8 +153,8 @@ class Table:
 
     def recover(self) -> None:
         """Finish a ``rewrite_partitions`` that was stopped. Call it before reading for the next."""
-        for name in files.list_names(self.spark, self._staging):
-            staged = replace(self, path=join_path(self._staging, name))
+        for folder in files.matching(self.spark, join_path(self._staging, "*")):
+            staged = replace(self, path=folder)
             marker = join_path(staged.path, _APPLIED_MARKER)
             if staged.exists() and not files.exists(self.spark, marker):
                 self._apply(staged)
@@ -181,15 +170,23 @@ class Table:
     def _staging(self) -> str:
         return f"{self.path}.staged"
 
+    def _levels(self, partition: Partition) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
+
     def _folder(self, partition: Partition) -> str:
-        levels = (f"{column}={value}" for column, value in zip(self.partition_by, partition))
-        return join_path(self.path, *levels)
+        return join_path(self.path, self._levels(partition))
+
+    def _files_in(self, partitions: Collection[Partition]) -> set[str]:
+        if not partitions:
+            return set()
+        any_of_them = "{" + ",".join(map(self._levels, partitions)) + "}"
+        return files.matching(self.spark, join_path(self.path, any_of_them, "part-*"))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.no_rows()
         reader = self.spark.read.schema(self._struct).option("basePath", self.path)
-        with settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+        with settings(self.spark, _LISTING):
             return reader.parquet(*folders).selectExpr(*self.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -209,25 +206,17 @@ class Table:
         with settings(rows.sparkSession, _PARTITIONED_WRITE if self.partition_by else {}):
             writer.partitionBy(*self.partition_by).parquet(self.path, mode=mode)
 
-    def _swap_in(self, rows: DataFrame) -> None:
+    def _swap_in(self, rows: DataFrame, covering: Collection[Partition]) -> None:
+        outdated = self._files_in(covering)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        # This mode leaves no marker of its own.
+        # Spark passes over the partitions that got no rows, and leaves no marker in this mode.
+        for folder in set(map(posixpath.dirname, outdated & self._files_in(covering))):
+            self.no_rows().drop(*self.partition_by).write.parquet(folder, mode="overwrite")
         files.touch(self.spark, join_path(self.path, files.SUCCESS_MARKER))
 
     def _apply(self, staged: Table) -> None:
-        self._swap_in(staged.read().sortWithinPartitions(*self.partition_by, *self.sort_by))
-        self._empty_partitions(
-            [
-                partition
-                for partition in staged.partitions() & self.partitions()
-                if not files.list_names(self.spark, staged._folder(partition))
-            ]
-        )
-
-    def _empty_partitions(self, partitions: Collection[Partition]) -> None:
-        for partition in partitions:
-            nothing = self.no_rows().drop(*self.partition_by)
-            nothing.write.parquet(self._folder(partition), mode="overwrite")
+        rows = staged.read().sortWithinPartitions(*self.partition_by, *self.sort_by)
+        self._swap_in(rows, staged.partitions())
 
 
 def store(rows: DataFrame, path: str, **layout) -> DataFrame:
