@@ -77,6 +77,8 @@ def test_saved_documents_take_their_request_from_the_folders(spark, tmp_path):
         (1, 2, "B_to_HOME", START, 15, 1, 5.0),
         (1, 2, "B_to_HOME", START + HOUR / 4, 15, 2, 6.0),
     ]
+    hours = ingest.flow_ingest_days(spark, str(tmp_path), day=START.date(), xml_folder=True)
+    assert tuples(hours.drop("run_id")) == [(1, 2, START, 0.0, 11.0)]
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import at, plan_of
 from wattmart.operators.placement import MAX_BROADCAST_ROWS, broadcast_if_small, spread
 from wattmart.plans.exports import audits, cleaning, lines, local_time
 from wattmart.plans.flows.documents import flow_xml_points
@@ -17,7 +17,7 @@ from wattmart.plans.reports.scatter import scatter_stratified_sample
 from wattmart.plans.warehouse.fact import market_fact
 from wattmart.session import settings
 from wattmart.sources.schemas import FLOW_AMOUNTS, RENEWABLE_SOURCES
-from wattmart.sources.tables import read_table
+from wattmart.sources.tables import read_arrived_between, read_table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -49,6 +49,11 @@ def test_exports_are_split_once_and_only_counts_are_shuffled(spark, odd_dir, ste
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == shuffles
 
 
+def test_a_span_of_arrivals_is_pushed_into_the_scan(spark, odd_dir):
+    rows = read_arrived_between(spark, odd_dir, "flow_hours", since=at("2021-01-02"))
+    assert "GreaterThanOrEqual(loaded_at," in plan_of(rows)
+
+
 def test_documents_are_parsed_and_typed_once(spark, odd_dir):
     plan = plan_of(flow_xml_points(spark, odd_dir))
     assert len(re.findall(r"\(\d+\) MapInArrow", plan)) == plan.count("PT30M") == 1

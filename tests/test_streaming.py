@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,10 +17,11 @@ from tests.support import (
     sql_result,
     stopped_at,
     tuples,
+    write_input,
     write_inputs,
 )
 from wattmart.storage.parquet import Table
-from wattmart.streaming import replay
+from wattmart.streaming import feeds
 from wattmart.streaming.daily_prices import stream_daily_price_summary
 from wattmart.streaming.flow_documents import stream_flow_xml_ingest
 from wattmart.streaming.flow_map import stream_live_flow_map
@@ -36,8 +39,8 @@ STOPS = {
     stream_price_export_upsert: (Table, "replace_partitions"),
     stream_daily_price_summary: (Table, "replace_partitions"),
     stream_flow_feed_outages: (Table, "_swap_in"),
-    stream_generation_price_join: (replay, "drain"),
-    stream_live_flow_map: (replay, "drain"),
+    stream_generation_price_join: (feeds, "run_writers"),
+    stream_live_flow_map: (feeds, "run_writers"),
 }
 
 
@@ -62,6 +65,29 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling_rows(spark, odd_dir
     assert_same_rows(resumed, sql_result(job.__name__, odd_dir))
 
 
+def test_a_followed_table_is_taken_in_as_its_files_land(spark, tmp_path):
+    def land(name: str, row: dict) -> None:
+        # Spark ignores a file while its name starts with an underscore.
+        hidden = tmp_path / "flow_readings.parquet" / f"_{name}"
+        write_input(hidden, "flow_readings", [row])
+        hidden.rename(hidden.with_name(name))
+
+    land("first", reading(START, 5.0))
+    session = spark.newSession()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_live_flow_map, session, str(tmp_path), follow_seconds=1)
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in session.streams.active:
+            query.processAllAvailable()
+            land("second", reading(START, 2.0, direction="B_to_HOME"))
+            # The first call may be answered by a trigger that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    assert tuples(job.result()) == [(1, 2, START, 5.0, START, 2.0, 3.0)]
+
+
 def test_a_revision_replaces_the_amount_unless_it_is_late(spark, deliver, tmp_path):
     job, quarter = stream_flow_hourly_rollup, START + HOUR / 4
     deliver(job, flow_readings=[reading(START, 1.0), reading(quarter, 2.0)])

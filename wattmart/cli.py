@@ -35,6 +35,7 @@ OPTION_HELP = {
     "first_cutoff": "a new fact table starts from the rows loaded before this time",
     "holdout_start": "first day that the model is judged on rather than trained on",
     "batches": "how many slices the outstanding rows are streamed in",
+    "follow_seconds": "keep running, and look for new files in the input tables this often",
 }
 
 

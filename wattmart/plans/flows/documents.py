@@ -25,6 +25,13 @@ NO_DATA = "no_data"
 POSITION = r"\s*\+?0*[1-9]\d{0,4}\s*"
 
 
+def read_responses(spark: SparkSession, input_dir: str, folder: bool = False) -> DataFrame:
+    """The responses from their table, or from ``input_dir`` if that is a ``folder`` of XML."""
+    if folder:
+        return read_document_folder(spark, input_dir)
+    return read_table(spark, input_dir, "flow_responses")
+
+
 def _typed_periods_sql(periods: str) -> str:
     """The periods with a readable start, as times and numbers. Other unreadable values are null."""
     blank = r"\s*"
@@ -119,18 +126,14 @@ def flow_xml_points(spark: SparkSession, input_dir: str, xml_folder: bool = Fals
     With ``xml_folder``, the input is a folder of files that lie at
     ``zone_id=<id>/neighbor_id=<id>/direction=<direction>/*.xml``.
     """
-    if xml_folder:
-        responses = read_document_folder(spark, input_dir)
-    else:
-        responses = read_table(spark, input_dir, "flow_responses")
-    return points(read_documents(responses)).select(
+    return points(read_documents(read_responses(spark, input_dir, xml_folder))).select(
         "response_id", *BORDER, "direction", "timestamp_utc", "step_minutes", "position", "flow_mwh"
     )
 
 
 def flow_skipped_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report every flow response that carried no data document, with the reason given."""
-    return skipped_responses(read_documents(read_table(spark, input_dir, "flow_responses")))
+    return skipped_responses(read_documents(read_responses(spark, input_dir)))
 
 
 JOBS = (flow_xml_points, flow_skipped_responses)

@@ -8,7 +8,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.plans.flows.documents import points, quarantine_responses, read_documents
+from wattmart.plans.flows.documents import (
+    points,
+    quarantine_responses,
+    read_documents,
+    read_responses,
+)
 from wattmart.plans.flows.requests import day_range
 from wattmart.plans.flows.rollups import hourly_totals
 from wattmart.sources.schemas import BORDER, FLOW_AMOUNTS, doubles
@@ -60,10 +65,10 @@ def ingest_responses(responses: DataFrame, output_dir: str) -> DataFrame:
 
 
 def flow_ingest_runs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, xml_folder: bool = False
 ) -> DataFrame:
     """Ingest the XML responses of all runs and days into hourly flows, written as CSV."""
-    responses = read_table(spark, input_dir, "flow_responses")
+    responses = read_responses(spark, input_dir, xml_folder)
     return ingest_responses(responses, output_folder(spark, output_dir))
 
 
@@ -74,6 +79,7 @@ def flow_ingest_days(
     start: date | None = None,
     end: date | None = None,
     day: date | None = None,
+    xml_folder: bool = False,
 ) -> DataFrame:
     """Ingest the XML responses for some days into hourly flows, written as CSV.
 
@@ -83,7 +89,7 @@ def flow_ingest_days(
     arguments = (start, end, day, datetime.now(UTC).date())
     first, after_last = day_range(*(F.lit(value).cast("date") for value in arguments))
     is_wanted = (F.col("request_day") >= first) & (F.col("request_day") < after_last)
-    responses = read_table(spark, input_dir, "flow_responses").where(is_wanted)
+    responses = read_responses(spark, input_dir, xml_folder).where(is_wanted)
     return ingest_responses(responses, output_folder(spark, output_dir))
 
 

@@ -14,9 +14,14 @@ from wattmart.storage.files import join_path
 TICK = timedelta(microseconds=1)
 
 
+def table_path(input_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return join_path(input_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(join_path(input_dir, f"{name}.parquet"))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 
 def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
@@ -37,7 +42,7 @@ def read_arrived_between(
     """
     arrival = ARRIVAL_COLUMNS[name]
     schema = INPUT_SCHEMAS[name].replace(f"{arrival} timestamp_ntz", f"{arrival} timestamp_ltz")
-    rows = spark.read.schema(schema).parquet(join_path(input_dir, f"{name}.parquet"))
+    rows = spark.read.schema(schema).parquet(table_path(input_dir, name))
     if since is not None:
         rows = rows.where(f"{arrival} >= TIMESTAMP_LTZ '{since}Z'")
     if before is not None:

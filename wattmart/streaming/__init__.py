@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as the feeds arrive.
 
 Each module has a function that turns a streaming DataFrame into writers, ready to be started
-with any trigger, and a job that replays a stored input table through those writers.
+with any trigger, and a job that feeds the input tables through those writers.
 
 State that a watermark or the number of borders keeps bounded lives in Spark's state store.
 Where a late row may revise any past day, the state is a table divided by day instead, and a

@@ -14,7 +14,7 @@ from wattmart.sources.schemas import INPUT_SCHEMAS
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
-from wattmart.streaming.replay import BATCHES, Replay, play
+from wattmart.streaming.feeds import BATCHES, run_stream
 from wattmart.streaming.sinks import day_table, each_batch
 
 SUMMARY_SCHEMA = """
@@ -61,12 +61,15 @@ def follow_prices(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
 
 
 def stream_daily_price_summary(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Keep daily price statistics current, correcting them when an hour is revised or late."""
     job_dir = join_path(output_folder(spark, output_dir), "live", "daily_prices")
-    replay = Replay(spark, input_dir, "price_hours", job_dir)
-    play([replay], follow_prices(replay.feed(), job_dir), batches)
+    run_stream(spark, input_dir, ["price_hours"], follow_prices, job_dir, batches, follow_seconds)
     return summary_table(spark, job_dir).read_or_empty()
 
 

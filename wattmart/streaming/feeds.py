@@ -1,8 +1,9 @@
-"""Feeding a stored table to a stream in order of arrival, to backfill it or to catch up."""
+"""Feeding input tables to a stream: following them live, or catching up in order of arrival."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 from itertools import pairwise, zip_longest
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattmart.session import settings
 from wattmart.sources.schemas import ARRIVAL_COLUMNS
-from wattmart.sources.tables import TICK, read_arrived_between, read_feed, read_table
+from wattmart.sources.tables import TICK, read_arrived_between, read_feed, read_table, table_path
 from wattmart.storage import files
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
@@ -63,21 +64,19 @@ class Replay:
         return Table(self._spark, join_path(self._landing, f"{number:06}"), self.rows.schema)
 
 
-def drain(writers: Sequence[DataStreamWriter]) -> None:
-    """Run the writers until they have processed all that has landed, and stop them."""
-    queries = []
-    try:
+def run_writers(writers: Sequence[DataStreamWriter], **trigger: object) -> None:
+    """Run the writers until all have ended. If one fails, the others are stopped."""
+    with ExitStack() as started:
+        running = []
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+            running.append(writer.trigger(**trigger).start())
+            started.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
 
 
-def play(replays: Sequence[Replay], writers: Sequence[DataStreamWriter], batches: int) -> None:
-    """Alternate between landing a slice of each table and draining the writers.
+def _catch_up(replays: Sequence[Replay], writers: Sequence[DataStreamWriter], batches: int) -> None:
+    """Alternate between landing a slice of each table and letting the writers take it in.
 
     The streams never see half a slice, so a watermark can't overtake rows that are still being
     written. Each state partition costs files in every batch, however empty it is, so a small
@@ -89,9 +88,33 @@ def play(replays: Sequence[Replay], writers: Sequence[DataStreamWriter], batches
     partitions = min(int(spark.conf.get(key)), max(splits, spark.sparkContext.defaultParallelism))
     empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
     with settings(spark, {key: partitions, empty_batches: "false"}):
-        steps = 0
-        for _ in zip_longest(*(replay.land(batches) for replay in replays)):
-            drain(writers)
-            steps += 1
-        if not steps:
-            drain(writers)
+        steps = zip_longest(*(replay.land(batches) for replay in replays))
+        # The writers run at least once, since a stop may have left them a slice behind.
+        next(steps, None)
+        run_writers(writers, availableNow=True)
+        for _ in steps:
+            run_writers(writers, availableNow=True)
+
+
+def run_stream(
+    spark: SparkSession,
+    input_dir: str,
+    names: Sequence[str],
+    connect: Callable[..., Sequence[DataStreamWriter]],
+    job_dir: str,
+    batches: int,
+    follow_seconds: int | None,
+) -> None:
+    """Run the writers that ``connect`` makes from the named tables' streams and ``job_dir``.
+
+    The rows that arrived since the last run are replayed in ``batches`` slices. With
+    ``follow_seconds`` nothing is replayed: the tables are folders in which files keep landing,
+    and they are checked that often until the job is stopped. A ``job_dir`` must keep to one of
+    the two ways.
+    """
+    if follow_seconds:
+        feeds = (read_feed(spark, table_path(input_dir, name), name) for name in names)
+        run_writers(connect(*feeds, job_dir), processingTime=f"{follow_seconds} seconds")
+    else:
+        replays = [Replay(spark, input_dir, name, job_dir) for name in names]
+        _catch_up(replays, connect(*(replay.feed() for replay in replays), job_dir), batches)

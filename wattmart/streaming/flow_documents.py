@@ -16,7 +16,7 @@ from wattmart.sources.schemas import BORDER_HOUR, FLOW_AMOUNTS, HOURLY_FLOW_COLU
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import cached, output_folder
-from wattmart.streaming.replay import BATCHES, Replay, play
+from wattmart.streaming.feeds import BATCHES, run_stream
 from wattmart.streaming.sinks import day_table, each_batch, set_aside
 
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -77,12 +77,17 @@ def ingest_documents(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
 
 
 def stream_flow_xml_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Ingest XML flow responses as they land, letting a refetch replace the earlier document."""
     job_dir = join_path(output_folder(spark, output_dir), "live", "flow_documents")
-    replay = Replay(spark, input_dir, "flow_responses", job_dir)
-    play([replay], ingest_documents(replay.feed(), job_dir), batches)
+    run_stream(
+        spark, input_dir, ["flow_responses"], ingest_documents, job_dir, batches, follow_seconds
+    )
     return hourly_table(spark, job_dir).read_or_empty().drop("day")
 
 

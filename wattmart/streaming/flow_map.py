@@ -12,7 +12,7 @@ from wattmart.sources.schemas import BORDER
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
-from wattmart.streaming.replay import BATCHES, Replay, play
+from wattmart.streaming.feeds import BATCHES, run_stream
 from wattmart.streaming.sinks import each_batch
 
 BORDER_STATES_SCHEMA = """
@@ -57,12 +57,15 @@ def track_borders(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
 
 
 def stream_live_flow_map(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each border's newest export and import reading and their net, for a live flow map."""
     job_dir = join_path(output_folder(spark, output_dir), "live", "flow_map")
-    replay = Replay(spark, input_dir, "flow_readings", job_dir)
-    play([replay], track_borders(replay.feed(), job_dir), batches)
+    run_stream(spark, input_dir, ["flow_readings"], track_borders, job_dir, batches, follow_seconds)
     return states_table(spark, job_dir).read_or_empty()
 
 

@@ -20,8 +20,8 @@ from wattmart.sources.schemas import BORDER
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
+from wattmart.streaming.feeds import BATCHES, run_stream
 from wattmart.streaming.flow_rollup import is_late
-from wattmart.streaming.replay import BATCHES, Replay, play
 from wattmart.streaming.sinks import day_table, each_batch
 
 SERIES = (*BORDER, "direction")
@@ -100,12 +100,15 @@ def outages(silences: DataFrame) -> DataFrame:
 
 
 def stream_flow_feed_outages(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Detect from the live feed when a border's readings fell silent for more than an hour."""
     job_dir = join_path(output_folder(spark, output_dir), "live", "flow_outages")
-    replay = Replay(spark, input_dir, "flow_readings", job_dir)
-    play([replay], watch_feed(replay.feed(), job_dir), batches)
+    run_stream(spark, input_dir, ["flow_readings"], watch_feed, job_dir, batches, follow_seconds)
     return outages(silences_table(spark, job_dir).read_or_empty())
 
 

@@ -12,7 +12,7 @@ from wattmart.sources.schemas import HOURLY_FLOW_COLUMNS, INPUT_SCHEMAS
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
-from wattmart.streaming.replay import BATCHES, Replay, play
+from wattmart.streaming.feeds import BATCHES, run_stream
 from wattmart.streaming.sinks import append_to, day_table, each_batch
 
 MAX_DELAY_HOURS = 48
@@ -52,12 +52,15 @@ def roll_up_feed(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
 
 
 def stream_flow_hourly_rollup(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Roll the live flow feed up to hourly totals as it arrives, setting late readings aside."""
     job_dir = join_path(output_folder(spark, output_dir), "live", "flow_rollup")
-    replay = Replay(spark, input_dir, "flow_readings", job_dir)
-    play([replay], roll_up_feed(replay.feed(), job_dir), batches)
+    run_stream(spark, input_dir, ["flow_readings"], roll_up_feed, job_dir, batches, follow_seconds)
     return hourly_table(spark, job_dir).read_or_empty().drop("day")
 
 

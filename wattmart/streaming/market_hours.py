@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,9 +12,10 @@ from wattmart.functions.clock import hour_number, instant
 from wattmart.functions.labels import COARSE_PRICE_BANDS, is_valid_price
 from wattmart.plans.warehouse.generation import TOTALS, with_totals
 from wattmart.sources.schemas import ZONE_HOUR, doubles
+from wattmart.sources.tables import read_tables
 from wattmart.storage.files import join_path
 from wattmart.storage.workspace import output_folder
-from wattmart.streaming.replay import BATCHES, Replay, play
+from wattmart.streaming.feeds import BATCHES, run_stream
 from wattmart.streaming.sinks import append_to
 
 MAX_DELAY_HOURS = 168
@@ -71,22 +74,26 @@ def pair_feeds(
 
 
 def stream_generation_price_join(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Join the generation and price feeds, emitting each hour once both sides are in.
 
     The allowed lead is widened to the longest in the tables, so no stored row counts as early.
     """
     job_dir = join_path(output_folder(spark, output_dir), "live", "market_hours")
-    generation = Replay(spark, input_dir, "generation_hours", job_dir)
-    prices = Replay(spark, input_dir, "price_hours", job_dir)
+    names = ["generation_hours", "price_hours"]
+    generation, prices = read_tables(spark, input_dir, *names)
 
     lead = hour_number("interval_start_utc") - hour_number("loaded_at")
-    stored = generation.rows.unionByName(prices.rows, allowMissingColumns=True)
+    stored = generation.unionByName(prices, allowMissingColumns=True)
     max_lead_hours = max(stored.agg(F.max(lead)).first()[0] or 0, MAX_LEAD_HOURS)
 
-    writers = pair_feeds(generation.feed(), prices.feed(), job_dir, max_lead_hours)
-    play([generation, prices], writers, batches)
+    connect = partial(pair_feeds, max_lead_hours=max_lead_hours)
+    run_stream(spark, input_dir, names, connect, job_dir, batches, follow_seconds)
     return spark.read.schema(PAIRS_SCHEMA).parquet(join_path(job_dir, "pairs"))
 
 

@@ -16,7 +16,7 @@ from wattmart.sources.schemas import ZONE_HOUR
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import cached, output_folder
-from wattmart.streaming.replay import BATCHES, Replay, play
+from wattmart.streaming.feeds import BATCHES, run_stream
 from wattmart.streaming.sinks import append_to, day_table, each_batch
 
 _PRICE_COLUMNS = "zone_id bigint, interval_start_utc timestamp_ntz, price_eur_mwh double"
@@ -62,12 +62,15 @@ def merge_exports(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
 
 
 def stream_price_export_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    follow_seconds: int | None = None,
 ) -> DataFrame:
     """Watch for new price exports and keep a table of each zone's latest delivered prices."""
     job_dir = join_path(output_folder(spark, output_dir), "live", "price_exports")
-    replay = Replay(spark, input_dir, "price_files", job_dir)
-    play([replay], merge_exports(replay.feed(), job_dir), batches)
+    run_stream(spark, input_dir, ["price_files"], merge_exports, job_dir, batches, follow_seconds)
     return prices_table(spark, job_dir).read_or_empty().drop("day")
 
 
