@@ -18,10 +18,17 @@ from wattmart.storage.workspace import checkpointed
 
 MAX_PASSES = 500
 
-_CANDIDATE = ("centre", "level", "slope", "damping", "earlier_loss")
-
-# The dampings to try next: two bolder ones, a more careful one and the safe one.
-_DAMPINGS = ("damping / 1000", "damping / 5", "least(damping * 5, 1D)", "1D")
+# What a candidate line carries besides its group's key and the damping of the step to it.
+_LINE = ("centre", "level", "slope", "earlier_loss")
+
+# The dampings to try next. The safe one is always among them. With plenty of points inside the
+# threshold a bold one is enough; otherwise two near the last winner are tried as well.
+_DAMPINGS = """if(
+    inner_0 > 0.25,
+    array(damping / 1000, 1D),
+    array_distinct(array(damping / 1000, damping / 5, least(damping * 5, 1D), 1D))
+)"""
+_MAX_CANDIDATES = 4
 
 # The gradient (pull), the curvature (inner) and its safe bound for outliers (outer), each as
 # means weighted by the powers of x.
@@ -34,6 +41,7 @@ _MEANS = {
 
 def _evaluate(points: DataFrame, candidates: DataFrame, key: str, threshold: float) -> DataFrame:
     """Each group's candidate line with the lowest loss, with its gradient and curvature."""
+    line = {name: f"any_value({name})" for name in _LINE}
     scored = (
         points.join(candidates, key)
         .selectExpr("*", "x - centre AS dx", "y - level - slope * (x - centre) AS residual")
@@ -43,11 +51,11 @@ def _evaluate(points: DataFrame, candidates: DataFrame, key: str, threshold: flo
             "if(pull_weight = residual, 1D, 0D) AS inner_weight",
             "if(pull_weight = residual, 0D, pull_weight / residual) AS outer_weight",
         )
-        .groupBy(key, *_CANDIDATE)
-        .agg(*named(loss="avg(pull_weight * (residual - pull_weight / 2))", **_MEANS))
+        .groupBy(key, "damping")
+        .agg(*named(loss="avg(pull_weight * (residual - pull_weight / 2))", **line, **_MEANS))
         .selectExpr("*", "-loss AS merit")
     )
-    return newest(scored, [key], ["merit"], ["loss", *_CANDIDATE, *_MEANS])
+    return newest(scored, [key], ["merit"], ["damping", "loss", *_LINE, *_MEANS])
 
 
 def _step_sql(damping: str) -> tuple[str, str]:
@@ -66,8 +74,7 @@ def _step_sql(damping: str) -> tuple[str, str]:
 
 def _next_candidates(best: DataFrame, key: str) -> DataFrame:
     level_change, slope_change = _step_sql("tried")
-    dampings = f"explode(array_distinct(array({', '.join(_DAMPINGS)}))) AS tried"
-    return best.selectExpr("*", dampings).selectExpr(
+    return best.selectExpr("*", f"explode({_DAMPINGS}) AS tried").selectExpr(
         key,
         "centre",
         f"level + {level_change} AS level",
@@ -93,7 +100,7 @@ def fit_huber_lines(points: DataFrame, starts: DataFrame, key: str, threshold: f
     )
     unfinished, finished = starts.count(), []
     for _ in range(MAX_PASSES):
-        lookup = broadcast_if_small(candidates, len(_DAMPINGS) * unfinished)
+        lookup = broadcast_if_small(candidates, _MAX_CANDIDATES * unfinished)
         best = checkpointed(_evaluate(points, lookup, key, threshold).selectExpr("*", is_done))
         finished.append(best.where("is_done"))
         unfinished = best.where("NOT is_done").count()

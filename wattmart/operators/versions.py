@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def grouped_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group rows for an aggregate that Spark computes by sorting, such as a maximum of structs.
-
-    A hash leads the keys, because the sort is twice as fast if its first column has few ties.
-    """
-    return rows.groupBy(F.hash(*keys).alias("key_hash"), *keys)
+from wattmart.operators.placement import as_lookup
 
 
 def newest(
@@ -31,7 +25,9 @@ def newest(
     """
     winner = F.expr(f"max(struct({', '.join([*order, *carry])})) AS winner")
     others = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    groups = grouped_for_sorting(rows, keys).agg(winner, *others)
+    # Spark sorts for this aggregate, fastest if the first key has few ties. Zones have many.
+    time_first = sorted(keys, key=lambda key: not key.endswith("_utc"))
+    groups = rows.groupBy(time_first).agg(winner, *others)
     return groups.selectExpr(*keys, "winner.*", *aggregates)
 
 
@@ -50,6 +46,6 @@ def replace_groups(
     """
     offers = stored.where(F.col(version[0]).isNotNull()).withColumn("is_delivered", F.lit(False))
     offers = offers.unionByName(delivered.withColumn("is_delivered", F.lit(True)))
-    winners = newest(offers, keys, [*version, "is_delivered"]).where("is_delivered")
+    winners = as_lookup(newest(offers, keys, [*version, "is_delivered"]).where("is_delivered"))
     kept = stored.join(winners, list(keys), "left_anti")
     return kept.unionByName(delivered.join(winners, [*keys, *version], "left_semi"))

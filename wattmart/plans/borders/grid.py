@@ -10,11 +10,12 @@ from wattmart.functions.exact import exact_mean
 from wattmart.operators.components import with_components
 from wattmart.operators.hourly_graphs import MAX_ROWS_PER_TASK, NEIGHBOR
 from wattmart.operators.mixing import with_mixed_values
-from wattmart.plans.history.flows import read_current_flows
-from wattmart.plans.history.prices import read_current_prices
-from wattmart.plans.warehouse.generation import generation_totals
+from wattmart.plans.borders.neighbors import towards_zones_of
+from wattmart.plans.history.flows import current_flows
+from wattmart.plans.history.prices import current_prices
+from wattmart.plans.warehouse.generation import with_totals
 from wattmart.sources.schemas import BORDER
-from wattmart.sources.tables import read_table
+from wattmart.sources.tables import read_tables
 from wattmart.storage.workspace import checkpointed
 
 
@@ -53,15 +54,15 @@ def trace_renewables(
     An import carries the traced share of the zone it comes from. Only current, positive imports
     from other zones with known generation can be traced. Repeated generation rows are averaged.
     """
-    generation = exact_mean("total_generation_mwh")
+    # As a filter this condition would be pushed into the scan, and the totals computed thrice.
+    is_usable = "total_generation_mwh > 0 AND total_renewable_mwh IS NOT NULL"
+    generation = exact_mean(f"if({is_usable}, total_generation_mwh, NULL)")
+    renewable = exact_mean(f"if({is_usable}, total_renewable_mwh, NULL)")
     nodes = (
-        totals.dropna(subset=["interval_start_utc", "total_renewable_mwh"])
-        .where("total_generation_mwh > 0")
+        totals.where("interval_start_utc IS NOT NULL")
         .groupBy(hour_number("interval_start_utc").alias("hour_no"), "zone_id")
-        .agg(
-            generation.alias("supply"),
-            (100 * exact_mean("total_renewable_mwh") / generation).alias("own"),
-        )
+        .agg(generation.alias("supply"), (100 * renewable / generation).alias("own"))
+        .where("supply IS NOT NULL")
     )
     links = flows.where("total_imports_mwh > 0 AND zone_id != neighbor_id").select(
         hour_number("hour_utc").alias("hour_no"),
@@ -79,14 +80,15 @@ def trace_renewables(
 
 def price_coupled_regions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find, for every hour, the regions of bordering zones that cleared at one common price."""
-    borders = read_table(spark, input_dir, "zone_borders")
-    return coupled_regions(read_current_prices(spark, input_dir), borders)
+    prices, borders = read_tables(spark, input_dir, "price_hours", "zone_borders")
+    return coupled_regions(current_prices(prices), towards_zones_of(borders, prices))
 
 
 def renewable_flow_tracing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace imports through the grid to get the renewable share of the power available."""
-    totals = generation_totals(spark, input_dir)
-    return trace_renewables(totals, read_current_flows(spark, input_dir))
+    generation, flows = read_tables(spark, input_dir, "generation_hours", "flow_hours")
+    traceable = current_flows(towards_zones_of(flows, generation))
+    return trace_renewables(with_totals(generation), traceable)
 
 
 JOBS = (price_coupled_regions, renewable_flow_tracing)

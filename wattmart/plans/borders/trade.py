@@ -12,9 +12,11 @@ from wattmart.functions.exact import exact_sum
 from wattmart.operators.hourly_series import carry_forward
 from wattmart.operators.ranks import places_from_highest
 from wattmart.plans.flows.rollups import net_flow
-from wattmart.plans.history.flows import read_current_flows
-from wattmart.plans.history.prices import read_current_prices
+from wattmart.plans.borders.neighbors import towards_zones_of
+from wattmart.plans.history.flows import current_flows, read_current_flows
+from wattmart.plans.history.prices import current_prices, read_current_prices
 from wattmart.sources.schemas import BORDER, FLOW_AMOUNTS, ZONE_HOUR
+from wattmart.sources.tables import read_tables
 
 
 def _year_and_month() -> list[Column]:
@@ -33,8 +35,8 @@ def price_spreads(flows: DataFrame, prices: DataFrame) -> DataFrame:
     net, spread = net_flow(), F.col("neighbor_price") - F.col("zone_price")
     return (
         flows.where(net.isNotNull())
-        .join(_prices_at(prices, "neighbor_id", "neighbor_price"), ["neighbor_id", "hour_utc"])
-        .join(_prices_at(prices, "zone_id", "zone_price"), ["zone_id", "hour_utc"])
+        .join(_prices_at(prices, "neighbor_id", "neighbor_price"), ["hour_utc", "neighbor_id"])
+        .join(_prices_at(prices, "zone_id", "zone_price"), ["hour_utc", "zone_id"])
         .groupBy(*BORDER, *_year_and_month())
         .agg(
             F.count("*").alias("hour_count"),
@@ -55,7 +57,7 @@ def value_at_partner_price(
     Flows are summed per neighbour and hour before they meet a price, so a hub weighs no more in
     the join than any other zone.
     """
-    key = ["neighbor_id", "hour_utc"]
+    key = ["hour_utc", "neighbor_id"]
     traded = flows.groupBy(key).agg(
         F.count("*").alias("rows"), *(exact_sum(name).alias(name) for name in FLOW_AMOUNTS)
     )
@@ -102,8 +104,8 @@ def duration_curves(flows: DataFrame) -> DataFrame:
 
 def border_price_spreads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Relate each border's flows to its price spread: convergence, counter-flows, congestion."""
-    flows, prices = read_current_flows(spark, input_dir), read_current_prices(spark, input_dir)
-    return price_spreads(flows, prices)
+    flows, prices = read_tables(spark, input_dir, "flow_hours", "price_hours")
+    return price_spreads(current_flows(towards_zones_of(flows, prices)), current_prices(prices))
 
 
 def trade_value_at_partner_price(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wattmart.functions import named
 from wattmart.functions.clock import day_of
 from wattmart.functions.exact import exact_mean
 from wattmart.functions.labels import is_valid_price
-from wattmart.operators.versions import grouped_for_sorting, newest
+from wattmart.operators.versions import newest
 from wattmart.sources.schemas import ZONE_HOUR
 from wattmart.sources.tables import read_table
 from wattmart.storage.files import join_path
@@ -79,7 +79,8 @@ def restated_days(prices: DataFrame) -> DataFrame:
         final_hours="count(final)",
     )
     return (
-        grouped_for_sorting(_timed(prices), ZONE_HOUR)
+        _timed(prices)
+        .groupBy("interval_start_utc", "zone_id")
         .agg(*named(**views))
         .withColumns({view: F.when(is_valid_price(view), F.col(view)) for view in views})
         .groupBy("zone_id", day_of("interval_start_utc").alias("date"))

@@ -9,10 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmart.session import settings
 from wattmart.storage.files import join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, Spark neither merges small nor splits hot partitions in a plan that is cached.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,7 +49,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during a ``with`` block. Lost parts are computed again."""
-    rows.persist()
+    with settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:
