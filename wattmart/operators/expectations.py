@@ -43,24 +43,26 @@ class Expectations:
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
     unique_within: Sequence[str] = ("zone_id",)
 
-    def check(self, rows: DataFrame) -> DataFrame:
-        """One row per test with its ``column_name``, ``test``, ``failures`` and ``passed``."""
+    def check(self, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+        """One row per test with its ``column_name``, ``test``, ``failures`` and ``passed``.
+
+        ``per`` breaks the failures down by some of the ``unique_within`` columns. Groups that
+        pass a test may then have no row for it.
+        """
+
+        def outcome(name: str, test: str, failing: DataFrame) -> DataFrame:
+            figures = named(column_name=f"'{name}'", test=f"'{test}'", failures="count(*)")
+            return failing.groupBy(*per).agg(*figures)
+
         outcomes = []
         if self.not_null:
-            nulls = null_counts(rows.select(*self.not_null))
-            outcomes.append(
-                nulls.selectExpr("column_name", "'not_null' AS test", "null_count AS failures")
-            )
+            nulls = null_counts(rows.select(*per, *self.not_null), per)
+            figures = ("column_name", "'not_null' AS test", "null_count AS failures")
+            outcomes.append(nulls.selectExpr(*per, *figures))
         for name in self.unique:
             counts = rows.where(F.isnotnull(name)).groupBy(*self.unique_within, name).count()
-            outcomes.append(_outcome(name, "unique", counts.where("count > 1")))
+            outcomes.append(outcome(name, "unique", counts.where("count > 1")))
         for name, accepted in self.accepted_values.items():
-            strays = rows.where(~F.col(name).isin(*accepted)).select(name).distinct()
-            outcomes.append(_outcome(name, "accepted_values", strays))
+            strays = rows.where(~F.col(name).isin(*accepted)).select(*per, name).distinct()
+            outcomes.append(outcome(name, "accepted_values", strays))
         return reduce(DataFrame.unionByName, outcomes).selectExpr("*", "failures = 0 AS passed")
-
-
-def _outcome(column_name: str, test: str, failing: DataFrame) -> DataFrame:
-    return failing.selectExpr(
-        f"'{column_name}' AS column_name", f"'{test}' AS test", "count(*) AS failures"
-    )

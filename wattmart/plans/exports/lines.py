@@ -25,6 +25,8 @@ PRICE_FEED = "price"
 TIME_COLUMNS = ("start_date", "end_date")
 HOME_PRICE_COLUMN = "home_zone_eur_mwh"
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 def read_exports(spark: SparkSession, input_dir: str, feed: str, folder: bool = False) -> DataFrame:
     """One feed's files from its table, or from ``input_dir`` if that is a ``folder`` of CSVs."""
@@ -46,9 +48,9 @@ def with_header(files: DataFrame) -> DataFrame:
 
     Line endings in the text become plain line feeds.
     """
-    first_line = F.ltrim(F.substring_index("csv_text", "\n", 1), F.lit("\N{BYTE ORDER MARK}"))
-    plain = files.withColumn("csv_text", F.replace("csv_text", F.lit("\r\n"), F.lit("\n")))
-    headed = plain.withColumn("header", F.when(F.col("csv_text") != "", first_line))
+    first_line = rf"trim(LEADING '{_BYTE_ORDER_MARK}' FROM substring_index(csv_text, '\n', 1))"
+    plain = files.withColumn("csv_text", F.expr(r"replace(csv_text, '\r\n', '\n')"))
+    headed = plain.withColumn("header", F.expr(f"if(csv_text = '', NULL, {first_line})"))
     return computed_once(headed, column_names=F.expr(column_names_sql("header")))
 
 

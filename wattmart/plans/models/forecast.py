@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmart.functions.clock import day_of
-from wattmart.functions.exact import exact_mean
+from wattmart.functions.exact import exact_mean, rounded
 from wattmart.functions.labels import is_weekend
 from wattmart.operators.placement import as_lookup
 from wattmart.plans.history.prices import read_current_prices
@@ -81,7 +81,7 @@ def forecast_prices(prices: DataFrame, holdout_start: date = HOLDOUT_START) -> D
         ).withColumns({"features": array_to_vector(_features()), "label": F.col(PRICE) - naive})
         model = LinearRegression(solver="normal", regParam=1.0).fit(featured.where(is_training))
         corrected = model.transform(featured.where(~is_training))
-    forecast = naive + F.col("prediction")
+    forecast = rounded("naive_eur_mwh + prediction")
     return corrected.select(*ZONE_HOUR, PRICE, naive, forecast.alias("forecast_eur_mwh"))
 
 

@@ -1,9 +1,10 @@
 """Predicting an hour's price, and whether it is negative, from generation, trade and calendar.
 
 Both models learn from the hours before a cut-off and are judged on the hours from then on.
-They are linear, so that training is a few aggregations over the examples and its outcome
-doesn't depend on how they are partitioned. Zones enter through a profile of their training
-hours rather than as categories, which works for any number of zones, and for new ones.
+They are linear, so that training is a few aggregations over the examples. How these are
+partitioned changes only the last bits of a prediction, which rounding removes. Zones enter
+through a profile of their training hours rather than as categories, which works for any number
+of zones, and for new ones.
 
 A model's folder holds the ``model``, the ``zone_profiles`` and the held-out ``metrics``.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions import named
-from wattmart.functions.exact import exact_mean
+from wattmart.functions.exact import exact_mean, rounded
 from wattmart.functions.labels import is_peak_hour, is_weekend
 from wattmart.operators.placement import broadcast_if_small
 from wattmart.plans.statistics.regressions import PRICE, SHARE, read_points
@@ -128,11 +129,10 @@ def predict_prices(
         log.warning("There are no hours before %s to learn prices from", holdout_start)
         return split.held_out.selectExpr(*ZONE_HOUR, PRICE, "double(NULL) AS predicted_eur_mwh")
 
-    learner = LinearRegression(
-        labelCol=PRICE, predictionCol="predicted_eur_mwh", solver="normal", regParam=0.1
-    )
+    learner = LinearRegression(labelCol=PRICE, solver="normal", regParam=0.1)
     learner.fit(split.training).write().overwrite().save(path)
-    predictions = LinearRegressionModel.load(path).transform(split.held_out).drop("features")
+    scored = LinearRegressionModel.load(path).transform(split.held_out)
+    predictions = scored.select(*ZONE_HOUR, PRICE, rounded("prediction").alias("predicted_eur_mwh"))
     metrics = predictions.agg(
         F.count("*").alias("hour_count"),
         price_error("predicted_eur_mwh").alias("model_rmse"),
@@ -156,7 +156,7 @@ def score_negative_prices(
         learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
         learner.fit(split.training.select("features", label)).write().overwrite().save(path)
         scored = LogisticRegressionModel.load(path).transform(split.held_out)
-        probability = vector_to_array("probability")[1]
+        probability = F.round(vector_to_array("probability")[1], 6)
     else:
         scored, probability = split.held_out, F.lit(split.negatives / max(split.count, 1))
     scores = scored.select(

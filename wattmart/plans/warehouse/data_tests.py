@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +32,23 @@ EXPECTATIONS = {
 }
 
 
-def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
+def check_models(models: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
     """The outcome of every test. A failing test is a row like the others and stops nothing."""
     outcomes = (
-        expectations.check(models[name]).select(F.lit(name).alias("model"), "*")
+        expectations.check(models[name], per).select(F.lit(name).alias("model"), "*")
         for name, expectations in EXPECTATIONS.items()
     )
     return reduce(DataFrame.unionByName, outcomes)
 
 
+def _models(
+    spark: SparkSession, input_dir: str, output_dir: str | None, warehouse: bool
+) -> dict[str, DataFrame]:
+    if warehouse:
+        return open_warehouse(spark, input_dir)
+    return build_from_history(spark, input_dir, output_dir)
+
+
 def warehouse_tests(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, warehouse: bool = False
 ) -> DataFrame:
@@ -48,9 +56,15 @@ def warehouse_tests(
 
     With ``warehouse``, the input is a warehouse built earlier, which is tested as it is.
     """
-    if warehouse:
-        return check_models(open_warehouse(spark, input_dir))
-    return check_models(build_from_history(spark, input_dir, output_dir))
+    return check_models(_models(spark, input_dir, output_dir, warehouse))
+
+
+def warehouse_failures_by_zone(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, warehouse: bool = False
+) -> DataFrame:
+    """Trace the failures of the data tests to their zones, to show whose feeds need repair."""
+    outcomes = check_models(_models(spark, input_dir, output_dir, warehouse), per=["zone_id"])
+    return outcomes.where("NOT passed").drop("passed")
 
 
-JOBS = (warehouse_tests,)
+JOBS = (warehouse_tests, warehouse_failures_by_zone)
