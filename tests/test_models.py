@@ -53,7 +53,7 @@ def test_price_model_beats_the_mean_without_seeing_held_out_prices(spark, sample
 
     changed = with_other_prices_from(read_points(spark, sample_dir, trade=True), "2021-07-01")
     again = price_models.predict_prices(changed, f"{tmp_path}/again")
-    assert_same_rows(again.drop(PRICE), result.drop(PRICE))
+    assert tuples(again.drop(PRICE)) == tuples(result.drop(PRICE))
 
 
 def test_classifier_ranks_negative_hours_first_without_seeing_them(spark, sample_dir, tmp_path):
@@ -68,7 +68,15 @@ def test_classifier_ranks_negative_hours_first_without_seeing_them(spark, sample
 
     changed = with_other_prices_from(read_points(spark, sample_dir, trade=True), "2021-07-01")
     again = price_models.score_negative_prices(changed.repartition(3), f"{tmp_path}/again")
-    assert_same_rows(*(rows.drop(PRICE, "is_negative") for rows in (again, result)))
+    assert tuples(again, *ZONE_HOUR, "probability") == tuples(result, *ZONE_HOUR, "probability")
+
+
+def test_classifier_copes_with_cleanly_separable_classes(spark, odd_dir, tmp_path):
+    points = read_points(spark, odd_dir, trade=True).dropDuplicates(list(ZONE_HOUR))
+    apart = points.where(f"abs({SHARE} - 50) > 5").withColumn(PRICE, 50 - F.col(SHARE))
+    scores = to_pandas(price_models.score_negative_prices(apart, str(tmp_path)))
+    by_class = scores.groupby("is_negative").probability
+    assert by_class.min()[True] > by_class.max()[False]
 
 
 def test_new_zones_and_odd_hours_get_a_finite_prediction(spark, odd_dir, tmp_path):

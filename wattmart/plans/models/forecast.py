@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from wattmart.functions.labels import is_weekend
 from wattmart.operators.placement import as_lookup
 from wattmart.plans.history.prices import read_current_prices
 from wattmart.plans.models.price_models import HOLDOUT_START, is_training_hour, price_error
+from wattmart.plans.models.weights import fit_weights, labelled_vectors, weighted_sum_sql
 from wattmart.plans.statistics.regressions import PRICE
 from wattmart.sources.schemas import ZONE_HOUR
 from wattmart.storage.files import join_path
@@ -51,38 +51,39 @@ def with_earlier_days(prices: DataFrame) -> DataFrame:
     ).where(F.isnotnull("naive_eur_mwh"))
 
 
-def _features() -> Column:
-    """Reasons to expect a price other than yesterday's. All are 0 if prices never change."""
+def _features() -> dict[str, Column]:
+    """Reasons to expect a price other than yesterday's."""
     time = "interval_start_utc"
-    differences = (
-        "week_price - naive_eur_mwh",
-        "last_mean - naive_eur_mwh",
-        "week_mean - last_mean",
-        "last_close - last_mean",
-        # Yesterday's last price says most about the small hours.
-        f"(last_close - naive_eur_mwh) * exp(-hour({time}) / 6)",
-        "coalesce(usual_price - naive_eur_mwh, 0D)",
-    )
     weekend, was_weekend = is_weekend(time), is_weekend(f"date({time}) - 1")
-    return F.array(*map(F.expr, differences), weekend.cast("double") - was_weekend.cast("double"))
+    return {
+        "to_week": F.expr("week_price - naive_eur_mwh"),
+        "to_day_mean": F.expr("last_mean - naive_eur_mwh"),
+        "to_usual": F.expr("coalesce(usual_price - naive_eur_mwh, 0D)"),
+        "level_gap": F.expr("week_mean - last_mean"),
+        "late_drift": F.expr("last_close - last_mean"),
+        # Yesterday's last price says most about the small hours.
+        "to_close": F.expr(f"(last_close - naive_eur_mwh) * exp(-hour({time}) / 6)"),
+        "weekend_change": weekend.cast("double") - was_weekend.cast("double"),
+    }
 
 
 def forecast_prices(prices: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Forecast the held-out hours as yesterday's price plus a correction learned before them."""
     examples, is_training = checkpointed(with_earlier_days(prices)), is_training_hour(holdout_start)
-    naive = F.col("naive_eur_mwh")
+    known = (*ZONE_HOUR, PRICE, "naive_eur_mwh")
     if examples.where(is_training).isEmpty():
-        corrected = examples.withColumn("prediction", F.lit(0.0))
-    else:
-        timed = examples.withColumn("hour", F.hour("interval_start_utc"))
-        usual = timed.where(is_training).groupBy("zone_id", "hour").agg(exact_mean(PRICE))
-        featured = timed.join(
-            as_lookup(usual.toDF("zone_id", "hour", "usual_price")), ["zone_id", "hour"], "left"
-        ).withColumns({"features": array_to_vector(_features()), "label": F.col(PRICE) - naive})
-        model = LinearRegression(solver="normal", regParam=1.0).fit(featured.where(is_training))
-        corrected = model.transform(featured.where(~is_training))
-    forecast = rounded("naive_eur_mwh + prediction")
-    return corrected.select(*ZONE_HOUR, PRICE, naive, forecast.alias("forecast_eur_mwh"))
+        return examples.selectExpr(*known, "naive_eur_mwh AS forecast_eur_mwh")
+
+    timed, key = examples.withColumn("hour", F.hour("interval_start_utc")), ["zone_id", "hour"]
+    usual = timed.where(is_training).groupBy(key).agg(exact_mean(PRICE).alias("usual_price"))
+    features = _features()
+    rows = timed.join(as_lookup(usual), key, "left").withColumns(features)
+
+    change = F.col(PRICE) - F.col("naive_eur_mwh")
+    vectors = labelled_vectors(rows.where(is_training), list(features), change)
+    weights = fit_weights(LinearRegression(solver="normal", regParam=1.0), vectors, list(features))
+    forecast = rounded(f"naive_eur_mwh + {weighted_sum_sql(weights)}")
+    return rows.where(~is_training).select(*known, forecast.alias("forecast_eur_mwh"))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

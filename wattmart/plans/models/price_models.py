@@ -1,12 +1,11 @@
 """Predicting an hour's price, and whether it is negative, from generation, trade and calendar.
 
 Both models learn from the hours before a cut-off and are judged on the hours from then on.
-They are linear, so that training is a few aggregations over the examples. How these are
-partitioned changes only the last bits of a prediction, which rounding removes. Zones enter
-through a profile of their training hours rather than as categories, which works for any number
-of zones, and for new ones.
+They are linear, so that training is a few aggregations over the examples. Zones enter through a
+profile of their training hours rather than as categories, which works for any number of zones,
+and for new ones.
 
-A model's folder holds the ``model``, the ``zone_profiles`` and the held-out ``metrics``.
+A model's folder holds its ``weights``, the ``zone_profiles`` and the held-out ``metrics``.
 """
 
 from __future__ import annotations
@@ -15,27 +14,35 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions import named
-from wattmart.functions.exact import exact_mean, rounded
+from wattmart.functions.exact import exact_mean, rounded, rounded_mean
 from wattmart.functions.labels import is_peak_hour, is_weekend
 from wattmart.operators.placement import broadcast_if_small
+from wattmart.plans.models.weights import (
+    fit_weights,
+    labelled_vectors,
+    load_weights,
+    save_weights,
+    weighted_sum_sql,
+)
 from wattmart.plans.statistics.regressions import PRICE, SHARE, read_points
 from wattmart.sources.schemas import ZONE_HOUR
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import store
-from wattmart.storage.workspace import checkpointed, output_folder
+from wattmart.storage.workspace import cached, checkpointed, output_folder
 
 log = logging.getLogger(__name__)
 
 HOLDOUT_START = date(2021, 7, 1)
 
+# Labels are moved this far from 0 and 1, so that cleanly separable classes have a best fit too.
+_LABEL_SMOOTHING = 1e-4
+
 
 def is_training_hour(holdout_start: date) -> Column:
     """Whether an hour lies before the held-out period."""
@@ -59,7 +66,7 @@ def hourly_examples(points: DataFrame) -> DataFrame:
     return (
         points.groupBy(*ZONE_HOUR)
         .agg(*(exact_mean(source).alias(name) for name, source in means.items()))
-        .withColumn("share", _within("share / 100", 0, 1))
+        .withColumn("share", _within("share", 0, 100))
     )
 
 
@@ -68,22 +75,34 @@ def _within(value: str, low: float, high: float) -> Column:
     return F.expr(f"greatest({low}D, least(coalesce({value}, 0D), {high}D))")
 
 
-def _features() -> Column:
+def _features() -> dict[str, Column]:
+    """The features by name.
+
+    Market figures are in percent and calendar terms lie within ±1. The models' penalty therefore
+    falls on the latter, which would otherwise run wild in seasons that training hasn't seen.
+    """
     time = "interval_start_utc"
-    turns = (f"hour({time}) / 24", f"hour({time}) / 12", f"dayofyear({time}) / 365.25D")
-    values = F.array(
-        "share",
-        F.expr("pow(share - 0.5, 2)"),
-        _within("try_divide(solar, generation)", 0, 1),
-        _within("try_divide(net_flow, generation)", -1, 1),
-        _within("try_divide(generation, usual_generation) - 1", -0.5, 0.5),
-        F.zeroifnull("price_offset"),
-        F.zeroifnull("share_offset"),
-        is_weekend(time).cast("double"),
-        is_peak_hour(time).cast("double"),
-        *(F.expr(f"{wave}(2 * pi() * {turn})") for turn in turns for wave in ("sin", "cos")),
-    )
-    return array_to_vector(values)
+    cycles = {
+        "day": f"hour({time}) / 24",
+        "half_day": f"hour({time}) / 12",
+        "year": f"dayofyear({time}) / 365.25D",
+    }
+    return {
+        "share": F.col("share"),
+        "share_bend": F.expr("pow(share - 50, 2) / 100"),
+        "solar_part": _within("100 * try_divide(solar, generation)", 0, 100),
+        "exported_part": _within("100 * try_divide(net_flow, generation)", -100, 100),
+        "surplus": _within("100 * try_divide(generation, usual_generation) - 100", -50, 50),
+        "price_offset": F.zeroifnull("price_offset"),
+        "share_offset": F.zeroifnull("share_offset"),
+        "weekend": is_weekend(time).cast("double"),
+        "peak": is_peak_hour(time).cast("double"),
+        **{
+            f"{cycle}_{wave}": F.expr(f"{wave}(2 * pi() * {phase})")
+            for cycle, phase in cycles.items()
+            for wave in ("sin", "cos")
+        },
+    }
 
 
 @dataclass(frozen=True)
@@ -92,6 +111,7 @@ class _Split:
 
     training: DataFrame
     held_out: DataFrame
+    features: list[str]
     count: int
     negatives: int
     mean_price: float | None
@@ -102,17 +122,26 @@ def _split(points: DataFrame, model_dir: str, holdout_start: date) -> _Split:
     examples, is_training = checkpointed(hourly_examples(points)), is_training_hour(holdout_start)
     training = examples.where(is_training)
     count, negatives, mean_price, mean_share = training.agg(
-        F.count("*"), F.count_if(F.col(PRICE) < 0), exact_mean(PRICE), F.avg("share")
+        F.count("*"), F.count_if(F.col(PRICE) < 0), exact_mean(PRICE), rounded_mean("share")
     ).first()
     per_zone = training.groupBy("zone_id").agg(
-        (exact_mean(PRICE) - (mean_price or 0)).alias("price_offset"),
-        (F.avg("share") - (mean_share or 0)).alias("share_offset"),
-        F.avg("generation").alias("usual_generation"),
+        (rounded_mean(PRICE) - round(mean_price or 0, 2)).alias("price_offset"),
+        (rounded_mean("share") - (mean_share or 0)).alias("share_offset"),
+        rounded_mean("generation").alias("usual_generation"),
     )
     profiles = store(per_zone, join_path(model_dir, "zone_profiles"))
     joined = examples.join(broadcast_if_small(profiles, profiles.count()), "zone_id", "left")
-    rows = joined.select(*ZONE_HOUR, PRICE, _features().alias("features"))
-    return _Split(rows.where(is_training), rows.where(~is_training), count, negatives, mean_price)
+    features = _features()
+    rows = joined.withColumns(features)
+    sides = rows.where(is_training), rows.where(~is_training)
+    return _Split(*sides, list(features), count, negatives, mean_price)
+
+
+def _saved_score_sql(spark: SparkSession, weights: dict[str, float], model_dir: str) -> str:
+    """Save the weights, and give the score by the weights as they are read back."""
+    path = join_path(model_dir, "weights")
+    save_weights(spark, weights, path)
+    return weighted_sum_sql(load_weights(spark, path))
 
 
 def _report(metrics: DataFrame, model_dir: str) -> None:
@@ -124,15 +153,16 @@ def predict_prices(
     points: DataFrame, model_dir: str, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
     """Train and save a price model, and predict the held-out hours with the saved one."""
-    split, path = _split(points, model_dir, holdout_start), join_path(model_dir, "model")
+    split = _split(points, model_dir, holdout_start)
     if not split.count:
         log.warning("There are no hours before %s to learn prices from", holdout_start)
         return split.held_out.selectExpr(*ZONE_HOUR, PRICE, "double(NULL) AS predicted_eur_mwh")
 
-    learner = LinearRegression(labelCol=PRICE, solver="normal", regParam=0.1)
-    learner.fit(split.training).write().overwrite().save(path)
-    scored = LinearRegressionModel.load(path).transform(split.held_out)
-    predictions = scored.select(*ZONE_HOUR, PRICE, rounded("prediction").alias("predicted_eur_mwh"))
+    vectors = labelled_vectors(split.training, split.features, F.col(PRICE))
+    learner = LinearRegression(solver="normal", regParam=0.5, standardization=False)
+    weights = fit_weights(learner, vectors, split.features)
+    price = rounded(_saved_score_sql(points.sparkSession, weights, model_dir))
+    predictions = split.held_out.select(*ZONE_HOUR, PRICE, price.alias("predicted_eur_mwh"))
     metrics = predictions.agg(
         F.count("*").alias("hour_count"),
         price_error("predicted_eur_mwh").alias("model_rmse"),
@@ -142,6 +172,14 @@ def predict_prices(
     return predictions
 
 
+def _fit_log_odds(split: _Split) -> dict[str, float]:
+    """Logistic regression by Newton's method, which reaches the optimum in about a dozen passes."""
+    label = F.when(F.col(PRICE) < 0, 1 - _LABEL_SMOOTHING).otherwise(_LABEL_SMOOTHING)
+    learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
+    with cached(labelled_vectors(split.training, split.features, label)) as vectors:
+        return fit_weights(learner, vectors, split.features)
+
+
 def score_negative_prices(
     points: DataFrame, model_dir: str, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
@@ -149,17 +187,15 @@ def score_negative_prices(
 
     If training lacks either class, every hour gets the training share of negative prices.
     """
-    split, path = _split(points, model_dir, holdout_start), join_path(model_dir, "model")
+    split = _split(points, model_dir, holdout_start)
     is_negative = F.col(PRICE) < 0
     label = is_negative.cast("double").alias("label")
     if 0 < split.negatives < split.count:
-        learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-        learner.fit(split.training.select("features", label)).write().overwrite().save(path)
-        scored = LogisticRegressionModel.load(path).transform(split.held_out)
-        probability = F.round(vector_to_array("probability")[1], 6)
+        log_odds = _saved_score_sql(points.sparkSession, _fit_log_odds(split), model_dir)
+        probability = F.expr(f"1 / (1 + exp(-{log_odds}))")
     else:
-        scored, probability = split.held_out, F.lit(split.negatives / max(split.count, 1))
-    scores = scored.select(
+        probability = F.lit(split.negatives / max(split.count, 1))
+    scores = split.held_out.select(
         *ZONE_HOUR, PRICE, is_negative.alias("is_negative"), probability.alias("probability")
     )
 
