@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from tests.deliveries import (
@@ -13,8 +15,19 @@ from tests.deliveries import (
     period,
     response,
 )
-from tests.support import DAY, HOUR, at, data_files, stopped_at, table, tuples, write_inputs
-from wattmart.plans.history import flows, generation
+from tests.support import (
+    DAY,
+    HOUR,
+    assert_same_rows,
+    at,
+    data_files,
+    stopped_at,
+    table,
+    tuples,
+    write_inputs,
+)
+from wattmart.plans.history import flows, generation, prices
+from wattmart.session import settings
 from wattmart.storage.parquet import Table
 
 START = at("2021-03-05")
@@ -115,3 +128,20 @@ def test_exports_merge_alike_when_the_older_comes_last_and_the_job_is_stopped(sp
         (START + DAY + HOUR, 20.0, 2, "added"),
     ]
     assert untouched <= data_files(tmp_path)
+
+
+def test_an_hour_loaded_very_often_gets_the_same_versions_over_many_tasks(spark):
+    random = Random(0)
+    loads = [
+        {
+            "zone_id": zone,
+            "interval_start_utc": START,
+            "price_eur_mwh": random.choice((None, 1.0, 1.0, 1.0, -999.0)),
+            "loaded_at": MORNING + random.randrange(count) * HOUR,
+        }
+        for zone, count in ((1, 3000), (2, 200), (3, 20))
+        for _ in range(count)
+    ]
+    rows = table(spark, "price_hours", loads)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(prices.price_versions(rows, max_rows=100), prices.price_versions(rows))

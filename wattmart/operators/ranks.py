@@ -4,40 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmart.storage.workspace import checkpointed
 
 
-def places_from_highest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The places that each distinct value holds when its group is sorted from the highest down.
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Column, amount: Column
+) -> DataFrame:
+    """Add the ``running_total`` of an amount within each group, and its ``group_total``.
 
-    The result has the keys, the value, ``first_place`` and ``last_place`` (counted from 1) and
-    the group's ``row_count``. Equal values are counted before the shuffle. The distinct ones
-    are cut into ranges of even size, so a large group spans many tasks, and only the sizes of
-    a group's ranges come together.
+    ``order`` has no ties within a group. The rows are cut into ranges of even size, so a large
+    group spans many tasks, and only the totals of its ranges come together.
     """
-    descending = F.col(value).desc()
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     # Range limits come from a sample, so both uses below must see the same execution.
     ranged = checkpointed(
-        counts.repartitionByRange(*keys, descending).withColumn("range_no", F.spark_partition_id())
+        rows.repartitionByRange(*keys, order).withColumn("range_no", F.spark_partition_id())
     )
 
     group = Window.partitionBy(*keys)
-    range_sizes = ranged.groupBy(*keys, "range_no").agg(F.sum("copies").alias("size"))
-    offsets = range_sizes.select(
+    range_totals = ranged.groupBy(*keys, "range_no").agg(F.sum(amount).alias("total"))
+    offsets = range_totals.select(
         *keys,
         "range_no",
-        (F.sum("size").over(group.orderBy("range_no")) - F.col("size")).alias("offset"),
-        F.sum("size").over(group).alias("row_count"),
+        (F.sum("total").over(group.orderBy("range_no")) - F.col("total")).alias("offset"),
+        F.sum("total").over(group).alias("group_total"),
     )
 
-    within_range = Window.partitionBy(*keys, "range_no").orderBy(descending)
+    within_range = Window.partitionBy(*keys, "range_no").orderBy(order)
     return (
         ranged.join(offsets, [*keys, "range_no"])
-        .withColumn("last_place", F.col("offset") + F.sum("copies").over(within_range))
-        .withColumn("first_place", F.col("last_place") - F.col("copies") + 1)
-        .select(*keys, value, "first_place", "last_place", "row_count")
+        .withColumn("running_total", F.col("offset") + F.sum(amount).over(within_range))
+        .drop("range_no", "offset")
+    )
+
+
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Number each group's rows from 1, like ``row_number`` but without a task per group."""
+    counted = with_running_total(rows, keys, F.asc(order), F.lit(1))
+    return counted.withColumnRenamed("running_total", name).drop("group_total")
+
+
+def places_from_highest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The places that each distinct value holds when its group is sorted from the highest down.
+
+    The result has the keys, the value, ``first_place`` and ``last_place`` (counted from 1) and
+    the group's ``row_count``. Equal values are counted before the shuffle.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    return with_running_total(counts, keys, F.desc(value), F.col("copies")).selectExpr(
+        *keys,
+        value,
+        "running_total - copies + 1 AS first_place",
+        "running_total AS last_place",
+        "group_total AS row_count",
     )

@@ -13,16 +13,21 @@ from wattmart.functions import named
 from wattmart.functions.clock import day_of
 from wattmart.functions.exact import exact_mean
 from wattmart.functions.labels import is_valid_price
+from wattmart.operators.placement import broadcast_if_small
+from wattmart.operators.ranks import with_row_number
 from wattmart.operators.versions import newest
 from wattmart.sources.schemas import ZONE_HOUR
 from wattmart.sources.tables import read_table
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import store
-from wattmart.storage.workspace import output_folder
+from wattmart.storage.workspace import checkpointed, output_folder
 
 # The morning run reports a day at 06:10 UTC on the next one.
 REPORTING_DELAY = "INTERVAL 1 DAY 6 HOURS 10 MINUTES"
 
+# A zone-hour with more rows than this isn't left to a single task.
+MAX_ROWS_PER_WINDOW = 1_000_000
+
 
 def _timed(prices: DataFrame) -> DataFrame:
     return prices.where(F.isnotnull("interval_start_utc"))
@@ -39,29 +44,57 @@ def read_current_prices(spark: SparkSession, input_dir: str) -> DataFrame:
     return current_prices(read_table(spark, input_dir, "price_hours"))
 
 
-def price_versions(prices: DataFrame) -> DataFrame:
+def _versions_by_window(loads: DataFrame) -> DataFrame:
+    by_load = Window.partitionBy(*ZONE_HOUR).orderBy("valid_from")
+    price = F.col("price_eur_mwh")
+    is_change = (F.row_number().over(by_load) == 1) | ~price.eqNullSafe(F.lag(price).over(by_load))
+    changes = loads.withColumn("is_change", is_change).where("is_change")
+    return changes.select(
+        *loads.columns,
+        F.row_number().over(by_load).alias("version_no"),
+        F.lead("valid_from").over(by_load).alias("valid_to"),
+    )
+
+
+def _versions_by_joins(loads: DataFrame) -> DataFrame:
+    """Number the rows over many tasks, and find the one before or after each by its number."""
+    numbered = with_row_number(loads, ZONE_HOUR, "valid_from", "load_no")
+    before = numbered.selectExpr(*ZONE_HOUR, "load_no + 1 AS load_no", "price_eur_mwh AS previous")
+    changes = (
+        numbered.join(before, [*ZONE_HOUR, "load_no"], "left")
+        .where("load_no = 1 OR price_eur_mwh IS DISTINCT FROM previous")
+        .select(*loads.columns)
+    )
+    versions = with_row_number(changes, ZONE_HOUR, "valid_from", "version_no")
+    ends = versions.selectExpr(*ZONE_HOUR, "version_no - 1 AS version_no", "valid_from AS valid_to")
+    return versions.join(ends, [*ZONE_HOUR, "version_no"], "left")
+
+
+def price_versions(prices: DataFrame, max_rows: int = MAX_ROWS_PER_WINDOW) -> DataFrame:
     """One row per span of time in which a zone-hour's known price stayed the same.
 
-    Copies collapse before the shuffle, so a window holds one row for each load that touched
-    the hour.
+    An hour usually has a load or two. One that a runaway feed has loaded more than ``max_rows``
+    times is spread over many tasks instead.
     """
-    by_load = Window.partitionBy(*ZONE_HOUR).orderBy("loaded_at")
-    price = F.col("price_eur_mwh")
-    is_change = (F.row_number().over(by_load) == 1) | ~price.eqNullSafe(F.lag(price).over(by_load))
-    return (
-        _timed(prices)
-        .groupBy(*ZONE_HOUR, "loaded_at")
-        .agg(F.max(price).alias("price_eur_mwh"))
-        .withColumn("is_change", is_change)
-        .where("is_change")
-        .select(
-            *ZONE_HOUR,
-            F.row_number().over(by_load).alias("version_no"),
-            price,
-            F.col("loaded_at").alias("valid_from"),
-            F.lead("loaded_at").over(by_load).alias("valid_to"),
-        )
-        .withColumn("is_current", F.isnull("valid_to"))
+    timed, key = _timed(prices), list(ZONE_HOUR)
+    loads = timed.groupBy(*key, F.col("loaded_at").alias("valid_from")).agg(
+        F.max("price_eur_mwh").alias("price_eur_mwh")
+    )
+    crowded = checkpointed(timed.groupBy(key).count().where(f"count > {max_rows}"))
+    crowded_count = crowded.count()
+    if crowded_count:
+        crowded = broadcast_if_small(crowded, crowded_count)
+        usual, large = (loads.join(crowded, key, how) for how in ("left_anti", "left_semi"))
+        versions = _versions_by_window(usual).unionByName(_versions_by_joins(large))
+    else:
+        versions = _versions_by_window(loads)
+    return versions.selectExpr(
+        *key,
+        "int(version_no) AS version_no",
+        "price_eur_mwh",
+        "valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
 
 
