@@ -25,6 +25,7 @@ from wattmart.cli import main
 from wattmart.plans.chains import daily_run, initial_load
 from wattmart.plans.reports import analyst
 from wattmart.plans.warehouse import build, fact, refresh
+from wattmart.sources.tables import TICK
 from wattmart.storage.parquet import Table
 
 
@@ -117,6 +118,7 @@ def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(spark, tmp_p
         refresh.refresh_fact(spark, input_dir, out)
     assert refresh.refresh_fact(spark, input_dir, out) == [202012]
     assert refresh.refresh_fact(spark, input_dir, out) == []
+    assert refresh.loaded_months(spark, out)[202012] == (at("2020-12-06"), late["loaded_at"] + TICK)
     stored = fact.fact_table(spark, out).read()
     assert tuples(stored, "month", "net_flow_mwh") == [(11, None), (12, 2.0)]
     assert november and november <= data_files(tmp_path)

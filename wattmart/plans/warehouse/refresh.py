@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,31 +38,38 @@ def _month_of(time: str) -> Column:
     return _month_key(F.year(time), F.month(time))
 
 
-def _progress_table(spark: SparkSession, warehouse_dir: str) -> Table:
+class Span(NamedTuple):
+    """A span of arrival times, from ``since`` up to but excluding ``before``."""
+
+    since: datetime
+    before: datetime
+
+
+def _journal(spark: SparkSession, warehouse_dir: str) -> Table:
     path = join_path(warehouse_dir, "journal", "fact_loads")
-    return Table(spark, path, "loaded_before timestamp_ntz")
+    return Table(spark, path, "month int, since timestamp_ntz, before timestamp_ntz")
 
 
-def loaded_before(spark: SparkSession, warehouse_dir: str) -> datetime | None:
-    """How far loading has got: the fact table reflects all rows that arrived before this."""
-    progress = _progress_table(spark, warehouse_dir)
-    if not progress.exists():
-        return None
-    return progress.read().agg(F.max("loaded_before")).first()[0]
+def loaded_months(spark: SparkSession, warehouse_dir: str) -> dict[int, Span]:
+    """How far loading has got: per month, as in 202103, the arrivals that the table reflects."""
+    entries = _journal(spark, warehouse_dir).read_or_empty()
+    spans = entries.groupBy("month").agg(F.min("since"), F.max("before"))
+    return {month: Span(since, before) for month, since, before in spans.collect()}
 
 
 def arrivals_by_month(
     spark: SparkSession, input_dir: str, since: datetime | None, before: datetime | None = None
-) -> dict[int, datetime]:
-    """The months, as in 202103, that rows loaded in a span belong to, with their last arrival."""
+) -> dict[int, Span]:
+    """The months that the rows loaded between two times belong to, with when they arrived."""
     arrivals = (
         read_arrived_between(spark, input_dir, name, since, before)
         .where(F.isnotnull(hour))
         .select(_month_of(hour).alias("month"), "loaded_at")
         for name, hour in _HOUR_COLUMNS.items()
     )
-    months = reduce(DataFrame.union, arrivals).groupBy("month").agg(F.max("loaded_at"))
-    return dict(months.collect())
+    months = reduce(DataFrame.union, arrivals).groupBy("month")
+    spans = months.agg(F.min("loaded_at"), F.max("loaded_at"))
+    return {month: Span(first, last + TICK) for month, first, last in spans.collect()}
 
 
 def refresh_fact(
@@ -70,28 +78,34 @@ def refresh_fact(
     """Take in the rows that arrived since the last refresh, and return the months rebuilt.
 
     ``before`` holds back rows that arrived later. The months are rebuilt from the history
-    tables and progress is recorded last, so a stopped refresh is simply done again.
+    tables, which are read only from those months' first arrival on. Progress is recorded last,
+    so a stopped refresh is simply done again.
     """
-    since = loaded_before(spark, warehouse_dir)
-    arrivals = arrivals_by_month(spark, input_dir, since, before)
-    if since and not arrivals:
+    loaded, journal = loaded_months(spark, warehouse_dir), _journal(spark, warehouse_dir)
+    reached = max((span.before for span in loaded.values()), default=None)
+    new = arrivals_by_month(spark, input_dir, reached, before)
+    if journal.exists() and not new:
         return []
-    months = sorted(arrivals)
-    before = before or max(arrivals.values(), default=_EPOCH) + TICK
+    months = sorted(new)
+    needed = Span(
+        min((loaded.get(month, new[month]).since for month in months), default=_EPOCH),
+        max((span.before for span in new.values()), default=_EPOCH),
+    )
 
     def rows_of_months(name: str) -> DataFrame:
-        loaded = read_arrived_between(spark, input_dir, name, before=before)
-        return loaded.where(_month_of(_HOUR_COLUMNS[name]).isin(months))
+        rows = read_arrived_between(spark, input_dir, name, *needed)
+        return rows.where(_month_of(_HOUR_COLUMNS[name]).isin(months))
 
     table, fact = fact_table(spark, warehouse_dir), market_fact(*map(rows_of_months, _HOUR_COLUMNS))
-    if since:
+    if journal.exists():
         table.replace_partitions(fact)
     else:
         table.overwrite(fact)
 
-    progress = _progress_table(spark, warehouse_dir)
-    progress.append(literal_rows(spark, [{"loaded_before": before}], progress.schema))
-    log.info("Rebuilt the fact months %s from the rows loaded before %s", months, before)
+    entries = [{"month": month, **span._asdict()} for month, span in new.items()]
+    # In a single file the entries of all months appear together or not at all.
+    journal.append(literal_rows(spark, entries, journal.schema).coalesce(1))
+    log.info("Rebuilt the fact months %s from the rows loaded before %s", months, needed.before)
     return months
 
 
@@ -106,7 +120,7 @@ def fact_incremental_refresh(
     A table that doesn't exist yet is first stored from the rows loaded before ``first_cutoff``.
     """
     warehouse_dir = output_folder(spark, output_dir)
-    if loaded_before(spark, warehouse_dir) is None:
+    if not _journal(spark, warehouse_dir).exists():
         refresh_fact(spark, input_dir, warehouse_dir, before=first_cutoff)
 
     table, keys = fact_table(spark, warehouse_dir), ["zone_id", "year", "month"]
