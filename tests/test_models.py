@@ -182,6 +182,15 @@ def test_planted_generation_faults_are_found_and_nothing_else(spark):
     assert (found[100][2], found[240][2]) == ("lignite_mwh", "photovoltaics_mwh")
 
 
+def test_every_timed_generation_row_is_scored_unless_it_is_empty(spark, odd_dir):
+    scores = to_pandas(anomalies.generation_anomaly_scores(spark, odd_dir))
+    totals = sql_frame("generation_totals", odd_dir).dropna(subset="interval_start_utc")
+    is_empty = scores.fault == "empty"
+    assert (len(scores), is_empty.sum()) == (len(totals), totals.total_generation_mwh.isna().sum())
+    assert scores.loc[is_empty, ["anomaly_score", "column_name"]].isna().all(axis=None)
+    assert np.isfinite(scores.anomaly_score[~is_empty]).all()
+
+
 def test_imputation_recovers_hidden_flows_better_than_the_zones_mean(spark, sample_dir):
     fact = read_market_fact(spark, sample_dir, trade=True)
     is_hidden = "pmod(hash(zone_id, date, hour DIV 6), 10) = 0"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions import named
+from wattmart.functions import named, strings_sql
 from wattmart.functions.labels import season
 from wattmart.plans.warehouse.generation import with_totals
 from wattmart.sources.schemas import SOURCES, ZONE_HOUR
@@ -28,7 +28,7 @@ def _with_profile_keys(generation: DataFrame) -> DataFrame:
 
 
 def learn_profiles(generation: DataFrame) -> DataFrame:
-    """The normal level and spread of each watched column per zone, season and hour of day.
+    """The normal ``levels`` and ``spreads`` of the watched columns per zone, season and hour.
 
     Quartiles are used so that the faults themselves don't shift the norm. An hour takes the
     widest spread among itself and the two next to it, as sunrise moves within a season. The
@@ -37,15 +37,18 @@ def learn_profiles(generation: DataFrame) -> DataFrame:
     """
     nearby = "PARTITION BY zone_id, season ORDER BY hour RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
 
-    def norm(name: str) -> str:
+    def spread(name: str) -> str:
         # The quartiles of a normal distribution lie 1.349 standard deviations apart.
         own = f"greatest(({name}[2] - {name}[0]) / 1.349, abs({name}[1]) / 10)"
-        spread = f"max({own}) OVER ({nearby}) + abs(total_generation_mwh[1]) / 1000 + 0.01"
-        return f"struct({name}[1] AS level, {spread} AS spread) AS {name}_norm"
+        return f"max({own}) OVER ({nearby}) + abs(total_generation_mwh[1]) / 1000 + 0.01"
 
     quartiles = {name: f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in WATCHED}
     profiles = _with_profile_keys(generation).groupBy(*PROFILE).agg(*named(**quartiles))
-    return profiles.selectExpr(*PROFILE, *map(norm, WATCHED))
+    return profiles.selectExpr(
+        *PROFILE,
+        f"array({', '.join(f'{name}[1]' for name in WATCHED)}) AS levels",
+        f"array({', '.join(map(spread, WATCHED))}) AS spreads",
+    )
 
 
 def score_generation(generation: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -54,29 +57,32 @@ def score_generation(generation: DataFrame, profiles: DataFrame) -> DataFrame:
     ``fault`` names what seems to be wrong, if anything: the row is 'empty' or 'all_zero', has a
     'negative' amount, is a 'round_estimate' in whole hundreds, or is an 'outlier'.
     """
-
-    def deviation(name: str) -> str:
-        return f"""struct(
-            abs({name} - {name}_norm.level) / {name}_norm.spread AS anomaly_score,
-            '{name}' AS column_name,
-            {name} AS observed_mwh,
-            {name}_norm.level AS normal_mwh
-        )"""
-
-    amounts, deviations = ", ".join(SOURCES), ", ".join(map(deviation, WATCHED))
-    are_hundreds = " AND ".join(f"coalesce({name} % 100, 0) = 0" for name in SOURCES)
+    # Written out per column, this would generate a method too long for the JVM to compile.
+    scores = "transform(amounts, (amount, i) -> abs(amount - levels[i]) / spreads[i])"
     fault = f"""CASE
-        WHEN total_generation_mwh IS NULL THEN 'empty'
-        WHEN least({amounts}) < 0 THEN 'negative'
-        WHEN greatest({amounts}) = 0 THEN 'all_zero'
-        WHEN {are_hundreds} THEN 'round_estimate'
-        WHEN worst.anomaly_score >= {OUTLIER_SCORE} THEN 'outlier'
+        WHEN array_min(amounts) IS NULL THEN 'empty'
+        WHEN array_min(amounts) < 0 THEN 'negative'
+        WHEN array_max(amounts) = 0 THEN 'all_zero'
+        WHEN forall(amounts, amount -> amount IS NULL OR amount % 100 = 0) THEN 'round_estimate'
+        WHEN array_max(scores) >= {OUTLIER_SCORE} THEN 'outlier'
     END"""
     return (
         _with_profile_keys(generation)
+        .withColumn("amounts", F.array(*WATCHED))
         .join(profiles, list(PROFILE), "left")
-        .selectExpr("*", f"if(total_generation_mwh IS NULL, NULL, greatest({deviations})) AS worst")
-        .selectExpr(*ZONE_HOUR, "loaded_at", "season", "hour", "worst.*", f"{fault} AS fault")
+        .withColumn("scores", F.expr(scores))
+        .withColumn("worst", F.expr("int(array_position(scores, array_max(scores)) - 1)"))
+        .selectExpr(
+            *ZONE_HOUR,
+            "loaded_at",
+            "season",
+            "hour",
+            "array_max(scores) AS anomaly_score",
+            f"get(array({strings_sql(*WATCHED)}), worst) AS column_name",
+            "get(amounts, worst) AS observed_mwh",
+            "get(levels, worst) AS normal_mwh",
+            f"{fault} AS fault",
+        )
     )
 
 
