@@ -13,10 +13,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that none of the rows' own columns has."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_work{number}") not in taken)
+def unused_name(rows: DataFrame, stem: str = "_work") -> str:
+    """A name for working columns, with which none of the rows' own columns begins."""
+    taken = [name.lower() for name in rows.columns]
+    names = (f"{stem}{number}" for number in count())
+    return next(name for name in names if not any(own.startswith(name) for own in taken))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -25,7 +26,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     The struct passes through a generator, out of which the optimizer copies nothing. So it is
     computed once per row, however many filters and columns use its fields.
     """
-    holder = unused_name(rows)
+    holder = unused_name(rows, "_fields")
     held = rows.select("*", F.explode_outer(F.array(fields)).alias(holder))
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
@@ -56,3 +57,13 @@ def running_sql(numbers: str, combine: str = "{} + {}") -> str:
                 covered, (own, place) -> if(place < shiftleft(1, pass), own, {merged})))""",
         operands=numbers,
     )
+
+
+def between_sql(utf32: str, start: str, end: str) -> str:
+    """The code points from ``start`` up to ``end`` of a text that was encoded as UTF-32.
+
+    There a place is found at once, while ``substr`` on a string scans it from its beginning. The
+    decoder drops one leading byte-order mark, so one is put in front.
+    """
+    part = f"substr({utf32}, 4 * {start} + 1, 4 * greatest({end} - {start}, 0))"
+    return f"decode(concat(X'0000FEFF', {part}), 'UTF-32')"

@@ -66,21 +66,22 @@ class LicenceIndex:
 
     def _passages(self, bigrams: list[Bigram], wanted: frozenset[Bigram]) -> Iterator[tuple]:
         """The best (dice, first, last) bigrams from each place where shared bigrams begin."""
-        most = len(wanted) / self._size_ratio
+        most_foreign = len(wanted) / self._size_ratio - len(wanted)
         hits = [bigram in wanted for bigram in bigrams]
-        for first, (before, hit) in enumerate(pairwise([False, *hits])):
-            if before or not hit:
+        # Only a bigram's first place in a passage matters. Going backwards keeps these places at
+        # hand, nearest last, so a text that loops costs no more than any other.
+        upcoming = {}
+        for first in reversed(range(len(bigrams))):
+            upcoming.pop(bigrams[first], None)
+            upcoming[bigrams[first]] = first
+            if not hits[first] or first and hits[first - 1]:
                 continue
-            seen, shared, best = set(), 0, (0.0, first, first)
-            # Twice the bound leaves room for repeated bigrams, yet ends in a text that loops.
-            for last in range(first, min(first + 2 * int(most) + 1, len(bigrams))):
-                if bigrams[last] not in seen:
-                    seen.add(bigrams[last])
-                    shared += hits[last]
-                if len(seen) - shared > most - len(wanted):
+            shared, best = 0, (0.0, first, first)
+            for size, last in enumerate(reversed(upcoming.values()), 1):
+                shared += hits[last]
+                if size - shared > most_foreign:
                     break
-                if hits[last] and (dice := 2 * shared / (len(seen) + len(wanted))) >= best[0]:
-                    best = dice, first, last
+                best = max(best, (2 * shared / (size + len(wanted)), first, last))
             if best[0] >= self._threshold:
                 yield best
 

@@ -1,11 +1,13 @@
-"""The input tables of a corpus, each at ``<input_dir>/<name>.parquet``."""
+"""The input tables of a corpus, each at ``<input_dir>/<name>.parquet``, and working tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.operators.placement import spread
+from wattmart.operators.placement import broadcast_if_small, spread
 from wattmart.sources.tables import table_path
+from wattmart.storage.parquet import store
+from wattmart.storage.workspace import output_folder
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -22,3 +24,17 @@ def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFra
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """All documents, in enough partitions to keep every core busy."""
     return spread(read_corpus_table(spark, input_dir, "documents"))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a new table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a table is compressed, can be read by column and has a known size.
+    """
+    return store(rows, output_folder(rows.sparkSession, None))
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store and count rows of bounded width, and have them broadcast if they turn out few."""
+    rows = stored(rows)
+    return broadcast_if_small(rows, rows.count())
