@@ -78,7 +78,7 @@ def identify_languages(
     documents: DataFrame,
     dictionaries: Mapping[str, bytes],
     min_margin: float = 0.02,
-    level: int = 3,
+    level: int = 5,
 ) -> DataFrame:
     """Add ``lang_pred``, the language whose dictionary makes the whole text smallest.
 
