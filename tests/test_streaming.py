@@ -8,20 +8,33 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.deliveries import MORNING, acknowledgement, document, period, reading, response
+from tests.deliveries import (
+    HOME_PRICE,
+    MORNING,
+    acknowledgement,
+    document,
+    export_file,
+    export_line,
+    export_text,
+    period,
+    reading,
+    response,
+)
 from tests.support import (
     DAY,
     HOUR,
     assert_same_rows,
     at,
+    data_files,
     sql_result,
     stopped_at,
     tuples,
     write_input,
     write_inputs,
 )
+from wattmart.sources import intake
 from wattmart.storage.parquet import Table
-from wattmart.streaming import feeds
+from wattmart.streaming import feeds, flow_rollup, market_hours, sinks
 from wattmart.streaming.daily_prices import stream_daily_price_summary
 from wattmart.streaming.flow_documents import stream_flow_xml_ingest
 from wattmart.streaming.flow_map import stream_live_flow_map
@@ -34,12 +47,12 @@ START = at("2021-03-05")
 
 # Where each job is stopped during its second batch, after part of that has been stored.
 STOPS = {
-    stream_flow_hourly_rollup: (Table, "replace_partitions"),
-    stream_flow_xml_ingest: (Table, "replace_partitions"),
-    stream_price_export_upsert: (Table, "replace_partitions"),
-    stream_daily_price_summary: (Table, "replace_partitions"),
+    stream_flow_hourly_rollup: (Table, "_swap_in"),
+    stream_flow_xml_ingest: (Table, "_swap_in"),
+    stream_price_export_upsert: (Table, "_swap_in"),
+    stream_daily_price_summary: (Table, "_swap_in"),
     stream_flow_feed_outages: (Table, "_swap_in"),
-    stream_generation_price_join: (feeds, "run_writers"),
+    stream_generation_price_join: (market_hours, "_completed_pairs"),
     stream_live_flow_map: (feeds, "run_writers"),
 }
 
@@ -137,3 +150,95 @@ def test_a_partner_is_awaited_for_a_week_and_no_longer(spark, deliver, tmp_path)
     assert [(pair[0], (pair[-1] - START) / HOUR) for pair in pairs] == [(1, 168), (3, 167)]
     set_aside = spark.read.parquet(f"{tmp_path}/live/market_hours/set_aside")
     assert tuples(set_aside, "feed", "zone_id", "reason") == [("price", 2, "late")]
+
+
+def zone_delivery(zone: int, hours_earlier: int) -> dict[str, list[dict]]:
+    """A few rows of one zone for every feed, all stamped with the same arrival."""
+    stamp = MORNING - hours_earlier * HOUR
+    hour = {"zone_id": zone, "interval_start_utc": START, "loaded_at": stamp}
+    export = export_text([HOME_PRICE], [export_line(START, 5)])
+    return {
+        "generation_hours": [{**hour, "biomass_mwh": 1.0}] * 2,
+        "price_hours": [{**hour, "price_eur_mwh": 5.0}],
+        "price_files": [export_file(zone, export, zone_id=zone, received_at=stamp)],
+        "flow_responses": [
+            response(zone, document(period(START, [1])), zone_id=zone, fetched_at=stamp)
+        ],
+        "flow_readings": [
+            reading(time, 1.0, zone_id=zone, received_at=stamp) for time in (START, START + DAY)
+        ],
+    }
+
+
+@pytest.fixture(scope="module")
+def caught_up(spark, tmp_path_factory) -> tuple[str, list[dict]]:
+    """The input, and every stream's result after each of three deliveries, none of them newer.
+
+    The second comes as a new file and the third by rewriting the first file.
+    """
+    folder, results = tmp_path_factory.mktemp("deliveries"), []
+    for file, zones in (("a", {1: 0}), ("b [1]+%", {2: 0, 3: 1}), ("a", {1: 0, 4: 0, 5: 2})):
+        for name in zone_delivery(0, 0):
+            rows = [row for zone in zones.items() for row in zone_delivery(*zone)[name]]
+            write_input(folder / f"{name}.parquet" / file, name, rows)
+        with ThreadPoolExecutor(len(STOPS)) as pool:
+            found = pool.map(
+                lambda job: job(spark.newSession(), str(folder), f"{folder}/out", 1).toArrow(), STOPS
+            )
+            results.append(dict(zip(STOPS, found)))
+    whole = [zone_delivery(*zone) for zone in {1: 0, 2: 0, 3: 1, 4: 0, 5: 2}.items()]
+    tables = {name: [row for zone in whole for row in zone[name]] for name in whole[0]}
+    return write_inputs(folder / "whole", tables), results
+
+
+@pytest.mark.parametrize("job", STOPS)
+def test_later_runs_take_in_rows_with_equal_and_older_stamps(caught_up, job):
+    input_dir, results = caught_up
+    zones = [set(result[job]["zone_id"].to_pylist()) for result in results]
+    assert zones == [{1}, {1, 2, 3}, {1, 2, 3, 4, 5}]
+    assert_same_rows(results[-1][job], sql_result(job.__name__, input_dir))
+
+
+def test_a_replay_opens_only_new_files_and_lands_their_copies_too(spark, tmp_path, monkeypatch):
+    opened, read = [], intake.read_input_files
+    monkeypatch.setattr(intake, "read_input_files", lambda *a: opened.extend(a[3]) or read(*a))
+    replay = feeds.Replay(spark, str(tmp_path), "flow_readings", str(tmp_path))
+    for name in "ab":
+        write_input(tmp_path / "flow_readings.parquet" / name, "flow_readings", [reading(START, 1)])
+        assert len(list(replay.land(1))) == 1
+    assert list(replay.land(1)) == []
+    assert [file.path[-1] for file in opened] == ["a", "b"]
+    assert spark.read.parquet(f"{tmp_path}/landing/flow_readings/*").count() == 2
+
+
+def test_a_revision_sums_only_its_own_hour_and_the_log_is_compacted(
+    spark, deliver, tmp_path, monkeypatch
+):
+    job, summed, total = stream_flow_hourly_rollup, [], flow_rollup.hourly_totals
+    deliver(job, flow_readings=[reading(START + half * HOUR / 2, 1.0) for half in range(6)])
+    monkeypatch.setattr(sinks, "MAX_LOG_WRITES", 1)
+    monkeypatch.setattr(flow_rollup, "hourly_totals", lambda r: summed.append(r.count()) or total(r))
+    found = deliver(job, flow_readings=[reading(START, 5.0, delay_hours=2)])
+    assert [row[3] for row in found] == [6.0, 2.0, 2.0] and summed == [2]
+    log = tmp_path / "live" / "flow_rollup" / "readings"
+    assert len(data_files(log)) == 1 and spark.read.parquet(str(log)).count() == 6
+
+
+def test_a_price_from_far_ahead_pairs_and_the_join_keeps_no_state(deliver, tmp_path):
+    def row(hour: int, loaded: int) -> dict:
+        times = {"interval_start_utc": START + hour * HOUR, "loaded_at": START + loaded * HOUR}
+        return {"zone_id": 1, "biomass_mwh": 1.0, "price_eur_mwh": 1.0, **times}
+
+    job = stream_generation_price_join
+    assert deliver(job, price_hours=[row(49, 0), row(90_000, 0)]) == []
+    pairs = deliver(job, generation_hours=[row(49, 50), row(90_000, 90_001)])
+    assert [(pair[1] - START) / HOUR for pair in pairs] == [49, 90_000]
+    assert not list(tmp_path.rglob("state"))
+
+
+def test_rejected_price_lines_are_quarantined_once(spark, deliver, tmp_path):
+    text = export_text([HOME_PRICE], [export_line(START, 5), "soon;later;7", export_line(START)])
+    deliver(stream_price_export_upsert, price_files=[export_file(1, text)])
+    assert deliver(stream_price_export_upsert) == [(1, START, 5.0, 1, 1)]
+    rejected = spark.read.parquet(f"{tmp_path}/live/price_exports/rejected_lines")
+    assert tuples(rejected, "line_no", "reason") == [(3, "bad_time"), (4, "cell_count")]

@@ -19,6 +19,7 @@ from tests.support import (
     sql_result,
     stopped_at,
     tuples,
+    write_input,
     write_inputs,
 )
 from wattmart.cli import main
@@ -26,7 +27,6 @@ from wattmart.plans.chains import daily_run, initial_load
 from wattmart.plans.reports import analyst
 from wattmart.plans.warehouse import build, fact, refresh
 from wattmart.sources.tables import TICK
-from wattmart.storage.parquet import Table
 
 
 @pytest.fixture(scope="module")
@@ -114,7 +114,7 @@ def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(spark, tmp_p
     amounts = {"total_exports_mwh": 3.0, "total_imports_mwh": 1.0}
     late = {"zone_id": 1, "hour_utc": at("2020-12-05"), "loaded_at": at("2020-12-06") + 40 * DAY}
     write_inputs(tmp_path / "in", {**tables, "flow_hours": [late | amounts]})
-    with stopped_at(Table, "append"):
+    with stopped_at(refresh.Progress, "record"):
         refresh.refresh_fact(spark, input_dir, out)
     assert refresh.refresh_fact(spark, input_dir, out) == [202012]
     assert refresh.refresh_fact(spark, input_dir, out) == []
@@ -124,6 +124,25 @@ def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(spark, tmp_p
     assert november and november <= data_files(tmp_path)
 
 
+def test_a_refresh_takes_in_equal_and_older_stamps_and_counts_from_before_a_stop(spark, tmp_path):
+    def deliver(file: str, arrivals: dict[str, str]) -> None:
+        for name, rows in {"flow_hours": [], **history(arrivals)}.items():
+            write_input(tmp_path / f"{name}.parquet" / file, name, rows)
+
+    def run() -> list[tuple]:
+        report = refresh.fact_incremental_refresh(spark, str(tmp_path), str(tmp_path))
+        return tuples(report, "month", "touched", "rows_before", "rows_after")
+
+    first = {"2020-10-05": "2020-12-06", "2020-11-05": "2020-12-06", "2020-12-05": "2021-01-06"}
+    deliver("a", first)
+    assert run() == [(10, False, 1, 1), (11, False, 1, 1), (12, True, 0, 1)]
+    deliver("a", {**first, "2020-11-06": "2020-11-07"})
+    deliver("b", {"2020-12-06": "2021-01-06", "2020-12-07": "2020-12-08"})
+    with stopped_at(refresh.Progress, "record"):
+        run()
+    assert run() == [(10, False, 1, 1), (11, True, 1, 2), (12, True, 1, 3)]
+
+
 def test_the_daily_run_resumes_at_the_stage_that_failed(spark, tmp_path):
     started = []
 

@@ -1,4 +1,10 @@
-"""Keeping the stored fact table up to date by rebuilding only the months with new rows."""
+"""Keeping the stored fact table up to date by rebuilding only the months with new rows.
+
+Progress is a census of the history's files: how many rows of each month a file holds, and their
+checksum. A refresh reads only the files that the last census doesn't know, and rebuilds the months
+whose totals have changed. So it misses no row for its time stamp, and compacting the history's
+files rebuilds nothing.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.functions.exact import exact_mean, exact_sum
 from wattmart.functions.labels import UNKNOWN
 from wattmart.plans.warehouse.fact import fact_table, market_fact
-from wattmart.sources.tables import TICK, read_arrived_between
+from wattmart.sources import intake
+from wattmart.sources.intake import INPUT_FILE_SCHEMA, InputFile
+from wattmart.sources.tables import TICK
+from wattmart.storage.editions import Editions
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table, literal_rows
 from wattmart.storage.workspace import checkpointed, output_folder
@@ -22,13 +32,19 @@ log = logging.getLogger(__name__)
 
 FIRST_LOAD_CUTOFF = datetime(2021, 1, 2)
 
-_EPOCH = datetime(1970, 1, 1)
 _HOUR_COLUMNS = {
     "generation_hours": "interval_start_utc",
     "price_hours": "interval_start_utc",
     "flow_hours": "hour_utc",
 }
 
+# Rows without an hour have no month. Neither have those that a cutoff has ``held_back``.
+_CENSUS_SCHEMA = f"""
+    table_name string, {INPUT_FILE_SCHEMA}, month int, row_count bigint, checksum bigint,
+    held_back boolean, first_loaded timestamp_ntz, last_loaded timestamp_ntz
+"""
+_COUNTS_SCHEMA = "zone_id bigint, year int, month int, rows_before bigint"
+
 
 def _month_key(year: Column, month: Column) -> Column:
     return year * 100 + month
@@ -45,70 +61,109 @@ class Span(NamedTuple):
     before: datetime
 
 
-def _journal(spark: SparkSession, warehouse_dir: str) -> Table:
-    path = join_path(warehouse_dir, "journal", "fact_loads")
-    return Table(spark, path, "month int, since timestamp_ntz, before timestamp_ntz")
+class Progress:
+    """The census that the stored fact table reflects."""
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str) -> None:
+        self._spark = spark
+        self._editions = Editions(spark, join_path(warehouse_dir, "journal", "fact_loads"))
+        self.loads = self._editions.current()
+        self.census = self._table(self.loads).read_or_empty()
+
+    def record(self, census: DataFrame) -> None:
+        """Note that the table reflects a new census."""
+        self._table(self.loads + 1).overwrite(census.hint("rebalance"))
+
+    def _table(self, number: int) -> Table:
+        return Table(self._spark, self._editions.folder(number), _CENSUS_SCHEMA)
 
 
 def loaded_months(spark: SparkSession, warehouse_dir: str) -> dict[int, Span]:
     """How far loading has got: per month, as in 202103, the arrivals that the table reflects."""
-    entries = _journal(spark, warehouse_dir).read_or_empty()
-    spans = entries.groupBy("month").agg(F.min("since"), F.max("before"))
-    return {month: Span(since, before) for month, since, before in spans.collect()}
-
-
-def arrivals_by_month(
-    spark: SparkSession, input_dir: str, since: datetime | None, before: datetime | None = None
-) -> dict[int, Span]:
-    """The months that the rows loaded between two times belong to, with when they arrived."""
-    arrivals = (
-        read_arrived_between(spark, input_dir, name, since, before)
-        .where(F.isnotnull(hour))
-        .select(_month_of(hour).alias("month"), "loaded_at")
-        for name, hour in _HOUR_COLUMNS.items()
-    )
-    months = reduce(DataFrame.union, arrivals).groupBy("month")
-    spans = months.agg(F.min("loaded_at"), F.max("loaded_at"))
+    months = Progress(spark, warehouse_dir).census.where("month IS NOT NULL").groupBy("month")
+    spans = months.agg(F.min("first_loaded"), F.max("last_loaded"))
     return {month: Span(first, last + TICK) for month, first, last in spans.collect()}
 
 
+def _take_census(
+    spark: SparkSession, input_dir: str, name: str, last: DataFrame, before: datetime | None
+) -> DataFrame:
+    """The census of one table, taken over from the last for the files that it covers fully."""
+    key, last = list(InputFile._fields), last.where(F.col("table_name") == name)
+    present = intake.list_input_files(spark, input_dir, name)
+    whole = last.groupBy(key).agg(F.expr("NOT any(held_back) AS is_whole")).where("is_whole")
+    known = present & intake.collect_files(whole)
+    listed = literal_rows(spark, [file._asdict() for file in known], INPUT_FILE_SCHEMA)
+    kept = last.join(listed, key, "left_semi")
+    if known == present:
+        return kept
+
+    rows = intake.read_input_files(spark, input_dir, name, present - known)
+    is_held_back = F.expr(f"loaded_at >= TIMESTAMP_NTZ '{before}'" if before else "false")
+    month = F.when(~is_held_back, _month_of(_HOUR_COLUMNS[name]))
+    # A hash skips nulls, so without the flags it would miss a value that moves to another column.
+    content = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
+    return kept.unionByName(
+        intake.with_input_file(rows)
+        .groupBy(F.lit(name).alias("table_name"), *key, month.alias("month"))
+        .agg(
+            *named(row_count="count(*)", checksum=f"sum(hash({content}))"),
+            *named(first_loaded="min(loaded_at)", last_loaded="max(loaded_at)"),
+            F.bool_or(is_held_back).alias("held_back"),
+        )
+    )
+
+
+def _month_totals(census: DataFrame) -> set[tuple]:
+    months = census.where("month IS NOT NULL").groupBy("month", "table_name")
+    return set(months.sum("row_count", "checksum").collect())
+
+
 def refresh_fact(
     spark: SparkSession, input_dir: str, warehouse_dir: str, before: datetime | None = None
 ) -> list[int]:
-    """Take in the rows that arrived since the last refresh, and return the months rebuilt.
+    """Take in what has changed since the last refresh, and return the months rebuilt.
 
-    ``before`` holds back rows that arrived later. The months are rebuilt from the history
-    tables, which are read only from those months' first arrival on. Progress is recorded last,
-    so a stopped refresh is simply done again.
+    ``before`` holds back rows that were loaded later. The months are rebuilt from those files of
+    the history that have rows of them. Progress is recorded last, so a stopped refresh is simply
+    done again.
     """
-    loaded, journal = loaded_months(spark, warehouse_dir), _journal(spark, warehouse_dir)
-    reached = max((span.before for span in loaded.values()), default=None)
-    new = arrivals_by_month(spark, input_dir, reached, before)
-    if journal.exists() and not new:
-        return []
-    months = sorted(new)
-    needed = Span(
-        min((loaded.get(month, new[month]).since for month in months), default=_EPOCH),
-        max((span.before for span in new.values()), default=_EPOCH),
-    )
+    progress = Progress(spark, warehouse_dir)
+    last = progress.census
+    parts = (_take_census(spark, input_dir, name, last, before) for name in _HOUR_COLUMNS)
+    census = checkpointed(reduce(DataFrame.unionByName, parts))
+    changed = _month_totals(census) ^ _month_totals(last)
+    months = sorted({totals.month for totals in changed})
 
     def rows_of_months(name: str) -> DataFrame:
-        rows = read_arrived_between(spark, input_dir, name, *needed)
+        holders = census.where((F.col("table_name") == name) & F.col("month").isin(months))
+        needed = intake.collect_files(holders.select(*InputFile._fields).distinct())
+        rows = intake.read_input_files(spark, input_dir, name, needed)
+        rows = rows.where(f"loaded_at < TIMESTAMP_NTZ '{before}'") if before else rows
         return rows.where(_month_of(_HOUR_COLUMNS[name]).isin(months))
 
-    table, fact = fact_table(spark, warehouse_dir), market_fact(*map(rows_of_months, _HOUR_COLUMNS))
-    if journal.exists():
-        table.replace_partitions(fact)
-    else:
-        table.overwrite(fact)
-
-    entries = [{"month": month, **span._asdict()} for month, span in new.items()]
-    # In a single file the entries of all months appear together or not at all.
-    journal.append(literal_rows(spark, entries, journal.schema).coalesce(1))
-    log.info("Rebuilt the fact months %s from the rows loaded before %s", months, needed.before)
+    table = fact_table(spark, warehouse_dir)
+    if not progress.loads:
+        table.overwrite(market_fact(*map(rows_of_months, _HOUR_COLUMNS)))
+    elif months:
+        partitions = [tuple(map(str, divmod(month, 100))) for month in months]
+        table.replace_partitions(market_fact(*map(rows_of_months, _HOUR_COLUMNS)), partitions)
+    progress.record(census)
+    log.info("Rebuilt the fact months %s", months)
     return months
 
 
+def _rows_before(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The rows per zone and month after the last whole refresh, kept in case the next stops."""
+    loads = Progress(spark, warehouse_dir).loads
+    path = join_path(warehouse_dir, "journal", "fact_counts", f"{loads:06}")
+    counts = Table(spark, path, _COUNTS_SCHEMA)
+    if not counts.exists():
+        months = fact_table(spark, warehouse_dir).read().groupBy("zone_id", "year", "month")
+        counts.overwrite(months.agg(F.count("*").alias("rows_before")))
+    return counts.read()
+
+
 def fact_incremental_refresh(
     spark: SparkSession,
     input_dir: str,
@@ -120,11 +175,10 @@ def fact_incremental_refresh(
     A table that doesn't exist yet is first stored from the rows loaded before ``first_cutoff``.
     """
     warehouse_dir = output_folder(spark, output_dir)
-    if not _journal(spark, warehouse_dir).exists():
+    if not Progress(spark, warehouse_dir).loads:
         refresh_fact(spark, input_dir, warehouse_dir, before=first_cutoff)
 
-    table, keys = fact_table(spark, warehouse_dir), ["zone_id", "year", "month"]
-    earlier = checkpointed(table.read().groupBy(*keys).agg(F.count("*").alias("rows_before")))
+    earlier, keys = _rows_before(spark, warehouse_dir), ["zone_id", "year", "month"]
     rebuilt = refresh_fact(spark, input_dir, warehouse_dir)
     figures = {
         "rows_after": F.count("*"),
@@ -133,7 +187,8 @@ def fact_incremental_refresh(
         "unknown_rows": F.count_if(F.col("trade_position") == UNKNOWN),
     }
     return (
-        table.read()
+        fact_table(spark, warehouse_dir)
+        .read()
         .groupBy(*keys)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(earlier, keys, "left")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmart.functions.clock import wall_time
-from wattmart.sources.schemas import ARRIVAL_COLUMNS, INPUT_SCHEMAS
+from wattmart.sources.schemas import INPUT_SCHEMAS
 from wattmart.storage.files import join_path
 
 # The smallest step between two times.
@@ -29,27 +28,6 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return [read_table(spark, input_dir, name) for name in names]
 
 
-def read_arrived_between(
-    spark: SparkSession,
-    input_dir: str,
-    name: str,
-    since: datetime | None = None,
-    before: datetime | None = None,
-) -> DataFrame:
-    """The rows of a feed that arrived from ``since`` up to but excluding ``before``.
-
-    The arrival is filtered as an instant, since only that type lets Parquet skip row groups.
-    """
-    arrival = ARRIVAL_COLUMNS[name]
-    schema = INPUT_SCHEMAS[name].replace(f"{arrival} timestamp_ntz", f"{arrival} timestamp_ltz")
-    rows = spark.read.schema(schema).parquet(table_path(input_dir, name))
-    if since is not None:
-        rows = rows.where(f"{arrival} >= TIMESTAMP_LTZ '{since}Z'")
-    if before is not None:
-        rows = rows.where(f"{arrival} < TIMESTAMP_LTZ '{before}Z'")
-    return rows.withColumn(arrival, wall_time(arrival))
-
-
 def read_feed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Stream the Parquet files that land under a folder as rows of the named input table."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def join_path(base: str, *names: str) -> str:
     return "/".join([str(base).rstrip("/"), *names])
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take paths as patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

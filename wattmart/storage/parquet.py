@@ -6,6 +6,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -102,17 +103,23 @@ class Table:
         return self._scan([self.path] if self.exists() else [])
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        """The rows of the given partitions, without listing the files of any other."""
-        present = sorted(self.partitions().intersection(partitions))
-        return self._scan([self._folder(partition) for partition in present])
+        """The rows of the given partitions, without listing the files of any other.
+
+        A partition that names only the first columns stands for all that lie under it.
+        """
+        return self._scan(sorted(self._matching(partitions)))
 
     def partitions(self) -> set[Partition]:
         """The partitions that are stored."""
-        depth = len(self.partition_by)
-        return {
-            tuple(level.partition("=")[2] for level in folder.split("/")[-depth:])
-            for folder in files.matching(self.spark, self._folder(("*",) * depth))
-        }
+        return set(map(self._partition_at, self._matching([("*",) * len(self.partition_by)])))
+
+    def scattered(self, partitions: Collection[Partition], max_writes: int) -> set[Partition]:
+        """Those of the partitions whose files stem from more than so many writes."""
+        # A file is named part-<task>-<id of the write>.
+        files_found = map(posixpath.split, self._files_in(partitions))
+        writes = {(folder, name.split("-", 2)[2][:36]) for folder, name in files_found}
+        counts = Counter(folder for folder, _ in writes)
+        return {self._partition_at(folder) for folder in counts if counts[folder] > max_writes}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the given rows belong in."""
@@ -176,11 +183,18 @@ class Table:
     def _folder(self, partition: Partition) -> str:
         return join_path(self.path, self._levels(partition))
 
-    def _files_in(self, partitions: Collection[Partition]) -> set[str]:
+    def _partition_at(self, folder: str) -> Partition:
+        levels = folder.split("/")[-len(self.partition_by) :]
+        return tuple(level.partition("=")[2] for level in levels)
+
+    def _matching(self, partitions: Collection[Partition], *names: str) -> set[str]:
         if not partitions:
             return set()
         any_of_them = "{" + ",".join(map(self._levels, partitions)) + "}"
-        return files.matching(self.spark, join_path(self.path, any_of_them, "part-*"))
+        return files.matching(self.spark, join_path(self.path, any_of_them, *names))
+
+    def _files_in(self, partitions: Collection[Partition]) -> set[str]:
+        return self._matching(partitions, "part-*")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -3,7 +3,7 @@
 Each module has a function that turns a streaming DataFrame into writers, ready to be started
 with any trigger, and a job that feeds the input tables through those writers.
 
-State that a watermark or the number of borders keeps bounded lives in Spark's state store.
-Where a late row may revise any past day, the state is a table divided by day instead, and a
-batch recomputes only the days that it touches.
+State that the number of borders keeps bounded lives in Spark's state store. Where a row may
+belong to any day, the state is a log divided by day instead, and a batch derives anew only the
+groups that it touches.
 """

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattmart.functions.clock import day_of
 from wattmart.functions.labels import negative_price_hours
+from wattmart.operators.placement import as_lookup
 from wattmart.plans.history.prices import current_prices
 from wattmart.plans.warehouse.marts import mean_and_extremes
 from wattmart.sources.schemas import INPUT_SCHEMAS
@@ -15,7 +16,7 @@ from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
 from wattmart.streaming.feeds import BATCHES, run_stream
-from wattmart.streaming.sinks import day_table, each_batch
+from wattmart.streaming.sinks import add_to_log, day_table, each_batch, revise_groups
 
 SUMMARY_SCHEMA = """
     zone_id bigint, date date, hour_count bigint, negative_price_hours bigint,
@@ -42,7 +43,7 @@ def summarise_prices(prices: DataFrame) -> DataFrame:
 
 
 def follow_prices(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
-    """Keep the daily statistics current by summarising anew each day that a batch touches.
+    """Keep the daily statistics current by summarising anew the zone-days that a batch touches.
 
     No row is too late, so no watermark could bound the state. Prices are logged by day instead.
     Copies in the log count once, so a batch may be repeated.
@@ -52,9 +53,11 @@ def follow_prices(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
     summary = summary_table(spark, job_dir)
 
     def update_days(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch)
-        days = log.partitions_of(batch)
-        summary.replace_partitions(summarise_prices(log.read_partitions(days)), covering=days)
+        days = add_to_log(log, batch, lambda rows: rows.distinct())
+        touched = as_lookup(batch.selectExpr("zone_id", "day AS date").distinct())
+        logged = log.read_partitions(days).withColumnRenamed("day", "date")
+        fresh = summarise_prices(logged.join(touched, touched.columns, "left_semi"))
+        revise_groups(summary, days, touched, fresh)
 
     dated = feed.withColumn("day", day_of("interval_start_utc")).where(F.isnotnull("day"))
     return [each_batch(dated, job_dir, update_days)]

@@ -4,36 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
-from datetime import datetime
-from functools import partial
 from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmart.session import settings
-from wattmart.sources.schemas import ARRIVAL_COLUMNS
-from wattmart.sources.tables import TICK, read_arrived_between, read_feed, read_table, table_path
+from wattmart.sources import intake
+from wattmart.sources.intake import INPUT_FILE_SCHEMA, InputFile
+from wattmart.sources.schemas import ARRIVAL_COLUMNS, INPUT_SCHEMAS
+from wattmart.sources.tables import TICK, read_feed, table_path
 from wattmart.storage import files
+from wattmart.storage.editions import Editions
 from wattmart.storage.files import join_path
-from wattmart.storage.parquet import Table
+from wattmart.storage.parquet import Table, literal_rows
+from wattmart.storage.workspace import checkpointed
 
 BATCHES = 3
 
+# An entry of the ledger names the input files that have landed whole, in so many slices.
+_LEDGER_SCHEMA = f"{INPUT_FILE_SCHEMA}, slices int"
+
 
 class Replay:
     """An input table that lands slice by slice in a folder which a stream watches.
 
-    Progress is whatever has landed completely. A later replay into the same ``job_dir`` goes on
-    from there, with the rows that arrived since.
+    A later replay into the same ``job_dir`` lands the rows that haven't landed yet, whatever their
+    time stamps. Usually those are the rows of the files that the ledger doesn't name. After a
+    stop, or if a file was rewritten or removed, the rows that did land are subtracted.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, name: str, job_dir: str) -> None:
-        self._spark, self._name, self._arrival = spark, name, ARRIVAL_COLUMNS[name]
+        self._spark, self._input_dir, self._name = spark, input_dir, name
         self._landing = join_path(job_dir, "landing", name)
-        self._between = partial(read_arrived_between, spark, input_dir, name)
-        self.rows = read_table(spark, input_dir, name)
+        self._slices = Editions(spark, self._landing)
+        self._ledger = Editions(spark, join_path(job_dir, "ledger", name))
 
     def feed(self) -> DataFrame:
         """The stream of the rows that land."""
@@ -42,26 +47,43 @@ class Replay:
 
     def land(self, batches: int) -> Iterator[int]:
         """Land the outstanding rows in equal spans of arrival time, one for each step."""
-        landed = 0
-        while self._slice(landed).exists():
+        present = intake.list_input_files(self._spark, self._input_dir, self._name)
+        entry_no, landed = self._ledger.current(), self._slices.current()
+        entry = self._entry(entry_no).read_or_empty().collect()
+        taken, accounted = {InputFile(*row[:3]) for row in entry}, entry[0].slices if entry else 0
+        if taken == present:
+            return
+        if not taken <= present:
+            taken, accounted = set(), 0
+        rows = self._outstanding(present - taken, range(accounted + 1, landed + 1))
+
+        for part in self._by_arrival(rows, batches):
             landed += 1
-        reached = self._last_arrival(landed)
-        outstanding = self._between(reached + TICK) if reached else self.rows
-        first, last = outstanding.agg(F.min(self._arrival), F.max(self._arrival)).first()
+            Table(self._spark, self._slices.folder(landed), rows.schema).overwrite(part)
+            yield landed
+        entry = [{**file._asdict(), "slices": landed} for file in present]
+        listing = literal_rows(self._spark, entry, _LEDGER_SCHEMA)
+        self._entry(entry_no + 1).overwrite(listing.coalesce(1))
+
+    def _outstanding(self, unread: set[InputFile], slices: range) -> DataFrame:
+        rows = intake.read_input_files(self._spark, self._input_dir, self._name, unread)
+        if not slices:
+            return rows
+        reader = self._spark.read.schema(INPUT_SCHEMAS[self._name])
+        landed = reader.parquet(*map(self._slices.folder, slices))
+        return checkpointed(rows.select(landed.columns).exceptAll(landed))
+
+    def _by_arrival(self, rows: DataFrame, batches: int) -> Iterator[DataFrame]:
+        arrival = ARRIVAL_COLUMNS[self._name]
+        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return
         limits = {first + (last + TICK - first) * step // batches for step in range(batches + 1)}
-        for number, span in enumerate(pairwise(sorted(limits)), landed):
-            self._slice(number).overwrite(self._between(*span))
-            yield number
+        for since, before in pairwise(f"TIMESTAMP_NTZ '{limit}'" for limit in sorted(limits)):
+            yield rows.where(f"{arrival} >= {since} AND {arrival} < {before}")
 
-    def _last_arrival(self, landed: int) -> datetime | None:
-        newest_first = (self._slice(number).read() for number in reversed(range(landed)))
-        arrivals = (rows.agg(F.max(self._arrival)).first()[0] for rows in newest_first)
-        return next(filter(None, arrivals), None)
-
-    def _slice(self, number: int) -> Table:
-        return Table(self._spark, join_path(self._landing, f"{number:06}"), self.rows.schema)
+    def _entry(self, number: int) -> Table:
+        return Table(self._spark, self._ledger.folder(number), _LEDGER_SCHEMA)
 
 
 def run_writers(writers: Sequence[DataStreamWriter], **trigger: object) -> None:
@@ -76,24 +98,13 @@ def run_writers(writers: Sequence[DataStreamWriter], **trigger: object) -> None:
 
 
 def _catch_up(replays: Sequence[Replay], writers: Sequence[DataStreamWriter], batches: int) -> None:
-    """Alternate between landing a slice of each table and letting the writers take it in.
-
-    The streams never see half a slice, so a watermark can't overtake rows that are still being
-    written. Each state partition costs files in every batch, however empty it is, so a small
-    replay gets no more of them than it has cores, and no batch is run just to expire state.
-    """
-    spark = replays[0].rows.sparkSession
-    splits = sum(replay.rows.rdd.getNumPartitions() for replay in replays)
-    key = "spark.sql.shuffle.partitions"
-    partitions = min(int(spark.conf.get(key)), max(splits, spark.sparkContext.defaultParallelism))
-    empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
-    with settings(spark, {key: partitions, empty_batches: "false"}):
-        steps = zip_longest(*(replay.land(batches) for replay in replays))
-        # The writers run at least once, since a stop may have left them a slice behind.
-        next(steps, None)
+    """Alternate between landing a slice of each table and letting the writers take it in whole."""
+    steps = zip_longest(*(replay.land(batches) for replay in replays))
+    # The writers run at least once, since a stop may have left them a slice behind.
+    next(steps, None)
+    run_writers(writers, availableNow=True)
+    for _ in steps:
         run_writers(writers, availableNow=True)
-        for _ in steps:
-            run_writers(writers, availableNow=True)
 
 
 def run_stream(
@@ -107,7 +118,7 @@ def run_stream(
 ) -> None:
     """Run the writers that ``connect`` makes from the named tables' streams and ``job_dir``.
 
-    The rows that arrived since the last run are replayed in ``batches`` slices. With
+    The rows that no earlier run took in are replayed in ``batches`` slices. With
     ``follow_seconds`` nothing is replayed: the tables are folders in which files keep landing,
     and they are checked that often until the job is stopped. A ``job_dir`` must keep to one of
     the two ways.

@@ -8,16 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattmart.functions.clock import day_of
 from wattmart.functions.exact import exact_sum
+from wattmart.operators.placement import as_lookup
 from wattmart.operators.versions import newest_groups
 from wattmart.plans.flows.documents import points, read_documents, skipped_responses
 from wattmart.plans.flows.requests import REQUEST
 from wattmart.plans.flows.rollups import hourly_totals
-from wattmart.sources.schemas import BORDER_HOUR, FLOW_AMOUNTS, HOURLY_FLOW_COLUMNS
+from wattmart.sources.schemas import BORDER, BORDER_HOUR, FLOW_AMOUNTS, HOURLY_FLOW_COLUMNS
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import cached, output_folder
 from wattmart.streaming.feeds import BATCHES, run_stream
-from wattmart.streaming.sinks import day_table, each_batch, set_aside
+from wattmart.streaming.sinks import add_to_log, day_table, each_batch, revise_groups, set_aside
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
@@ -50,7 +51,8 @@ def ingest_documents(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
 
     Each document is parsed once, and its hourly sums are logged by requested day and actual
     day. The two differ for readings outside the request, and the log's partitions tell which
-    days a refetch can change and which requests have a say in those.
+    days a refetch can change and which requests have a say in those. On these days, only the
+    borders of the batch are summed anew.
     """
     spark = feed.sparkSession
     log_path = join_path(job_dir, "response_hours")
@@ -61,17 +63,17 @@ def ingest_documents(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
         with cached(read_documents(batch)) as documents:
             set_aside(skipped_responses(documents), job_dir, "skipped_responses", batch_id)
             sums = hourly_totals(points(documents), [*REQUEST, *FETCH_ORDER])
-            log.append(sums.withColumn("day", day_of("hour_utc")))
+            add_to_log(log, sums.withColumn("day", day_of("hour_utc")), lambda old: old.distinct())
 
         fetched = hourly.partitions_of(batch.select(F.col("request_day").alias("day")))
         logged = log.partitions()
         days = {day for requested, day in logged if (requested,) in fetched}
         involved = {requested for requested, day in logged if day in days}
         rows = log.read_partitions([pair for pair in logged if pair[0] in involved])
-        hourly.replace_partitions(
-            _sum_last_fetches(rows).where(F.col("day").cast("string").isin(*days)),
-            covering=[(day,) for day in days],
-        )
+        touched = as_lookup(batch.select(*BORDER).distinct())
+        fresh = _sum_last_fetches(rows.join(touched, touched.columns, "left_semi"))
+        on_those_days = fresh.where(F.col("day").cast("string").isin(*days))
+        revise_groups(hourly, [(day,) for day in days], touched, on_those_days)
 
     return [each_batch(feed, job_dir, update_days)]
 

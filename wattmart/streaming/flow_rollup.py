@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmart.functions.clock import day_of
+from wattmart.functions.clock import day_of, floor_to_hour
+from wattmart.operators.placement import as_lookup
 from wattmart.plans.flows.rollups import current_readings, hourly_totals
-from wattmart.sources.schemas import HOURLY_FLOW_COLUMNS, INPUT_SCHEMAS
+from wattmart.sources.schemas import BORDER_HOUR, HOURLY_FLOW_COLUMNS, INPUT_SCHEMAS
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
 from wattmart.streaming.feeds import BATCHES, run_stream
-from wattmart.streaming.sinks import append_to, day_table, each_batch
+from wattmart.streaming.sinks import add_to_log, append_to, day_table, each_batch, revise_groups
 
 MAX_DELAY_HOURS = 48
 
@@ -32,21 +33,24 @@ def roll_up_feed(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
     """Keep hourly totals of each reading's newest version, and append late ones to a side table.
 
     A revision has to displace its earlier version, which a running sum can't do. So readings
-    are logged by day, and the days of a batch are summed anew from the log: the last three at
-    most, as older readings are late. Copies in the log count once, so a batch may be repeated.
+    are logged by day, and the border-hours of a batch are summed anew from the log. Copies in the
+    log count once, so a batch may be repeated.
     """
     spark = feed.sparkSession
     log = day_table(spark, job_dir, "readings", INPUT_SCHEMAS["flow_readings"])
     hourly = hourly_table(spark, job_dir)
+    day, hour = day_of("timestamp_utc"), floor_to_hour("timestamp_utc")
 
-    def update_days(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch)
-        totals = hourly_totals(current_readings(log.read_partitions(log.partitions_of(batch))))
-        hourly.replace_partitions(totals.withColumn("day", day_of("hour_utc")))
+    def update_hours(batch: DataFrame, batch_id: int) -> None:
+        days = add_to_log(log, batch, lambda rows: current_readings(rows).withColumn("day", day))
+        touched = as_lookup(batch.withColumn("hour_utc", hour).select(*BORDER_HOUR).distinct())
+        logged = log.read_partitions(days).withColumn("hour_utc", hour)
+        totals = hourly_totals(current_readings(logged.join(touched, touched.columns, "left_semi")))
+        revise_groups(hourly, days, touched, totals.withColumn("day", day_of("hour_utc")))
 
     counted = feed.where(~is_late() & F.isnotnull("neighbor_id"))
     return [
-        each_batch(counted.withColumn("day", day_of("timestamp_utc")), job_dir, update_days),
+        each_batch(counted.withColumn("day", day), job_dir, update_hours),
         append_to(feed.where(is_late()), job_dir, "late_readings"),
     ]
 

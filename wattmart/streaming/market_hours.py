@@ -2,75 +2,86 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmart.functions.clock import hour_number, instant
+from wattmart.functions.clock import day_of
 from wattmart.functions.labels import COARSE_PRICE_BANDS, is_valid_price
 from wattmart.plans.warehouse.generation import TOTALS, with_totals
 from wattmart.sources.schemas import ZONE_HOUR, doubles
-from wattmart.sources.tables import read_tables
 from wattmart.storage.files import join_path
+from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
 from wattmart.streaming.feeds import BATCHES, run_stream
-from wattmart.streaming.sinks import append_to
+from wattmart.streaming.sinks import append_to, each_batch
 
 MAX_DELAY_HOURS = 168
 
-# Day-ahead prices are known up to a day and a half before their hour.
-MAX_LEAD_HOURS = 48
+_VALUES = f"zone_id bigint, interval_start_utc timestamp_ntz, {doubles(*TOTALS, 'price_eur_mwh')}"
+_LOG_SCHEMA = f"{_VALUES}, feed string, loaded_at timestamp_ntz, day date, batch_id bigint"
+PAIRS_SCHEMA = f"{_VALUES}, price_band string, complete_at timestamp_ntz, batch_id bigint"
 
-PAIRS_SCHEMA = f"""
-    zone_id bigint, interval_start_utc timestamp_ntz, {doubles(*TOTALS, "price_eur_mwh")},
-    price_band string, complete_at timestamp_ntz
-"""
+_REASON_TO_SET_ASIDE = f"""CASE
+    WHEN interval_start_utc IS NULL THEN 'no_time'
+    WHEN loaded_at > interval_start_utc + INTERVAL {MAX_DELAY_HOURS} HOURS THEN 'late'
+END"""
 
 
-def _reason_to_set_aside(max_lead_hours: int) -> Column:
-    return F.expr(f"""CASE
-        WHEN interval_start_utc IS NULL THEN 'no_time'
-        WHEN loaded_at > interval_start_utc + INTERVAL {MAX_DELAY_HOURS} HOURS THEN 'late'
-        WHEN loaded_at < interval_start_utc - INTERVAL {max_lead_hours} HOURS THEN 'early'
-    END""")
+def pairs_table(spark: SparkSession, job_dir: str) -> Table:
+    """The stored pairs, divided by the batch that completed them."""
+    return Table(spark, join_path(job_dir, "pairs"), PAIRS_SCHEMA, partition_by=("batch_id",))
 
 
-def pair_feeds(
-    generation: DataFrame, prices: DataFrame, job_dir: str, max_lead_hours: int = MAX_LEAD_HOURS
-) -> list[DataStreamWriter]:
-    """Append each pair of a generation row and a valid price of the same zone-hour, once.
+def _completed_pairs(logged: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of logged rows of which at least one came in the given batch."""
+    generation = logged.where("feed = 'generation'").drop("feed", "price_eur_mwh")
+    prices = logged.where("feed = 'price'").selectExpr(
+        *ZONE_HOUR, "price_eur_mwh", "loaded_at AS priced_at", "batch_id"
+    )
 
-    Each feed has to arrive in ``loaded_at`` order. Rows without a time or more than a week late
-    go to a side table, and so do rows loaded implausibly far ahead of their hour, which would
-    push the watermark past rows still to come. The watermark trails by lead plus delay, so the
-    join never drops a row and forgets an hour once no partner can turn up.
-    """
-    reason = _reason_to_set_aside(max_lead_hours)
+    def pairs(generated: str, priced: str) -> DataFrame:
+        left = generation.where(f"batch_id {generated} {batch_id}").drop("batch_id")
+        right = prices.where(f"batch_id {priced} {batch_id}").drop("batch_id")
+        return left.join(right, ["interval_start_utc", "zone_id"])
+
+    return (
+        pairs("=", "<=")
+        .unionByName(pairs("<", "="))
+        .withColumn("price_band", COARSE_PRICE_BANDS.label("price_eur_mwh"))
+        .withColumn("complete_at", F.greatest("loaded_at", "priced_at"))
+        .withColumn("batch_id", F.lit(batch_id))
+    )
 
-    def in_time(feed: DataFrame, *columns: Column | str) -> DataFrame:
-        keyed = feed.where(reason.isNull()).select(
-            "zone_id", instant("interval_start_utc").alias("hour"), *columns
-        )
-        return keyed.withWatermark("hour", f"{max_lead_hours + MAX_DELAY_HOURS + 1} hours")
 
-    left = in_time(with_totals(generation), "interval_start_utc", *TOTALS, "loaded_at")
-    right = in_time(
-        prices.where(is_valid_price()), "price_eur_mwh", F.col("loaded_at").alias("priced_at")
-    )
-    pairs = left.join(right, ["zone_id", "hour"]).select(
-        *ZONE_HOUR,
-        *TOTALS,
-        "price_eur_mwh",
-        COARSE_PRICE_BANDS.label("price_eur_mwh").alias("price_band"),
-        F.greatest("loaded_at", "priced_at").alias("complete_at"),
-    )
-    both = generation.withColumn("feed", F.lit("generation")).unionByName(
-        prices.withColumn("feed", F.lit("price")), allowMissingColumns=True
+def pair_feeds(generation: DataFrame, prices: DataFrame, job_dir: str) -> list[DataStreamWriter]:
+    """Add each pair of a generation row and a valid price of the same zone-hour, once.
+
+    Rows without a time or more than a week late go to a side table. The others may come in any
+    order and any time ahead of their hour, so no watermark could expire them. They are logged by
+    day and batch instead, and a batch is joined with its own days of the log. That leaves the
+    executors without state and lets Spark split a hot hour. A repeated batch replaces its parts.
+    """
+    spark = generation.sparkSession
+    log = Table(spark, join_path(job_dir, "rows"), _LOG_SCHEMA, partition_by=("day", "batch_id"))
+    pairs = pairs_table(spark, job_dir)
+
+    def add_pairs(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({"day": day_of("interval_start_utc"), "batch_id": F.lit(batch_id)})
+        log.replace_partitions(rows)
+        days = {(day,) for day, _ in log.partitions_of(rows)}
+        pairs.replace_partitions(_completed_pairs(log.read_partitions(days), batch_id))
+
+    both = (
+        generation.withColumn("feed", F.lit("generation"))
+        .unionByName(prices.withColumn("feed", F.lit("price")), allowMissingColumns=True)
+        .withColumn("reason", F.expr(_REASON_TO_SET_ASIDE))
     )
-    set_aside = both.withColumn("reason", reason).where(F.isnotnull("reason"))
-    return [append_to(pairs, job_dir, "pairs"), append_to(set_aside, job_dir, "set_aside")]
+    usable = both.where(F.isnull("reason") & ((F.col("feed") == "generation") | is_valid_price()))
+    return [
+        each_batch(with_totals(usable), job_dir, add_pairs),
+        append_to(both.where(F.isnotnull("reason")), job_dir, "set_aside"),
+    ]
 
 
 def stream_generation_price_join(
@@ -80,21 +91,11 @@ def stream_generation_price_join(
     batches: int = BATCHES,
     follow_seconds: int | None = None,
 ) -> DataFrame:
-    """Join the generation and price feeds, emitting each hour once both sides are in.
-
-    The allowed lead is widened to the longest in the tables, so no stored row counts as early.
-    """
+    """Join the generation and price feeds, emitting each hour once both sides are in."""
     job_dir = join_path(output_folder(spark, output_dir), "live", "market_hours")
     names = ["generation_hours", "price_hours"]
-    generation, prices = read_tables(spark, input_dir, *names)
-
-    lead = hour_number("interval_start_utc") - hour_number("loaded_at")
-    stored = generation.unionByName(prices, allowMissingColumns=True)
-    max_lead_hours = max(stored.agg(F.max(lead)).first()[0] or 0, MAX_LEAD_HOURS)
-
-    connect = partial(pair_feeds, max_lead_hours=max_lead_hours)
-    run_stream(spark, input_dir, names, connect, job_dir, batches, follow_seconds)
-    return spark.read.schema(PAIRS_SCHEMA).parquet(join_path(job_dir, "pairs"))
+    run_stream(spark, input_dir, names, pair_feeds, job_dir, batches, follow_seconds)
+    return pairs_table(spark, job_dir).read_or_empty().drop("batch_id")
 
 
 JOBS = (stream_generation_price_join,)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattmart.functions.clock import day_of
 from wattmart.functions.labels import is_valid_price
-from wattmart.operators.placement import spread
+from wattmart.operators.placement import as_lookup, spread
 from wattmart.operators.versions import newest
 from wattmart.plans.exports import lines
 from wattmart.plans.exports.cleaning import DELIVERY_ORDER, clean_prices, home_prices
@@ -17,7 +17,7 @@ from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import cached, output_folder
 from wattmart.streaming.feeds import BATCHES, run_stream
-from wattmart.streaming.sinks import append_to, day_table, each_batch
+from wattmart.streaming.sinks import add_to_log, append_to, day_table, each_batch, revise_groups
 
 _PRICE_COLUMNS = "zone_id bigint, interval_start_utc timestamp_ntz, price_eur_mwh double"
 _DELIVERY_COLUMNS = "received_at timestamp_ntz, file_id bigint, line_no int"
@@ -32,31 +32,31 @@ def prices_table(spark: SparkSession, job_dir: str) -> Table:
 def merge_exports(feed: DataFrame, job_dir: str) -> list[DataStreamWriter]:
     """Keep the last received valid price of each zone-hour, and quarantine rejected lines.
 
-    All valid prices are logged by day, and the days of a batch are decided anew from the log.
+    All valid prices are logged by day, and a batch's zone-hours are decided anew from the log.
     Files are counted by their ids, so a repeated batch doesn't count twice.
     """
     spark = feed.sparkSession
     log = day_table(spark, job_dir, "offers", f"{_PRICE_COLUMNS}, {_DELIVERY_COLUMNS}")
     prices = prices_table(spark, job_dir)
 
-    def update_days(batch: DataFrame, batch_id: int) -> None:
+    def update_hours(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_prices(lines.split_exports(spread(batch)))
         valid = home_prices(cleaned).where(is_valid_price())
         with cached(valid.withColumn("day", day_of("interval_start_utc"))) as offers:
-            log.append(offers)
-            days = log.partitions_of(offers)
+            days = add_to_log(log, offers, lambda rows: rows.distinct())
+            touched = as_lookup(offers.select(*ZONE_HOUR).distinct())
         winners = newest(
-            log.read_partitions(days),
+            log.read_partitions(days).join(touched, touched.columns, "left_semi"),
             [*ZONE_HOUR, "day"],
             DELIVERY_ORDER,
             carry=["price_eur_mwh"],
             file_count=F.count_distinct("file_id"),
         )
-        prices.replace_partitions(winners.withColumnRenamed("file_id", "source_file_id"))
+        revise_groups(prices, days, touched, winners.withColumnRenamed("file_id", "source_file_id"))
 
     files = feed.withColumn("feed", F.lit(lines.PRICE_FEED))
     return [
-        each_batch(files, job_dir, update_days),
+        each_batch(files, job_dir, update_hours),
         append_to(lines.rejected_lines(lines.split_exports(files)), job_dir, "rejected_lines"),
     ]
 

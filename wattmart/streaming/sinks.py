@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmart.storage.files import join_path
-from wattmart.storage.parquet import Table
+from wattmart.storage.parquet import Partition, Table
+
+# A day of a log is compacted once this many batches have added files to it.
+MAX_LOG_WRITES = 16
 
 
 def day_table(spark: SparkSession, job_dir: str, name: str, columns: str) -> Table:
@@ -17,6 +20,30 @@ def day_table(spark: SparkSession, job_dir: str, name: str, columns: str) -> Tab
     return Table(spark, path, f"{columns}, day date", partition_by=("day",), sort_by=("zone_id",))
 
 
+def add_to_log(
+    log: Table, rows: DataFrame, collapse: Callable[[DataFrame], DataFrame]
+) -> set[Partition]:
+    """Append rows to a log in which copies count once, and return the partitions they fall in.
+
+    Partitions that have been added to often are rewritten as ``collapse`` leaves them.
+    """
+    log.recover()
+    log.append(rows)
+    partitions = log.partitions_of(rows)
+    if scattered := log.scattered(partitions, MAX_LOG_WRITES):
+        log.rewrite_partitions(collapse(log.read_partitions(scattered)))
+    return partitions
+
+
+def revise_groups(
+    table: Table, days: Collection[Partition], touched: DataFrame, fresh: DataFrame
+) -> None:
+    """Put ``fresh`` rows in the place of the groups whose keys are ``touched``, on some days."""
+    table.recover()
+    kept = table.read_partitions(days).join(touched, touched.columns, "left_anti")
+    table.rewrite_partitions(kept.unionByName(fresh.select(table.columns)), covering=days)
+
+
 def each_batch(
     rows: DataFrame, job_dir: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
