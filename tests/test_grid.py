@@ -11,6 +11,7 @@ import pytest
 from pytest import approx
 
 from tests.support import frame, sql_frame, tuples
+from wattmart.operators import mixing
 from wattmart.operators.components import with_components
 from wattmart.operators.mixing import with_mixed_values
 from wattmart.plans.borders.grid import price_coupled_regions, renewable_flow_tracing
@@ -108,7 +109,28 @@ def test_mixing_handles_cycles_and_ignores_unknown_zones(spark, max_rows):
     assert found == approx(mixed_values(nodes, inflows), rel=1e-11)
 
 
-def test_mixing_is_exact_when_circling_flows_dwarf_the_supplies(spark):
+@pytest.mark.parametrize("max_rows", [1000, 1], ids=["in_task", "by_joins"])
+def test_mixing_is_exact_when_circling_flows_dwarf_the_supplies(spark, max_rows):
     nodes = {1: (0.01, 100.0), 2: (0.03, 0.0), 3: (0.02, 50.0), 4: (5.0, 20.0), 5: (1.0, 90.0)}
     inflows = {(1, 2): 1e4, (2, 3): 2e4, (3, 1): 1e4, (2, 1): 5e3, (4, 1): 3.0, (1, 5): 0.01}
+    nodes |= {6: (50.0, 100.0), 7: (50.0, 0.0)}
+    inflows |= {(6, 7): 1000.0, (7, 6): 1000.0}
+    found = mix(spark, nodes, inflows, max_rows=max_rows)
+    assert found == approx(mixed_values(nodes, inflows), rel=1e-8)
+    assert (found[6], found[7]) == approx((2100 / 41, 2000 / 41), rel=1e-13)
+
+
+def test_mixing_solves_a_large_mesh_of_circling_flows(spark):
+    random = Random(1)
+    nodes = {zone: (10 ** random.uniform(-2, 2), random.uniform(0, 100)) for zone in range(300)}
+    inflows = {tuple(random.sample(range(300), 2)): 10 ** random.uniform(0, 4) for _ in range(900)}
     assert mix(spark, nodes, inflows) == approx(mixed_values(nodes, inflows), rel=1e-8)
+
+
+def test_settled_nodes_leave_the_joins(spark, monkeypatch):
+    sizes, sweep = [], mixing._sweep
+    monkeypatch.setattr(mixing, "_sweep", lambda t, e: sizes.append(t.count()) or sweep(t, e))
+    nodes = {zone: (10.0, float(zone)) for zone in range(9)}
+    inflows = {(zone + 1, zone): 1.0 for zone in range(8)}
+    assert mix(spark, nodes, inflows, max_rows=1) == approx(mixed_values(nodes, inflows))
+    assert sizes == [9 + 8, 3 + 2]

@@ -13,8 +13,8 @@ from wattmart.operators.hourly_graphs import (
     solve_by_hour,
     with_node_positions,
 )
-from wattmart.storage.parquet import store
-from wattmart.storage.workspace import checkpointed, output_folder
+from wattmart.storage.editions import Scratch
+from wattmart.storage.workspace import checkpointed
 
 
 def _label_in_task(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
@@ -55,14 +55,14 @@ def _label_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
     After a number of passes that is logarithmic in practice, every component is a star around
     its smallest zone.
     """
+    scratch = Scratch()
     while True:
         both_ways = links.unionByName(
             links.selectExpr("hour_no", "neighbor_id AS zone_id", "zone_id AS neighbor_id")
         )
         links = _relink_to_smallest(both_ways, "if(neighbor_id > zone_id, neighbor_id, NULL)")
         links = _relink_to_smallest(links, "explode(array(zone_id, neighbor_id))")
-        # A checkpoint would pass on Spark's size estimate, which these self-joins square.
-        links = store(links, output_folder(links.sparkSession, None))
+        links = scratch.replace(links)
         if _forms_stars(links):
             break
     labelled = nodes.join(links, NODE, "left").select(

@@ -7,6 +7,11 @@ Every node blends its own supply with what flows in from other nodes, which is a
 With positive supplies this linear system has one solution, cycles or not. Substituting the
 neighbours' values over and over approaches it. The part of a node's blend that hasn't yet been
 traced back to any supply is tracked along the way; it bounds the error and says when to stop.
+
+Where circling flows dwarf the supplies, that part hardly shrinks. Such a node is *bypassed*: those
+who take from it take from its supply and its sources instead, and what would flow back to
+themselves cancels. That is exact, never subtracts, and happens to a node once at most. So both
+solvers end on every graph, and they add links only around the cycles that need it.
 """
 
 from __future__ import annotations
@@ -24,94 +29,144 @@ from wattmart.operators.hourly_graphs import (
     solve_by_hour,
     with_node_positions,
 )
-from wattmart.storage.workspace import checkpointed
+from wattmart.storage.editions import Scratch
+from wattmart.storage.parquet import Table
+from wattmart.storage.workspace import output_folder
 
 UNTRACED_LIMIT = 1e-14
-MAX_SWEEPS = 500
 
+# A node is slow if more than this share of its untraced part outlasts so many sweeps.
+SLOW_SHARE = 0.25
+SWEEPS_AT_A_TIME = 6
 
-def _eliminate(inflows: dict[int, dict[int, float]], known: np.ndarray, value: np.ndarray) -> dict:
-    """Solve for some nodes exactly, by sparse elimination that never subtracts.
 
-    ``inflows`` holds what they take from one another. ``known`` is the weight of everything else
-    that they blend, and ``value`` its weighted sum.
-    """
-    takers = {node: set() for node in inflows}
-    for node, sources in inflows.items():
-        for source in sources:
-            takers[source].add(node)
-    order = sorted(inflows, key=lambda node: len(inflows[node]) * len(takers[node]))
-    totals = {}
-    for node in order:
-        totals[node] = known[node] + sum(inflows[node].values())
-        for taker in takers[node] - totals.keys():
-            part = inflows[taker].pop(node) / totals[node]
-            known[taker] += part * known[node]
-            value[taker] += part * value[node]
-            for source in inflows[node].keys() - {taker}:
-                passed_on = part * inflows[node][source]
-                inflows[taker][source] = inflows[taker].get(source, 0) + passed_on
-                takers[source].add(taker)
-    solved = {}
-    for node in reversed(order):
-        taken = sum(weight * solved[source] for source, weight in inflows[node].items())
-        solved[node] = (value[node] + taken) / totals[node]
-    return solved
+def _bypass_in_task(
+    links: pd.DataFrame, supply: np.ndarray, own: np.ndarray, slowness: np.ndarray
+) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Bypass the nodes of positive ``slowness`` that have no slower neighbour."""
+    size, near, far = len(supply), links["near"].to_numpy(), links["far"].to_numpy()
+    is_bypassed = slowness > 0
+    is_bypassed[np.where(slowness[near] < slowness[far], near, far)] = False
+    available = supply + np.bincount(near, links["inflow"], size)
+
+    cut = links[is_bypassed[far]].rename(columns={"far": "via"})
+    cut = cut.assign(part=cut.pop("inflow") / available[cut["via"]])
+    gained = cut["part"] * supply[cut["via"]]
+    supply = supply + np.bincount(cut["near"], gained, size)
+    pull = gained * (own[cut["via"]] - own[cut["near"]])
+    own = own + np.bincount(cut["near"], pull, size) / supply
+    direct = cut.merge(links.rename(columns={"near": "via"})).query("near != far")
+    direct = direct.assign(inflow=direct["inflow"] * direct["part"])
+    merged = pd.concat([links[~is_bypassed[far]], direct]).groupby(["near", "far"], as_index=False)
+    return merged["inflow"].sum(), supply, own
 
 
 def _mix_in_task(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    links = with_node_positions(nodes, links)
-    near, far, inflow = (links[name].to_numpy() for name in ("near", "far", "inflow"))
+    links, size = with_node_positions(nodes, links)[["near", "far", "inflow"]], len(nodes)
+    nodes = nodes.assign(total_inflow=np.bincount(links["near"], links["inflow"], size) * 1.0)
     supply, own = nodes["supply"].to_numpy(), nodes["own"].to_numpy()
-
-    def per_node(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(near, amounts, len(nodes)).astype(float)
-
-    total_inflow = per_node(inflow)
-    weight = inflow / (supply + total_inflow)[near]
-    mixed, untraced = own, np.ones(len(nodes))
-    for _ in range(MAX_SWEEPS):
-        mixed = own + per_node(weight * (mixed[far] - own[near]))
-        untraced = per_node(weight * untraced[far])
-        is_open = untraced > UNTRACED_LIMIT
-        if not is_open.any():
-            break
-    else:
-        # What circles here dwarfs the supplies, so substitution would take practically forever.
-        inflows = {node: {} for node in np.flatnonzero(is_open)}
-        among_open = is_open[near] & is_open[far]
-        for taker, source, amount in zip(near[among_open], far[among_open], inflow[among_open]):
-            inflows[taker][source] = amount
-        settled = np.where(among_open, 0, inflow)
-        solved = _eliminate(
-            inflows, supply + per_node(settled), supply * own + per_node(settled * mixed[far])
+    mixed, untraced, random = own, np.ones(size), np.random.default_rng(0)
+    while (untraced > UNTRACED_LIMIT).any():
+        near, far, inflow = (links[name].to_numpy() for name in links)
+        weight, before = inflow / (supply + np.bincount(near, inflow, size))[near], untraced
+        for _ in range(SWEEPS_AT_A_TIME):
+            mixed = own + np.bincount(near, weight * (mixed[far] - own[near]), size)
+            untraced = np.bincount(near, weight * untraced[far], size)
+        slow = np.unique(far[(untraced > np.maximum(SLOW_SHARE * before, UNTRACED_LIMIT))[far]])
+        if len(slow):
+            slowness = np.zeros(size)
+            slowness[slow] = np.ceil(np.log2(untraced[slow] / UNTRACED_LIMIT))
+            slowness[slow] += random.random(len(slow))
+            links, supply, own = _bypass_in_task(links, supply, own, slowness)
+    return nodes.assign(mixed=mixed)
+
+
+def _sweep(terms: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Better estimates for the open nodes, and whether each ``is_slow``.
+
+    A node's ``terms`` are an ``amount`` from each neighbour. That from the node itself is its
+    supply, whose value is ``own``.
+    """
+    blend = named(
+        mixed="sum(amount * nvl(own, mixed)) / sum(amount)",
+        untraced="sum(amount * nvl2(own, 0, untraced)) / sum(amount)",
+        before="max(nvl2(own, before, NULL))",
+        available="sum(amount)",
+    )
+    estimates = estimates.withColumn("before", F.col("untraced"))
+    for _ in range(SWEEPS_AT_A_TIME):
+        sources = estimates.withColumnRenamed("zone_id", "neighbor_id")
+        estimates = terms.join(sources, NEIGHBOR).groupBy(*NODE).agg(*blend)
+    is_slow = f"untraced > greatest({SLOW_SHARE} * before, {UNTRACED_LIMIT})"
+    return estimates.selectExpr("*", f"{is_slow} AS is_slow")
+
+
+def _slowest(terms: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The slow nodes that others take from and that have no slower neighbour of that kind."""
+    links = terms.where("own IS NULL").select(*NODE, "neighbor_id")
+    slowness = "struct(ceil(log2(untraced)), xxhash64(zone_id, untraced), zone_id) AS slowness"
+    slow = (
+        estimates.where("is_slow")
+        .join(links.select(*NEIGHBOR).toDF(*NODE), NODE, "left_semi")
+        .selectExpr(*NODE, "available", slowness)
+    )
+    beaten = (
+        links.join(slow, NODE)
+        .join(slow.select(*NODE, "slowness").toDF(*NEIGHBOR, "rival"), NEIGHBOR)
+        .selectExpr("hour_no", "if(slowness < rival, zone_id, neighbor_id) AS zone_id")
+    )
+    return slow.join(beaten, NODE, "left_anti")
+
+
+def _substitute(terms: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """Replace what is taken from some neighbours by ``part``s, of a ``value`` or a ``source``."""
+    stand_ins = stand_ins.toDF(*NEIGHBOR, "source", "part", "value")
+    is_kept = "own IS NOT NULL OR part IS NULL"
+    return (
+        terms.join(stand_ins, NEIGHBOR, "left")
+        # A bypassed node's supply meets all of the node's own stand-ins, and must stay one term.
+        .where("own IS NULL OR part IS NULL OR value IS NOT NULL")
+        .selectExpr(
+            *NODE,
+            f"if({is_kept}, neighbor_id, nvl2(value, zone_id, source)) AS neighbor_id",
+            f"if({is_kept}, amount, amount * part) AS amount",
+            "nvl(own, value) AS own",
         )
-        mixed[list(solved)] = list(solved.values())
-    return nodes.assign(total_inflow=total_inflow, mixed=mixed)
+        .where("own IS NOT NULL OR neighbor_id != zone_id")
+        .groupBy(*NODE, "neighbor_id")
+        .agg(*named(own="sum(amount * own) / sum(amount)", amount="sum(amount)"))
+    )
+
+
+def _reduce(terms: DataFrame, estimates: DataFrame, bypass: bool) -> DataFrame:
+    """The terms of the open nodes, with the slowest bypassed and settled sources as supply."""
+    if bypass:
+        bypassed = terms.join(_slowest(terms, estimates), NODE)
+        parts = bypassed.selectExpr(*NODE, "neighbor_id", "amount / available", "own")
+        terms = _substitute(terms, parts)
+    settled = estimates.where(F.col("untraced") <= UNTRACED_LIMIT)
+    values = settled.selectExpr(*NODE, "zone_id AS source", "1D", "mixed")
+    return _substitute(terms.join(settled, NODE, "left_anti"), values)
 
 
 def _mix_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    spark, open_terms, latest = nodes.sparkSession, Scratch(), Scratch()
+    schema = "hour_no bigint, zone_id bigint, mixed double"
+    solved = Table(spark, output_folder(spark, None), schema)
+    terms = nodes.selectExpr(*NODE, "zone_id AS neighbor_id", "own", "supply AS amount").union(
+        links.selectExpr(*NODE, "neighbor_id", "NULL", "inflow")
+    )
+    estimates = nodes.selectExpr(*NODE, "own AS mixed", "1D AS untraced")
+    is_open = F.col("untraced") > UNTRACED_LIMIT
+    while True:
+        estimates = latest.replace(_sweep(terms, estimates))
+        solved.append(estimates.where(~is_open))
+        any_open, any_slow = estimates.agg(F.bool_or(is_open), F.bool_or("is_slow")).first()
+        if not any_open:
+            break
+        terms = open_terms.replace(_reduce(terms, estimates, any_slow))
     totals = links.groupBy(*NODE).agg(F.sum("inflow").alias("total_inflow"))
-    fixed = checkpointed(nodes.join(totals, NODE, "left").fillna(0, ["total_inflow"]))
-    own, available = F.col("own"), F.col("supply") + F.col("total_inflow")
-    state = fixed.withColumns({"mixed": own, "untraced": F.lit(1.0)})
-    for _ in range(MAX_SWEEPS):
-        sources = state.withColumnRenamed("zone_id", "neighbor_id")
-        taken = (
-            links.join(sources, NEIGHBOR)
-            .groupBy(*NODE)
-            .agg(*named(mixed="sum(inflow * mixed)", untraced="sum(inflow * untraced)"))
-        )
-        blended = {
-            "mixed": own + (F.col("mixed") - own * F.col("total_inflow")) / available,
-            "untraced": F.col("untraced") / available,
-        }
-        state = checkpointed(
-            fixed.join(taken, NODE, "left").fillna(0, list(blended)).withColumns(blended)
-        )
-        if state.where(F.col("untraced") > UNTRACED_LIMIT).isEmpty():
-            return state.drop("untraced")
-    raise ArithmeticError(f"Flows are still circling after {MAX_SWEEPS} sweeps")
+    return nodes.join(totals, NODE, "left").fillna(0, ["total_inflow"]).join(solved.read(), NODE)
 
 
 def with_mixed_values(
