@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import DAY, HOUR, assert_same_rows, at, frame, sql_frame, table, tuples
+from wattmart.operators.k_means import fit_centres, with_nearest
 from wattmart.plans.history.prices import read_current_prices
 from wattmart.plans.models import anomalies, flow_imputation, forecast, price_models, price_shapes
+from wattmart.plans.models.weights import load_weights
 from wattmart.plans.statistics.regressions import PRICE, SHARE, read_points
 from wattmart.plans.warehouse.fact import read_market_fact
-from wattmart.sources.schemas import ZONE_HOUR
+from wattmart.sources.schemas import ZONE_HOUR, doubles
 
 BEFORE_ALL_DATA = date(2000, 1, 1)
 
@@ -92,6 +94,7 @@ def test_models_fall_back_when_there_is_nothing_to_learn(spark, odd_dir, tmp_pat
     assert set(tuples(predictions, "predicted_eur_mwh")) == {(None,)}
     scores = price_models.score_negative_prices(points.where(f"{PRICE} < 0"), f"{tmp_path}/b")
     assert set(tuples(scores, "probability")) == {(1.0,)}
+    assert load_weights(spark, f"{tmp_path}/b/weights") == {"intercept": np.inf}
     prices = read_current_prices(spark, odd_dir)
     naive = to_pandas(forecast.forecast_prices(prices, BEFORE_ALL_DATA))
     assert len(naive) and naive.forecast_eur_mwh.equals(naive.naive_eur_mwh)
@@ -152,6 +155,24 @@ def test_few_distinct_shapes_each_get_a_cluster(spark, sizes):
     assert tuples(days, "zone_id", "cluster_id", "distance") == expected
 
 
+def test_shapes_that_differ_by_cents_are_clustered_just_as_well(spark):
+    cents = np.random.default_rng(0).integers(0, 4, (1500, 24))
+    rows = [(1, at("2015-01-01") + k * HOUR, (4000 + c) / 100) for k, c in enumerate(cents.flat)]
+    prices = frame(spark, f"zone_id bigint, interval_start_utc timestamp_ntz, {PRICE} double", rows)
+    days, _ = price_shapes.cluster_shapes(price_shapes.daily_shapes(prices))
+    cluster = to_pandas(days).sort_values("date").cluster_id.values
+    shapes = cents - cents.mean(axis=1, keepdims=True)
+    means = np.array([shapes[cluster == number].mean(axis=0) for number in range(4)])
+    assert set(cluster) == {0, 1, 2, 3}
+    assert (np.linalg.norm(shapes[:, None] - means, axis=2).argmin(1) == cluster).mean() >= 0.98
+
+
+def test_points_that_the_seeding_misses_still_get_their_clusters(spark):
+    points = spark.range(500).selectExpr("id", "array(double(greatest(id - 497, 0))) AS point")
+    placed = with_nearest(points, fit_centres(points, ["id"], 4, seed_rows=5), "cluster")
+    assert tuples(placed.groupBy("cluster").count(), "count") == [(1,), (1,), (498,)]
+
+
 def test_planted_generation_faults_are_found_and_nothing_else(spark):
     random = np.random.default_rng(0)
     rows = [
@@ -182,13 +203,15 @@ def test_planted_generation_faults_are_found_and_nothing_else(spark):
     assert (found[100][2], found[240][2]) == ("lignite_mwh", "photovoltaics_mwh")
 
 
-def test_every_timed_generation_row_is_scored_unless_it_is_empty(spark, odd_dir):
+def test_every_timed_generation_row_is_scored_and_faults_rank_first(spark, odd_dir):
     scores = to_pandas(anomalies.generation_anomaly_scores(spark, odd_dir))
     totals = sql_frame("generation_totals", odd_dir).dropna(subset="interval_start_utc")
     is_empty = scores.fault == "empty"
     assert (len(scores), is_empty.sum()) == (len(totals), totals.total_generation_mwh.isna().sum())
-    assert scores.loc[is_empty, ["anomaly_score", "column_name"]].isna().all(axis=None)
-    assert np.isfinite(scores.anomaly_score[~is_empty]).all()
+    assert scores.column_name[is_empty].isna().all()
+    assert np.isfinite(scores.anomaly_score).all()
+    by_fault = scores.groupby(scores.fault.notna()).anomaly_score
+    assert by_fault.min()[True] > by_fault.max()[False]
 
 
 def test_imputation_recovers_hidden_flows_better_than_the_zones_mean(spark, sample_dir):
@@ -211,3 +234,16 @@ def test_every_unknown_hour_gets_one_estimate(spark, odd_dir):
     assert sorted(zip(estimates.zone_id, estimates.interval_start_utc)) == unknown
     assert np.isfinite(estimates.net_flow_mwh).all()
     assert set(estimates.method[estimates.zone_id == 4]) == {"market_model"}
+
+
+def test_a_zones_own_model_takes_over_gradually(spark):
+    def hour(zone: int, number: int, net: float | None) -> tuple:
+        return zone, at("2021-01-01") + number * HOUR, net, 50.0, 40.0, 1000.0
+
+    sizes = {1: 5, 2: 47, 3: 48, 4: 49, 5: 500}
+    rows = [hour(zone, k, 100.0) for zone, size in sizes.items() for k in range(size)]
+    rows += [hour(9, k, -100.0) for k in range(649)] + [hour(zone, 5000, None) for zone in sizes]
+    figures = doubles("net_flow_mwh", SHARE, PRICE, "total_generation_mwh")
+    fact = frame(spark, f"zone_id bigint, interval_start_utc timestamp_ntz, {figures}", rows)
+    found = dict(tuples(flow_imputation.impute_flows(fact), "zone_id", "net_flow_mwh"))
+    assert found == approx({1: 1.1, 2: 48.9, 3: 50.0, 4: 51.0, 5: 99.1}, abs=0.1)

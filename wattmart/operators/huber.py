@@ -16,8 +16,6 @@ from wattmart.operators.placement import broadcast_if_small
 from wattmart.operators.versions import newest
 from wattmart.storage.workspace import checkpointed
 
-MAX_PASSES = 500
-
 # What a candidate line carries besides its group's key and the damping of the step to it.
 _LINE = ("centre", "level", "slope", "earlier_loss")
 
@@ -89,7 +87,8 @@ def fit_huber_lines(points: DataFrame, starts: DataFrame, key: str, threshold: f
 
     ``points`` has the key, ``x`` and ``y``, and is read once per pass, so it should be cached.
     ``starts`` gives a first line per key by its ``slope`` and its ``level`` at ``centre``.
-    Residuals count quadratically up to ``threshold`` and linearly beyond it.
+    Residuals count quadratically up to ``threshold`` and linearly beyond it. A group goes on for
+    as long as its loss falls, and no longer.
     """
     level_change, slope_change = _step_sql("1D")
     expected_gain = f"{level_change} * pull_0 + {slope_change} * pull_1"
@@ -99,7 +98,7 @@ def fit_huber_lines(points: DataFrame, starts: DataFrame, key: str, threshold: f
         key, "centre", "level", "slope", "1e-3 AS damping", "double('Infinity') AS earlier_loss"
     )
     unfinished, finished = starts.count(), []
-    for _ in range(MAX_PASSES):
+    while True:
         lookup = broadcast_if_small(candidates, _MAX_CANDIDATES * unfinished)
         best = checkpointed(_evaluate(points, lookup, key, threshold).selectExpr("*", is_done))
         finished.append(best.where("is_done"))
@@ -109,4 +108,3 @@ def fit_huber_lines(points: DataFrame, starts: DataFrame, key: str, threshold: f
                 key, "level - slope * centre AS intercept", "slope", "loss AS mean_loss"
             )
         candidates = _next_candidates(best.where("NOT is_done"), key)
-    raise ArithmeticError(f"{unfinished} robust fits haven't converged after {MAX_PASSES} passes")

@@ -55,7 +55,8 @@ def score_generation(generation: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score each timed generation row by its column that lies farthest from normal.
 
     ``fault`` names what seems to be wrong, if anything: the row is 'empty' or 'all_zero', has a
-    'negative' amount, is a 'round_estimate' in whole hundreds, or is an 'outlier'.
+    'negative' amount, is a 'round_estimate' in whole hundreds, or is an 'outlier'. Any fault
+    scores at least as high as an outlier, so the faulty rows head a ranking by score.
     """
     # Written out per column, this would generate a method too long for the JVM to compile.
     scores = "transform(amounts, (amount, i) -> abs(amount - levels[i]) / spreads[i])"
@@ -72,16 +73,17 @@ def score_generation(generation: DataFrame, profiles: DataFrame) -> DataFrame:
         .join(profiles, list(PROFILE), "left")
         .withColumn("scores", F.expr(scores))
         .withColumn("worst", F.expr("int(array_position(scores, array_max(scores)) - 1)"))
+        .withColumn("fault", F.expr(fault))
         .selectExpr(
             *ZONE_HOUR,
             "loaded_at",
             "season",
             "hour",
-            "array_max(scores) AS anomaly_score",
+            f"greatest(array_max(scores), nvl2(fault, {OUTLIER_SCORE}D, NULL)) AS anomaly_score",
             f"get(array({strings_sql(*WATCHED)}), worst) AS column_name",
             "get(amounts, worst) AS observed_mwh",
             "get(levels, worst) AS normal_mwh",
-            f"{fault} AS fault",
+            "fault",
         )
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,11 @@ from wattmart.storage.workspace import checkpointed
 
 FEATURES = ("share", "price", "size")
 
-# A zone needs this many hours with flows for a model of its own.
-MIN_TRAINING_HOURS = 48
+# With this many hours of flows, a zone's own model weighs as much as the market's.
+EQUAL_WEIGHT_HOURS = 48
 
-# The part of a model's error that carries over from one hour to the next, and how many hours
-# away a known flow is still consulted.
+# The part of a model's error that carries over from one hour to the next.
 PERSISTENCE = 0.9
-REACH_HOURS = 48
 
 
 def _zone_hours(fact: DataFrame) -> DataFrame:
@@ -44,53 +44,60 @@ def _market_estimate(known: DataFrame) -> Column:
     return F.coalesce(part * F.exp("size"), F.lit(0.0))
 
 
-def _with_expected_flow(hours: DataFrame) -> DataFrame:
-    """Add the flow ``expected`` from generation and price, and whether the zone has a model."""
+def _with_expected_flow(hours: DataFrame, equal_weight_hours: float) -> DataFrame:
+    """Add the flow ``expected`` from generation and price, and the ``own_weight`` of the zone."""
     known = hours.dropna(subset=["net", *FEATURES])
     models = fit_per_group(known, ["zone_id"], FEATURES, "net")
     terms = (f"{name}_coef * coalesce({name}, {name}_mean)" for name in FEATURES)
-    own = F.expr(" + ".join(["intercept", *terms]))
-    return hours.join(
-        as_lookup(models.where(F.col("row_count") >= MIN_TRAINING_HOURS)), "zone_id", "left"
-    ).select(
+    own, market = F.expr(" + ".join(["intercept", *terms])), _market_estimate(known)
+    # The square keeps a fit through a handful of points, which can be wild, from counting.
+    weight = F.expr(f"nvl(1 / (1 + pow({equal_weight_hours} / row_count, 2)), 0)")
+    return hours.join(as_lookup(models), "zone_id", "left").select(
         *ZONE_HOUR,
         "net",
-        F.coalesce(own, _market_estimate(known)).alias("expected"),
-        own.isNotNull().alias("has_own_model"),
+        (market + F.zeroifnull(weight * (own - market))).alias("expected"),
+        weight.alias("own_weight"),
     )
 
 
-def impute_flows(fact: DataFrame) -> DataFrame:
+def impute_flows(
+    fact: DataFrame,
+    equal_weight_hours: float = EQUAL_WEIGHT_HOURS,
+    persistence: float = PERSISTENCE,
+) -> DataFrame:
     """One estimate of net flow and trade position per zone-hour whose position is 'Unknown'.
 
-    A regression per zone says what flow to expect from generation and price. Its errors at the
-    nearest known hours before and after then pull the estimate towards those flows, by the
-    weights that are best if errors fade geometrically. ``method`` tells the strongest evidence
-    used: 'nearby_flows', 'zone_model', 'market_model' or 'none'.
+    Regressions say what flow to expect from generation and price: the market's, and more and more
+    the zone's own as it has more hours. Their errors at the nearest known hours before and after
+    then pull the estimate towards those flows, by the weights that are best if errors fade
+    geometrically. ``method`` tells the strongest evidence: 'nearby_flows' if a hundredth of an
+    error is left, else 'zone_model', 'market_model' or 'none'.
     """
+    # From this far on, what is left of an error is below the precision of a double.
+    reach = math.ceil(math.log(math.ulp(1.0), persistence))
     anchor = "if(net - expected IS NULL, NULL, struct(hour_no, net - expected AS error))"
     last_anchor = F.last(F.expr(anchor), ignorenulls=True)
     backwards = Window.partitionBy("zone_id", "block").orderBy(F.desc("hour_no"))
 
     def distance(side: str) -> str:
         hours_away = f"abs({side}.hour_no - hour_no)"
-        return f"if({hours_away} <= {REACH_HOURS}, {hours_away}, NULL)"
+        return f"if({hours_away} <= {reach}, {hours_away}, NULL)"
 
     def pull(*sides: str) -> str:
-        this, other = (f"coalesce(pow({PERSISTENCE}D, {distance(side)}), 0D)" for side in sides)
+        this, other = (f"coalesce(pow({persistence}D, {distance(side)}), 0D)" for side in sides)
         weight = f"{this} * (1 - pow({other}, 2)) / (1 - pow({this} * {other}, 2))"
         return f"{weight} * coalesce({sides[0]}.error, 0D)"
 
     nearest = f"least({distance('earlier')}, {distance('later')})"
     method = f"""CASE
-        WHEN {nearest} IS NOT NULL THEN 'nearby_flows'
-        WHEN has_own_model THEN 'zone_model'
+        WHEN pow({persistence}D, {nearest}) >= 0.01 THEN 'nearby_flows'
+        WHEN own_weight >= 0.5 THEN 'zone_model'
         WHEN expected IS NOT NULL THEN 'market_model'
         ELSE 'none'
     END"""
-    expected = _with_expected_flow(checkpointed(_zone_hours(fact)))
+    expected = _with_expected_flow(checkpointed(_zone_hours(fact)), equal_weight_hours)
     return (
-        in_blocks(expected, "interval_start_utc", REACH_HOURS, REACH_HOURS)
+        in_blocks(expected, "interval_start_utc", reach, reach)
         .withColumn("earlier", last_anchor.over(within_block(["zone_id"])))
         .withColumn("later", last_anchor.over(backwards))
         .where("net IS NULL AND NOT is_lent")

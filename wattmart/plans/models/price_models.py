@@ -11,6 +11,7 @@ A model's folder holds its ``weights``, the ``zone_profiles`` and the held-out `
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -24,6 +25,7 @@ from wattmart.functions.exact import exact_mean, rounded, rounded_mean
 from wattmart.functions.labels import is_peak_hour, is_weekend
 from wattmart.operators.placement import broadcast_if_small
 from wattmart.plans.models.weights import (
+    INTERCEPT,
     fit_weights,
     labelled_vectors,
     load_weights,
@@ -194,6 +196,8 @@ def score_negative_prices(
         log_odds = _saved_score_sql(points.sparkSession, _fit_log_odds(split), model_dir)
         probability = F.expr(f"1 / (1 + exp(-{log_odds}))")
     else:
+        certainty = {INTERCEPT: math.inf if split.negatives else -math.inf}
+        save_weights(points.sparkSession, certainty, join_path(model_dir, "weights"))
         probability = F.lit(split.negatives / max(split.count, 1))
     scores = split.held_out.select(
         *ZONE_HOUR, PRICE, is_negative.alias("is_negative"), probability.alias("probability")

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions import named
 from wattmart.functions.clock import day_of
 from wattmart.functions.exact import thousandths_sql
+from wattmart.operators.k_means import fit_centres, with_nearest
 from wattmart.plans.history.prices import read_current_prices
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import literal_rows, store
 from wattmart.storage.workspace import checkpointed, output_folder
 
 HOURS = 24
-DAYS_PER_TASK = 50_000
-MAX_RESTARTS = 5
+
+# Shapes are counted in whole units of this size, so days of one shape are equal to the last bit.
+UNITS_PER_EURO = HOURS * 1000
 
 
 def daily_shapes(prices: DataFrame) -> DataFrame:
-    """Each zone-day with all 24 current prices: their mean, and their ``shape`` around it."""
-    price, unit = thousandths_sql("price_eur_mwh"), HOURS * 1000
+    """Each zone-day with all 24 current prices: their mean, and the ``point`` of their shape."""
+    price = thousandths_sql("price_eur_mwh")
     hours = f"sort_array(collect_list(struct(hour(interval_start_utc), {price} AS price)))"
     return (
         prices.groupBy("zone_id", day_of("interval_start_utc").alias("date"))
@@ -31,41 +31,23 @@ def daily_shapes(prices: DataFrame) -> DataFrame:
         .selectExpr(
             "zone_id",
             "date",
-            f"total / {unit} AS avg_price_eur_mwh",
-            # Whole numbers until the last step, so days of one shape are equal to the last bit.
-            f"transform(hours.price, price -> ({HOURS} * price - total) / {unit}) AS shape",
+            f"total / {UNITS_PER_EURO} AS avg_price_eur_mwh",
+            f"transform(hours.price, price -> {HOURS} * price - total) AS point",
         )
     )
 
 
-def _fit_k_means(shapes: DataFrame, day_count: int, clusters: int) -> KMeansModel:
-    """Run k-means on a layout that depends on the data alone, as its seeding depends on that."""
-    tasks = 1 + day_count // DAYS_PER_TASK
-    laid_out = shapes.repartition(tasks, "zone_id", "date").sortWithinPartitions("zone_id", "date")
-    # The block solver fails if there are fewer distinct shapes than clusters.
-    learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.01, solver="row")
-    for seed in range(MAX_RESTARTS):
-        model = learner.setSeed(seed).fit(laid_out)
-        # A cluster may stay empty only if there are fewer distinct shapes than clusters.
-        is_exact = model.summary.trainingCost < 1e-9
-        if is_exact or sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
-
-
 def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> tuple[DataFrame, DataFrame]:
     """The days with their cluster and distance to its mean shape, and the clusters themselves.
 
     ``cluster_id`` counts from 0 for the largest cluster.
     """
-    shapes = checkpointed(shapes).withColumn("features", array_to_vector("shape"))
-    day_count = shapes.count()
-    if day_count:
-        assigned = _fit_k_means(shapes, day_count, clusters).transform(shapes)
-    else:
-        assigned = shapes.withColumn("prediction", F.lit(0))
-
-    mean_shape = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(HOURS))})"
+    shapes = checkpointed(shapes)
+    centres = fit_centres(shapes, ["zone_id", "date"], clusters)
+    assigned = with_nearest(shapes, centres, "prediction")
+
+    hourly_means = (f"avg(point[{hour}]) / {UNITS_PER_EURO}" for hour in range(HOURS))
+    mean_shape = f"array({', '.join(hourly_means)})"
     found = assigned.groupBy("prediction").agg(*named(day_count="count(*)", mean_shape=mean_shape))
     by_size = sorted(found.collect(), key=lambda row: (-row.day_count, row.prediction))
     means = literal_rows(
@@ -74,7 +56,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> tuple[DataFrame, Dat
         "prediction int, cluster_id int, day_count bigint, mean_shape array<double>",
     )
 
-    gaps = F.zip_with("shape", "mean_shape", lambda price, mean: price - mean)
+    gaps = F.zip_with("point", "mean_shape", lambda units, mean: units / UNITS_PER_EURO - mean)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     days = assigned.join(means, "prediction").select(
         "zone_id", "date", "avg_price_eur_mwh", "cluster_id", distance.alias("distance")
