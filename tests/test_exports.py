@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -107,3 +109,17 @@ def test_the_doubled_hour_is_split_by_the_order_of_accepted_lines(spark, tmp_pat
         (5, doubled - HOUR, "ambiguous"),
         (6, NOON - HOUR, "plain"),
     ]
+
+
+def test_shares_of_figures_with_many_decimals_round_exactly(spark, tmp_path):
+    ties = [Decimal(number) / 10_000 for number in range(-99, 1200, 2)]
+    amounts = [*ties, Decimal("0.015300000000001"), Decimal("0.015499999999999")]
+    lines = [export_line(NOON, amount, 2 - amount, "-") for amount in amounts]
+    text = export_text(["Biomass [MWh]", "Lignite [MWh]", "Geothermal [MWh]"], lines)
+    input_dir = write_inputs(tmp_path / "in", {"generation_files": [export_file(1, text)]})
+    cleaned = cleaning.generation_export_clean(spark, input_dir, str(tmp_path))
+    shares = dict(tuples(cleaned, "biomass_mwh", "renewable_share_pct"))
+    assert shares[0.0153] == 0.76
+    assert shares == {float(amount): float(round(50 * amount, 2)) for amount in amounts}
+    nulls = tuples(spark.read.parquet(f"{tmp_path}/reports/generation_nulls"))
+    assert ("geothermal_mwh", len(lines), len(lines)) in nulls

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -11,6 +12,7 @@ from tests.deliveries import MORNING, acknowledgement, document, period, respons
 from tests.support import DAY, HOUR, at, data_files, table, tuples, write_inputs
 from wattmart.plans.borders.flow_map import flow_map_arcs
 from wattmart.plans.flows import documents, ingest
+from wattmart.session import settings
 
 START = at("2021-03-05")
 
@@ -138,3 +140,13 @@ def test_a_map_without_arcs_is_reported_and_not_written(spark, empty_dir, tmp_pa
     assert flow_map_arcs(spark, empty_dir, str(tmp_path)).isEmpty()
     assert "no arcs" in caplog.text
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("time", ["yesterday", "", "2021-02-30 00:00:00+00:00"])
+def test_a_handed_over_line_without_a_readable_time_fails_the_job(spark, tmp_path, ansi, time):
+    header = "hour_utc,zone_id,neighbor_id,total_exports_mwh,total_imports_mwh"
+    (tmp_path / "flows.csv").write_text(f"{header}\n{time},1,2,3.0,4.0\n")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match=f"Malformed time '{re.escape(time)}"):
+            ingest.read_flow_csv(spark, str(tmp_path)).select("zone_id").collect()

@@ -10,7 +10,7 @@ from wattmart.functions.parsing import export_number_sql
 from wattmart.operators.expectations import null_report
 from wattmart.operators.placement import computed_once
 from wattmart.plans.exports import lines
-from wattmart.plans.warehouse.generation import TOTALS, with_totals
+from wattmart.plans.warehouse.generation import TOTALS, with_decimal_totals
 from wattmart.session import side_by_side
 from wattmart.sources.schemas import GENERATION_MEASURES, doubles
 from wattmart.storage.files import join_path
@@ -56,7 +56,7 @@ def clean_generation(exports: DataFrame) -> DataFrame:
         *(f"{number_at(f'indexes[{i}]')} AS {name}" for i, name in enumerate(GENERATION_MEASURES)),
         f"map_from_arrays(further.column_name, {further_numbers}) AS further_columns",
     )
-    return with_totals(typed)
+    return with_decimal_totals(typed)
 
 
 def clean_prices(exports: DataFrame) -> DataFrame:
@@ -87,10 +87,17 @@ def _store_checked(rows: DataFrame, path: str, schema: str) -> DataFrame:
     return table.read()
 
 
+def _nulls_by_name(cells: DataFrame, value: str) -> DataFrame:
+    counts = named(null_count=f"count_if({value} IS NULL)", row_count="count(*)")
+    return cells.groupBy("column_name").agg(*counts).where("null_count > 0")
+
+
 def _store_generation(exports: DataFrame, output_dir: str) -> DataFrame:
     path = join_path(output_dir, "clean", "generation")
     stored = _store_checked(clean_generation(exports), path, CLEAN_GENERATION_SCHEMA)
-    nulls = null_report(stored.select(*GENERATION_MEASURES, *TOTALS))
+    further = stored.select(F.explode("further_columns").alias("column_name", "value"))
+    known = stored.select(*GENERATION_MEASURES, *TOTALS)
+    nulls = null_report(known).unionByName(_nulls_by_name(further, "value"))
     store(nulls, join_path(output_dir, "reports", "generation_nulls"))
     return stored
 
@@ -98,8 +105,7 @@ def _store_generation(exports: DataFrame, output_dir: str) -> DataFrame:
 def _store_prices(exports: DataFrame, output_dir: str) -> DataFrame:
     path = join_path(output_dir, "clean", "prices")
     stored = _store_checked(clean_prices(exports), path, CLEAN_PRICES_SCHEMA)
-    counts = named(null_count="count_if(price_eur_mwh IS NULL)", row_count="count(*)")
-    nulls = stored.groupBy("column_name").agg(*counts).where("null_count > 0")
+    nulls = _nulls_by_name(stored, "price_eur_mwh")
     store(nulls, join_path(output_dir, "reports", "price_nulls"))
     return stored
 

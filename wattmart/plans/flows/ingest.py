@@ -8,6 +8,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions import strings_sql
+from wattmart.functions.clock import wall_time
+from wattmart.operators.placement import computed_once
 from wattmart.plans.flows.documents import (
     points,
     quarantine_responses,
@@ -18,7 +21,7 @@ from wattmart.plans.flows.requests import day_range
 from wattmart.plans.flows.rollups import hourly_totals
 from wattmart.sources.schemas import BORDER, FLOW_AMOUNTS, doubles
 from wattmart.sources.tables import read_table
-from wattmart.storage.csv import TIME_FORMAT, read_csv, write_csv
+from wattmart.storage.csv import OFFSET_TIME_FORMAT, read_csv, write_csv
 from wattmart.storage.files import join_path
 from wattmart.storage.workspace import cached, output_folder
 
@@ -33,12 +36,18 @@ def write_flow_csv(flows: DataFrame, folder: str) -> None:
 
 
 def read_flow_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read handed-over flows, with each time both as written (``hour_text``) and parsed."""
-    return read_csv(spark, folder, FLOW_CSV_SCHEMA).select(
-        *BORDER,
-        F.col("hour_utc").alias("hour_text"),
-        F.to_timestamp_ntz("hour_utc", F.lit(TIME_FORMAT)).alias("hour_utc"),
-        *FLOW_AMOUNTS,
+    """Read handed-over flows, with each time both as written (``hour_text``) and parsed.
+
+    An unreadable or empty time fails the job, whichever columns it goes on to use.
+    """
+    rows = read_csv(spark, folder, FLOW_CSV_SCHEMA).withColumnRenamed("hour_utc", "hour_text")
+    # The function without 'try' depends on ANSI mode, and this one has no form for wall times.
+    instant = f"try_to_timestamp(hour_text, {strings_sql(OFFSET_TIME_FORMAT)})"
+    complaint = F.format_string("Malformed time '%s' in %s", "hour_text", F.lit(folder))
+    return (
+        computed_once(rows, hour_utc=wall_time(instant))
+        .where(F.isnull(F.assert_true(F.isnotnull("hour_utc"), complaint)))
+        .select(*BORDER, "hour_text", "hour_utc", *FLOW_AMOUNTS)
     )
 
 

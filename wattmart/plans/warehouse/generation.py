@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions.exact import percentage, row_sum_in_thousandths
-from wattmart.sources.schemas import CONVENTIONAL_SOURCES, RENEWABLE_SOURCES, ZONE_HOUR
+from wattmart.sources.schemas import CONVENTIONAL_SOURCES, RENEWABLE_SOURCES, SOURCES, ZONE_HOUR
 from wattmart.sources.tables import read_table
 
 TOTALS = ("total_renewable_mwh", "total_generation_mwh", "renewable_share_pct")
@@ -33,6 +35,28 @@ def with_totals(generation: DataFrame) -> DataFrame:
     return generation.withColumns(sums).withColumns(dict(zip(TOTALS, totals))).drop(*groups)
 
 
+def with_decimal_totals(generation: DataFrame) -> DataFrame:
+    """Like ``with_totals``, for delivered figures, which may have more than three decimals.
+
+    Doubles then can't tell a tie from a near miss. So a share that close to the middle between two
+    results is decided in decimals, exactly for up to 15 places and totals below 1e12.
+    """
+    exact = "decimal(27, 15)"
+
+    def decimal_sum(sources: Sequence[str]) -> str:
+        add = f"(total, mwh) -> try_cast(total + try_cast(nvl(mwh, 0) AS {exact}) AS {exact})"
+        return f"aggregate(array({', '.join(sources)}), CAST(0 AS {exact}), {add})"
+
+    hundredths = "try_divide(10000 * total_renewable_mwh, total_generation_mwh)"
+    below = f"rint({hundredths} - 0.5)"
+    past_middle = f"""sign(total_generation_mwh) * sign(
+        20000 * {decimal_sum(RENEWABLE_SOURCES)}
+        - try_cast(2 * {below} + 1 AS decimal(9)) * {decimal_sum(SOURCES)})"""
+    decided = f"rint({below} + 0.5 + {past_middle} / 4) / 100 + 0D"
+    share = f"nvl(if(abs({hundredths} - {below} - 0.5) < 1e-6, {decided}, NULL), {TOTALS[2]})"
+    return with_totals(generation).withColumn(TOTALS[2], F.expr(share))
+
+
 def generation_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every generation row its renewable total, generation total and renewable share."""
     return with_totals(read_table(spark, input_dir, "generation_hours")).select(*ZONE_HOUR, *TOTALS)

@@ -9,6 +9,7 @@ from wattmart.storage import files
 
 # Times are UTC and say so: '2021-03-05 13:00:00+00:00'. Nulls are empty cells.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss'+00:00'"
+OFFSET_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 
 _DIALECT = {"header": True, "timestampNTZFormat": TIME_FORMAT}
 
