@@ -21,13 +21,16 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    plan_of,
     stopped_at,
     table,
     tuples,
     write_inputs,
 )
-from wattmart.plans.history import flows, generation, prices
+from wattmart.plans.history import exports, flows, prices
+from wattmart.plans.history.journal import LoadJournal, with_ids_of
 from wattmart.session import settings
+from wattmart.sources.tables import read_table
 from wattmart.storage.parquet import Table
 
 START = at("2021-03-05")
@@ -87,17 +90,50 @@ def test_an_older_run_loaded_later_replaces_only_what_the_newer_lacks(history):
 
 
 @pytest.mark.parametrize(
-    ("step", "call"), [("_swap_in", 1), ("append", 2)], ids=["before_swap", "before_journal"]
+    "stop", [(Table, "_swap_in"), (LoadJournal, "record")], ids=["before_swap", "before_journal"]
 )
-def test_a_stopped_load_loses_and_doubles_nothing(history, step, call):
-    with stopped_at(Table, step, call):
+def test_a_stopped_load_loses_and_doubles_nothing(history, stop):
+    with stopped_at(*stop):
         history.load(RESPONSES)
     history.load(RESPONSES)
     assert history.rows() == LOADED_FLOWS
-    applied = flows.applied_runs_table(history.spark, history.folder).read()
+    applied = flows.run_journal(history.spark, history.folder).applied()
     assert tuples(applied, "run_id") == [(1,), (2,)]
 
 
+def test_a_load_adds_to_the_quarantine_of_earlier_ones(history):
+    broken = [response(1, "<cut"), response(2, None, run_id=2, http_status=503)]
+    history.load(broken[:1])
+    history.load(broken)
+    held = history.spark.read.parquet(f"{history.folder}/quarantine/flow_loads")
+    assert tuples(held, "load_no", "outcome") == [(1, "malformed"), (2, "http_error")]
+
+
+def test_the_range_of_pending_ids_is_pushed_into_the_scan(spark, odd_dir):
+    pending = spark.range(5, 8).toDF("run_id")
+    plan = plan_of(with_ids_of(read_table(spark, odd_dir, "flow_responses"), pending, "run_id"))
+    assert "GreaterThanOrEqual(run_id,5), LessThanOrEqual(run_id,7)" in plan
+
+
+def test_one_new_export_leaves_the_days_of_the_others_alone(spark, tmp_path):
+    files = [
+        export_file(day, export_text(["Biomass [MWh]"], [export_line(START + day * DAY, day)]))
+        for day in range(2)
+    ]
+    stored = []
+    for count in (1, 2):
+        input_dir = write_inputs(tmp_path / "in", {"generation_files": files[:count]})
+        assert exports.generation_history_upsert(spark, input_dir, str(tmp_path)).count() == count
+        stored.append(data_files(tmp_path / "generation_history"))
+    assert stored[0] < stored[1]
+
+
+def test_a_compaction_that_leaves_repeats_fails(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(flows, "current_flows", lambda rows: rows.selectExpr("*", "1 source_rows"))
+    with pytest.raises(RuntimeError, match="more than once"):
+        flows.flow_history_compaction(spark, odd_dir)
+
+
 def test_exports_merge_alike_when_the_older_comes_last_and_the_job_is_stopped(spark, tmp_path):
     def delivery(file_id: int, days_later: int, cells: dict[int, object]) -> dict:
         lines = [export_line(START + hour * HOUR, cell) for hour, cell in cells.items()]
@@ -107,7 +143,7 @@ def test_exports_merge_alike_when_the_older_comes_last_and_the_job_is_stopped(sp
     def merge(*files: dict) -> list[tuple]:
         tables = {"generation_hours": seeded, "generation_files": files}
         input_dir = write_inputs(tmp_path / "in", tables)
-        stored = generation.generation_history_upsert(spark, input_dir, str(tmp_path))
+        stored = exports.generation_history_upsert(spark, input_dir, str(tmp_path))
         return tuples(stored, "interval_start_utc", "biomass_mwh", "source_file_id", "change_kind")
 
     seeded = [

@@ -53,16 +53,14 @@ def _typed_periods_sql(periods: str) -> str:
     return f"filter({typed}, period -> period.start IS NOT NULL)"
 
 
-def read_documents(responses: DataFrame, of_runs: DataFrame | None = None) -> DataFrame:
+def read_documents(responses: DataFrame) -> DataFrame:
     """Replace each response's body by its ``outcome``, ``reason`` and ``periods``.
 
     The outcome is 'timeout', 'http_error', 'malformed', 'no_data' or 'data'. Only 'no_data' has
     a reason and only 'data' has periods. They take twelve bytes a reading, so the result is
-    cheap to cache. Given ``of_runs``, only the responses of those runs are read.
+    cheap to cache.
     """
     responses = spread(responses)
-    if of_runs is not None:
-        responses = responses.join(of_runs, "run_id", "left_semi")
     readable = F.expr("if(http_status = 200, try_validate_utf8(body), NULL)")
     outcome = f"""CASE
         WHEN http_status IS NULL THEN 'timeout'

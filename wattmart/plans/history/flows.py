@@ -11,8 +11,9 @@ from wattmart.functions.clock import day_of
 from wattmart.operators.expectations import Expectations
 from wattmart.operators.placement import broadcast_if_small
 from wattmart.operators.versions import newest, replace_groups
-from wattmart.plans.flows.documents import quarantine_responses, read_documents
+from wattmart.plans.flows.documents import read_documents, skipped_responses
 from wattmart.plans.flows.ingest import hourly_flows_by_run
+from wattmart.plans.history.journal import LoadJournal, with_ids_of
 from wattmart.sources.schemas import BORDER, BORDER_HOUR, FLOW_AMOUNTS, HOURLY_FLOW_COLUMNS
 from wattmart.sources.tables import read_table, read_tables
 from wattmart.storage.files import join_path
@@ -45,10 +46,10 @@ def flow_history_table(spark: SparkSession, warehouse_dir: str) -> Table:
     return Table(spark, path, FLOW_HISTORY_SCHEMA, partition_by=("day",), sort_by=("zone_id",))
 
 
-def applied_runs_table(spark: SparkSession, warehouse_dir: str) -> Table:
+def run_journal(spark: SparkSession, warehouse_dir: str) -> LoadJournal:
     """The runs that the history holds, each with the number of responses it had by then."""
-    path = join_path(warehouse_dir, "journal", "applied_runs")
-    return Table(spark, path, "run_id bigint, started_at timestamp_ntz, responses bigint")
+    columns = "run_id bigint, started_at timestamp_ntz, responses bigint"
+    return LoadJournal(spark, warehouse_dir, "flow_loads", columns)
 
 
 def seed_history(flows: DataFrame, warehouse_dir: str) -> None:
@@ -68,28 +69,23 @@ def apply_runs(runs: DataFrame, responses: DataFrame, warehouse_dir: str) -> Non
 
     A run replaces each border-day in which it has a row, unless a run that started later has
     done so. Only those days are rewritten. Stored rows remember their run, so all runs merge in
-    one pass, and neither their order nor a repeat after a stop changes the outcome. The
-    quarantine is left holding the unusable responses of this load.
+    one pass, and neither their order nor a repeat after a stop changes the outcome.
     """
     spark = runs.sparkSession
     history = flow_history_table(spark, warehouse_dir)
-    applied = applied_runs_table(spark, warehouse_dir)
+    journal = run_journal(spark, warehouse_dir)
     history.recover()
 
-    pending = checkpointed(
-        responses.groupBy("run_id")
-        .agg(F.count("*").alias("responses"))
-        .join(applied.read_or_empty(), ["run_id", "responses"], "left_anti")
-        .join(runs.select("run_id", "started_at"), "run_id")
-    )
+    answered = responses.groupBy("run_id").agg(F.count("*").alias("responses"))
+    pending = journal.pending(answered.join(runs.select("run_id", "started_at"), "run_id"))
     pending_count = pending.count()
     if not pending_count:
         log.info("No runs are waiting for %s", history.path)
         return
 
     starts = broadcast_if_small(pending.select("run_id", "started_at"), pending_count)
-    with cached(read_documents(responses, of_runs=starts)) as documents:
-        quarantine_responses(documents, warehouse_dir)
+    with cached(read_documents(with_ids_of(responses, pending, "run_id"))) as documents:
+        journal.quarantine(skipped_responses(documents))
         delivered = checkpointed(
             hourly_flows_by_run(documents)
             .join(starts, "run_id")
@@ -101,7 +97,7 @@ def apply_runs(runs: DataFrame, responses: DataFrame, warehouse_dir: str) -> Non
     history.rewrite_partitions(
         replace_groups(history.read_partitions(days), delivered, [*BORDER, "day"], version)
     )
-    applied.append(pending)
+    journal.record(pending, days)
     log.info("Applied %d runs to %d days of %s", pending_count, len(days), history.path)
 
 
