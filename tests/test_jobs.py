@@ -47,5 +47,8 @@ def test_empty_tables_are_no_error(results, name, tables):
     result = results[name, tables].result()
     if name == "warehouse_tests":
         assert result["passed"].to_pylist() == [True] * 21
+    elif name == "warehouse_catalog":
+        assert len(set(result["model"].to_pylist())) == 6
+        assert set(result["row_count"].to_pylist()) == {0}
     else:
         assert result.num_rows == 0

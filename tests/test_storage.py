@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import DataFrame
 
 from tests.support import data_files, frame, stopped_at, tuples
@@ -70,11 +71,22 @@ def test_a_rewrite_stopped_after_the_old_rows_are_gone_is_finished_once(spark, t
 
 def test_an_ordered_table_spreads_the_copies_of_a_hot_row(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA, ["month"], sort_by=["value"], ordered=True)
-    table.overwrite(spark.range(0, 400_000, 1, 4).selectExpr("7 AS value", "1 AS month"))
+    # Literals wouldn't be shuffled at all.
+    copies = spark.range(1, 400_001, 1, 4).selectExpr("int(id > 0) AS value", "1 AS month")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB"}):
+        table.overwrite(copies)
     assert len(data_files(tmp_path)) > 1
     assert table.read().count() == 400_000
 
 
+def test_an_ordered_table_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value, "int")
+    rows = spark.range(0, 2000, 1, 4).select(counted("id").alias("value"), F.lit(1).alias("month"))
+    Table(spark, str(tmp_path), SCHEMA, ["month"], sort_by=["value"], ordered=True).overwrite(rows)
+    assert computed.value == 2000
+
+
 def test_the_schema_check_names_each_difference(spark, table):
     table.check_schema()
     differences = "value: expected double, found int; day: .* found none; month: expected no such"

@@ -26,6 +26,7 @@ from wattmart.cli import main
 from wattmart.plans.chains import daily_run, initial_load
 from wattmart.plans.reports import analyst
 from wattmart.plans.warehouse import build, fact, refresh
+from wattmart.plans.warehouse.catalog import warehouse_catalog
 from wattmart.sources.tables import TICK
 
 
@@ -51,15 +52,56 @@ def history(arrivals: dict[str, str]) -> dict[str, list[dict]]:
 @pytest.mark.parametrize(
     ("mart", "order"),
     [
-        ("hourly_mart/year=2021/month=10", ["interval_start_utc"]),
+        ("hourly_mart", ["interval_start_utc"]),
         ("daily_mart", ["date"]),
-        ("merit_order_mart", ["year", "season", "renewable_share_bucket", "is_peak_hour"]),
+        ("merit_order_mart", ["renewable_share_bucket", "is_peak_hour"]),
     ],
 )
-def test_each_zones_rows_are_stored_in_order(warehouse, mart, order):
-    files = sorted(data_files(warehouse / "marts" / mart))
-    rows = pd.concat(pd.read_parquet(file, partitioning=None) for file in files)
-    assert rows.set_index(["zone_id", *order]).index.is_monotonic_increasing
+def test_each_zones_rows_are_stored_in_order_within_their_period(warehouse, mart, order):
+    periods = {file.parent for file in data_files(warehouse / "marts" / mart)}
+    assert periods
+    for period in periods:
+        files = [pd.read_parquet(file, partitioning=None) for file in data_files(period)]
+        rows = pd.concat(sorted(files, key=lambda file: file.zone_id[0]))
+        assert rows.set_index(["zone_id", *order]).index.is_monotonic_increasing
+
+
+def test_the_catalog_reads_back_what_every_model_and_column_is(spark, odd_dir, warehouse):
+    rows = warehouse_catalog(spark, str(warehouse), warehouse=True).toPandas()
+    stated = {name: f"{name}_build" for name in rows.model} | {"enriched_fact": "hourly_mart_build"}
+    for name, columns in rows[rows.model != "staged_fact"].groupby("model"):
+        expected = sql_result(stated[name], odd_dir)
+        assert sorted(columns.column_name) == sorted(expected.column_names)
+        assert set(columns.row_count) == {expected.num_rows}
+    assert rows.model.nunique() == rows.model_description.nunique() == 6
+    assert not rows.duplicated(["model", "column_description"]).any()
+    assert rows[rows.column_name.str.endswith("mwh")].column_description.str.contains("MWh").all()
+
+    found = {row[:2]: (*row[2:4], list(row[4])) for row in rows.itertuples(index=False)}
+    assert found["staged_fact", "year"] == ("bigint", "market_fact", [])
+    assert found["staged_fact", "season"][2] == ["accepted_values", "not_null"]
+    assert found["daily_mart", "date"] == ("date", "hourly_mart", ["not_null", "unique"])
+    comments = dict(tuples(spark.sql("DESCRIBE staging_staged_fact"), "col_name", "comment"))
+    in_files = spark.read.parquet(f"{warehouse}/marts/hourly_mart").schema["price_eur_mwh"].metadata
+    assert comments["price_eur_mwh"] == in_files["comment"] == "Day-ahead price, in euros per MWh"
+
+
+def test_seasons_come_in_calendar_order_and_times_of_use_by_name(spark, warehouse):
+    seasons = ["Winter", "Spring", "Summer", "Autumn"]
+    report = analyst.seasonal_patterns(spark, str(warehouse), warehouse=True).collect()
+    places = [(row.zone_id, seasons.index(row.season)) for row in report]
+    assert places == sorted(places) and report != sorted(report, key=lambda row: row[:2])
+    report = analyst.peak_vs_off_peak(spark, str(warehouse), warehouse=True).collect()
+    assert report == sorted(report, key=lambda row: (row.zone_id, row.season, row.is_peak_hour))
+
+
+def test_the_fact_build_reports_its_hours_without_flows(spark, tmp_path, caplog):
+    tables = history({f"2021-03-0{day}": "2021-03-09" for day in (5, 6, 7)})
+    amounts = {"total_exports_mwh": 0.0, "total_imports_mwh": 0.0}
+    tables["flow_hours"] = [{"zone_id": 1, "hour_utc": at("2021-03-05"), **amounts}]
+    with caplog.at_level("INFO", "wattmart"):
+        fact.market_fact_build(spark, write_inputs(tmp_path, tables))
+    assert re.search(r"Stored 3 fact rows .* 2 \(66\.7%\) have an unknown", caplog.text)
 
 
 def test_models_are_views_named_after_their_layers(spark, warehouse):

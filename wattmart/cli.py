@@ -11,7 +11,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +29,15 @@ OPTION_HELP = {
     "warehouse": "the input is a warehouse built earlier",
     "csv_folder": "the input is a folder of CSV exports",
     "xml_folder": "the input is a folder of XML documents",
+    "generation_table": "a cleaned or merged generation table to use instead of the history",
+    "price_table": "a cleaned or merged price table to use instead of the history",
+    "flows_csv": "a folder of handed-over hourly flows to use instead of the history",
     "start": "first day, as 2021-03-05",
     "end": "the day after the last",
     "day": "a single day",
     "first_cutoff": "a new fact table starts from the rows loaded before this time",
     "holdout_start": "first day that the model is judged on rather than trained on",
+    "tokenizer_dir": "folder of the tokenizer files (default: $TOKENIZER_DIR)",
     "batches": "how many slices the outstanding rows are streamed in",
     "follow_seconds": "keep running, and look for new files in the input tables this often",
 }
@@ -65,11 +69,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, help=OPTION_HELP[parameter.name], **behaviour)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser, with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="wattmart", description="Electricity market jobs.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser, with one subcommand per job; by default the electricity market's."""
+    parser = argparse.ArgumentParser(prog="wattmart", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -82,9 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run a job and print the start of its result. Returns 1 if a data test failed, else 0."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, path, shown = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattmart").setLevel(logging.INFO)

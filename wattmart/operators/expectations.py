@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.functions import named
+from wattmart.functions import named, strings_sql
 
 
 def null_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -43,26 +43,31 @@ class Expectations:
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
     unique_within: Sequence[str] = ("zone_id",)
 
+    def tests_of(self, name: str) -> list[str]:
+        """The names of a column's tests, in alphabetical order."""
+        return [t for t in ("accepted_values", "not_null", "unique") if name in getattr(self, t)]
+
     def check(self, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """One row per test with its ``column_name``, ``test``, ``failures`` and ``passed``.
 
         ``per`` breaks the failures down by some of the ``unique_within`` columns. Groups that
-        pass a test may then have no row for it.
+        pass a test may then have no row for it. All tests but uniqueness share one scan.
         """
 
-        def outcome(name: str, test: str, failing: DataFrame) -> DataFrame:
-            figures = named(column_name=f"'{name}'", test=f"'{test}'", failures="count(*)")
-            return failing.groupBy(*per).agg(*figures)
+        def outcomes_of(tested: DataFrame, failures: Mapping[tuple[str, str], str]) -> DataFrame:
+            listed = ", ".join(
+                f"struct('{name}' AS column_name, '{test}' AS test, {count} AS failures)"
+                for (name, test), count in failures.items()
+            )
+            counted = tested.groupBy(*per).agg(*named(outcomes=f"array({listed})"))
+            return counted.selectExpr(*per, "inline_outer(outcomes)")
 
-        outcomes = []
-        if self.not_null:
-            nulls = null_counts(rows.select(*per, *self.not_null), per)
-            figures = ("column_name", "'not_null' AS test", "null_count AS failures")
-            outcomes.append(nulls.selectExpr(*per, *figures))
+        by_row = {(name, "not_null"): f"count_if({name} IS NULL)" for name in self.not_null}
+        for name, accepted in self.accepted_values.items():
+            stray = f"if({name} IN ({strings_sql(*accepted)}), NULL, {name})"
+            by_row[name, "accepted_values"] = f"count(DISTINCT {stray})"
+        outcomes = [outcomes_of(rows, by_row)] if by_row else []
         for name in self.unique:
             counts = rows.where(F.isnotnull(name)).groupBy(*self.unique_within, name).count()
-            outcomes.append(outcome(name, "unique", counts.where("count > 1")))
-        for name, accepted in self.accepted_values.items():
-            strays = rows.where(~F.col(name).isin(*accepted)).select(*per, name).distinct()
-            outcomes.append(outcome(name, "accepted_values", strays))
+            outcomes.append(outcomes_of(counts, {(name, "unique"): "count_if(count > 1)"}))
         return reduce(DataFrame.unionByName, outcomes).selectExpr("*", "failures = 0 AS passed")

@@ -34,7 +34,11 @@ def average_net_flows(flows: DataFrame) -> DataFrame:
     """Each border's mean of exports minus imports over its ``row_count`` rows that have both."""
     net = f"{thousandths_sql('total_exports_mwh')} - {thousandths_sql('total_imports_mwh')}"
     mean = f"try_divide(sum({net}), count({net}) * 1000D)"
-    return flows.groupBy(*BORDER).agg(*named(row_count=f"count({net})", avg_net_flow_mwh=mean))
+    hour = "nvl2(total_exports_mwh - total_imports_mwh, hour_utc, NULL)"
+    return flows.groupBy(*BORDER).agg(
+        *named(row_count=f"count({net})", avg_net_flow_mwh=mean),
+        *named(first_hour_utc=f"min({hour})", last_hour_utc=f"max({hour})"),
+    )
 
 
 def _as_neighbors(zones: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def _as_neighbors(zones: DataFrame) -> DataFrame:
     )
 
 
-def arcs(flows: DataFrame, zones: DataFrame) -> DataFrame:
+def arcs(averages: DataFrame, zones: DataFrame) -> DataFrame:
     """One arc per border with a net flow and two placed ends, scaled to the zone's largest flow.
 
     A registered neighbour without coordinates gets no arc but still counts for the scale.
@@ -58,8 +62,7 @@ def arcs(flows: DataFrame, zones: DataFrame) -> DataFrame:
     width = F.greatest(F.lit(MIN_WIDTH), F.try_divide(MAX_WIDTH * F.abs(mean), largest))
     label = F.format_string("%s: %d MWh", "neighbor_name", F.rint(mean).cast("long"))
     return (
-        average_net_flows(flows)
-        .where(mean.isNotNull())
+        averages.where(mean.isNotNull())
         .join(_as_neighbors(zones), "neighbor_id")
         .join(homes, "zone_id")
         .select(
@@ -75,18 +78,15 @@ def arcs(flows: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _mapped_borders(flows: DataFrame, borders: DataFrame) -> DataFrame:
-    """The configured borders of the zones that report flows."""
-    return borders.join(flows.select("zone_id").distinct(), "zone_id", "left_semi").distinct()
-
-
-def border_status(flows: DataFrame, borders: DataFrame, zones: DataFrame) -> DataFrame:
+def border_status(averages: DataFrame, borders: DataFrame, zones: DataFrame) -> DataFrame:
     """Every configured border of a reporting zone as 'Export', 'Import' or 'No data'."""
     mean = F.col("avg_net_flow_mwh")
     status = F.when(mean.isNull(), "No data").when(mean > 0, "Export").otherwise("Import")
+    configured = borders.distinct().withColumn("is_configured", F.lit(True))
     return (
-        _mapped_borders(flows, borders)
-        .join(average_net_flows(flows), list(BORDER), "left")
+        configured.join(averages, list(BORDER), "full")
+        .withColumn("is_reporting", F.expr("count(row_count) OVER (PARTITION BY zone_id) > 0"))
+        .where("is_configured AND is_reporting")
         .join(_as_neighbors(zones), "neighbor_id", "left")
         .select(
             *BORDER,
@@ -104,7 +104,7 @@ def markers(flows: DataFrame, borders: DataFrame, zones: DataFrame) -> DataFrame
     places = zones.withColumnRenamed("zone_id", "place_id").dropna(subset=["latitude", "longitude"])
     is_home = F.col("place_id") == F.col("zone_id")
     return (
-        _mapped_borders(flows, borders)
+        borders.join(flows.select("zone_id").distinct(), "zone_id", "left_semi")
         .select("zone_id", F.explode(F.array(*BORDER)).alias("place_id"))
         .distinct()
         .join(places, "place_id")
@@ -123,7 +123,8 @@ def markers(flows: DataFrame, borders: DataFrame, zones: DataFrame) -> DataFrame
 def flow_map_arcs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the flow map's arcs: average net flow, end points, colour, width and label."""
     path = join_path(output_folder(spark, output_dir), "flow_map", "arcs")
-    with cached(arcs(*read_tables(spark, input_dir, "flow_hours", "market_zones"))) as rows:
+    flows, zones = read_tables(spark, input_dir, "flow_hours", "market_zones")
+    with cached(arcs(average_net_flows(flows), zones)) as rows:
         if rows.isEmpty():
             log.warning("There are no arcs to draw; nothing is written to %s", path)
             return rows.limit(0)
@@ -132,7 +133,8 @@ def flow_map_arcs(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def flow_map_border_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every configured border as export, import or no data, on a fixed width scale."""
-    return border_status(*read_tables(spark, input_dir, *_MAP_TABLES))
+    flows, *registers = read_tables(spark, input_dir, *_MAP_TABLES)
+    return border_status(average_net_flows(flows), *registers)
 
 
 def flow_map_markers(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from wattmart.storage.workspace import cached, output_folder
 def _load_generation(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
     files = lines.read_exports(spark, input_dir, lines.GENERATION_FEED)
     stored = cleaning.store_clean_generation(files, warehouse_dir)
-    return newest(stored, ZONE_HOUR, cleaning.DELIVERY_ORDER, carry=SOURCES)
+    return newest(stored, ZONE_HOUR, cleaning.DELIVERY_ORDER, carry=[*SOURCES, *TOTALS])
 
 
 def _load_prices(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattmart.functions.exact import rounded, rounded_mean, rounded_stddev
 from wattmart.functions.labels import season_order
 from wattmart.plans.warehouse import marts
+from wattmart.plans.warehouse.build import visible_folder
 
 
 def compare_buckets(hourly: DataFrame) -> DataFrame:
@@ -93,13 +94,13 @@ def compare_months(daily: DataFrame) -> DataFrame:
 
 def _hourly(spark: SparkSession, input_dir: str, warehouse: bool) -> DataFrame:
     if warehouse:
-        return marts.mart_table(spark, input_dir, "hourly_mart").read()
+        return marts.mart_table(spark, visible_folder(spark, input_dir), "hourly_mart").read()
     return marts.read_hourly(spark, input_dir)
 
 
 def _daily(spark: SparkSession, input_dir: str, warehouse: bool) -> DataFrame:
     if warehouse:
-        return marts.mart_table(spark, input_dir, "daily_mart").read()
+        return marts.mart_table(spark, visible_folder(spark, input_dir), "daily_mart").read()
     return marts.summarise_days(marts.read_hourly(spark, input_dir))
 
 

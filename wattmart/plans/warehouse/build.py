@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from wattmart.functions.labels import negative_price_hours
 from wattmart.plans.warehouse import marts
+from wattmart.plans.warehouse.descriptions import described
 from wattmart.plans.warehouse.fact import fact_table, market_fact_build
 from wattmart.session import side_by_side
+from wattmart.storage.editions import Editions
+from wattmart.storage.files import join_path
 from wattmart.storage.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -37,6 +40,11 @@ class Model:
     reads: str
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    @property
+    def view(self) -> str:
+        """The model's name in SQL."""
+        return f"{self.layer}_{self.name}"
+
 
 # In dependency order.
 MODELS = (
@@ -67,12 +75,25 @@ def _expose(model: Model, parent: DataFrame, warehouse_dir: str) -> DataFrame:
         rows = marts.mart_table(parent.sparkSession, warehouse_dir, model.name).read()
     else:
         rows = model.derive(parent)
-    rows.createOrReplaceTempView(f"{model.layer}_{model.name}")
+        rows = rows.to(described(model.name, rows.schema))
+    rows.createOrReplaceTempView(model.view)
     return rows
 
 
+def releases(spark: SparkSession, warehouse_dir: str) -> Editions:
+    """The audited builds of a warehouse, each a warehouse of its own."""
+    return Editions(spark, join_path(warehouse_dir, "releases"), marker="_RELEASED")
+
+
+def visible_folder(spark: SparkSession, warehouse_dir: str) -> str:
+    """Where readers find fact table and marts: in the last release, if there has been one."""
+    editions = releases(spark, warehouse_dir)
+    return editions.folder(number) if (number := editions.current()) else warehouse_dir
+
+
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The models of a warehouse built earlier, by name and as views. Nothing is written."""
+    warehouse_dir = visible_folder(spark, warehouse_dir)
     opened = _expose_source(spark, warehouse_dir)
     for model in MODELS:
         opened[model.name] = _expose(model, opened[model.reads], warehouse_dir)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,14 @@ from pyspark.sql import functions as F
 from wattmart.functions import labels, named
 from wattmart.functions.clock import day_of, hour_number
 from wattmart.functions.exact import percentage
+from wattmart.operators.versions import newest
+from wattmart.plans.exports.cleaning import DELIVERY_ORDER, home_prices
+from wattmart.plans.flows.ingest import read_flow_csv
 from wattmart.plans.flows.rollups import zone_trade
-from wattmart.plans.warehouse.generation import TOTALS, with_totals
-from wattmart.sources.schemas import FLOW_AMOUNTS, RENEWABLE_SOURCES, ZONE_HOUR, doubles
-from wattmart.sources.tables import read_tables
+from wattmart.plans.warehouse.descriptions import described
+from wattmart.plans.warehouse.generation import TOTALS, with_decimal_totals, with_totals
+from wattmart.sources.schemas import FLOW_AMOUNTS, RENEWABLE_SOURCES, SOURCES, ZONE_HOUR, doubles
+from wattmart.sources.tables import read_table, read_tables
 from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
@@ -33,7 +39,8 @@ FACT_SCHEMA = f"""
 def fact_table(spark: SparkSession, warehouse_dir: str) -> Table:
     """The stored fact table, divided by year and month."""
     path = join_path(warehouse_dir, "market_fact")
-    return Table(spark, path, FACT_SCHEMA, partition_by=("year", "month"), sort_by=("zone_id",))
+    schema = described("market_fact", FACT_SCHEMA)
+    return Table(spark, path, schema, partition_by=("year", "month"), sort_by=("zone_id",))
 
 
 def _with_trade(prices: DataFrame, flows: DataFrame) -> DataFrame:
@@ -58,12 +65,15 @@ def market_fact(
     """One labelled row per pair of a generation row and a valid price of the same zone-hour.
 
     Nothing is deduplicated, so repeated hours multiply. Without ``flows`` the trade columns are
-    left out, which spares the jobs that don't need them the largest table.
+    left out, which spares the jobs that don't need them the largest table. Generation that has
+    its totals already keeps them.
     """
     priced = prices.where(labels.is_valid_price()).select(*ZONE_HOUR, "price_eur_mwh")
     if flows is not None:
         priced = _with_trade(priced, flows)
-    mix = with_totals(generation).select(*ZONE_HOUR, *RENEWABLE_SOURCES, *TOTALS)
+    if not set(TOTALS) <= set(generation.columns):
+        generation = with_totals(generation)
+    mix = generation.select(*ZONE_HOUR, *RENEWABLE_SOURCES, *TOTALS)
     time = "interval_start_utc"
     return mix.join(priced, [time, "zone_id"]).withColumns(
         {
@@ -107,12 +117,42 @@ def store_fact(fact: DataFrame, warehouse_dir: str) -> Row:
     return figures
 
 
+def _last_delivered(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Of a cleaned or merged table, the last delivery of each hour and all undelivered rows."""
+    delivered = newest(rows.where("file_id IS NOT NULL"), ZONE_HOUR, DELIVERY_ORDER, measures)
+    columns = [*ZONE_HOUR, *measures]
+    return rows.where("file_id IS NULL").select(columns).union(delivered.select(columns))
+
+
 def market_fact_build(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    generation_table: str | None = None,
+    price_table: str | None = None,
+    flows_csv: str | None = None,
 ) -> DataFrame:
-    """Join generation, prices and flows into the labelled fact table, stored by year and month."""
+    """Join generation, prices and flows into the labelled fact table, stored by year and month.
+
+    Each side is the input's history table unless its location is given: a cleaned or merged
+    Parquet table of generation or prices, or a folder of handed-over flow CSV.
+    """
+    history = partial(read_table, spark, input_dir)
+    if generation_table:
+        delivered = _last_delivered(spark.read.parquet(generation_table), SOURCES)
+        generation = with_decimal_totals(delivered)
+    else:
+        generation = history("generation_hours")
+    if price_table:
+        prices = spark.read.parquet(price_table)
+        prices = home_prices(prices) if "column_name" in prices.columns else prices
+        prices = _last_delivered(prices, ["price_eur_mwh"])
+    else:
+        prices = history("price_hours")
+    flows = read_flow_csv(spark, flows_csv) if flows_csv else history("flow_hours")
+
     warehouse_dir = output_folder(spark, output_dir)
-    store_fact(read_market_fact(spark, input_dir, trade=True), warehouse_dir)
+    store_fact(market_fact(generation, prices, flows), warehouse_dir)
     return fact_table(spark, warehouse_dir).read()
 
 

@@ -16,6 +16,7 @@ from wattmart.functions.exact import (
     rounded_sum,
     thousandths_sql,
 )
+from wattmart.plans.warehouse.descriptions import DAILY_SUMS, described
 from wattmart.plans.warehouse.fact import read_market_fact
 from wattmart.plans.warehouse.generation import TOTALS
 from wattmart.sources.schemas import FLOW_AMOUNTS, RENEWABLE_SOURCES, ZONE_HOUR, doubles
@@ -23,16 +24,6 @@ from wattmart.storage.files import join_path
 from wattmart.storage.parquet import Table
 from wattmart.storage.workspace import output_folder
 
-# Columns of the daily mart and the hourly columns that they sum.
-DAILY_SUMS = {
-    "daily_generation_mwh": "total_generation_mwh",
-    "daily_renewable_mwh": "total_renewable_mwh",
-    "daily_wind_mwh": "total_wind_mwh",
-    "daily_solar_mwh": "photovoltaics_mwh",
-    "daily_biomass_mwh": "biomass_mwh",
-    "daily_hydro_mwh": "hydropower_mwh",
-}
-
 # Columns of the merit-order mart and the hourly columns that they average.
 MERIT_ORDER_MEANS = {
     "avg_renewable_share_pct": "renewable_share_pct",
@@ -64,24 +55,23 @@ MERIT_ORDER_MART_SCHEMA = f"""
     stddev_price_eur_mwh double, negative_price_hours bigint, negative_price_pct double
 """
 
+# Each mart's schema, the periods that it is divided by, and the order of its rows.
 _MART_LAYOUTS = {
-    "hourly_mart": {
-        "schema": HOURLY_MART_SCHEMA,
-        "partition_by": ("year", "month"),
-        "sort_by": ZONE_HOUR,
-    },
-    "daily_mart": {"schema": DAILY_MART_SCHEMA, "sort_by": ("zone_id", "date")},
-    "merit_order_mart": {
-        "schema": MERIT_ORDER_MART_SCHEMA,
-        "sort_by": ("zone_id", "year", "season", "renewable_share_bucket", "is_peak_hour"),
-    },
+    "hourly_mart": (HOURLY_MART_SCHEMA, ("year", "month"), ZONE_HOUR),
+    "daily_mart": (DAILY_MART_SCHEMA, ("year", "month"), ("zone_id", "date")),
+    "merit_order_mart": (
+        MERIT_ORDER_MART_SCHEMA,
+        ("year", "season"),
+        ("zone_id", "renewable_share_bucket", "is_peak_hour"),
+    ),
 }
 
 
 def mart_table(spark: SparkSession, warehouse_dir: str, name: str) -> Table:
     """The stored mart of that name."""
+    schema, periods, order = _MART_LAYOUTS[name]
     path = join_path(warehouse_dir, "marts", name)
-    return Table(spark, path, **_MART_LAYOUTS[name], ordered=True)
+    return Table(spark, path, described(name, schema), periods, order, ordered=True)
 
 
 def mean_and_extremes(name: str) -> list[Column]:

@@ -5,6 +5,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections import Counter
 from collections.abc import Collection, Sequence
@@ -13,7 +14,6 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,10 @@ from wattmart.storage.files import join_path
 Partition = tuple[str, ...]
 
 _APPLIED_MARKER = "_APPLIED"
+_SCHEMA_FILE = "_schema.json"
+
+# In an ordered table, so many successive ids share files. For a month of hours that is about 40 MB.
+_IDS_PER_BLOCK = 256
 
 # Creating a file takes longer than filling a small one, so even a small write to many partitions
 # is worth spreading over the cores.
@@ -64,8 +68,9 @@ class Table:
     """A folder of Parquet files with a declared schema and layout.
 
     ``partition_by`` names calendar columns, so the list of partitions grows with time only and
-    is safe to hold in memory. Rows are sorted by ``sort_by`` within each file, and from file to
-    file as well if the table is ``ordered``.
+    is safe to hold in memory. Rows are sorted by ``sort_by`` within each file. In an ``ordered``
+    table the first of these is an id, whose rows in a partition stay in one file unless they are
+    too many for it.
     """
 
     spark: SparkSession
@@ -105,7 +110,8 @@ class Table:
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given partitions, without listing the files of any other.
 
-        A partition that names only the first columns stands for all that lie under it.
+        A partition that names only the first columns stands for all that lie under it, and a
+        value may be a pattern such as ``2021-03-*``.
         """
         return self._scan(sorted(self._matching(partitions)))
 
@@ -130,6 +136,16 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(self._arrange(rows), "overwrite", partitionOverwriteMode="static")
+        if self._is_described:
+            files.write_text(self.spark, join_path(self.path, _SCHEMA_FILE), self._struct.json())
+
+    def stored_schema(self) -> StructType:
+        """The schema of a table that was written with descriptions in its metadata.
+
+        The data files hold these too, but they lack the partition columns, and there may be none.
+        """
+        text = files.read_text(self.spark, join_path(self.path, _SCHEMA_FILE))
+        return StructType.fromJson(json.loads(text))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A retry adds them again, so use it where readers don't mind copies."""
@@ -173,6 +189,10 @@ class Table:
         if differences:
             raise SchemaMismatch(f"{self.path}: {'; '.join(differences)}")
 
+    @property
+    def _is_described(self) -> bool:
+        return any(field.metadata for field in self._struct)
+
     @property
     def _staging(self) -> str:
         return f"{self.path}.staged"
@@ -206,13 +226,16 @@ class Table:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Spread rows over writing tasks so that files are neither tiny nor a whole partition."""
         rows = rows.selectExpr(*self.columns)
-        order = [*self.partition_by, *self.sort_by]
+        if self._is_described:
+            rows = rows.to(self._struct)
+        together, order = [*self.partition_by], [*self.partition_by, *self.sort_by]
         if self.ordered:
-            # The last key lets the copies of a hot row span several files.
-            return rows.orderBy(*order, F.spark_partition_id())
-        if self.partition_by:
+            rows = rows.selectExpr("*", f"{self.sort_by[0]} DIV {_IDS_PER_BLOCK} AS id_block")
+            together.append("id_block")
+        if together:
             usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.hint("rebalance", max(usual, _MIN_WRITE_BUCKETS), *self.partition_by)
+            buckets = max(usual, _MIN_WRITE_BUCKETS)
+            rows = rows.hint("rebalance", buckets, *together).drop("id_block")
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
