@@ -18,7 +18,7 @@ from wattmart.llm.near_duplicates import (
     near_duplicate_classes,
     similarity_classes,
 )
-from wattmart.llm.tables import read_documents
+from wattmart.llm.tables import WorkingTables, read_documents
 
 
 def by_all_pairs(rows: list[tuple], threshold: float = 0.8, width: int = 5) -> Counter:
@@ -48,9 +48,11 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
-def signed(spark, sets: list[np.ndarray]):
+def buckets_of(spark, sets: list[np.ndarray], settings: JoinSettings) -> list:
     rows = [(number, shingles.signature_of(each).tobytes()) for number, each in enumerate(sets)]
-    return frame(spark, "set_no bigint, signature binary", rows)
+    with WorkingTables(spark) as work:
+        signed = frame(spark, "set_no bigint, signature binary", rows)
+        return final_buckets(signed, settings, work).collect()
 
 
 def test_the_sample_gives_the_links_of_all_pairs(spark, sample_dir):
@@ -84,10 +86,7 @@ def test_another_threshold_and_width(spark):
 def test_pairs_exactly_at_the_threshold_reach_the_recall(spark):
     pools = np.random.default_rng(1).integers(0, 2**64, (1500, 100), np.uint64)
     sets = [part for pool in pools for part in (pool[:90], pool[10:])]
-    members = Counter(
-        (row.path, row.set_no // 2)
-        for row in final_buckets(signed(spark, sets), JoinSettings()).collect()
-    )
+    members = Counter((r.path, r.set_no // 2) for r in buckets_of(spark, sets, JoinSettings()))
     assert set(members.values()) == {2}
     assert len({pair for _, pair in members}) >= 0.995 * 1500
 
@@ -98,8 +97,8 @@ def test_runs_are_added_when_the_splitting_goes_deeper_than_planned(spark, monke
     sets = [np.append(common, random.integers(0, 2**64, 40, np.uint64)) for _ in range(200)]
     settings, asked, levels = JoinSettings(small_bucket=12), [], chosen_path._levels
     monkeypatch.setattr(chosen_path, "_USUAL_DEPTH", 1)
-    monkeypatch.setattr(chosen_path, "_levels", lambda *args: asked.append(args[1]) or levels(*args))
-    final_buckets(signed(spark, sets), settings)
+    monkeypatch.setattr(chosen_path, "_levels", lambda *a: asked.append(a[1]) or levels(*a))
+    buckets_of(spark, sets, settings)
     assert asked[0] == range(settings.runs_needed(1))
     assert asked[1].start == asked[0].stop and asked[-1].stop >= settings.runs_needed(3)
 

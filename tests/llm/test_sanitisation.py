@@ -61,7 +61,8 @@ def clinic_corpus() -> list[str]:
 
 def test_base_spans_match_the_plain_patterns(spark, sample_dir):
     random = Random(5)
-    parts = "a@b.c|@|.|-|+| |+1 (555) 010-0199|4111 1111 1111 1111|10.0.0.255|256|007|é😀|x_%|\n".split("|")
+    parts = ["a@b.c", "+1 (555) 010-0199", "4111 1111 1111 1111", "10.0.0.255", "256", "007"]
+    parts += [*"@.-+ \n", "é😀", "x_%"]
     texts = [
         *ODD_TEXTS[:7],
         "a@b.co_c@d.org 1.2.3.4.5.6.7.8 999.1.1.1.1 0000000000001.2.3.4 99999999999.1.1.1",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmart.llm.shingles import SIGNATURE_SIZE
-from wattmart.llm.tables import as_lookup, stored
+from wattmart.llm.tables import WorkingTables
 from wattmart.operators.placement import broadcast_if_small
 
 TOKENS_PER_SPLIT = 2
@@ -36,8 +36,8 @@ class JoinSettings:
     """What counts as similar, and how surely it has to be found.
 
     ``recall`` is the chance of finding a pair that is exactly at the threshold and lies in the
-    deepest bucket; all other pairs are found more surely. ``small_bucket`` is the size from
-    which on comparing all sketches is cheaper than splitting again. The block sizes bound what a
+    deepest bucket; all other pairs are found more surely. ``small_bucket`` is the size up to
+    which comparing all sketches is cheaper than splitting again. The block sizes bound what a
     task holds and never change a result.
     """
 
@@ -101,7 +101,9 @@ def _split(members: DataFrame, branches: int) -> DataFrame:
     )
 
 
-def _levels(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[DataFrame]:
+def _levels(
+    sets: DataFrame, runs: range, settings: JoinSettings, work: WorkingTables
+) -> Iterator[DataFrame]:
     """The final buckets of some runs, which go down together, one level after another."""
     signatures = sets.select("set_no", "signature")
     members = signatures.withColumn("parent_size", F.lit(sets.count())).withColumn(
@@ -115,7 +117,7 @@ def _levels(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[Da
     while True:
         children = _split(members, settings.branches)
         sizes = children.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        level = stored(children.join(as_lookup(sizes), "path"))
+        level = work.store(children.join(work.lookup(sizes), "path"))
         yield level.where(is_final).drop("parent_size")
         large = level.where(~is_final).selectExpr("set_no", "path", "size AS parent_size")
         if not (remaining := large.count()):
@@ -123,7 +125,7 @@ def _levels(sets: DataFrame, runs: range, settings: JoinSettings) -> Iterator[Da
         members = signatures.join(broadcast_if_small(large, remaining), "set_no")
 
 
-def final_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def final_buckets(sets: DataFrame, settings: JoinSettings, work: WorkingTables) -> DataFrame:
     """The buckets to compare within, as rows of ``path``, ``size`` and a member's ``set_no``.
 
     ``sets`` is a stored table with ``set_no`` and ``signature``. Runs are added until the recall
@@ -131,6 +133,6 @@ def final_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """
     buckets, runs, depth = [], 0, _USUAL_DEPTH
     while (needed := settings.runs_needed(depth)) > runs:
-        levels = list(_levels(sets, range(runs, needed), settings))
+        levels = list(_levels(sets, range(runs, needed), settings, work))
         buckets, runs, depth = buckets + levels, needed, max(depth, len(levels))
     return reduce(DataFrame.unionByName, buckets)

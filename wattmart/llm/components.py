@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmart.llm.tables import stored
+from wattmart.storage.editions import Scratch
 
 
-def _relink_to_smallest(links: DataFrame, moved: str) -> DataFrame:
+def _relink_to_smallest(links: DataFrame, moved: str, minima: Scratch) -> DataFrame:
     """Link the ``moved`` ends of each node's links to the smallest of it and its neighbours.
 
     A hub's minimum is taken before the shuffle, and its links meet it in a join that Spark can
     split. That needs the minima as a table, not as an aggregate below the join.
     """
-    smallest = stored(links.groupBy("node").agg(F.least(F.min("other"), "node").alias("smallest")))
+    smallest = links.groupBy("node").agg(F.least(F.min("other"), "node").alias("smallest"))
     return (
-        links.join(smallest, "node")
+        links.join(minima.replace(smallest), "node")
         .select(F.expr(moved).alias("node"), F.col("smallest").alias("other"))
         .where("node != other")
         .distinct()
@@ -30,13 +32,13 @@ def _forms_stars(links: DataFrame) -> bool:
     return not per_node.where("breaks_star").count()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, minima: Scratch) -> DataFrame:
     both_ways = links.unionByName(links.selectExpr("other AS node", "node AS other"))
-    return _relink_to_smallest(both_ways, "if(other > node, other, NULL)")
+    return _relink_to_smallest(both_ways, "if(other > node, other, NULL)", minima)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    return _relink_to_smallest(links, "explode(array(node, other))")
+def _small_star(links: DataFrame, minima: Scratch) -> DataFrame:
+    return _relink_to_smallest(links, "explode(array(node, other))", minima)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("one", "another").where("one != another")
     links = links.selectExpr("greatest(one, another) AS node", "least(one, another) AS other")
-    links, step, next_step = stored(links.distinct()), _large_star, _small_star
+    latest, minima, steps = Scratch(), Scratch(), cycle([_large_star, _small_star])
+    links = latest.replace(links.distinct())
     while not _forms_stars(links):
-        links, step, next_step = stored(step(links)), next_step, step
+        links = latest.replace(next(steps)(links, minima))
     return links.withColumnRenamed("other", "root")

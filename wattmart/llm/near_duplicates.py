@@ -19,7 +19,8 @@ from wattmart.llm.batches import per_group, per_slice
 from wattmart.llm.chosen_path import JoinSettings, final_buckets
 from wattmart.llm.columns import unused_name, whole_text, with_fields
 from wattmart.llm.components import component_roots
-from wattmart.llm.tables import as_lookup, read_documents, stored
+from wattmart.llm.tables import WorkingTables, as_lookup, read_documents, stored
+from wattmart.operators.placement import broadcast_if_small
 
 
 def _digest(*parts: Column) -> Column:
@@ -101,13 +102,14 @@ def _candidate_labels(members: DataFrame, settings: JoinSettings, only_least: bo
     return per_group(tiles, ["path", "low", "high"], compare, schema, order=["block", "label"])
 
 
-def _text_tiles(sets: DataFrame, buckets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _text_tiles(sets: DataFrame, settings: JoinSettings, work: WorkingTables) -> DataFrame:
     """The ``block`` of each set that has candidates, and the blocks of those, its ``partners``.
 
     Sets with the same least candidate share blocks, so most texts have to travel only once.
     """
+    buckets = final_buckets(sets, settings, work)
     by_number = buckets.join(sets.selectExpr("set_no", "sketch", "set_no AS label"), "set_no")
-    homes = stored(
+    homes = work.store(
         _candidate_labels(by_number, settings, only_least=True)
         .groupBy("set_no")
         .agg(F.expr("least(set_no, min(labels[0])) AS home"))
@@ -115,7 +117,7 @@ def _text_tiles(sets: DataFrame, buckets: DataFrame, settings: JoinSettings) ->
     )
     load = f"greatest(count(*) / {settings.text_block}, sum(n_bytes) / {settings.text_block_bytes})"
     block_counts = homes.groupBy("home").agg(F.expr(f"ceil({load}) AS block_count"))
-    placed = homes.join(as_lookup(block_counts), "home").withColumn(
+    placed = homes.join(work.lookup(block_counts), "home").withColumn(
         "block", F.expr("xxhash64(home, pmod(xxhash64(set_no), block_count))")
     )
     by_block = buckets.join(placed.selectExpr("set_no", "sketch", "block AS label"), "set_no")
@@ -125,7 +127,8 @@ def _text_tiles(sets: DataFrame, buckets: DataFrame, settings: JoinSettings) ->
         .groupBy("set_no")
         .agg(F.collect_set("partner").alias("partners"))
     )
-    return stored(placed.select("set_no", "row_key", "copies", "block").join(partners, "set_no"))
+    described = placed.select("set_no", "row_key", "copies", "block")
+    return work.store(described.join(partners, "set_no"))
 
 
 def _local_roots(near: np.ndarray, far: np.ndarray, size: int) -> np.ndarray:
@@ -138,7 +141,9 @@ def _local_roots(near: np.ndarray, far: np.ndarray, size: int) -> np.ndarray:
     return root
 
 
-def _exact_links(documents: DataFrame, tiles: DataFrame, settings: JoinSettings) -> DataFrame:
+def _exact_links(
+    documents: DataFrame, tiles: DataFrame, settings: JoinSettings, work: WorkingTables
+) -> DataFrame:
     """Per tile and linked set: how many documents it is linked to, and a ``root`` that they reach.
 
     A pair of sets lies in one tile only, so the counts of the tiles add up.
@@ -160,7 +165,7 @@ def _exact_links(documents: DataFrame, tiles: DataFrame, settings: JoinSettings)
     keyed = with_fields(documents.select("doc_id", "text"), F.struct(_row_key().alias("row_key")))
     # Repeated rows collapse here, before the shuffle. Grouping by the text needs no sort.
     texts = (
-        keyed.join(as_lookup(tiles.select("row_key")), "row_key", "semi")
+        keyed.join(broadcast_if_small(tiles.select("row_key"), tiles.count()), "row_key", "semi")
         .select("row_key", whole_text().cast("binary").alias("text"))
         .distinct()
     )
@@ -173,17 +178,13 @@ def _exact_links(documents: DataFrame, tiles: DataFrame, settings: JoinSettings)
         )
     )
     schema = "set_no bigint, links bigint, root bigint"
-    return stored(per_group(rows, ["low", "high"], verify, schema, order=["block", "set_no"]))
+    return work.store(per_group(rows, ["low", "high"], verify, schema, order=["block", "set_no"]))
 
 
-def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The rows of ``similarity_classes``, with ``row_key`` and that of the class's ``keeper``."""
-    signed = stored(_sign(documents, settings.shingle_words))
-    sets = stored(_distinct_sets(signed))
-    tiles = _text_tiles(sets, final_buckets(sets, settings), settings)
-    links = _exact_links(documents, tiles, settings)
+def _linked_texts(sets: DataFrame, links: DataFrame, work: WorkingTables) -> DataFrame:
+    """Per text with a copy or a link: ``n_links``, ``class_size`` and its class's ``first``."""
     roots = component_roots(links.select("set_no", "root")).withColumnRenamed("node", "set_no")
-    linked = stored(
+    linked = work.store(
         sets.join(links.groupBy("set_no").agg(F.sum("links").alias("links")), "set_no", "left")
         .join(roots, "set_no", "left")
         .selectExpr(
@@ -196,15 +197,25 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
         F.expr("min(struct(isnull(doc_id) AS unnamed, doc_id, row_key)) AS first"),
         F.sum("copies").alias("class_size"),
     )
-    by_text = linked.select("text_key", "root", "n_links").join(as_lookup(classes), "root")
-    return signed.join(as_lookup(by_text), "text_key", "left").selectExpr(
-        "doc_id",
-        "nvl(first.doc_id, doc_id) AS class_id",
-        "nvl(n_links, 0) AS n_links",
-        "nvl(class_size, 1) AS class_size",
-        "row_key",
-        "nvl(first.row_key, row_key) AS keeper",
-    )
+    return linked.select("text_key", "root", "n_links").join(work.lookup(classes), "root")
+
+
+def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The rows of ``similarity_classes``, with ``row_key`` and that of the class's ``keeper``."""
+    with WorkingTables(documents.sparkSession) as work:
+        signed = work.store(_sign(documents, settings.shingle_words))
+        sets = work.store(_distinct_sets(signed))
+        links = _exact_links(documents, _text_tiles(sets, settings, work), settings, work)
+        joined = signed.join(work.lookup(_linked_texts(sets, links, work)), "text_key", "left")
+        classified = joined.selectExpr(
+            "doc_id",
+            "nvl(first.doc_id, doc_id) AS class_id",
+            "nvl(n_links, 0) AS n_links",
+            "nvl(class_size, 1) AS class_size",
+            "row_key",
+            "first.row_key AS keeper",
+        )
+        return stored(classified)
 
 
 def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

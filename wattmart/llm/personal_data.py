@@ -91,7 +91,7 @@ def for_matches_sql(pattern: str, result: str, valid: str = "true", hint: str =
 
 
 def for_mentions_sql(detectors: tuple[Detector, ...], result: str) -> str:
-    """Like ``for_matches_sql``, kind after kind. ``result`` can also use ``kind`` and ``entity``."""
+    """Like ``for_matches_sql``, kind by kind. ``result`` can also use ``kind`` and ``entity``."""
     of_kinds = (
         for_matches_sql(
             detector.pattern,

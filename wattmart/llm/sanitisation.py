@@ -24,7 +24,7 @@ from wattmart.llm.columns import (
     with_fields,
 )
 from wattmart.llm.personal_data import DETECTORS, Detector, for_matches_sql, for_mentions_sql
-from wattmart.llm.tables import as_lookup, read_documents, stored
+from wattmart.llm.tables import WorkingTables, read_documents, stored
 from wattmart.operators.placement import MAX_BROADCAST_ROWS, broadcast_if_small
 
 TERM_KIND = "term"
@@ -82,7 +82,7 @@ def _mentions(bodies: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     mention = f"named_struct('kind', kind, 'entity', xxhash64(kind, entity), 'near', {near})"
     numbered = bodies.withColumn("row_no", F.monotonically_increasing_id())
     found = f"inline({for_mentions_sql(policy.detectors, mention)})"
-    return stored(numbered.selectExpr("row_no", found))
+    return numbered.selectExpr("row_no", found)
 
 
 def _row_key() -> Column:
@@ -94,18 +94,12 @@ def _bodies(documents: DataFrame) -> DataFrame:
     return documents.select(_row_key().alias("row_key"), whole_text().alias("body"))
 
 
-def term_disclosures(
-    documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
-) -> DataFrame:
-    """The terms that reveal too much: ``term``, its highest ``disclosure`` and of what ``kind``.
-
-    ``term`` is the ``xxhash64`` of the lower-case term, so the table holds no personal data in
-    the clear. Every count covers all rows, and is summed within tasks before it is shuffled.
-    """
+def _disclosures(documents: DataFrame, policy: DisclosurePolicy, work: WorkingTables) -> DataFrame:
+    """The ``disclosure`` of each ``term`` about each entity that it stands near often enough."""
     bodies = _bodies(documents)
-    mentions = _mentions(bodies, policy)
+    mentions = work.store(_mentions(bodies, policy))
     entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("with_entity"))
-    pairs = stored(
+    pairs = work.store(
         mentions.select("*", F.xxhash64("near").alias("context"), F.explode("near").alias("term"))
         .groupBy("entity", "kind", "term")
         .agg(
@@ -124,29 +118,42 @@ def term_disclosures(
     information = f"ln({documents.count()} / with_entity)"
     disclosure = F.expr(f"1 + try_divide(ln(least(with_both / with_term, 1)), {information})")
     return (
-        pairs.join(as_lookup(frequencies), "term")
-        .join(as_lookup(entities.where(F.col("with_entity") >= policy.min_contexts)), "entity")
+        pairs.join(work.lookup(frequencies), "term")
+        .join(work.lookup(entities.where(F.col("with_entity") >= policy.min_contexts)), "entity")
         .withColumn("disclosure", disclosure)
-        .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
-        .groupBy("term")
-        .agg(F.max(F.struct("disclosure", "kind")).alias("worst"))
-        .select("term", "worst.*")
     )
 
 
+def term_disclosures(
+    documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
+) -> DataFrame:
+    """The terms that reveal too much: ``term``, its highest ``disclosure`` and of what ``kind``.
+
+    ``term`` is the ``xxhash64`` of the lower-case term, so the table holds no personal data in
+    the clear. Every count covers all rows, and is summed within tasks before it is shuffled.
+    """
+    with WorkingTables(documents.sparkSession) as work:
+        return stored(
+            _disclosures(documents, policy, work)
+            .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
+            .groupBy("term")
+            .agg(F.max(F.struct("disclosure", "kind")).alias("worst"))
+            .select("term", "worst.*")
+        )
+
+
 def _with_substitutes(
     documents: DataFrame, disclosures: DataFrame, policy: DisclosurePolicy, name: str
 ) -> DataFrame:
     """Add a map from the revealing terms of each document to what replaces them, or null."""
     substitute = f"if(disclosure >= {policy.remove_from}, '', '[' || upper(kind) || '_RELATED]')"
-    substitutes = as_lookup(disclosures.selectExpr("term", f"{substitute} AS substitute"))
-    found = stored(_terms_by_row(_bodies(documents)).join(substitutes, "term").distinct())
-    key = f"{name}_key"
-    by_row = found.groupBy(F.col("row_key").alias(key)).agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "substitute"))).alias(name)
-    )
-    keyed = documents.withColumn(key, _row_key())
-    return keyed.join(broadcast_if_small(stored(by_row), found.count()), key, "left").drop(key)
+    key, entries = f"{name}_key", F.collect_list(F.struct("term", "substitute"))
+    with WorkingTables(documents.sparkSession) as work:
+        substitutes = work.lookup(disclosures.selectExpr("term", f"{substitute} AS substitute"))
+        found = work.store(_terms_by_row(_bodies(documents)).join(substitutes, "term").distinct())
+        by_row = found.groupBy("row_key").agg(F.map_from_entries(entries)).toDF(key, name)
+        by_row = broadcast_if_small(stored(by_row), found.count())
+    return documents.withColumn(key, _row_key()).join(by_row, key, "left").drop(key)
 
 
 def _listed_sql(spans: str) -> str:

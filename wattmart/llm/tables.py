@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmart.operators.placement import broadcast_if_small, spread
 from wattmart.sources.tables import table_path
+from wattmart.storage.files import OwnFolder, join_path
 from wattmart.storage.parquet import store
-from wattmart.storage.workspace import output_folder
+from wattmart.storage.workspace import shared_folder
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -26,15 +29,37 @@ def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, input_dir, "documents"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a new table in the shared folder, where they outlive any executor.
+class WorkingTables:
+    """Intermediate results in a new folder within the shared one, where they outlive any executor.
 
-    Unlike a checkpoint, a table is compressed, can be read by column and has a known size.
+    Unlike a checkpoint, a table is compressed, can be read by column and has a known size. Used in
+    a ``with`` block, the folder is removed at its end.
     """
-    return store(rows, output_folder(rows.sparkSession, None))
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder, self._numbers = OwnFolder(spark, shared_folder(spark)), count()
+
+    def __enter__(self) -> WorkingTables:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, into a new table."""
+        return store(rows, join_path(self._folder.path, str(next(self._numbers))))
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """Store and count rows of bounded width, and have them broadcast if they turn out few."""
+        rows = self.store(rows)
+        return broadcast_if_small(rows, rows.count())
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``WorkingTables.store``, for a table that an operator's result goes on reading."""
+    return WorkingTables(rows.sparkSession).store(rows)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Store and count rows of bounded width, and have them broadcast if they turn out few."""
-    rows = stored(rows)
-    return broadcast_if_small(rows, rows.count())
+    """Like ``WorkingTables.lookup``, for a table that an operator's result goes on reading."""
+    return WorkingTables(rows.sparkSession).lookup(rows)
