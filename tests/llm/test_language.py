@@ -54,7 +54,8 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, dictionar
         "",
         "12 + 3 = 15 😀",
     ]
-    found = by_id(identify_languages(documents(spark, texts), dictionaries), "lang_pred", "rejected")
+    identified = identify_languages(documents(spark, texts), dictionaries)
+    found = by_id(identified, "lang_pred", "rejected")
     assert found[:3] == [("bb", False), ("cc", False), ("aa", False)]
     assert found[3][1]
     assert found[4:] == [("und", True)] * 3
@@ -67,11 +68,11 @@ def test_a_tie_goes_to_the_first_language_and_no_dictionary_means_undetermined(s
     assert by_id(identify_languages(rows, {}), *columns) == [("und", 0, True)]
 
 
-def test_dictionaries_are_bounded_and_independent_of_row_order(spark):
+def test_dictionaries_are_bounded_and_independent_of_order_and_copies(spark):
     rows = [(prose(seed, 300), "aa") for seed in range(50)]
     learnt = [
         learn_dictionaries(frame(spark, LABELLED, order).repartition(parts), 5, 100)
-        for order, parts in ((rows, 1), (rows[::-1], 7))
+        for order, parts in ((rows, 1), (rows[::-1] * 9, 7))
     ]
     assert learnt[0] == learnt[1]
     assert len(learnt[0]["aa"]) == 5 * 100 + 4

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattmart.functions import strings_sql
 from wattmart.llm.batches import per_slice
 from wattmart.llm.columns import let_sql, unused_name, with_fields
-from wattmart.llm.tables import read_corpus_table, read_documents
+from wattmart.llm.tables import as_lookup, read_corpus_table, read_documents
 
 UNDETERMINED = "und"
 
@@ -34,14 +34,16 @@ def learn_dictionaries(
     Copies count once. Rows without a language or without a letter teach nothing.
     """
     middle = f"greatest(int((length(text) - {excerpt_chars}) / 2), 1)"
-    by_hash = Window.partitionBy("lang").orderBy("draw", "excerpt")
-    drawn = (
+    passages = (
         labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}")
         .selectExpr("lang", f"substr(text, {middle}, {excerpt_chars}) AS excerpt")
         .withColumn("draw", F.xxhash64("excerpt"))
-        # Spark applies this limit in every task before the shuffle, so no language piles up.
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= excerpts)
+    )
+    # Spark applies the limit in every task before the shuffle, so no language piles up.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    draws = passages.select("lang", "draw").distinct().withColumn("place", place)
+    drawn = (
+        passages.join(as_lookup(draws.where(F.col("place") <= excerpts)), ["lang", "draw"], "semi")
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_set("excerpt")), "\n").cast("binary"))
         .orderBy("lang")
