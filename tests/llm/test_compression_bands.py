@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import plan_of
-from wattmart.llm.compression_bands import QualityLimits, document_quality, judge_quality
+from wattmart.llm.compression_bands import QualityLimits, document_quality, fit_bands, judge_quality
 from wattmart.llm.tables import read_documents
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -54,7 +54,7 @@ def test_each_rule_rejects_what_the_word_counts_miss(spark):
     cases = {
         prose(1, 50): None,
         prose(1, 49): "too few words",
-        " ".join([prose(2, 40)] * 2): "repeated phrases",
+        " ".join([prose(2, 40)] * 2): "repeats",
         listing: "repetitive",
         noise(60): "incompressible",
         noise(5000): "incompressible",
@@ -79,6 +79,15 @@ def test_limits_follow_the_logarithm_of_the_length(spark):
     assert found == [(0.4, 1.0), pytest.approx((0.3, 0.8)), (0.2, 0.6)]
 
 
+def test_bands_can_be_fitted_to_a_script_that_compresses_less(spark):
+    random, signs = Random(1), [chr(0x4E00 + 5 * number) for number in range(4000)]
+    words = ["".join(random.choices(signs, k=2)) for _ in range(20_000)]
+    dense = documents(spark, [" ".join(random.sample(words, n)) for n in range(60, 3000, 49)])
+    assert not all(by_id(judge_quality(dense), "kept"))
+    assert all(by_id(judge_quality(dense, fit_bands(dense.where("doc_id % 2 = 0"))), "kept"))
+    assert fit_bands(dense.limit(0)) == QualityLimits()
+
+
 def test_filtering_on_the_verdict_compresses_only_once(spark, sample_dir):
     plan = plan_of(judge_quality(read_documents(spark, sample_dir)).where("kept"))
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1

@@ -106,11 +106,11 @@ def _measurer(chunk_bytes: int) -> Callable[[list[bytes]], Iterator[tuple]]:
 def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Add word counts, zstandard ratios and the verdict ``kept`` to every document.
 
-    ``base_failed`` marks too few words, or too many of them in repeated three-word windows. The
-    other documents are judged by ``ratio``, of the whole text, and by the numbers of
-    ``repetitive_chunks`` and ``incompressible_chunks`` among ``n_chunks``, which expose a bad
-    part that the rest averages out. The last chunk ends with the text, so all are equally long.
-    ``reason`` names the first rule that rejects a document.
+    ``base_failed`` marks too few words, or too many of them in repeated three-word windows.
+    ``within_bands`` judges ``ratio``, of the whole text, and the numbers of ``repetitive_chunks``
+    and ``incompressible_chunks`` among ``n_chunks``, which expose a bad part that the rest averages
+    out. The last chunk ends with the text, so all are equally long. A document is kept if it passes
+    both, and otherwise ``reason`` names the first rule that rejects it.
 
     A null or empty text has counts of zero and no ratio, and fails for too few words. A ratio
     equal to a limit passes. Texts of any length are measured whole, repeated rows get the same
@@ -121,15 +121,14 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
     chunk_lowest, chunk_highest = limits.band_sql(str(limits.chunk_bytes))
     too_short = f"n_words < {limits.min_words}"
     repeats = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
-    reason = f"""CASE
-        WHEN {too_short} THEN 'too few words'
-        WHEN {repeats} THEN 'repeated phrases'
+    out_of_band = f"""CASE
         WHEN ratio < {lowest} THEN 'repetitive'
         WHEN ratio > {highest} THEN 'incompressible'
         WHEN repetitive_chunks + incompressible_chunks > {limits.max_bad_chunk_share} * n_chunks
         THEN if(repetitive_chunks < incompressible_chunks, 'incompressible', 'repetitive')
             || ' in parts'
     END"""
+    basic_flaw = f"CASE WHEN {too_short} THEN 'too few words' WHEN {repeats} THEN 'repeats' END"
     tallies = {
         "n_chunks": "size(chunk_ratios)",
         "repetitive_chunks": f"size(filter(chunk_ratios, part -> part < {chunk_lowest}))",
@@ -138,15 +137,30 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
     }
     return (
         measured.withColumns({name: F.expr(tally) for name, tally in tallies.items()})
-        .withColumn("reason", F.expr(reason))
+        .withColumn("within_bands", F.isnull(F.expr(out_of_band)))
+        .withColumn("reason", F.expr(f"nvl({basic_flaw}, {out_of_band})"))
         .withColumn("kept", F.isnull("reason"))
     )
 
 
+def fit_bands(prose: DataFrame, tail: float = 0.01, leeway: float = 0.1) -> QualityLimits:
+    """Limits for a script or genre that the default bands don't suit, from trusted documents.
+
+    The documents that pass the word counts are classed by the nearest power of two of their length.
+    A class's band leaves out the ``tail`` share of ratios on either side, and is then widened by
+    the ``leeway`` share. Without such documents the defaults stand.
+    """
+    measured = judge_quality(prose).where("NOT base_failed")
+    classes = measured.groupBy(F.expr("bigint(pow(2, round(log2(n_bytes))))"))
+    ranges = classes.agg(F.percentile_approx("ratio", [tail, 1 - tail])).collect()
+    bands = [(size, low * (1 - leeway), high * (1 + leeway)) for size, (low, high) in ranges]
+    return QualityLimits(bands=tuple(sorted(bands)) or QualityLimits.bands)
+
+
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge every document by its word counts and by how well it compresses."""
     return judge_quality(read_documents(spark, input_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *("base_failed", "kept", "reason", "ratio"),
+        *("base_failed", "kept", "reason", "within_bands", "ratio"),
         *("n_chunks", "repetitive_chunks", "incompressible_chunks"),
     )
