@@ -28,7 +28,7 @@ def test_every_layout_gives_the_same_turns(spark):
         {"instruction": "Hi", "input": "", "output": "Hello", "system": None},
         {"question": "Hi", "answer": "Hello"},
         {"messages": [{"role": role, "content": text} for role, text in EXCHANGE]},
-        {"messages": [{"role": r, "content": [{"text": t[0]}, {"text": t[1:]}]} for r, t in EXCHANGE]},
+        {"messages": [{"role": r, "content": [{"text": c} for c in t]} for r, t in EXCHANGE]},
         {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]},
         {"contents": [{"role": "user", "parts": ["Hi"]}, {"role": "model", "parts": ["Hello"]}]},
         {"system": "Be brief", "instruction": "Add", "context": "1, 2", "response": 3},
@@ -40,7 +40,7 @@ def test_every_layout_gives_the_same_turns(spark):
 
 
 def test_the_fingerprint_follows_the_paths_and_selects_a_pinned_layout(spark):
-    values = [{"a": {"q": "Hi"}, "r": "Hello"}, {"r": None, "a": {"q": 1}}, {"q": "Hi", "r": "Hello"}]
+    values = [{"a": {"q": "Hi"}, "r": "Hello"}, {"r": None, "a": {"q": 1}}, {"q": "Hi", "r": 2}]
     found = by_id(to_canonical_turns(records(spark, values)), "fingerprint", "layout", "turns")
     assert found[0] == found[1] != found[2] and found[0][1:] == (None, None)
     own = Layout("own", (Turns("user", ("a.q",)), Turns("assistant", ("r",))))
@@ -111,8 +111,8 @@ def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
         (1, None, None, "z"),
         (None, 0, "user", "a"),
     ]
-    gathered = gather_turns(with_clashes(frame(spark, CORPUS_SCHEMAS["conversations"], rows), "part"), 2)
-    assert tuples(gathered) == [
+    crowded = with_clashes(frame(spark, CORPUS_SCHEMAS["conversations"], rows), "part")
+    assert tuples(gather_turns(crowded, turns_per_part=2)) == [
         (None, 0, [("user", "a")]),
         (1, None, [("", "z")]),
         (1, 0, [("assistant", ""), ("user", "b")]),

@@ -48,9 +48,10 @@ def test_a_short_notice_is_compared_with_short_templates_only():
 def test_reworded_and_commented_licences_are_found_with_their_places(spark):
     reworded = longest_text("MIT").replace("AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE TEAM")
     header = longest_text("Apache-2.0").replace("http:", "https:").replace("\n", "\n * ")
-    texts = [reworded.upper(), header, "😀 İ. RELEASED\nunder the M I T—no: released under the MIT licence!"]
+    notice = "😀 İ. RELEASED\nunder the M I T—no: released under the MIT licence!"
+    texts = [reworded.upper(), header, notice]
     found = by_id(scan_licences(documents(spark, texts)), "matches")
-    assert [[match.licence for match in each] for each in found] == [["MIT"], ["Apache-2.0"], ["MIT"]]
+    assert [[m.licence for m in each] for each in found] == [["MIT"], ["Apache-2.0"], ["MIT"]]
     assert 0.9 < found[0][0].dice < 1 and 0.9 < found[1][0].dice < 1
     assert texts[2][found[2][0].start : found[2][0].end] == "released under the MIT licence"
 
@@ -80,6 +81,6 @@ def test_the_samples_licence_lines_are_found_and_nothing_else(spark, sample_dir)
     texts = by_id(read_documents(spark, sample_dir), "text")
     found = by_id(document_licences(spark, sample_dir), "matches")
     for text, matches in zip(texts, found, strict=True):
-        assert ("Released under the MIT License" in text) <= any(m.licence == "MIT" for m in matches)
+        assert ("under the MIT License" in text) <= any(m.licence == "MIT" for m in matches)
         assert bool(matches) <= ("icense" in text or "rights reserved" in text)
     assert any(found)

@@ -48,7 +48,7 @@ def test_the_sample_matches_the_rules_in_sql(spark, sample_dir):
 def test_the_longest_fitting_rule_decides(spark, rules):
     cases = {
         "https://A.Example.COM/en/X?q#f": ("a.example.com", "/en/X", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com?to=/en/": ("example.com", "", None, "allow"),
         "x://net/fr/y://z/\n": ("net", "/fr/y://z/\n", "net/fr/", "block"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,8 @@ _SPELLINGS = (
 
 
 def _host_sql(url: str) -> str:
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return f"translate(regexp_extract(nvl({url}, ''), '://([^/?#]*)'), '{upper}', '{upper.lower()}')"
+    cases = strings_sql(ascii_uppercase, ascii_lowercase)
+    return f"translate(regexp_extract(nvl({url}, ''), '://([^/?#]*)'), {cases})"
 
 
 def _path_sql(url: str) -> str:
