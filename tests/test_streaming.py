@@ -177,15 +177,16 @@ def caught_up(spark, tmp_path_factory) -> tuple[str, list[dict]]:
     The second comes as a new file and the third by rewriting the first file.
     """
     folder, results = tmp_path_factory.mktemp("deliveries"), []
+
+    def run(job):
+        return job(spark.newSession(), str(folder), f"{folder}/out", batches=1).toArrow()
+
     for file, zones in (("a", {1: 0}), ("b [1]+%", {2: 0, 3: 1}), ("a", {1: 0, 4: 0, 5: 2})):
         for name in zone_delivery(0, 0):
             rows = [row for zone in zones.items() for row in zone_delivery(*zone)[name]]
             write_input(folder / f"{name}.parquet" / file, name, rows)
         with ThreadPoolExecutor(len(STOPS)) as pool:
-            found = pool.map(
-                lambda job: job(spark.newSession(), str(folder), f"{folder}/out", 1).toArrow(), STOPS
-            )
-            results.append(dict(zip(STOPS, found)))
+            results.append(dict(zip(STOPS, pool.map(run, STOPS))))
     whole = [zone_delivery(*zone) for zone in {1: 0, 2: 0, 3: 1, 4: 0, 5: 2}.items()]
     tables = {name: [row for zone in whole for row in zone[name]] for name in whole[0]}
     return write_inputs(folder / "whole", tables), results
@@ -214,12 +215,12 @@ def test_a_replay_opens_only_new_files_and_lands_their_copies_too(spark, tmp_pat
 def test_a_revision_sums_only_its_own_hour_and_the_log_is_compacted(
     spark, deliver, tmp_path, monkeypatch
 ):
-    job, summed, total = stream_flow_hourly_rollup, [], flow_rollup.hourly_totals
+    job, seen, total = stream_flow_hourly_rollup, [], flow_rollup.hourly_totals
     deliver(job, flow_readings=[reading(START + half * HOUR / 2, 1.0) for half in range(6)])
     monkeypatch.setattr(sinks, "MAX_LOG_WRITES", 1)
-    monkeypatch.setattr(flow_rollup, "hourly_totals", lambda r: summed.append(r.count()) or total(r))
+    monkeypatch.setattr(flow_rollup, "hourly_totals", lambda r: seen.append(r.count()) or total(r))
     found = deliver(job, flow_readings=[reading(START, 5.0, delay_hours=2)])
-    assert [row[3] for row in found] == [6.0, 2.0, 2.0] and summed == [2]
+    assert [row[3] for row in found] == [6.0, 2.0, 2.0] and seen == [2]
     log = tmp_path / "live" / "flow_rollup" / "readings"
     assert len(data_files(log)) == 1 and spark.read.parquet(str(log)).count() == 6
 
