@@ -140,7 +140,7 @@ def test_hours_ignore_the_sessions_clock_change(spark):
     assert_maps(spark, "timestamp_ntz", clock.floor_to_hour("x"), floors)
 
     rows = frame(spark, "x timestamp_ntz", [(time,) for time in times]).withColumns(
-        {"number": clock.hour_number("x"), "moment": clock.instant("x")}
+        {"number": clock.hour_number("x"), "moment": F.expr("to_timestamp_ltz(string(x) || 'Z')")}
     )
     back = rows.select("x", clock.hour_start("number"), clock.wall_time("moment"))
     assert back.collect() == [(time, floors[time], time) for time in times]

@@ -46,11 +46,6 @@ def wall_time(instant: str) -> Column:
     return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND")
 
 
-def instant(time: str) -> Column:
-    """The instant (``timestamp``) that a UTC wall time stands for."""
-    return F.expr(f"timestamp_seconds(CAST({time} - {_EPOCH} AS decimal(19, 6)))")
-
-
 @cache
 def _iana_names() -> str:
     return ",".join(sorted(zoneinfo.available_timezones()))
