@@ -115,7 +115,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, broadcas
     assert found[15:] == [(text, "") for text in texts[15:]]
 
 
-def test_named_entities_are_protected_by_what_a_reference_corpus_shows(spark):
+def test_named_entities_are_protected_by_what_another_corpus_shows(spark):
     policy = DisclosurePolicy(protected=("Lunar Fever (B)",))
     texts = [*(f"case{k} lunar fever (b) moonazol" for k in range(4)), *map(str, range(50))]
     learnt = term_disclosures(documents(spark, texts), policy)

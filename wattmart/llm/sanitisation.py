@@ -208,7 +208,7 @@ def sanitise(
 
     A mention becomes its kind, such as ``[EMAIL]``. A revealing term is generalised to what it
     is about, such as ``[EMAIL_RELATED]``, or removed. The terms are learnt from the documents
-    themselves, unless ``disclosures`` gives those of a reference corpus. ``n_email``, ``n_ip``,
+    themselves, unless ``disclosures`` gives those of a larger corpus. ``n_email``, ``n_ip``,
     ``n_card``, ``n_phone`` and ``n_terms`` count the spans, and ``base_sha256`` is a digest of
     those of the first four kinds. Places are code points, with the end excluded.
 
