@@ -18,8 +18,15 @@ from wattmart.plans.warehouse.fact import market_fact
 from wattmart.session import settings
 from wattmart.sources.schemas import FLOW_AMOUNTS, RENEWABLE_SOURCES
 from wattmart.sources.tables import read_table
+from wattmart.streaming.market_hours import completed_pairs
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SMALL_SKEW_LIMITS = {
+    "spark.sql.shuffle.partitions": 50,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50KB",
+}
 
 
 def test_a_report_reads_only_the_tables_columns_and_prices_it_needs(spark, odd_dir):
@@ -73,13 +80,7 @@ def test_the_fact_joins_split_an_hour_that_holds_a_third_of_the_rows(spark, hot,
             *(f"sqrt(id) AS {amount}" for amount in amounts),
         )
 
-    small_limits = {
-        "spark.sql.shuffle.partitions": 50,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50KB",
-    }
-    with settings(spark, NO_BROADCASTS | small_limits):
+    with settings(spark, NO_BROADCASTS | SMALL_SKEW_LIMITS):
         fact = market_fact(
             hours("generation", "interval_start_utc", *RENEWABLE_SOURCES),
             hours("prices", "interval_start_utc", "price_eur_mwh"),
@@ -89,6 +90,20 @@ def test_the_fact_joins_split_an_hour_that_holds_a_third_of_the_rows(spark, hot,
         assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(fact))) == split_joins
 
 
+def test_the_streaming_join_splits_an_hour_that_holds_a_third_of_the_rows(spark):
+    logged = spark.range(0, 120_000, 1, 8).selectExpr(
+        "if(id % 6 = 0, 0, id DIV 2) AS zone_id",
+        "TIMESTAMP_NTZ '2021-03-05' + zone_id % 24 * INTERVAL 1 HOUR AS interval_start_utc",
+        "if(id % 2 = 0, 'generation', 'price') AS feed",
+        *("sqrt(id) AS total_generation_mwh", "sqrt(id) AS price_eur_mwh"),
+        *("interval_start_utc AS loaded_at", "1 - id % 2 AS batch_id"),
+    )
+    with settings(spark, NO_BROADCASTS | SMALL_SKEW_LIMITS):
+        pairs = completed_pairs(logged, batch_id=1)
+        assert pairs.toArrow().num_rows == 60_000
+        assert "SortMergeJoin(skew=true)" in plan_of(pairs)
+
+
 def test_only_counted_small_sides_are_broadcast(spark):
     with settings(spark, NO_BROADCASTS):
         for count in (MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1):

@@ -52,7 +52,7 @@ STOPS = {
     stream_price_export_upsert: (Table, "_swap_in"),
     stream_daily_price_summary: (Table, "_swap_in"),
     stream_flow_feed_outages: (Table, "_swap_in"),
-    stream_generation_price_join: (market_hours, "_completed_pairs"),
+    stream_generation_price_join: (market_hours, "completed_pairs"),
     stream_live_flow_map: (feeds, "run_writers"),
 }
 

@@ -33,7 +33,7 @@ def pairs_table(spark: SparkSession, job_dir: str) -> Table:
     return Table(spark, join_path(job_dir, "pairs"), PAIRS_SCHEMA, partition_by=("batch_id",))
 
 
-def _completed_pairs(logged: DataFrame, batch_id: int) -> DataFrame:
+def completed_pairs(logged: DataFrame, batch_id: int) -> DataFrame:
     """The pairs of logged rows of which at least one came in the given batch."""
     generation = logged.where("feed = 'generation'").drop("feed", "price_eur_mwh")
     prices = logged.where("feed = 'price'").selectExpr(
@@ -70,7 +70,7 @@ def pair_feeds(generation: DataFrame, prices: DataFrame, job_dir: str) -> list[D
         rows = batch.withColumns({"day": day_of("interval_start_utc"), "batch_id": F.lit(batch_id)})
         log.replace_partitions(rows)
         days = {(day,) for day, _ in log.partitions_of(rows)}
-        pairs.replace_partitions(_completed_pairs(log.read_partitions(days), batch_id))
+        pairs.replace_partitions(completed_pairs(log.read_partitions(days), batch_id))
 
     both = (
         generation.withColumn("feed", F.lit("generation"))
