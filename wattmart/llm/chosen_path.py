@@ -97,7 +97,7 @@ def _split(members: DataFrame, branches: int) -> DataFrame:
         for branch in range(branches)
     )
     return members.selectExpr(
-        "set_no", "parent_size", f"explode(array({', '.join(paths)})) AS path"
+        "set_no", "parent_size", "was_stalled", f"explode(array({', '.join(paths)})) AS path"
     )
 
 
@@ -106,20 +106,21 @@ def _levels(
 ) -> Iterator[DataFrame]:
     """The final buckets of some runs, which go down together, one level after another."""
     signatures = sets.select("set_no", "signature")
-    members = signatures.withColumn("parent_size", F.lit(sets.count())).withColumn(
-        "path", F.explode(F.lit(list(runs)))
-    )
-    # Splitting pays only while the branches hold fewer pairs than their parent. Where it didn't,
-    # the sets are all alike, and further splits would only multiply them.
-    is_final = F.expr(
-        f"size <= {settings.small_bucket} OR size * sqrt({settings.branches}) >= parent_size"
-    )
+    members = signatures.withColumns(
+        {"parent_size": F.lit(sets.count()), "was_stalled": F.lit(False)}
+    ).withColumn("path", F.explode(F.lit(list(runs))))
+    # Splitting pays only while the branches hold fewer pairs than their parent. Once it may fail by
+    # drawing the same tokens again. If it fails twice running, the sets are all alike.
+    stalled = f"size * sqrt({settings.branches}) >= parent_size"
+    is_final = F.expr(f"size <= {settings.small_bucket} OR was_stalled AND {stalled}")
     while True:
         children = _split(members, settings.branches)
         sizes = children.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         level = work.store(children.join(work.lookup(sizes), "path"))
-        yield level.where(is_final).drop("parent_size")
-        large = level.where(~is_final).selectExpr("set_no", "path", "size AS parent_size")
+        yield level.where(is_final).select("path", "size", "set_no")
+        large = level.where(~is_final).selectExpr(
+            "set_no", "path", "size AS parent_size", f"{stalled} AS was_stalled"
+        )
         if not (remaining := large.count()):
             return
         members = signatures.join(broadcast_if_small(large, remaining), "set_no")
