@@ -97,8 +97,9 @@ def encode_texts(
     """Add ``token_ids``, the ids of the whole text as little-endian uint32, and ``n_tokens``.
 
     Each match of ``pattern`` is encoded on its own. The names of special tokens are ordinary
-    text, and bytes that aren't UTF-8 become U+FFFD. A null or empty text has no tokens. Repeated
-    rows stay, columns named like results are replaced, and nothing is shuffled.
+    text, and bytes that aren't UTF-8 become U+FFFD. A null or empty text has no tokens. Of equal
+    merges the leftmost comes first, and even one endless word takes only n log n steps. Repeated
+    rows stay, columns named like results are replaced, and an empty table stays empty.
     """
     token_ids = per_slice(lambda: _encoder(vocabulary, pattern), "binary")
     encoded = with_fields(documents, F.struct(token_ids.alias("token_ids")))

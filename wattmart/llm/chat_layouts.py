@@ -148,7 +148,8 @@ def to_canonical_turns(
     layouts are worth adding.
 
     A null, empty or malformed record has no fingerprint either. A null role or text is empty.
-    Repeated rows stay, columns named like results are replaced, and nothing is shuffled.
+    No text is cut, repeated rows stay, columns named like results are replaced, and an empty table
+    stays empty.
     """
     lines = F.coalesce(F.col("record"), F.lit(""))
     convert = _converter(layouts, pinned or {})

@@ -57,7 +57,8 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
     A span has the ``start`` and exclusive ``end``, in code points, of one trained text without
     its markers. Null turns give nulls, no turns an empty text, and a null role or text is empty.
-    Nothing is cut, repeated rows stay, and columns named like results are replaced.
+    Nothing is cut, repeated rows stay, columns named like results are replaced, and an empty table
+    stays empty.
     """
     opening, separator, closing, trained = map(
         strings_sql, (*template.controls[:3], template.trained_role)

@@ -114,7 +114,7 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
 
     A null or empty text has counts of zero and no ratio, and fails for too few words. A ratio
     equal to a limit passes. Texts of any length are measured whole, repeated rows get the same
-    verdict, and columns named like results are replaced. Nothing is shuffled.
+    verdict, columns named like results are replaced, and an empty table stays empty.
     """
     measured = with_fields(documents, per_slice(lambda: _measurer(limits.chunk_bytes), _MEASURES))
     lowest, highest = limits.band_sql("n_bytes")

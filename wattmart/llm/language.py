@@ -90,7 +90,8 @@ def identify_languages(
 
     A null text, or one without a letter, is 'und' with a score of 0 and rejected, and so is
     every text if there are no dictionaries. A tie goes to the first language in the alphabet.
-    Repeated rows get the same result and columns named like results are replaced.
+    Long texts count whole, repeated rows get the same result, columns named like results are
+    replaced, and an empty table stays empty.
     """
     languages = sorted(dictionaries)
     contents = [dictionaries[lang] for lang in languages]

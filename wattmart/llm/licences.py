@@ -118,7 +118,8 @@ def scan_licences(
     reservation of rights.
 
     They are null, and ``matches`` is empty, for a text without a match, such as a null or empty
-    one. Repeated rows stay, columns named like results are replaced, and nothing is shuffled.
+    one. Long texts are scanned whole, repeated rows stay, columns named like results are replaced,
+    and an empty table stays empty.
     """
     index = LicenceIndex(default_templates() if templates is None else templates, threshold)
 

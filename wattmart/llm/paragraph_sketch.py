@@ -137,7 +137,8 @@ def with_sketch(
 
     The fingerprint is the cells as a string, whose size doesn't grow with the text. It depends on
     the set of all paragraphs, so their order and repeats don't matter, and null, empty and blank
-    texts share one. Every row stays, and a column called ``name`` is replaced.
+    texts share one. Repeated rows stay, a column called ``name`` is replaced, and an empty table
+    stays empty.
     """
     sketch = let_sql(
         f"named_struct('fingerprint', {_written_sql('cells')}, 'cells', cells, 'digests', own)",

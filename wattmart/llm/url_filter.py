@@ -163,8 +163,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     allowed. Otherwise it is allowed.
 
     A null URL, or one without ``://``, has an empty host and path, no rule and no aliases. Null
-    HTML has no links. Rules without action or host are ignored, and a null path fits all. Repeated
-    rows stay, and columns named like results are replaced.
+    HTML has no links. Rules without action or host are ignored, and a null path fits all. Long
+    pages are searched whole, repeated rows stay, columns named like results are replaced, and an
+    empty table stays empty.
     """
     links = declared_links(pages)
     if redirects is not None:
