@@ -2,6 +2,9 @@
 
 Every stage takes the documents that its predecessor kept, and its result is written as Parquet
 before the next one starts. All but the last return the columns of the documents.
+
+In every stage texts are taken whole however long they are, further columns are dropped whatever
+their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language can't be told, having learnt from the labelled ones.
 
     Null and empty texts go, and so do all texts if none has a label to learn from. A null
-    ``lang`` is no reason to go. Here and in the later stages, further columns are dropped.
+    ``lang`` is no reason to go, but a tie between languages is. Repeated rows fare alike.
     """
     dictionaries = learn_dictionaries(docs.where(~is_held_out()))
     identified = identify_languages(spread(docs.select(DOCUMENT_COLUMNS)), dictionaries)
@@ -36,19 +39,25 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, like null ones, or repetitive or incompressible."""
+    """Drop the documents that are too short, repetitive or incompressible.
+
+    Null and empty texts go, a text exactly at a limit stays, and repeated rows fare alike.
+    """
     return judge_quality(docs).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each class of copies, near copies and repeated rows."""
+    """Keep the row with the smallest id of each class of copies, near copies and repeated rows.
+
+    Null and empty texts form one class. A null id comes last, and a hash decides between equal ids.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rewrite the texts without personal data and what reveals it. Every row stays.
 
-    ``n_chars`` is counted anew where the text changes. Null texts stay null.
+    ``n_chars`` is counted anew where the text changes. Null and empty texts stay as they are.
     """
     n_chars = F.expr("if(sanitised <=> text, n_chars, length(sanitised))")
     masked = sanitise(docs).withColumns({"n_chars": n_chars, "text": F.col("sanitised")})
@@ -56,7 +65,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and give each piece, with its ids, its place in a sequence."""
+    """Tokenise every row, and give each piece, with its ids, its place in a sequence.
+
+    A null or empty text is one piece of one id, and repeated rows are each packed.
+    """
     return pack_documents(docs, read_tokenizer_file(TOKENIZER_FILE))
 
 
