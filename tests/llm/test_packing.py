@@ -8,6 +8,7 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,7 @@ from wattmart.llm import packing
 from wattmart.llm.bin_completion import best_fit, complete_bins, fewest_possible
 from wattmart.llm.tables import read_documents
 from wattmart.llm.tokens import read_tokenizer_file
+from wattmart.llm.word_encoder import WordEncoder
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +31,7 @@ def fewest_by_trying_all(lengths: list[int], capacity: int) -> int:
     best = [(0, capacity)]
     for packed in range(1, 1 << len(lengths)):
         ways = ((*best[packed ^ 1 << k], size) for k, size in enumerate(lengths) if packed >> k & 1)
-        best.append(
-            min((n, load + size) if load + size <= capacity else (n + 1, size) for n, load, size in ways)
-        )
+        best.append(min((n, a + b) if a + b <= capacity else (n + 1, b) for n, a, b in ways))
     return best[-1][0]
 
 
@@ -80,6 +80,17 @@ def test_the_search_beats_best_fit_and_never_does_worse_when_it_is_cut_short():
     assert len(best_fit(lengths, 2048)) == counts[0] >= counts[1] > counts[2]
 
 
+def test_words_of_any_letters_are_encoded_like_the_library(tokenizer_json):
+    random = Random(4)
+    signs = [*map(chr, range(0x380)), *" .,;'s" * 40]
+    texts = ["".join(random.choices(signs, k=60)) for _ in range(2000)]
+    expected = Tokenizer.from_str(tokenizer_json).encode_batch(texts, add_special_tokens=False)
+    found = WordEncoder(tokenizer_json).encode(pa.array(["skipped", *texts], pa.binary())[1:])
+    assert found.to_pylist() == [np.array(each.ids, "<u4").tobytes() for each in expected]
+    with pytest.raises(ValueError, match="white space"):
+        WordEncoder(read_tokenizer_file("byte_bpe_50k.json"))
+
+
 def test_the_sample_is_packed_whole_into_the_fewest_sequences(spark, sample_dir, tokenizer_json):
     rows = packing.packing_plan(spark, sample_dir).collect()
     texts = read_documents(spark, sample_dir).collect()

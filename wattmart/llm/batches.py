@@ -22,21 +22,22 @@ SLICE_BYTES = 2 << 20
 _OUTPUT_ROWS = 8192
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
-    filled = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def _slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    filled = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(values)]
     return (values[start:end] for start, end in pairwise(cuts))
 
 
-def per_slice(
-    start_task: Callable[[], Callable[[list[bytes]], Iterable]],
+def per_array(
+    start_task: Callable[[], Callable[[pa.Array], Iterable]],
     result_type: str,
     values: Column | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column computed from slices of non-null ``values``, by default the texts as UTF-8.
 
-    ``start_task`` is called once in every task. It returns the function that maps a list of
-    values to as many results, with tuples for structs.
+    ``start_task`` is called once in every task. It returns the function that maps a binary array
+    to as many results, with tuples for structs.
     """
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
@@ -44,13 +45,27 @@ def per_slice(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = start_task()
         for batch in batches:
-            for part in _slices(batch):
-                yield pa.array(convert(part.to_pylist()), arrow_type)
+            for part in _slices(batch, slice_bytes):
+                yield pa.array(convert(part), arrow_type)
 
     values = whole_text() if values is None else values
     return F.arrow_udf(compute, data_type)(values.cast("binary"))
 
 
+def per_slice(
+    start_task: Callable[[], Callable[[list[bytes]], Iterable]],
+    result_type: str,
+    values: Column | None = None,
+) -> Column:
+    """Like ``per_array``, for a function that takes its values as a list."""
+
+    def start_with_lists() -> Callable[[pa.Array], Iterable]:
+        convert = start_task()
+        return lambda part: convert(part.to_pylist())
+
+    return per_array(start_with_lists, result_type, values)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a partition as tuples."""
     for batch in batches:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +12,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from wattmart.llm.batches import per_slice
+from wattmart.llm.batches import per_array
 from wattmart.llm.bin_completion import complete_bins
 from wattmart.llm.tables import read_documents
-from wattmart.llm.tokens import TOKEN_TYPE, PieceMemo, read_tokenizer_file
+from wattmart.llm.tokens import TOKEN_TYPE, read_tokenizer_file
+from wattmart.llm.word_encoder import WordEncoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 2048
@@ -29,24 +28,8 @@ SHARD_DOCUMENTS = 8192
 SHARD_TEXT_BYTES = 64 << 20
 SEARCH_STEPS_PER_PIECE = 20
 
-_WORDS_PER_CALL = 1024
-
-
-def _word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(words: list[bytes]) -> Iterator[bytes]:
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[at : at + _WORDS_PER_CALL]]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, TOKEN_TYPE).tobytes()
-            cuts = np.searchsorted(encoded.word_ids, range(len(some) + 1)) * TOKEN_TYPE.itemsize
-            yield from (ids[begin:end] for begin, end in pairwise(cuts.tolist()))
-
-    memo = PieceMemo(encode)
-    return lambda texts: memo.join([text.split() for text in texts])
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+_ENCODING_BYTES = 16 << 20
 
 
 def cut_into_pieces(
@@ -56,21 +39,22 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length`` and ``token_ids``. The tokenizer has to be one that splits at white space and drops
-    it, which lets every distinct word be encoded once per task.
+    it, which lets every distinct word of a batch be encoded only once.
     """
     ending = np.array([END_OF_DOCUMENT], TOKEN_TYPE).tobytes()
     step = capacity * TOKEN_TYPE.itemsize
 
-    def start_task() -> Callable[[list[bytes]], list[list[bytes]]]:
-        encode = _word_encoder(tokenizer_json)
+    def start_task() -> Callable[[pa.Array], Iterator[list[bytes]]]:
+        encoder = WordEncoder(tokenizer_json)
 
-        def cut(texts: list[bytes]) -> list[list[bytes]]:
-            ended = (ids + ending for ids in encode(texts))
-            return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
+        def cut(texts: pa.Array) -> Iterator[list[bytes]]:
+            ended = (ids.as_py() + ending for ids in encoder.encode(texts))
+            return ([ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended)
 
         return cut
 
-    pieces = F.posexplode_outer(per_slice(start_task, "array<binary>")).alias("piece", "token_ids")
+    cut_ids = per_array(start_task, "array<binary>", slice_bytes=_ENCODING_BYTES)
+    pieces = F.posexplode_outer(cut_ids).alias("piece", "token_ids")
     return documents.select("doc_id", pieces).selectExpr(
         "doc_id",
         "piece",
