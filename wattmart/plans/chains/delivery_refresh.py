@@ -28,13 +28,16 @@ _FIRST_DAYS_SCHEMA = "zone_id bigint, date date, hour_count bigint, avg_price_eu
 
 
 class MartProgress:
-    """How many loads of each feed the marts reflect."""
+    """How many loads of each feed the marts reflect.
+
+    It is kept inside the fact table's folder, so a full rebuild by another job resets it.
+    """
 
     _SCHEMA = "feed string, loads int"
 
     def __init__(self, spark: SparkSession, warehouse_dir: str) -> None:
         self._spark = spark
-        self._editions = Editions(spark, join_path(warehouse_dir, "journal", "mart_loads"))
+        self._editions = Editions(spark, join_path(fact_table(spark, warehouse_dir).path, "_loads"))
 
     def read(self) -> dict[str, int]:
         """The number of loads by feed; empty before the first refresh."""

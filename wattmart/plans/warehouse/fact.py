@@ -13,7 +13,8 @@ from wattmart.functions import labels, named
 from wattmart.functions.clock import day_of, hour_number
 from wattmart.functions.exact import percentage
 from wattmart.operators.versions import newest
-from wattmart.plans.exports.cleaning import DELIVERY_ORDER, home_prices
+from wattmart.plans.exports.cleaning import DELIVERY_ORDER
+from wattmart.plans.exports.lines import HOME_PRICE_COLUMN
 from wattmart.plans.flows.ingest import read_flow_csv
 from wattmart.plans.flows.rollups import zone_trade
 from wattmart.plans.warehouse.descriptions import described
@@ -117,8 +118,14 @@ def store_fact(fact: DataFrame, warehouse_dir: str) -> Row:
     return figures
 
 
-def _last_delivered(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _read_delivered(spark: SparkSession, path: str, measures: Sequence[str]) -> DataFrame:
     """Of a cleaned or merged table, the last delivery of each hour and all undelivered rows."""
+    schema = f"""
+        zone_id bigint, interval_start_utc timestamp_ntz, {doubles(*measures)},
+        received_at timestamp_ntz, file_id bigint, line_no int, column_name string
+    """
+    is_own = f"column_name IS NULL OR column_name = '{HOME_PRICE_COLUMN}'"
+    rows = spark.read.schema(schema).parquet(path).where(is_own)
     delivered = newest(rows.where("file_id IS NOT NULL"), ZONE_HOUR, DELIVERY_ORDER, measures)
     columns = [*ZONE_HOUR, *measures]
     return rows.where("file_id IS NULL").select(columns).union(delivered.select(columns))
@@ -139,14 +146,11 @@ def market_fact_build(
     """
     history = partial(read_table, spark, input_dir)
     if generation_table:
-        delivered = _last_delivered(spark.read.parquet(generation_table), SOURCES)
-        generation = with_decimal_totals(delivered)
+        generation = with_decimal_totals(_read_delivered(spark, generation_table, SOURCES))
     else:
         generation = history("generation_hours")
     if price_table:
-        prices = spark.read.parquet(price_table)
-        prices = home_prices(prices) if "column_name" in prices.columns else prices
-        prices = _last_delivered(prices, ["price_eur_mwh"])
+        prices = _read_delivered(spark, price_table, ["price_eur_mwh"])
     else:
         prices = history("price_hours")
     flows = read_flow_csv(spark, flows_csv) if flows_csv else history("flow_hours")
