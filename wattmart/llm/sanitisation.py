@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.functions import strings_sql
+from wattmart.functions import named, strings_sql
 from wattmart.llm.columns import (
     between_sql,
     let_sql,
@@ -95,33 +95,36 @@ def _bodies(documents: DataFrame) -> DataFrame:
 
 
 def _disclosures(documents: DataFrame, policy: DisclosurePolicy, work: WorkingTables) -> DataFrame:
-    """The ``disclosure`` of each ``term`` about each entity that it stands near often enough."""
-    bodies = _bodies(documents)
-    mentions = work.store(_mentions(bodies, policy))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("with_entity"))
-    pairs = work.store(
-        mentions.select("*", F.xxhash64("near").alias("context"), F.explode("near").alias("term"))
-        .groupBy("entity", "kind", "term")
-        .agg(
-            F.count_distinct("row_no").alias("with_both"),
-            F.count_distinct("context").alias("contexts"),
-        )
-        .where(F.least("with_both", "contexts") >= policy.min_contexts)
-    )
-    terms = _terms_by_row(bodies)
-    # Few pairs can sift the terms before they are counted. Otherwise the join below does it.
-    if pairs.count() <= MAX_BROADCAST_ROWS:
-        terms = terms.join(F.broadcast(pairs.select("term")), "term", "semi")
-    frequencies = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-
+    """The pairs of a ``term`` and an entity whose ``disclosure`` reaches a threshold."""
     # PMI / IC = 1 + log p(c | t) / IC. An entity in every document has nothing to give away.
     information = f"ln({documents.count()} / with_entity)"
     disclosure = F.expr(f"1 + try_divide(ln(least(with_both / with_term, 1)), {information})")
-    return (
-        pairs.join(work.lookup(frequencies), "term")
-        .join(work.lookup(entities.where(F.col("with_entity") >= policy.min_contexts)), "entity")
-        .withColumn("disclosure", disclosure)
+    reveals = disclosure >= min(policy.generalise_from, policy.remove_from)
+
+    def documents_per(key: str, rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(key).agg(F.count_distinct("row_no").alias(f"with_{key}"))
+        return work.lookup(counts.where(F.col(f"with_{key}") >= policy.min_contexts))
+
+    bodies = _bodies(documents)
+    mentions = work.store(_mentions(bodies, policy))
+    near = mentions.selectExpr("*", "xxhash64(near) AS context", "explode(near) AS term")
+    support = named(with_both="count(DISTINCT row_no)", contexts="count(DISTINCT context)")
+    pairs = near.groupBy("entity", "kind", "term").agg(*support)
+    # A term's documents within the windows are a part of all its documents, so the disclosure
+    # computed from them is an upper bound. That rules out the common words before they are counted.
+    suspects = work.store(
+        work.store(pairs.where(F.least("with_both", "contexts") >= policy.min_contexts))
+        .join(documents_per("entity", mentions), "entity")
+        .join(documents_per("term", near), "term")
+        .where(reveals)
+        .drop("with_term")
     )
+    terms = _terms_by_row(bodies)
+    # Few suspects can sift the terms before they are counted. Otherwise the join below does it.
+    if suspects.count() <= MAX_BROADCAST_ROWS:
+        terms = terms.join(F.broadcast(suspects.select("term")), "term", "semi")
+    frequencies = work.lookup(terms.groupBy("term").agg(F.count("*").alias("with_term")))
+    return suspects.join(frequencies, "term").where(reveals).withColumn("disclosure", disclosure)
 
 
 def term_disclosures(
@@ -135,7 +138,6 @@ def term_disclosures(
     with WorkingTables(documents.sparkSession) as work:
         return stored(
             _disclosures(documents, policy, work)
-            .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
             .groupBy("term")
             .agg(F.max(F.struct("disclosure", "kind")).alias("worst"))
             .select("term", "worst.*")
