@@ -217,8 +217,8 @@ def sanitise(
     A text without a span, such as a null or empty one, comes back unchanged. Mentions of
     different kinds may overlap: all are listed and all their characters go. Between entities that
     a term reveals equally, the kind last in the alphabet counts. The work on a long text grows
-    with n log n. Repeated rows stay and each count as a document, ``doc_id`` may be null, and
-    columns named like results are replaced.
+    with n log n. Repeated rows stay and each count as a document, ``doc_id`` may be null, columns
+    named like results are replaced, and an empty table stays empty.
     """
     if disclosures is None:
         disclosures = term_disclosures(documents, policy)

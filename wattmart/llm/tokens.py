@@ -1,4 +1,4 @@
-"""What the tokenising operators share: the layout of ids, tokenizer files and a memo."""
+"""The layout of token ids, access to tokenizer files, and a memo of encoded pieces."""
 
 from __future__ import annotations
 
