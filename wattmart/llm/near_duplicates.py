@@ -121,11 +121,11 @@ def _text_tiles(sets: DataFrame, settings: JoinSettings, work: WorkingTables) ->
         "block", F.expr("xxhash64(home, pmod(xxhash64(set_no), block_count))")
     )
     by_block = buckets.join(placed.selectExpr("set_no", "sketch", "block AS label"), "set_no")
+    # Most of a set's buckets report the same list, so whole lists collapse before the shuffle.
     partners = (
         _candidate_labels(by_block, settings, only_least=False)
-        .select("set_no", F.explode("labels").alias("partner"))
         .groupBy("set_no")
-        .agg(F.collect_set("partner").alias("partners"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("labels"))).alias("partners"))
     )
     described = placed.select("set_no", "row_key", "copies", "block")
     return work.store(described.join(partners, "set_no"))
