@@ -115,6 +115,11 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, broadcas
     assert found[15:] == [(text, "") for text in texts[15:]]
 
 
+def test_a_part_of_a_word_is_no_evidence_against_the_word_that_it_spells(spark):
+    texts = [*(f"4111111111111111 {day} room101" for day in "abcd"), "a room", *map(str, range(9))]
+    assert by_id(sanitise(documents(spark, texts)), "sanitised")[4] == "a room"
+
+
 def test_named_entities_are_protected_by_what_another_corpus_shows(spark):
     policy = DisclosurePolicy(protected=("Lunar Fever (B)",))
     texts = [*(f"case{k} lunar fever (b) moonazol" for k in range(4)), *map(str, range(50))]

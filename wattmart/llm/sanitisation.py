@@ -30,6 +30,10 @@ from wattmart.operators.placement import MAX_BROADCAST_ROWS, broadcast_if_small
 TERM_KIND = "term"
 
 _TERM_CHARACTER = r"\p{L}\p{M}\p{N}"
+_TERM = f"[{_TERM_CHARACTER}]++"
+
+# At the edge of a piece of text, what looks like a term may be only a part of one.
+_INNER_TERM = f"(?<=[^{_TERM_CHARACTER}]){_TERM}(?=[^{_TERM_CHARACTER}])"
 
 
 @dataclass(frozen=True)
@@ -62,8 +66,8 @@ class DisclosurePolicy:
         return *DETECTORS, Detector("entity", whole_terms)
 
 
-def _terms_sql(text: str) -> str:
-    return f"regexp_extract_all(lower({text}), {strings_sql(f'[{_TERM_CHARACTER}]++')}, 0)"
+def _terms_sql(text: str, pattern: str = _TERM) -> str:
+    return f"regexp_extract_all(lower({text}), {strings_sql(pattern)}, 0)"
 
 
 def _terms_by_row(bodies: DataFrame) -> DataFrame:
@@ -76,8 +80,8 @@ def _mentions(bodies: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A row per mention: its document's ``row_no``, ``kind``, ``entity`` and the terms ``near``."""
     near = f"""transform(
         concat(
-            slice(reverse({_terms_sql("before")}), 1, {policy.window}),
-            slice({_terms_sql("after")}, 1, {policy.window})),
+            slice(reverse({_terms_sql("before", _INNER_TERM)}), 1, {policy.window}),
+            slice({_terms_sql("after", _INNER_TERM)}, 1, {policy.window})),
         term -> xxhash64(term))"""
     mention = f"named_struct('kind', kind, 'entity', xxhash64(kind, entity), 'near', {near})"
     numbered = bodies.withColumn("row_no", F.monotonically_increasing_id())
@@ -171,7 +175,7 @@ def _sanitised_sql(detectors: tuple[Detector, ...], substitutes: str) -> str:
 
     substitute = f"try_element_at({substitutes}, xxhash64(lower(value)))"
     terms = for_matches_sql(
-        f"[{_TERM_CHARACTER}]++",
+        _TERM,
         span(strings_sql(TERM_KIND), substitute),
         valid=f"{substitute} IS NOT NULL",
         hint=f"{substitutes} IS NOT NULL",
