@@ -86,7 +86,7 @@ def test_words_of_any_letters_are_encoded_like_the_library(tokenizer_json):
     texts = ["".join(random.choices(signs, k=60)) for _ in range(2000)]
     expected = Tokenizer.from_str(tokenizer_json).encode_batch(texts, add_special_tokens=False)
     found = WordEncoder(tokenizer_json).encode(pa.array(["skipped", *texts], pa.binary())[1:])
-    assert found.to_pylist() == [np.array(each.ids, "<u4").tobytes() for each in expected]
+    assert list(found) == [np.array(each.ids, "<u4").tobytes() for each in expected]
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(read_tokenizer_file("byte_bpe_50k.json"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +19,7 @@ from wattmart.llm.columns import whole_text
 # How much input becomes Python objects at a time. A longer value is still passed whole.
 SLICE_BYTES = 2 << 20
 
-_OUTPUT_ROWS = 8192
+_RESULT_ROWS = 512
 
 
 def _slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
@@ -28,6 +28,12 @@ def _slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
     return (values[start:end] for start, end in pairwise(cuts))
 
 
+def _in_lists(values: Iterable, size: int) -> Iterator[list]:
+    values = iter(values)
+    while some := list(islice(values, size)):
+        yield some
+
+
 def per_array(
     start_task: Callable[[], Callable[[pa.Array], Iterable]],
     result_type: str,
@@ -46,7 +52,8 @@ def per_array(
         convert = start_task()
         for batch in batches:
             for part in _slices(batch, slice_bytes):
-                yield pa.array(convert(part), arrow_type)
+                for results in _in_lists(convert(part), _RESULT_ROWS):
+                    yield pa.array(results, arrow_type)
 
     values = whole_text() if values is None else values
     return F.arrow_udf(compute, data_type)(values.cast("binary"))
@@ -91,13 +98,10 @@ def per_group(
     key_of, rest_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = []
-        for key, group in groupby(rows_of(batches), key_of):
-            results.extend(convert(key, map(rest_of, group)))
-            if len(results) >= _OUTPUT_ROWS:
-                yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
-                results = []
-        yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+        groups = groupby(rows_of(batches), key_of)
+        results = (row for key, group in groups for row in convert(key, map(rest_of, group)))
+        for some in _in_lists(results, _RESULT_ROWS):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     keyed = rows.select(*keys, *rows.drop(*keys).columns)
     return keyed.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(compute, struct)

@@ -116,11 +116,11 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     unknown = max(by_id) + 1
     tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
 
-    def decode(rows: list[bytes]) -> pa.Array:
+    def decode(rows: list[bytes]) -> list[bytes | None]:
         ids = np.frombuffer(b"".join(rows), TOKEN_TYPE)
         offsets = np.cumsum([0, *map(len, rows)]) // TOKEN_TYPE.itemsize
         parts = pa.ListArray.from_arrays(offsets, tokens.take(np.minimum(ids, unknown)))
-        return pc.binary_join(parts, b"")
+        return pc.binary_join(parts, b"").to_pylist()
 
     token_ids = F.coalesce("token_ids", F.lit(b""))
     return encoded.withColumn("decoded", per_slice(lambda: decode, "binary", token_ids))

@@ -48,7 +48,7 @@ def cut_into_pieces(
         encoder = WordEncoder(tokenizer_json)
 
         def cut(texts: pa.Array) -> Iterator[list[bytes]]:
-            ended = (ids.as_py() + ending for ids in encoder.encode(texts))
+            ended = (ids + ending for ids in encoder.encode(texts))
             return ([ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended)
 
         return cut
@@ -127,7 +127,8 @@ def pack_documents(
     shuffle, which leaves the plan of the packing alone.
 
     A null or empty text is one piece of one id. Repeated rows, and rows with a null or repeated
-    ``doc_id``, are each packed. Equally long pieces are interchangeable.
+    ``doc_id``, are each packed. Equally long pieces are interchangeable, and an empty table has
+    no pieces.
     """
     count, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = math.ceil(max(count / SHARD_DOCUMENTS, (size or 0) / SHARD_TEXT_BYTES, 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +13,10 @@ from tokenizers import Tokenizer
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _CLOSING_SIGNS = ".,;:!?"
 
+# Working in small parts lets each use the memory that the one before has freed.
+_TEXTS_AT_A_TIME = 256
+_WORDS_AT_A_TIME = 16_384
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -44,12 +49,21 @@ class WordEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._has_plain_tokens = any(self._plain(token.content) for token in added)
 
-    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+    def encode(self, texts: pa.BinaryArray) -> Iterator[bytes]:
         """The ids of each text, as little-endian uint32."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        words = split.values.view(pa.binary()).dictionary_encode()
-        ids = pa.array(map(self._encode_word, words.dictionary.to_numpy(False)), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+        strings = texts.cast(pa.binary()).view(pa.string())
+        starts = range(0, len(strings), _TEXTS_AT_A_TIME)
+        split = [pc.ascii_split_whitespace(strings.slice(at, _TEXTS_AT_A_TIME)) for at in starts]
+        offsets = [part.offsets for part in split]
+        words = pa.chunked_array([part.values.view(pa.binary()) for part in split], pa.binary())
+        del split
+        # All chunks come to share one dictionary.
+        words = words.dictionary_encode().combine_chunks()
+        ids, numbers = self._encode_words(words.dictionary), words.indices
+        for bounds in offsets:
+            count = bounds[-1].as_py()
+            parts, numbers = ids.take(numbers[:count]), numbers[count:]
+            yield from pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"").to_pylist()
 
     def _pre_tokens(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -59,6 +73,12 @@ class WordEncoder:
     def _encode_fully(self, word: str) -> bytes:
         return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        parts = (words.slice(at, _WORDS_AT_A_TIME) for at in range(0, len(words), _WORDS_AT_A_TIME))
+        return pa.concat_arrays(
+            pa.array(map(self._encode_word, part.to_numpy(False)), pa.binary()) for part in parts
+        )
+
     def _encode_word(self, raw: bytes) -> bytes:
         word = raw.decode(errors="replace")
         if self._has_plain_tokens or not (plain := self._plain(word)):
