@@ -3,37 +3,47 @@
 from __future__ import annotations
 
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
+from operator import attrgetter
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from wattmart.llm.tokens import TOKEN_TYPE
+
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
-_CLOSING_SIGNS = ".,;:!?"
 
 # Working in small parts lets each use the memory that the one before has freed.
 _TEXTS_AT_A_TIME = 256
-_WORDS_AT_A_TIME = 16_384
+_WORDS_AT_A_TIME = 1024
+
 
+def _parts(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (values.slice(start, size) for start in range(0, len(values), size))
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+
+def _once_each(strings: pa.Array, encode: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+    distinct = strings.view(pa.binary()).dictionary_encode()
+    ids = (encode(part.to_numpy(False)) for part in _parts(distinct.dictionary, _WORDS_AT_A_TIME))
+    return pa.concat_arrays(ids).take(distinct.indices)
 
 
 class WordEncoder:
     """Gives the ids of a ``tokenizers`` tokenizer that splits at white space and drops it.
 
     Normalising and splitting take most of that library's time. So it is asked once what they make
-    of each Latin letter and closing sign, and words of these alone go straight to its model.
+    of each Latin letter, and which signs they split off. In a word of such letters and closing
+    signs, the letters then go straight to its model.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenize = self._tokenizer.model.tokenize
         if self._pre_tokens(" a\n a") != ["a", "a"]:
             raise ValueError("The tokenizer has to split at white space and drop it")
         self._spelling = {
@@ -41,21 +51,20 @@ class WordEncoder:
             for letter in _LATIN_LETTERS
             if len(parts := self._pre_tokens(f"a{letter}a")) == 1
         }
-        signs = "".join(s for s in _CLOSING_SIGNS if self._pre_tokens(f"a{s}") == ["a", s])
-        self._closings = {sign: self._encode_fully(sign) for sign in (*signs, "")}
-        self._plain = re.compile(
-            f"([{''.join(map(chr, self._spelling))}]++)({'|'.join(map(re.escape, self._closings))})"
-        ).fullmatch
+        self._letters = "".join(map(chr, self._spelling))
+        self._signs = "".join(s for s in punctuation if self._pre_tokens(f"a{s}") == ["a", s])
+        self._ignores_case = self._pre_tokens(ascii_uppercase) == [ascii_lowercase]
+        self._plain = f"^[{self._letters}]+({'|'.join(map(re.escape, self._signs))})*$"
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._has_plain_tokens = any(self._plain(token.content) for token in added)
+        if any(re.match(self._plain, token.content) for token in added):
+            self._plain = "^$"
 
     def encode(self, texts: pa.BinaryArray) -> Iterator[bytes]:
         """The ids of each text, as little-endian uint32."""
         strings = texts.cast(pa.binary()).view(pa.string())
-        starts = range(0, len(strings), _TEXTS_AT_A_TIME)
-        split = [pc.ascii_split_whitespace(strings.slice(at, _TEXTS_AT_A_TIME)) for at in starts]
+        split = [pc.ascii_split_whitespace(part) for part in _parts(strings, _TEXTS_AT_A_TIME)]
         offsets = [part.offsets for part in split]
-        words = pa.chunked_array([part.values.view(pa.binary()) for part in split], pa.binary())
+        words = pa.chunked_array([part.values for part in split], pa.string())
         del split
         # All chunks come to share one dictionary.
         words = words.dictionary_encode().combine_chunks()
@@ -70,18 +79,24 @@ class WordEncoder:
         text = normalizer.normalize_str(text) if normalizer else text
         return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def _encode_fully(self, word: str) -> bytes:
-        return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-
-    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        parts = (words.slice(at, _WORDS_AT_A_TIME) for at in range(0, len(words), _WORDS_AT_A_TIME))
-        return pa.concat_arrays(
-            pa.array(map(self._encode_word, part.to_numpy(False)), pa.binary()) for part in parts
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        is_plain = pc.match_substring_regex(words, self._plain)
+        plain = pc.if_else(is_plain, words, "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(plain, self._letters), words)
+        stems = pc.ascii_rtrim(pc.ascii_lower(plain) if self._ignores_case else plain, self._signs)
+        return pc.binary_join_element_wise(
+            _once_each(stems, self._encode_letters), _once_each(rests, self._encode_fully), b""
         )
 
-    def _encode_word(self, raw: bytes) -> bytes:
-        word = raw.decode(errors="replace")
-        if self._has_plain_tokens or not (plain := self._plain(word)):
-            return self._encode_fully(word)
-        tokens = self._tokenize(plain[1].translate(self._spelling))
-        return _packed([token.id for token in tokens]) + self._closings[plain[2]]
+    def _encode_letters(self, stems: list[bytes]) -> pa.BinaryArray:
+        spelt = b" ".join(stems).decode().translate(self._spelling).split(" ")
+        tokens = list(map(self._tokenizer.model.tokenize, spelt))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), TOKEN_TYPE)
+        offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32) * TOKEN_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(tokens), buffers)
+
+    def _encode_fully(self, words: list[bytes]) -> pa.BinaryArray:
+        texts = (word.decode(errors="replace") for word in words)
+        found = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return pa.array([np.array(ids, TOKEN_TYPE).tobytes() for ids in found], pa.binary())
