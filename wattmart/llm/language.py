@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmart.functions import strings_sql
 from wattmart.llm.batches import per_slice
 from wattmart.llm.columns import let_sql, unused_name, with_fields
-from wattmart.llm.tables import as_lookup, read_corpus_table, read_documents
+from wattmart.llm.tables import read_corpus_table, read_documents
 
 UNDETERMINED = "und"
 
@@ -30,22 +30,19 @@ def learn_dictionaries(
     """A raw-content dictionary for every value of ``lang``, from a bounded sample of ``text``.
 
     Each holds up to ``excerpts`` passages of ``excerpt_chars`` characters, from the middle of
-    documents that are drawn by a hash, so the draw doesn't depend on the order of the rows.
-    Copies count once. Rows without a language or without a letter teach nothing.
+    documents. A hash gives each passage one of that many places, where the lowest hash wins. So
+    copies count once, the order of the rows doesn't matter, and no language piles up in a task.
+    Rows without a language or without a letter teach nothing.
     """
     middle = f"greatest(int((length(text) - {excerpt_chars}) / 2), 1)"
-    passages = (
+    drawn = (
         labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}")
         .selectExpr("lang", f"substr(text, {middle}, {excerpt_chars}) AS excerpt")
         .withColumn("draw", F.xxhash64("excerpt"))
-    )
-    # Spark applies the limit in every task before the shuffle, so no language piles up.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = passages.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = (
-        passages.join(as_lookup(draws.where(F.col("place") <= excerpts)), ["lang", "draw"], "semi")
+        .groupBy("lang", F.pmod("draw", F.lit(excerpts)))
+        .agg(F.min_by("excerpt", "draw").alias("excerpt"))
         .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_set("excerpt")), "\n").cast("binary"))
+        .agg(F.array_join(F.sort_array(F.collect_list("excerpt")), "\n").cast("binary"))
         .orderBy("lang")
         .take(MAX_LANGUAGES + 1)
     )
