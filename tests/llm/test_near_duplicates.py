@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, with_clashes
 from tests.support import frame, tuples
-from wattmart.llm import chosen_path, shingles
+from wattmart.llm import chosen_path, near_duplicates, shingles
 from wattmart.llm.chosen_path import JoinSettings, final_buckets
 from wattmart.llm.near_duplicates import (
     drop_near_duplicates,
@@ -76,6 +76,42 @@ def test_large_groups_shared_passages_and_chains_in_small_blocks(spark):
     assert found[305, 300, 2, 12] == found[312, 312, 0, 1] == 1
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    base, compared, per_group = prose("base", 200), [], near_duplicates.per_group
+
+    def counting(rows, *arguments, **options):
+        compared.append(rows.count())
+        return per_group(rows, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "per_group", counting)
+    close = [edited(base, seed, 1 + seed % 2) for seed in range(300)]
+    texts = [*close, *close[:5], *(edited(base, seed, 3) for seed in range(300, 304))]
+    settings = JoinSettings(recall=0.9999, small_bucket=64, sketch_block=40, text_block=10)
+    found = Counter(tuples(similarity_classes(documents(spark, texts), settings)))
+    assert found == by_all_pairs(list(enumerate(texts)))
+    # The close copies meet the block of the other four, and those meet at most all 31 blocks.
+    assert compared[-1] <= 300 + 4 * 31
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+def test_sets_near_one_centre_reach_the_threshold_with_each_other(threshold):
+    centre, sets = np.arange(100), []
+    for lost in range(30):
+        for gained in range(0, 60, 3):
+            sets.append(np.r_[centre[lost:], 100 + np.arange(gained)])
+            sets.append(np.r_[centre[: 100 - lost], 200 + np.arange(gained)])
+    near = [each for each in sets if shingles.is_near_centre(each, centre, threshold)]
+    least = shingles.exact_similarities(near, slice(None), slice(None)).min()
+    assert threshold <= least < threshold + 0.01
+
+
+def test_centres_are_the_unedited_texts_of_the_clusters():
+    bases = [prose("larger", 200), prose("smaller", 200)]
+    texts = [prose("alone", 200), *(edited(bases[seed > 6], seed, 1) for seed in range(12))]
+    sets = [shingles.shingle_set(text.encode(), 5) for text in [*bases, *texts]]
+    assert list(map(list, shingles.centres_of(sets[2:], 0.8))) == list(map(list, sets[:2]))
+
+
 def test_another_threshold_and_width(spark):
     texts = [edited(prose(seed % 5, 60), seed, seed % 14) for seed in range(40)]
     settings = JoinSettings(threshold=0.5, shingle_words=2)

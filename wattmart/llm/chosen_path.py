@@ -58,6 +58,10 @@ class JoinSettings:
         """How many times a bucket is split, each time on other tokens."""
         return math.ceil(_OFFSPRING / self.threshold**TOKENS_PER_SPLIT)
 
+    def text_blocks_sql(self, texts: str, n_bytes: str) -> str:
+        """How many blocks it takes to hold so many texts and bytes."""
+        return f"ceil(greatest({texts} / {self.text_block}, {n_bytes} / {self.text_block_bytes}))"
+
     def _difference_odds(self) -> np.ndarray:
         """How likely the signatures of a pair at the threshold differ in 0, 1, 2, … places."""
         size, alike = SIGNATURE_SIZE, self.threshold

@@ -4,11 +4,13 @@ Equal texts collapse into one set first. The chosen-path recursion puts the sets
 which all sketches are compared. Candidates are then checked exactly on their texts. Both
 comparisons work on tiles, pairs of bounded blocks, and return a row per set rather than per pair.
 So a group of near copies of any size spreads over many tasks, and its pairs are only counted.
+Pairs within a clique, whose members are known to be linked, are left out of both comparisons.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from wattmart.llm import shingles
 from wattmart.llm.batches import per_group, per_slice
 from wattmart.llm.chosen_path import JoinSettings, final_buckets
+from wattmart.llm.cliques import find_cliques
 from wattmart.llm.columns import unused_name, whole_text, with_fields
 from wattmart.llm.components import component_roots
 from wattmart.llm.tables import WorkingTables, as_lookup, read_documents, stored
@@ -60,6 +63,48 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the ``text`` to a stored table of sets, by their ``row_key``."""
+    keyed = with_fields(documents.select("doc_id", "text"), F.struct(_row_key().alias("row_key")))
+    # Repeated rows collapse here, before the shuffle. Grouping by the text needs no sort.
+    return (
+        keyed.join(broadcast_if_small(sets.select("row_key"), sets.count()), "row_key", "semi")
+        .select("row_key", whole_text().cast("binary").alias("text"))
+        .distinct()
+        .join(sets, "row_key")
+    )
+
+
+def _sketch_blocks(
+    buckets: DataFrame, cliques: DataFrame, settings: JoinSettings, work: WorkingTables
+) -> DataFrame:
+    """Give each member of a bucket a ``block``, to be compared with the first ``reach`` blocks.
+
+    The largest clique of a large bucket fills the last blocks, which don't meet each other.
+    """
+    largest = (
+        buckets.where(F.col("size") > settings.small_bucket)
+        .join(cliques, "set_no")
+        .groupBy("path", "clique")
+        .count()
+        .groupBy("path")
+        .agg(F.max(F.struct("count", "clique")).alias("largest"))
+    )
+    first = f"ceil((size - nvl(largest.count, 0)) / {settings.sketch_block})"
+    last = f"ceil(nvl(largest.count, 0) / {settings.sketch_block})"
+    inside, draw = "clique = largest.clique", "xxhash64(set_no)"
+    return (
+        buckets.join(work.lookup(largest), "path", "left")
+        .join(cliques, "set_no", "left")
+        .selectExpr(
+            *("path", "set_no", "nvl(clique, set_no) AS peers"),
+            f"if({inside}, {first} + pmod({draw}, {last}), pmod({draw}, {first})) AS block",
+            f"if({inside}, {first}, {first} + {last}) AS reach",
+        )
+        .where("reach > 0")
+    )
+
+
 def _sides(low: int, high: int, blocks: tuple[int, ...]) -> tuple[slice, slice]:
     """Where a tile's two blocks lie among its rows, which are sorted by block."""
     return slice(0, blocks.count(low)), slice(len(blocks) - blocks.count(high), None)
@@ -68,19 +113,20 @@ def _sides(low: int, high: int, blocks: tuple[int, ...]) -> tuple[slice, slice]:
 def _candidate_labels(members: DataFrame, settings: JoinSettings, only_least: bool) -> DataFrame:
     """Compare the sketches within each bucket, and list the ``labels`` of each set's candidates.
 
-    ``members`` has the buckets' rows with each set's ``sketch`` and ``label``.
+    ``members`` has the rows of ``_sketch_blocks`` with each set's ``sketch`` and ``label``. Equal
+    ``peers`` mean the same set or the same clique, and so no candidate.
     """
     limit = settings.max_differences
 
     def compare(tile: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        blocks, set_nos, labels, sketches = zip(*rows)
+        blocks, set_nos, peers, labels, sketches = zip(*rows)
         left, right = _sides(*tile[1:], blocks)
         if not (blocks[left] and blocks[right]):
             return
         close = shingles.sketch_differences(sketches[left], sketches[right]) <= limit
+        close &= np.not_equal.outer(peers[left], peers[right])
         views = [(left, right, close), (right, left, close.T)]
         if tile[1] == tile[2]:
-            np.fill_diagonal(close, False)
             views.pop()
         for own, other, matches in views:
             distinct, starts = np.unique(labels[other], return_index=True)
@@ -89,34 +135,39 @@ def _candidate_labels(members: DataFrame, settings: JoinSettings, only_least: bo
                 partners = distinct[found[row]]
                 yield set_nos[own.start + row], (partners[:1] if only_least else partners).tolist()
 
-    block_count = f"ceil(size / {settings.sketch_block})"
-    tiles = members.selectExpr(
-        "*",
-        f"pmod(xxhash64(set_no), {block_count}) AS block",
-        f"explode(sequence(0, {block_count} - 1)) AS other",
-    ).selectExpr(
+    tiles = members.selectExpr("*", "explode(sequence(0, reach - 1)) AS other").selectExpr(
         *("path", "least(block, other) AS low", "greatest(block, other) AS high"),
-        *("block", "set_no", "label", "sketch"),
+        *("block", "set_no", "peers", "label", "sketch"),
     )
     schema = "set_no bigint, labels array<bigint>"
     return per_group(tiles, ["path", "low", "high"], compare, schema, order=["block", "label"])
 
 
-def _text_tiles(sets: DataFrame, settings: JoinSettings, work: WorkingTables) -> DataFrame:
+def _text_tiles(
+    sets: DataFrame,
+    buckets: DataFrame,
+    cliques: DataFrame,
+    settings: JoinSettings,
+    work: WorkingTables,
+) -> DataFrame:
     """The ``block`` of each set that has candidates, and the blocks of those, its ``partners``.
 
     Sets with the same least candidate share blocks, so most texts have to travel only once.
+    A clique has blocks of its own, which are never partners.
     """
-    buckets = final_buckets(sets, settings, work)
+    cliques = broadcast_if_small(cliques.select("set_no", "clique"), cliques.count())
+    buckets = _sketch_blocks(buckets, cliques, settings, work)
     by_number = buckets.join(sets.selectExpr("set_no", "sketch", "set_no AS label"), "set_no")
     homes = work.store(
         _candidate_labels(by_number, settings, only_least=True)
         .groupBy("set_no")
         .agg(F.expr("least(set_no, min(labels[0])) AS home"))
         .join(sets.select("set_no", "row_key", "copies", "n_bytes", "sketch"), "set_no")
+        .join(cliques, "set_no", "left")
+        .withColumn("home", F.expr("nvl(-1 - clique, home)"))
     )
-    load = f"greatest(count(*) / {settings.text_block}, sum(n_bytes) / {settings.text_block_bytes})"
-    block_counts = homes.groupBy("home").agg(F.expr(f"ceil({load}) AS block_count"))
+    block_count = settings.text_blocks_sql("count(*)", "sum(n_bytes)")
+    block_counts = homes.groupBy("home").agg(F.expr(block_count).alias("block_count"))
     placed = homes.join(work.lookup(block_counts), "home").withColumn(
         "block", F.expr("xxhash64(home, pmod(xxhash64(set_no), block_count))")
     )
@@ -127,7 +178,7 @@ def _text_tiles(sets: DataFrame, settings: JoinSettings, work: WorkingTables) ->
         .groupBy("set_no")
         .agg(F.array_distinct(F.flatten(F.collect_set("labels"))).alias("partners"))
     )
-    described = placed.select("set_no", "row_key", "copies", "block")
+    described = placed.select("set_no", "row_key", "copies", "block", "clique")
     return work.store(described.join(partners, "set_no"))
 
 
@@ -146,14 +197,16 @@ def _exact_links(
 ) -> DataFrame:
     """Per tile and linked set: how many documents it is linked to, and a ``root`` that they reach.
 
-    A pair of sets lies in one tile only, so the counts of the tiles add up.
+    A pair of sets lies in one tile only, so the counts of the tiles add up. Links within a clique
+    are not among them.
     """
 
     def verify(tile: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        blocks, set_nos, copies, texts = zip(*rows)
+        blocks, set_nos, peers, copies, texts = zip(*rows)
         left, right = _sides(*tile, blocks)
         sets = [shingles.shingle_set(text, settings.shingle_words) for text in texts]
-        near, far = np.nonzero(shingles.exact_similarities(sets, left, right) >= settings.threshold)
+        similar = shingles.exact_similarities(sets, left, right) >= settings.threshold
+        near, far = np.nonzero(similar & np.not_equal.outer(peers[left], peers[right]))
         far += right.start
         near, far, copies = near[near < far], far[near < far], np.array(copies)
         links = np.bincount(np.r_[near, far], copies[np.r_[far, near]], len(sets))
@@ -162,19 +215,12 @@ def _exact_links(
         np.minimum.at(least, roots, set_nos)
         return ((set_nos[row], int(links[row]), least[roots[row]]) for row in np.flatnonzero(links))
 
-    keyed = with_fields(documents.select("doc_id", "text"), F.struct(_row_key().alias("row_key")))
-    # Repeated rows collapse here, before the shuffle. Grouping by the text needs no sort.
-    texts = (
-        keyed.join(broadcast_if_small(tiles.select("row_key"), tiles.count()), "row_key", "semi")
-        .select("row_key", whole_text().cast("binary").alias("text"))
-        .distinct()
-    )
     rows = (
-        texts.join(tiles, "row_key")
+        _with_texts(documents, tiles)
         .withColumn("other", F.explode("partners"))
         .selectExpr(
             *("least(block, other) AS low", "greatest(block, other) AS high"),
-            *("block", "set_no", "copies", "text"),
+            *("block", "set_no", "nvl(clique, set_no) AS peers", "copies", "text"),
         )
     )
     schema = "set_no bigint, links bigint, root bigint"
@@ -205,7 +251,11 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     with WorkingTables(documents.sparkSession) as work:
         signed = work.store(_sign(documents, settings.shingle_words))
         sets = work.store(_distinct_sets(signed))
-        links = _exact_links(documents, _text_tiles(sets, settings, work), settings, work)
+        buckets = final_buckets(sets, settings, work)
+        cliques = find_cliques(buckets, sets, partial(_with_texts, documents), settings, work)
+        tiles = _text_tiles(sets, buckets, cliques, settings, work)
+        links = _exact_links(documents, tiles, settings, work)
+        links = links.unionByName(cliques.withColumnRenamed("clique", "root"))
         joined = signed.join(work.lookup(_linked_texts(sets, links, work)), "text_key", "left")
         classified = joined.selectExpr(
             "doc_id",
@@ -229,7 +279,7 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     Words are split at ASCII white space and keep their case. A text shorter than a shingle is
     one shingle, so null, empty and blank texts are all linked to each other. Repeated rows are
     copies. A null ``doc_id`` names a class only if it has no other. Texts are compared whole.
-    ``documents`` is read twice.
+    ``documents`` is read twice, and once more if it holds a large group of near copies.
     """
     return _classify(documents, settings).drop("row_key", "keeper")
 

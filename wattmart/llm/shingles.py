@@ -92,3 +92,25 @@ def exact_similarities(sets: Sequence[np.ndarray], left: slice, right: slice) ->
         incidence[owners[part], numbers[part] - first] = 1
         overlaps += incidence[left] @ incidence[right].T
     return overlaps / (sizes[left, None] + sizes[right] - overlaps)
+
+
+def centres_of(sets: Sequence[np.ndarray], threshold: float) -> list[np.ndarray]:
+    """For each cluster of similar sets, the largest first: the shingles that most of them have."""
+    alike = exact_similarities(sets, slice(None), slice(None)) >= threshold
+    centres = []
+    while len(cluster := np.flatnonzero(alike[alike.sum(axis=1).argmax()])) > 1:
+        values, counts = np.unique(np.concatenate([sets[k] for k in cluster]), return_counts=True)
+        centres.append(values[2 * counts > len(cluster)])
+        alike[cluster] = alike[:, cluster] = False
+    return centres
+
+
+def is_near_centre(shingles: np.ndarray, centre: np.ndarray, threshold: float) -> bool:
+    """Whether a set is so near the centre that it reaches the threshold with every other such set.
+
+    Two sets share at least the centre less what either has lost, and their union is at most the
+    centre plus what either has gained. Each may use half of the slack that this leaves.
+    """
+    shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+    lost, gained = len(centre) - shared, len(shingles) - shared
+    return 2 * (lost + threshold * gained) <= (1 - threshold) * len(centre)
