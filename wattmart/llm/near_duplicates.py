@@ -75,13 +75,10 @@ def _with_texts(documents: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _sketch_blocks(
+def _open_buckets(
     buckets: DataFrame, cliques: DataFrame, settings: JoinSettings, work: WorkingTables
 ) -> DataFrame:
-    """Give each member of a bucket a ``block``, to be compared with the first ``reach`` blocks.
-
-    The largest clique of a large bucket fills the last blocks, which don't meet each other.
-    """
+    """Add the ``largest`` clique to each large bucket, and leave out those that it fills."""
     largest = (
         buckets.where(F.col("size") > settings.small_bucket)
         .join(cliques, "set_no")
@@ -90,18 +87,21 @@ def _sketch_blocks(
         .groupBy("path")
         .agg(F.max(F.struct("count", "clique")).alias("largest"))
     )
+    return buckets.join(work.lookup(largest), "path", "left").where("size > nvl(largest.count, 0)")
+
+
+def _sketch_tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Give each member of a bucket a ``block``, and a row for each ``other`` block that it meets.
+
+    The bucket's largest clique fills the last blocks, which don't meet each other.
+    """
     first = f"ceil((size - nvl(largest.count, 0)) / {settings.sketch_block})"
     last = f"ceil(nvl(largest.count, 0) / {settings.sketch_block})"
     inside, draw = "clique = largest.clique", "xxhash64(set_no)"
-    return (
-        buckets.join(work.lookup(largest), "path", "left")
-        .join(cliques, "set_no", "left")
-        .selectExpr(
-            *("path", "set_no", "nvl(clique, set_no) AS peers"),
-            f"if({inside}, {first} + pmod({draw}, {last}), pmod({draw}, {first})) AS block",
-            f"if({inside}, {first}, {first} + {last}) AS reach",
-        )
-        .where("reach > 0")
+    return members.selectExpr(
+        "*",
+        f"if({inside}, {first} + pmod({draw}, {last}), pmod({draw}, {first})) AS block",
+        f"explode(sequence(0, {first} + if({inside}, 0, {last}) - 1)) AS other",
     )
 
 
@@ -113,7 +113,7 @@ def _sides(low: int, high: int, blocks: tuple[int, ...]) -> tuple[slice, slice]:
 def _candidate_labels(members: DataFrame, settings: JoinSettings, only_least: bool) -> DataFrame:
     """Compare the sketches within each bucket, and list the ``labels`` of each set's candidates.
 
-    ``members`` has the rows of ``_sketch_blocks`` with each set's ``sketch`` and ``label``. Equal
+    ``members`` has the open buckets with each set's ``clique``, ``sketch`` and ``label``. Equal
     ``peers`` mean the same set or the same clique, and so no candidate.
     """
     limit = settings.max_differences
@@ -135,9 +135,9 @@ def _candidate_labels(members: DataFrame, settings: JoinSettings, only_least: bo
                 partners = distinct[found[row]]
                 yield set_nos[own.start + row], (partners[:1] if only_least else partners).tolist()
 
-    tiles = members.selectExpr("*", "explode(sequence(0, reach - 1)) AS other").selectExpr(
+    tiles = _sketch_tiles(members, settings).selectExpr(
         *("path", "least(block, other) AS low", "greatest(block, other) AS high"),
-        *("block", "set_no", "peers", "label", "sketch"),
+        *("block", "set_no", "nvl(clique, set_no) AS peers", "label", "sketch"),
     )
     schema = "set_no bigint, labels array<bigint>"
     return per_group(tiles, ["path", "low", "high"], compare, schema, order=["block", "label"])
@@ -156,14 +156,14 @@ def _text_tiles(
     A clique has blocks of its own, which are never partners.
     """
     cliques = broadcast_if_small(cliques.select("set_no", "clique"), cliques.count())
-    buckets = _sketch_blocks(buckets, cliques, settings, work)
-    by_number = buckets.join(sets.selectExpr("set_no", "sketch", "set_no AS label"), "set_no")
+    buckets = _open_buckets(buckets, cliques, settings, work)
+    sets, compared = sets.join(cliques, "set_no", "left"), ("set_no", "clique", "sketch")
+    by_number = buckets.join(sets.selectExpr(*compared, "set_no AS label"), "set_no")
     homes = work.store(
         _candidate_labels(by_number, settings, only_least=True)
         .groupBy("set_no")
         .agg(F.expr("least(set_no, min(labels[0])) AS home"))
-        .join(sets.select("set_no", "row_key", "copies", "n_bytes", "sketch"), "set_no")
-        .join(cliques, "set_no", "left")
+        .join(sets.select(*compared, "row_key", "copies", "n_bytes"), "set_no")
         .withColumn("home", F.expr("nvl(-1 - clique, home)"))
     )
     block_count = settings.text_blocks_sql("count(*)", "sum(n_bytes)")
@@ -171,7 +171,7 @@ def _text_tiles(
     placed = homes.join(work.lookup(block_counts), "home").withColumn(
         "block", F.expr("xxhash64(home, pmod(xxhash64(set_no), block_count))")
     )
-    by_block = buckets.join(placed.selectExpr("set_no", "sketch", "block AS label"), "set_no")
+    by_block = buckets.join(placed.selectExpr(*compared, "block AS label"), "set_no")
     # Most of a set's buckets report the same list, so whole lists collapse before the shuffle.
     partners = (
         _candidate_labels(by_block, settings, only_least=False)
