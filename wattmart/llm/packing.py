@@ -33,7 +33,10 @@ _ENCODING_BYTES = 16 << 20
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
+    documents: DataFrame,
+    tokenizer_json: str,
+    capacity: int = CAPACITY,
+    encoding_bytes: int = _ENCODING_BYTES,
 ) -> DataFrame:
     """Tokenise each text, end it with id 0 and cut it only if it exceeds ``capacity``.
 
@@ -53,7 +56,7 @@ def cut_into_pieces(
 
         return cut
 
-    cut_ids = per_array(start_task, "array<binary>", slice_bytes=_ENCODING_BYTES)
+    cut_ids = per_array(start_task, "array<binary>", slice_bytes=encoding_bytes)
     pieces = F.posexplode_outer(cut_ids).alias("piece", "token_ids")
     return documents.select("doc_id", pieces).selectExpr(
         "doc_id",
@@ -118,13 +121,18 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = CAPACITY) -> Dat
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, keep_ids: bool = True
+    documents: DataFrame,
+    tokenizer_json: str,
+    capacity: int = CAPACITY,
+    keep_ids: bool = True,
+    encoding_bytes: int = _ENCODING_BYTES,
 ) -> DataFrame:
     """Place every piece of every document in as few sequences of ``capacity`` as can be found.
 
     Returns the columns of ``cut_into_pieces`` with ``ids_crc32``, ``sequence_id`` and ``offset``,
     and no other column of the documents. Without ``keep_ids`` the ids are dropped before the
-    shuffle, which leaves the plan of the packing alone.
+    shuffle, which leaves the plan of the packing alone. A task encodes ``encoding_bytes`` of text
+    at once; less saves memory and costs time, and the result is the same.
 
     A null or empty text is one piece of one id. Repeated rows, and rows with a null or repeated
     ``doc_id``, are each packed. Equally long pieces are interchangeable, and an empty table has
@@ -132,7 +140,7 @@ def pack_documents(
     """
     count, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = math.ceil(max(count / SHARD_DOCUMENTS, (size or 0) / SHARD_TEXT_BYTES, 1))
-    pieces = cut_into_pieces(documents, tokenizer_json, capacity)
+    pieces = cut_into_pieces(documents, tokenizer_json, capacity, encoding_bytes)
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
     return pack_pieces(pieces if keep_ids else pieces.drop("token_ids"), shards, capacity)
 
