@@ -26,6 +26,10 @@ from wattmart.storage.workspace import output_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Packing shares its executors with the idle Python workers of the earlier stages, so it encodes less
+# text at a time than it does alone.
+ENCODING_BYTES = 4 << 20
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language can't be told, having learnt from the labelled ones.
@@ -69,7 +73,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece of one id, and repeated rows are each packed.
     """
-    return pack_documents(docs, read_tokenizer_file(TOKENIZER_FILE))
+    return pack_documents(docs, read_tokenizer_file(TOKENIZER_FILE), encoding_bytes=ENCODING_BYTES)
 
 
 STAGES = [
