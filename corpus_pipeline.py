@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmart.llm.compression_bands import judge_quality
+from wattmart.llm.compression_bands import corpus_limits, judge_quality
 from wattmart.llm.language import identify_languages, is_held_out, learn_dictionaries
 from wattmart.llm.near_duplicates import drop_near_duplicates
 from wattmart.llm.packing import TOKENIZER_FILE, pack_documents
@@ -43,11 +43,11 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible.
+    """Drop the documents that are too short, or unusually repetitive or incompressible.
 
     Null and empty texts go, a text exactly at a limit stays, and repeated rows fare alike.
     """
-    return judge_quality(docs).where("kept").select(DOCUMENT_COLUMNS)
+    return judge_quality(docs, corpus_limits(docs)).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

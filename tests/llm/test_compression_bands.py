@@ -7,9 +7,12 @@ from base64 import b64encode
 from collections import Counter
 from pydoc_data.topics import topics
 from random import Random
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_prose
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import plan_of
 from wattmart.llm.compression_bands import QualityLimits, document_quality, fit_bands, judge_quality
@@ -42,6 +45,20 @@ def noise(words: int) -> str:
     return " ".join(b64encode(random.randbytes(15)).decode() for _ in range(words))
 
 
+def random_letters(words: int) -> str:
+    random = Random(words)
+    drawn = (random.choices(ascii_lowercase, k=random.randint(2, 10)) for _ in range(words))
+    return " ".join(map("".join, drawn))
+
+
+def symbol_junk(words: int) -> str:
+    return " ".join(f"{word}###" for word in prose("junk", words).split())
+
+
+def prose_of_many_lengths(count: int, lang: str = "aa") -> list[str]:
+    return [prose(seed, round(60 * 50 ** (seed / count)), lang) for seed in range(count)]
+
+
 def test_counts_match_a_plain_count(spark, sample_dir):
     texts = [*ODD_TEXTS, "a a a a", "a b c x a b c", "#a\n#a\n \n \n#a\r\n<|>", prose(1, 49)]
     assert by_id(judge_quality(documents(spark, texts)), *COUNTS) == [*map(counted_plainly, texts)]
@@ -72,6 +89,40 @@ def test_english_prose_of_any_length_is_within_the_bands(spark):
     assert by_id(judge_quality(documents(spark, texts)), "reason") == [None] * 6
 
 
+def test_long_random_letters_and_hex_dumps_are_noise_even_among_their_like(spark):
+    texts = [random_letters(words) for words in (*range(300, 3000, 100), 20_000)]
+    texts += [Random(size).randbytes(size).hex(" ", 4) for size in (2300, 20_000, 150_000)]
+    assert set(by_id(judge_quality(documents(spark, texts)), "reason")) == {"incompressible"}
+    assert keep_prose(spark, documents(spark, texts), "").collect() == []
+
+
+def test_the_samples_long_junk_goes_and_its_clean_documents_stay(spark, sample_dir):
+    docs = read_documents(spark, sample_dir)
+    labelled = docs.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    junk = set(by_id(labelled.where("quality = 0 AND octet_length(text) > 5000"), "doc_id"))
+    judged = document_quality(spark, sample_dir)
+    verdicts = by_id(judged, "doc_id", "base_failed", "kept")
+    kept = {doc_id for doc_id, _, stays in verdicts if stays}
+    out_of_band = {doc_id for doc_id, failed, stays in verdicts if not failed and not stays}
+    assert junk & out_of_band and junk.isdisjoint(kept)
+    assert out_of_band.isdisjoint(by_id(labelled.where("quality = 1"), "doc_id"))
+    assert set(by_id(keep_prose(spark, docs, sample_dir), "doc_id")) == kept
+
+
+def test_near_copies_of_junk_set_no_norm_and_rare_lengths_stay(spark):
+    clean = [*prose_of_many_lengths(200), prose("short", 50), prose("long", 30_000)]
+    junk = symbol_junk(1000)
+    corpus = documents(spark, [*clean, *(f"{junk} {copy}" for copy in range(500))])
+    assert all(by_id(judge_quality(corpus), "kept"))
+    assert by_id(keep_prose(spark, corpus, ""), "doc_id") == [*range(len(clean))]
+
+
+def test_a_rarer_language_that_compresses_better_stays(spark):
+    rarer = documents(spark, prose_of_many_lengths(50, "bb")).withColumn("lang", F.lit("b'b"))
+    corpus = documents(spark, prose_of_many_lengths(400)).union(rarer)
+    assert keep_prose(spark, corpus, "").count() == 450
+
+
 def test_limits_follow_the_logarithm_of_the_length(spark):
     limits = QualityLimits(bands=((100, 0.4, 1.0), (400, 0.2, 0.6)))
     lengths = spark.sql("VALUES 0, 200, 999 AS lengths(n)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import zstandard
@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 
 from wattmart.llm.batches import per_slice
 from wattmart.llm.columns import with_fields
+from wattmart.llm.ratio_statistics import (
+    LENGTH_STEPS,
+    RATIO_STEPS,
+    Band,
+    bands_around,
+    stands_apart,
+    usual_ratios,
+)
 from wattmart.llm.tables import read_documents
 
 SYMBOLS = b"#*$%&|<>"
@@ -32,36 +40,54 @@ class QualityLimits:
 
     ``bands`` gives, for some lengths in bytes, the lowest and highest ratio of compressed to
     original size. Longer prose compresses better, so the limits fall; between the listed lengths
-    they follow the logarithm of the length. The defaults leave room on both sides of prose in
-    alphabetic scripts and stay under the ratio of Base64.
+    they follow the logarithm of the length. The defaults are for prose in alphabetic scripts, and
+    stay under the ratio of Base64, of random letters from 2 KB on and of hex words from 6 KB on.
+
+    ``usual_bands`` narrow them to what is usual in one corpus, and ``language_bands`` take their
+    place for some values of the column ``lang``. ``corpus_limits`` derives both.
     """
 
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: tuple[Band, ...] = (
         (64, 0.45, 1.10),
         (256, 0.35, 0.89),
         (512, 0.31, 0.81),
-        (1024, 0.27, 0.75),
-        (4096, 0.22, 0.69),
-        (65536, 0.15, 0.63),
+        (1024, 0.27, 0.70),
+        (2048, 0.245, 0.59),
+        (4096, 0.22, 0.55),
+        (5120, 0.214, 0.51),
+        (8192, 0.202, 0.49),
+        (65536, 0.15, 0.47),
     )
     chunk_bytes: int = 1024
     max_bad_chunk_share: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
+    usual_bands: tuple[Band, ...] = ()
+    language_bands: tuple[tuple[str, tuple[Band, ...]], ...] = ()
 
     def band_sql(self, length: str) -> tuple[str, str]:
         """The lowest and the highest ratio for a length."""
 
-        def limit(side: int) -> str:
+        def along(bands: tuple[Band, ...], side: int) -> str:
             steps = " ".join(
                 f"WHEN {length} < {upper[0]} THEN {lower[side]}D + {upper[side] - lower[side]}D"
                 f" * log({upper[0] / lower[0]}D, greatest({length} / {lower[0]}, 1))"
-                for lower, upper in pairwise(self.bands)
+                for lower, upper in pairwise(bands)
             )
-            last = f"{self.bands[-1][side]}D"
+            last = f"{bands[-1][side]}D"
             return f"CASE {steps} ELSE {last} END" if steps else last
 
-        return limit(1), limit(2)
+        def limit(side: int, stricter: str) -> str:
+            usual = along(self.usual_bands, side) if self.usual_bands else "NULL"
+            languages = " ".join(
+                f"WHEN X'{lang.encode().hex()}' THEN {along(bands, side)}"
+                for lang, bands in self.language_bands
+            )
+            if languages:
+                usual = f"CASE binary(lang) {languages} ELSE {usual} END"
+            return f"{stricter}({along(self.bands, side)}, {usual})"
+
+        return limit(1, "greatest"), limit(2, "least")
 
 
 def _words_in_repeats(words: list[bytes]) -> int:
@@ -121,12 +147,13 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
     chunk_lowest, chunk_highest = limits.band_sql(str(limits.chunk_bytes))
     too_short = f"n_words < {limits.min_words}"
     repeats = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
+    bad_chunks = "repetitive_chunks + incompressible_chunks"
     out_of_band = f"""CASE
+        WHEN {bad_chunks} > {limits.max_bad_chunk_share} * n_chunks
+        THEN if(repetitive_chunks < incompressible_chunks, 'incompressible', 'repetitive')
+            || if({bad_chunks} < n_chunks, ' in parts', '')
         WHEN ratio < {lowest} THEN 'repetitive'
         WHEN ratio > {highest} THEN 'incompressible'
-        WHEN repetitive_chunks + incompressible_chunks > {limits.max_bad_chunk_share} * n_chunks
-        THEN if(repetitive_chunks < incompressible_chunks, 'incompressible', 'repetitive')
-            || ' in parts'
     END"""
     basic_flaw = f"CASE WHEN {too_short} THEN 'too few words' WHEN {repeats} THEN 'repeats' END"
     tallies = {
@@ -157,9 +184,32 @@ def fit_bands(prose: DataFrame, tail: float = 0.01, leeway: float = 0.1) -> Qual
     return QualityLimits(bands=tuple(sorted(bands)) or QualityLimits.bands)
 
 
+def corpus_limits(documents: DataFrame, limits: QualityLimits = QualityLimits()) -> QualityLimits:
+    """Narrow ``limits`` to the ratios that are usual in a corpus, which may hold junk.
+
+    Every document that meets the limits counts, in one pass that shuffles and collects only a
+    histogram. A band lies around the median ratio of its length, and its width follows the median
+    absolute deviation, so junk is exposed as long as it is the minority there. A ``lang`` that
+    compresses unlike the rest gets bands of its own. With too few documents the limits stand.
+    """
+    cell = (
+        F.expr(f"int(round({LENGTH_STEPS} * log2(n_bytes))) AS step"),
+        F.expr(f"round({RATIO_STEPS} * ratio) / {RATIO_STEPS} AS ratio"),
+    )
+    passing = judge_quality(documents.select("text", "lang"), limits).where("kept")
+    cells = passing.groupBy("lang", *cell).agg(F.count("*").alias("n_docs")).toArrow().to_pandas()
+    whole = usual_ratios(cells)
+    if not whole:
+        return limits
+    parts = ((lang, usual_ratios(own)) for lang, own in cells.groupby("lang"))
+    apart = tuple((lang, bands_around(part)) for lang, part in parts if stands_apart(part, whole))
+    return replace(limits, usual_bands=bands_around(whole), language_bands=apart)
+
+
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Judge every document by its word counts and by how well it compresses."""
-    return judge_quality(read_documents(spark, input_dir)).select(
+    """Judge every document by its word counts and by how it compresses beside the others."""
+    documents = read_documents(spark, input_dir)
+    return judge_quality(documents, corpus_limits(documents)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "reason", "within_bands", "ratio"),
         *("n_chunks", "repetitive_chunks", "incompressible_chunks"),
