@@ -120,6 +120,41 @@ def test_a_part_of_a_word_is_no_evidence_against_the_word_that_it_spells(spark):
     assert by_id(sanitise(documents(spark, texts)), "sanitised")[4] == "a room"
 
 
+def test_a_name_is_revealing_across_an_expiry_date_and_a_list_of_addresses(spark):
+    # The card, its holder and the addresses are made up for the test.
+    texts = [
+        *(f"order{k} 4111 1111 1111 1111 exp 12/27 holder Zorvath" for k in "abc"),
+        *(f"Quillby {k}@example.org, desk@example.net" for k in "abc"),
+    ]
+    found = by_id(sanitise(documents(spark, texts)), "sanitised")
+    assert [text.split() for text in found] == [
+        *([f"order{k}", "[CARD]", "/"] for k in "abc"),
+        *[["[EMAIL],", "[EMAIL]"]] * 3,
+    ]
+
+
+def test_windows_hold_the_nearest_whole_terms_of_the_text(spark):
+    # Made-up personal data, run together with words and with numbers that are none.
+    random = Random(7)
+    parts = ["a@b.c", "+1 (555) 010-0199", "4111 1111 1111 1111", "10.0.0.255", "12/27"]
+    parts += ["999.1.1.1", "Tel", "İz", "é😀", "𝐀", *" ,\n", " x ", " y "]
+    texts = ["a@b.c", *("".join(random.choices(parts, k=30)) for _ in range(200))]
+    expected = []
+    for text in texts:
+        terms = list(re.finditer(r"[^\W_]+", text))
+        for kind, (pattern, valid) in PLAIN_RULES.items():
+            for match in (m for m in re.finditer(pattern, text) if valid(m[0])):
+                before = [term[0].lower() for term in terms if term.end() <= match.start()]
+                after = [term[0].lower() for term in terms if term.start() >= match.end()]
+                expected.append((kind, before[::-1][:8] + after[:8]))
+    vocabulary = documents(spark, {term for _, near in expected for term in near})
+    spelt = dict(vocabulary.selectExpr("xxhash64(text)", "text").collect())
+    bodies = sanitisation._bodies(documents(spark, texts))
+    found = sanitisation._mentions(bodies, DisclosurePolicy()).collect()
+    windows = [(row.kind, [spelt[term] for term in row.near]) for row in found]
+    assert sorted(windows) == sorted(expected)
+
+
 def test_named_entities_are_protected_by_what_another_corpus_shows(spark):
     policy = DisclosurePolicy(protected=("Lunar Fever (B)",))
     texts = [*(f"case{k} lunar fever (b) moonazol" for k in range(4)), *map(str, range(50))]

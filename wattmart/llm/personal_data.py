@@ -65,10 +65,9 @@ DETECTORS = (
 def for_matches_sql(pattern: str, result: str, valid: str = "true", hint: str = "true") -> str:
     """An array with ``result`` for every valid match of a pattern in ``body``, leftmost first.
 
-    ``result`` can use the match's ``value``, its ``start`` and ``end`` in code points, and the
-    text ``before`` and ``after`` it up to the neighbouring matches, with a space at the ends of the
-    whole text. Spark has no function for the places of matches, so they are summed up from the
-    lengths of the matches and the gaps.
+    ``result`` can use the match's ``value``, and its ``start`` and ``end`` in code points. Spark
+    has no function for the places of matches, so they are summed up from the lengths of the
+    matches and the gaps.
     """
     regex = strings_sql(pattern)
     each = let_sql(
@@ -76,8 +75,6 @@ def for_matches_sql(pattern: str, result: str, valid: str = "true", hint: str =
         value="hits[hit]",
         end="ends[hit]",
         start="end - length(value)",
-        before="if(hit = 0, ' ', '') || gaps[hit]",
-        after="gaps[hit + 1] || if(hit + 1 = size(hits), ' ', '')",
     )
     placed = let_sql(
         f"transform(chosen, hit -> {each})",

@@ -31,9 +31,8 @@ TERM_KIND = "term"
 
 _TERM_CHARACTER = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARACTER}]++"
-
-# At the edge of a piece of text, what looks like a term may be only a part of one.
-_INNER_TERM = f"(?<=[^{_TERM_CHARACTER}]){_TERM}(?=[^{_TERM_CHARACTER}])"
+_TERM_START = f"[^{_TERM_CHARACTER}][{_TERM_CHARACTER}]"
+_WITHIN_TERM = f"[{_TERM_CHARACTER}]{{2}}"
 
 
 @dataclass(frozen=True)
@@ -66,8 +65,8 @@ class DisclosurePolicy:
         return *DETECTORS, Detector("entity", whole_terms)
 
 
-def _terms_sql(text: str, pattern: str = _TERM) -> str:
-    return f"regexp_extract_all(lower({text}), {strings_sql(pattern)}, 0)"
+def _terms_sql(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), {strings_sql(_TERM)}, 0)"
 
 
 def _terms_by_row(bodies: DataFrame) -> DataFrame:
@@ -76,17 +75,46 @@ def _terms_by_row(bodies: DataFrame) -> DataFrame:
     return bodies.selectExpr("row_key", terms).withColumn("term", F.xxhash64("term"))
 
 
+def _with_near_terms_sql(mentions: str, window: int) -> str:
+    """Each mention's ``kind`` and ``entity``, with the ``window`` terms on each side as ``near``.
+
+    The terms of ``body`` are counted from one mention to the next, which places every mention
+    among them without scanning the text anew. A term that reaches into a mention is on no side.
+    """
+
+    def terms_starting(start: str, end: str) -> str:
+        # ``wide`` has a space in front, so this part includes the character before ``start``.
+        part = between_sql("wide", start, f"({end} + 1)")
+        return f"regexp_count(lower({part}), {strings_sql(_TERM_START)})"
+
+    edge = between_sql("wide", "m.start", "(m.start + 2)")
+    near = let_sql(
+        f"""transform(
+            concat(
+                reverse(slice(terms, greatest(before - {window}, 0) + 1, least(before, {window}))),
+                slice(terms, up_to_end + 1, {window})),
+            term -> xxhash64(term))""",
+        before=f"started[i] - int({edge} RLIKE {strings_sql(_WITHIN_TERM)})",
+        up_to_end=f"started[i] + {terms_starting('m.start', 'm.end')}",
+    )
+    since_last = terms_starting("nvl(get(mentions, i - 1).start, 0)", "m.start")
+    each = f"named_struct('kind', m.kind, 'entity', m.entity, 'near', {near})"
+    placed = let_sql(
+        f"transform(mentions, (m, i) -> {each})",
+        wide="encode(' ' || body, 'UTF-32')",
+        terms=_terms_sql("body"),
+        started=running_sql(f"transform(mentions, (m, i) -> {since_last})"),
+    )
+    return let_sql(f"if(size(mentions) > 0, {placed}, array())", mentions=f"sort_array({mentions})")
+
+
 def _mentions(bodies: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A row per mention: its document's ``row_no``, ``kind``, ``entity`` and the terms ``near``."""
-    near = f"""transform(
-        concat(
-            slice(reverse({_terms_sql("before", _INNER_TERM)}), 1, {policy.window}),
-            slice({_terms_sql("after", _INNER_TERM)}, 1, {policy.window})),
-        term -> xxhash64(term))"""
-    mention = f"named_struct('kind', kind, 'entity', xxhash64(kind, entity), 'near', {near})"
+    mention = """named_struct(
+        'start', start, 'end', end, 'kind', kind, 'entity', xxhash64(kind, entity))"""
     numbered = bodies.withColumn("row_no", F.monotonically_increasing_id())
-    found = f"inline({for_mentions_sql(policy.detectors, mention)})"
-    return numbered.selectExpr("row_no", found)
+    found = _with_near_terms_sql(for_mentions_sql(policy.detectors, mention), policy.window)
+    return numbered.selectExpr("row_no", f"inline({found})")
 
 
 def _row_key() -> Column:
@@ -95,7 +123,8 @@ def _row_key() -> Column:
 
 
 def _bodies(documents: DataFrame) -> DataFrame:
-    return documents.select(_row_key().alias("row_key"), whole_text().alias("body"))
+    body = F.make_valid_utf8(whole_text())
+    return documents.select(_row_key().alias("row_key"), body.alias("body"))
 
 
 def _disclosures(documents: DataFrame, policy: DisclosurePolicy, work: WorkingTables) -> DataFrame:
