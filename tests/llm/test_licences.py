@@ -56,6 +56,35 @@ def test_reworded_and_commented_licences_are_found_with_their_places(spark):
     assert texts[2][found[2][0].start : found[2][0].end] == "released under the MIT licence"
 
 
+def test_clauses_and_fields_name_their_licence():
+    cases = {
+        "licensed under the terms of the MIT license": "MIT",
+        "You may use it under the terms of the Apache License 2.0.": "Apache-2.0",
+        "under the terms of the GNU General Public License version 2": "GPL-2.0",
+        "under the terms of the GNU Lesser General Public Licence": "LGPL",
+        "shared under the terms of the CC BY-NC-ND 4.0 license": "CC-BY-NC-ND-4.0",
+        "under the terms of the Creative Commons Attribution 4.0 License": "CC-BY-4.0",
+        "License: CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "**Licence**: GPL-3.0": "GPL-3.0",
+        '"license": "MIT"': "MIT",
+    }
+    for notice, licence in cases.items():
+        found = INDEX.scan(f"{prose(1, 30)} {notice} {prose(2, 30)}")
+        assert [match[0] for match in found] == [licence], notice
+
+
+def test_a_clause_or_field_without_a_known_name_is_no_notice():
+    texts = [
+        "licensed under the terms of the agreement",
+        "under the terms of the MIT scholarship",
+        "under the terms of the Example Public License 2.0",
+        "under the terms of CC BY-NC 2.0",
+        "They lost their license. MIT was not told.",
+        "License: see below",
+    ]
+    assert [INDEX.scan(text) for text in texts] == [[]] * len(texts)
+
+
 def test_the_most_restrictive_grant_governs(spark):
     texts = [
         "All rights reserved." + longest_text("BSD-3-Clause"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 # From the least to the most restrictive.
@@ -9,11 +10,16 @@ FAMILIES = ("public domain", "permissive", "copyleft", "restricted", "proprietar
 
 
 class Template(NamedTuple):
-    """A wording that stands for a licence. A licence may have several."""
+    """A wording that stands for a licence. A licence may have several.
+
+    However similar a passage is, it counts only if all patterns in ``needs`` occur in it. They are
+    looked for in lower case, with the spelling 'license'.
+    """
 
     licence: str
     family: str
     text: str
+    needs: tuple[str, ...] = ()
 
 
 # How notices name each licence, by family and identifier.
@@ -44,6 +50,12 @@ _NAMES = {
 
 _NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under")
 
+# The words of a name that tell no licence from another.
+_DISPENSABLE = {"a", "the", "license", "version", "unported", "international"}
+
+# Bigrams ignore the punctuation by which a field differs from a sentence that ends in 'license'.
+_FIELD_LABEL = r"^license\W*[:=]"
+
 # The Creative Commons licences: abbreviation, name and family.
 _CREATIVE_COMMONS = (
     ("BY", "Attribution", "permissive"),
@@ -133,8 +145,29 @@ _TEXTS = {
 }
 
 
+def _name_patterns(name: str) -> tuple[str, ...]:
+    words = re.findall(r"[a-z0-9]+", name.lower())
+    return tuple(rf"(?<![^\W_]){word}(?![^\W_])" for word in words if word not in _DISPENSABLE)
+
+
+def _short_notices(licence: str, names: tuple[str, ...]) -> dict[str, tuple[str, ...]]:
+    """The wordings 'under the terms of <name>' and 'License: <name>', with what each one needs.
+
+    The name has to be there, or 'under the terms of the' would outweigh a short one on its own.
+    """
+    bare = [re.sub("^(the|a) ", "", name) for name in names]
+    bare += [re.sub(", [Vv]ersion", "", name) for name in bare]
+    spellings = [*bare, licence]
+    notices = {f"License: {name}": (_FIELD_LABEL, *_name_patterns(name)) for name in spellings}
+    for name in (*names, *(f"the {name}" for name in bare), f"the {licence} License"):
+        # Without a version, only the word 'license' tells MIT's licence from its other terms.
+        noun = () if re.search("[0-9]", name) else ("license",)
+        notices[f"under the terms of {name}"] = (*_name_patterns(name), *noun)
+    return notices
+
+
 def default_templates() -> list[Template]:
-    """The texts and headers above, and a notice for every name after every opening."""
+    """The texts and headers above, and every form of notice for every name."""
     named = [
         (licence, family, names)
         for family, licences in _NAMES.items()
@@ -153,4 +186,6 @@ def default_templates() -> list[Template]:
         wordings = [f"{opening} {name}" for opening in _NOTICE_OPENINGS for name in names]
         wordings += [f"SPDX-License-Identifier: {licence}", _TEXTS.get(licence)]
         templates += [Template(licence, family, text) for text in wordings if text]
+        notices = _short_notices(licence, names).items()
+        templates += [Template(licence, family, text, needs) for text, needs in notices]
     return templates

@@ -96,13 +96,15 @@ class LicenceIndex:
         )
         if not found:
             return []
-        words = [word.span() for word in _WORD.finditer(_normalise(text))]
+        text = _normalise(text)
+        words = [word.span() for word in _WORD.finditer(text)]
         matches, taken = [], set()
         for _, number, dice, first, last in found:
-            if taken.isdisjoint(range(first, last + 1)):
-                taken.update(range(first, last + 1))
-                licence, family, _ = self._templates[number]
-                matches.append((licence, family, dice, words[first][0], words[last + 1][1]))
+            licence, family, _, needs = self._templates[number]
+            places, start, end = range(first, last + 1), words[first][0], words[last + 1][1]
+            if taken.isdisjoint(places) and all(re.search(need, text[start:end]) for need in needs):
+                taken.update(places)
+                matches.append((licence, family, dice, start, end))
         return sorted(matches, key=lambda match: match[3])
 
 
