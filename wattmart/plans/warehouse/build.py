@@ -32,13 +32,17 @@ SOURCE = "market_fact"
 
 @dataclass(frozen=True)
 class Model:
-    """A warehouse model: where it belongs and how it derives from the one it ``reads``."""
+    """A warehouse model: where it belongs and how it derives from the one it ``reads``.
+
+    A ``prearranged`` one has the rows of the fact table, and keeps them together as they are.
+    """
 
     name: str
     layer: str
     stored_as: str
     reads: str
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    prearranged: bool = False
 
     @property
     def view(self) -> str:
@@ -50,7 +54,7 @@ class Model:
 MODELS = (
     Model("staged_fact", "staging", "view", SOURCE, marts.stage),
     Model("enriched_fact", "intermediate", "view", "staged_fact", marts.enrich),
-    Model("hourly_mart", "marts", "table", "enriched_fact"),
+    Model("hourly_mart", "marts", "table", "enriched_fact", prearranged=True),
     Model("daily_mart", "marts", "table", "hourly_mart", marts.summarise_days),
     Model("merit_order_mart", "marts", "table", "hourly_mart", marts.summarise_merit_order),
 )
@@ -115,7 +119,8 @@ def build_warehouse(
     def build(model: Model, parent: DataFrame) -> None:
         try:
             if model.stored_as == "table":
-                marts.mart_table(spark, warehouse_dir, model.name).overwrite(model.derive(parent))
+                table = marts.mart_table(spark, warehouse_dir, model.name, model.prearranged)
+                table.overwrite(model.derive(parent))
             built[model.name] = _expose(model, parent, warehouse_dir)
             log.info("Built %s as a %s in %s", model.name, model.stored_as, model.layer)
         except Exception as error:

@@ -38,10 +38,10 @@ FACT_SCHEMA = f"""
 
 
 def fact_table(spark: SparkSession, warehouse_dir: str) -> Table:
-    """The stored fact table, divided by year and month."""
+    """The stored fact table, divided by year and month and laid out like the hourly mart."""
     path = join_path(warehouse_dir, "market_fact")
     schema = described("market_fact", FACT_SCHEMA)
-    return Table(spark, path, schema, partition_by=("year", "month"), sort_by=("zone_id",))
+    return Table(spark, path, schema, partition_by=("year", "month"), sort_by=ZONE_HOUR, ordered=True)
 
 
 def _with_trade(prices: DataFrame, flows: DataFrame) -> DataFrame:

@@ -67,11 +67,14 @@ _MART_LAYOUTS = {
 }
 
 
-def mart_table(spark: SparkSession, warehouse_dir: str, name: str) -> Table:
-    """The stored mart of that name."""
+def mart_table(
+    spark: SparkSession, warehouse_dir: str, name: str, prearranged: bool = False
+) -> Table:
+    """The stored mart of that name; ``prearranged`` as for ``Table``."""
     schema, periods, order = _MART_LAYOUTS[name]
     path = join_path(warehouse_dir, "marts", name)
-    return Table(spark, path, described(name, schema), periods, order, ordered=True)
+    schema = described(name, schema)
+    return Table(spark, path, schema, periods, order, ordered=True, prearranged=prearranged)
 
 
 def mean_and_extremes(name: str) -> list[Column]:

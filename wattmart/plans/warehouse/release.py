@@ -8,8 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmart.functions import named
 from wattmart.functions.exact import exact_sum
 from wattmart.functions.labels import is_valid_price
+from wattmart.operators.sieve import Sieve
 from wattmart.operators.versions import newest
 from wattmart.plans.warehouse.build import build_warehouse, releases
 from wattmart.plans.warehouse.data_tests import check_models
@@ -47,17 +49,69 @@ def _read_with_origin(spark: SparkSession, input_dir: str, name: str) -> DataFra
     return read_table(spark, input_dir, name).selectExpr("*", *origin)
 
 
+def _hour_key(name: str) -> list[str]:
+    return ["zone_id", KEYS[name][-1]]
+
+
+def _with_validity(rows: DataFrame, name: str) -> DataFrame:
+    """Add whether a row ``is_valid``, and to generation the totals that decide it."""
+    is_valid = F.lit(True)
+    if name == "generation_hours":
+        rows, is_valid = with_totals(rows), F.isnotnull("renewable_share_pct")
+    elif name == "price_hours":
+        is_valid = is_valid_price().eqNullSafe(True)
+    return rows.withColumn("is_valid", is_valid)
+
+
+def _doubtful_hours(history: dict[str, DataFrame]) -> DataFrame:
+    """The zone-hours that may hold a row which isn't released.
+
+    Any other has one generation row and one price, both valid, and no neighbour twice. Each flow
+    sets a bit for its neighbour, so as many bits as flows prove that all differ. Further sets of
+    bits clear most hours whose neighbours merely share a bit in the first.
+    """
+    bits = {f"bits_{k}": f"shiftleft(1L, hash({k}, neighbor_id) & 63)" for k in range(4)}
+
+    def marks(name: str) -> DataFrame:
+        rows = _with_validity(history[name], name)
+        if name == "flow_hours":
+            columns = named(flows="1", **bits)
+        else:
+            # An invalid row weighs as much as a repeat.
+            columns = named(**{name: "if(is_valid, 1, 2)"})
+        return rows.select("zone_id", F.col(KEYS[name][-1]).alias("hour_utc"), *columns)
+
+    bit_counts = ", ".join(f"bit_count(bit_or({name}))" for name in bits)
+    is_sound = f"""sum(generation_hours) <=> 1 AND sum(price_hours) <=> 1
+        AND count(flows) = greatest(0, {bit_counts})"""
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(marks, history))
+        .groupBy("zone_id", "hour_utc")
+        .agg(*named(is_sound=is_sound))
+        .where("NOT is_sound OR zone_id IS NULL OR hour_utc IS NULL")
+        .drop("is_sound")
+    )
+
+
+def sift(history: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Each table's rows that have to be judged one by one, and those that are surely released.
+
+    A row's outcome depends on its zone-hour alone, and all rows of that go the same way.
+    """
+    spark = history["price_hours"].sparkSession
+    sieve = Sieve(_doubtful_hours(history))
+    caught, passed = zip(*(sieve.split(rows, _hour_key(name)) for name, rows in history.items()))
+    writes = (partial(store, rows, output_folder(spark, None)) for rows in caught)
+    sound = {name: _with_validity(rows, name) for name, rows in zip(history, passed)}
+    return dict(zip(history, side_by_side(spark, *writes))), sound
+
+
 def _winners(rows: DataFrame, name: str) -> DataFrame:
     """The last loaded row of each key, and whether it ``is_valid``."""
     measures = [column for column, kind in rows.dtypes if kind == "double"]
     timed = rows.where(F.isnotnull(KEYS[name][-1]))
     winners = newest(timed, KEYS[name], ["loaded_at", *measures, *_ORIGIN])
-    is_valid = F.lit(True)
-    if name == "generation_hours":
-        winners, is_valid = with_totals(winners), F.isnotnull("renewable_share_pct")
-    elif name == "price_hours":
-        is_valid = is_valid_price().eqNullSafe(True)
-    return store(winners.withColumn("is_valid", is_valid), output_folder(rows.sparkSession, None))
+    return store(_with_validity(winners, name), output_folder(rows.sparkSession, None))
 
 
 def judge_winners(history: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -73,23 +127,30 @@ def judge_winners(history: dict[str, DataFrame]) -> dict[str, DataFrame]:
     outcome = f"if(is_valid, if(is_matched, '{RELEASED}', 'unmatched'), 'invalid')"
 
     def judge(name: str) -> DataFrame:
-        hour = ["zone_id", KEYS[name][-1]]
+        hour = _hour_key(name)
         joined = winners[name].join(matched.toDF(*hour, "is_matched"), hour, "left")
         return joined.withColumn("outcome", F.expr(outcome))
 
     return {name: judge(name) for name in history}
 
 
-def _account_for(rows: DataFrame, winners: DataFrame, name: str, folder: str) -> DataFrame:
-    """Quarantine the rows that aren't released, and count all rows by zone and outcome."""
+def _released(sound: DataFrame, winners: DataFrame) -> DataFrame:
+    return sound.union(winners.where(F.col("outcome") == RELEASED).select(sound.columns))
+
+
+def _quarantine(rows: DataFrame, winners: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store the rows that aren't released, each with its outcome, and return them."""
     outcome = F.expr(f"if({KEYS[name][-1]} IS NULL, 'no_time', nvl(outcome, 'superseded'))")
     judged = rows.join(winners.select(*_ORIGIN, "outcome"), _ORIGIN, "left")
     held = judged.withColumn("outcome", outcome).where(F.col("outcome") != RELEASED)
-    quarantined = store_sparse(held, join_path(folder, "quarantine", name))
-    released = winners.where(F.col("outcome") == RELEASED)
+    return store_sparse(held, join_path(folder, "quarantine", name))
+
+
+def _account_for(name: str, quarantined: DataFrame, released: DataFrame) -> DataFrame:
+    """Count all rows of a table by zone and outcome."""
     return (
         quarantined.select("zone_id", "outcome")
-        .union(released.select("zone_id", "outcome"))
+        .union(released.select("zone_id", F.lit(RELEASED)))
         .groupBy(F.lit(name).alias("table_name"), "zone_id", "outcome")
         .agg(F.count("*").alias("row_count"))
     )
@@ -114,12 +175,13 @@ def warehouse_audited_release(
     number = editions.current() + 1
     folder = editions.folder(number)
     history = {name: _read_with_origin(spark, input_dir, name) for name in HISTORY_TABLES}
-    winners = judge_winners(history)
-    released = (winners[name].where(F.col("outcome") == RELEASED) for name in HISTORY_TABLES)
-    _, *counts = side_by_side(
+    doubtful, sound = sift(history)
+    winners = judge_winners(doubtful)
+    released = [_released(sound[name], winners[name]) for name in history]
+    _, *quarantined = side_by_side(
         spark,
         partial(store_fact, market_fact(*released), folder),
-        *(partial(_account_for, history[name], winners[name], name, folder) for name in history),
+        *(partial(_quarantine, doubtful[name], winners[name], name, folder) for name in history),
     )
     models = build_warehouse(spark, folder)
     outcomes = store_sparse(check_models(models), join_path(folder, "reports", "data_tests"))
@@ -128,6 +190,7 @@ def warehouse_audited_release(
         raise ReleaseRefused(f"{folder} isn't released, since these tests failed: {names}")
     editions.publish(number)
     log.info("Released %s", folder)
+    counts = map(_account_for, history, quarantined, released)
     account, totals = reduce(DataFrame.union, counts), _control_totals(models["hourly_mart"])
     return account.join(totals, ["table_name", "zone_id", "outcome"], "left")
 
