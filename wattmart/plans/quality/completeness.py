@@ -13,6 +13,7 @@ from wattmart.functions.clock import day_of
 from wattmart.functions.labels import is_valid_price
 from wattmart.operators.expectations import null_report
 from wattmart.operators.hourly_series import gaps
+from wattmart.operators.sieve import Sieve
 from wattmart.plans.warehouse.fact import HISTORY_TABLES, read_market_fact, unknown_trade_figures
 from wattmart.plans.warehouse.generation import with_totals
 from wattmart.sources.schemas import GENERATION_MEASURES, ZONE_HOUR
@@ -32,8 +33,25 @@ def nulls_per_zone(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _stack(reports, "table_name").withColumn("null_pct", null_pct)
 
 
+def _repeated_keys(generation: DataFrame, prices: DataFrame) -> DataFrame:
+    feeds = _stack({"generation": generation, "price": prices}, "feed")
+    is_repeated = "count_if(feed = 'generation') > 1 OR count_if(feed = 'price') > 1"
+    return (
+        feeds.where(F.isnotnull("interval_start_utc"))
+        .groupBy(*ZONE_HOUR)
+        .agg(*named(is_repeated=is_repeated))
+        .where("is_repeated")
+        .select(*ZONE_HOUR)
+    )
+
+
 def repeated_hours(generation: DataFrame, prices: DataFrame) -> DataFrame:
-    """The zone-hours that either table holds more than once, with rows, versions and fact rows."""
+    """The zone-hours that either table holds more than once, with rows, versions and fact rows.
+
+    The keys are counted first, so that tasks don't hold the measures of hours that occur once.
+    """
+    sieve = Sieve(_repeated_keys(generation, prices))
+    generation, prices = (sieve.split(rows, ZONE_HOUR)[0] for rows in (generation, prices))
     versions = _stack(
         {
             "generation": generation.groupBy(*ZONE_HOUR, *GENERATION_MEASURES).count(),
