@@ -59,7 +59,7 @@ def export_time_sql(cell: str) -> str:
     year_onwards = f"substring_index({cell}, ', ', -1)"
     year = f"int(substring({year_onwards}, 1, 4))"
     # An unknown month is at position 0, which makes no date.
-    month = f"int(array_position(array({strings_sql(*MONTHS)}), lower(substring({cell}, 1, 3))))"
+    month = f"find_in_set(lower(substring({cell}, 1, 3)), '{','.join(MONTHS)}')"
     day = f"int(substring_index(substring({cell}, 5, 3), ',', 1))"
     dial = f"int(substring_index(substring({year_onwards}, 6, 3), ':', 1))"
     hour = f"{dial} % 12 + if(substring({cell}, -2, 1) IN ('P', 'p'), 12, 0)"

@@ -66,9 +66,9 @@ def rebuild_months(
         for history in (GENERATION.table, PRICES.table, flows.flow_history_table)
     )
     fact = fact_table(spark, warehouse_dir)
-    hourly, daily, merit_order = (
-        marts.mart_table(spark, warehouse_dir, name)
-        for name in ("hourly_mart", "daily_mart", "merit_order_mart")
+    hourly = marts.mart_table(spark, warehouse_dir, "hourly_mart", prearranged=True)
+    daily, merit_order = (
+        marts.mart_table(spark, warehouse_dir, name) for name in ("daily_mart", "merit_order_mart")
     )
     periods = [(str(year), str(month)) for year, month in months]
     fact.replace_partitions(market_fact(with_decimal_totals(generation), prices, trade), periods)

@@ -31,12 +31,19 @@ CLEAN_PRICES_SCHEMA = """
 """
 
 
-def clean_generation(exports: DataFrame) -> DataFrame:
+def _lines_to_clean(exports: DataFrame, with_rejected: bool) -> tuple[DataFrame, tuple[str, ...]]:
+    """The lines, and those of their columns that are passed on as they are."""
+    if with_rejected:
+        return lines.judged_lines(exports), (*DELIVERY_ORDER, *lines.REJECTION)
+    return lines.accepted_lines(exports), DELIVERY_ORDER
+
+
+def clean_generation(exports: DataFrame, with_rejected: bool = False) -> DataFrame:
     """One typed row per accepted line of split generation exports, with totals and share.
 
     Sources that a file lacks are null. Columns that aren't known sources are kept as numbers in
     the map ``further_columns``, so the table's schema doesn't depend on what was delivered.
-    Times are taken as written.
+    Times are taken as written. ``with_rejected`` adds a row without a time per rejected line.
     """
     is_further = f"c -> c.column_name NOT IN ({strings_sql(*GENERATION_MEASURES)})"
     located = computed_once(
@@ -49,8 +56,9 @@ def clean_generation(exports: DataFrame) -> DataFrame:
         return export_number_sql(f"get(cells, {index})")
 
     further_numbers = f"transform(further, c -> {number_at('c.column_index')})"
-    typed = lines.accepted_lines(located).selectExpr(
-        *DELIVERY_ORDER,
+    rows, passed_on = _lines_to_clean(located, with_rejected)
+    typed = rows.selectExpr(
+        *passed_on,
         "zone_id",
         "start_time AS interval_start_utc",
         *(f"{number_at(f'indexes[{i}]')} AS {name}" for i, name in enumerate(GENERATION_MEASURES)),
@@ -59,19 +67,21 @@ def clean_generation(exports: DataFrame) -> DataFrame:
     return with_decimal_totals(typed)
 
 
-def clean_prices(exports: DataFrame) -> DataFrame:
+def clean_prices(exports: DataFrame, with_rejected: bool = False) -> DataFrame:
     """One typed row per accepted line and price column of split price exports.
 
     A column is dropped from a file in which it holds nothing but dashes. Other cells without a
     number stay as nulls, and placeholders as they are. Times are taken as written.
+    ``with_rejected`` adds a row without a time or column per rejected line.
     """
-    kept = lines.accepted_cells(exports).where("NOT all_dashes")
-    return kept.selectExpr(
-        *DELIVERY_ORDER,
+    rows, passed_on = _lines_to_clean(lines.with_dash_flags(exports), with_rejected)
+    cells = rows.selectExpr("*", "inline_outer(nvl2(start_time, flagged_columns, NULL))")
+    return cells.where("start_time IS NULL OR NOT all_dashes").selectExpr(
+        *passed_on,
         "column_name",
         "zone_id",
         "start_time AS interval_start_utc",
-        f"{export_number_sql('cell')} AS price_eur_mwh",
+        f"{export_number_sql('get(cells, column_index)')} AS price_eur_mwh",
     )
 
 

@@ -25,6 +25,9 @@ PRICE_FEED = "price"
 TIME_COLUMNS = ("start_date", "end_date")
 HOME_PRICE_COLUMN = "home_zone_eur_mwh"
 
+# What the quarantine keeps of a line, besides where it comes from.
+REJECTION = ("feed", "reason", "line_text")
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -102,17 +105,24 @@ def accepted_lines(exports: DataFrame) -> DataFrame:
     return _each_line(exports).where("start_time IS NOT NULL")
 
 
+def judged_lines(exports: DataFrame) -> DataFrame:
+    """One row per line of split exports. Only a rejected one has a ``reason`` and ``line_text``."""
+    return _each_line(exports).selectExpr(
+        "*",
+        "nvl2(start_time, NULL, if(size(cells) = width, 'bad_time', 'cell_count')) AS reason",
+        "nvl2(start_time, NULL, array_join(cells, ';')) AS line_text",
+    )
+
+
+def rejected_among(judged: DataFrame) -> DataFrame:
+    """The rows that stand for rejected lines, in the form of the quarantine."""
+    rejected = judged.where("reason IS NOT NULL")
+    return rejected.select("feed", "file_id", "line_no", "zone_id", "reason", "line_text")
+
+
 def rejected_lines(exports: DataFrame) -> DataFrame:
     """The rejected lines of split exports, with the reason 'cell_count' or 'bad_time'."""
-    rejected = _each_line(exports).where("start_time IS NULL")
-    return rejected.selectExpr(
-        "feed",
-        "file_id",
-        "line_no",
-        "zone_id",
-        "if(size(cells) = width, 'bad_time', 'cell_count') AS reason",
-        "array_join(cells, ';') AS line_text",
-    )
+    return rejected_among(judged_lines(exports))
 
 
 def with_dash_flags(exports: DataFrame) -> DataFrame:

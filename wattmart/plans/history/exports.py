@@ -14,6 +14,7 @@ from wattmart.operators.placement import spread
 from wattmart.operators.versions import newest
 from wattmart.plans.exports import cleaning, lines
 from wattmart.plans.history.journal import LoadJournal, with_ids_of
+from wattmart.plans.warehouse.generation import TOTALS
 from wattmart.sources.schemas import GENERATION_MEASURES, ZONE_HOUR, doubles
 from wattmart.sources.tables import read_table
 from wattmart.storage.files import join_path
@@ -28,11 +29,12 @@ def _as_history(rows: DataFrame, change_kind: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExportHistory:
-    """The hourly ``measures`` of a feed, and what it ``takes`` from the feed's split exports."""
+    """A feed's hourly ``measures``, how it ``cleans`` exports, and which rows it ``takes``."""
 
     feed: str
     measures: Sequence[str]
-    takes: Callable[[DataFrame], DataFrame]
+    cleans: Callable[..., DataFrame]
+    takes: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def table(self, spark: SparkSession, warehouse_dir: str) -> Table:
         """The stored history, divided by day."""
@@ -73,9 +75,12 @@ class ExportHistory:
             return
         unread = spread(with_ids_of(files, pending, "file_id"))
         exports = lines.split_exports(unread.withColumn("feed", F.lit(self.feed)))
-        journal.quarantine(lines.rejected_lines(exports))
+        cleaned = self.cleans(exports, with_rejected=True).drop("further_columns", *TOTALS)
 
-        with cached(_as_history(self.takes(exports), "added").select(history.columns)) as delivered:
+        with cached(cleaned):
+            journal.quarantine(lines.rejected_among(cleaned))
+            taken = self.takes(cleaned.where("reason IS NULL"))
+            delivered = _as_history(taken, "added").select(history.columns)
             days, key = history.partitions_of(delivered), list(ZONE_HOUR)
             stored = history.read_partitions(days)
             was_seeded = F.bool_or(F.col("change_kind") != "added")
@@ -91,12 +96,17 @@ class ExportHistory:
         journal.record(pending, days)
 
 
-def _valid_home_prices(exports: DataFrame) -> DataFrame:
-    return cleaning.home_prices(cleaning.clean_prices(exports)).where(is_valid_price())
+def _clean_home_column(exports: DataFrame, with_rejected: bool) -> DataFrame:
+    home = F.expr(f"filter(value_columns, c -> c.column_name = '{lines.HOME_PRICE_COLUMN}')")
+    return cleaning.clean_prices(exports.withColumn("value_columns", home), with_rejected)
+
+
+def _valid_home_prices(prices: DataFrame) -> DataFrame:
+    return cleaning.home_prices(prices).where(is_valid_price())
 
 
 GENERATION = ExportHistory(lines.GENERATION_FEED, GENERATION_MEASURES, cleaning.clean_generation)
-PRICES = ExportHistory(lines.PRICE_FEED, ("price_eur_mwh",), _valid_home_prices)
+PRICES = ExportHistory(lines.PRICE_FEED, ("price_eur_mwh",), _clean_home_column, _valid_home_prices)
 
 
 def generation_history_upsert(

@@ -8,6 +8,7 @@ over Arrow batches instead. It only lifts text out of the documents; Spark inter
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -27,13 +28,26 @@ DOCUMENT_SCHEMA = """
 _SLICE_ROWS = 256
 
 
-def _read_period(period: ElementTree.Element) -> tuple:
-    points = period.findall("Point")
+def _unify_namespaces(root: ElementTree.Element) -> str:
+    """The namespace that all tags begin with. Tags of several namespaces lose theirs."""
+    namespaces = {tag[: tag.rfind("}") + 1] for tag in set(map(attrgetter("tag"), root.iter()))}
+    if len(namespaces) == 1:
+        return namespaces.pop()
+    for element in root.iter():
+        element.tag = element.tag.rpartition("}")[2]
+    return ""
+
+
+def _read_period(period: ElementTree.Element, namespace: str) -> tuple:
+    intervals = period.findall(f"{namespace}timeInterval")
+    starts = (interval.findtext(f"{namespace}start") for interval in intervals)
+    points = period.findall(f"{namespace}Point")
+    position, quantity = f"{namespace}position", f"{namespace}quantity"
     return (
-        period.findtext("timeInterval/start", ""),
-        period.findtext("resolution", ""),
-        [point.findtext("position", "") for point in points],
-        [point.findtext("quantity", "") for point in points],
+        next((start for start in starts if start is not None), ""),
+        period.findtext(f"{namespace}resolution", ""),
+        [point.findtext(position, "") for point in points],
+        [point.findtext(quantity, "") for point in points],
     )
 
 
@@ -42,10 +56,10 @@ def _read_document(body: str | None) -> tuple | None:
         root = ElementTree.fromstring(body or "")
     except ElementTree.ParseError:
         return None
-    for element in root.iter():
-        element.tag = element.tag.rpartition("}")[2]
-    texts = ("".join(element.itertext()) for element in root.iter("text"))
-    return root.tag, next(texts, ""), [_read_period(period) for period in root.iter("Period")]
+    namespace = _unify_namespaces(root)
+    texts = ("".join(element.itertext()) for element in root.iter(f"{namespace}text"))
+    periods = [_read_period(period, namespace) for period in root.iter(f"{namespace}Period")]
+    return root.tag.removeprefix(namespace), next(texts, ""), periods
 
 
 def parse_bodies(rows: DataFrame) -> DataFrame:
